@@ -58,6 +58,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return sized_hint(stored, stored.count())
 
 
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle a scan over all cores by an evenly spread ``column`` if, and only if, it has too few splits for them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, column) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
+def evaluate_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that later filters cannot be pushed through.
+
+    The optimizer copies a column's whole expression into every filter on it, which for parsed text multiplies the cost.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Their lineage stays, so a lost executor's share is recomputed."""

@@ -40,4 +40,4 @@ def quoted_cells(record: Column) -> Column:
 def unquote(cell: Column) -> Column:
     """A cell's value: without its enclosing quotes, and with doubled quotes made single."""
     inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -19,7 +19,7 @@ from panelmill.operators.selection import drop_null_keys
 from panelmill.operators.versions import keep_last, upsert_partial
 from panelmill.plans import intake, quality
 from panelmill.plans.deliveries import check_files, file_records
-from panelmill.schema import FIGURES, KEY, RAW, RAW_COLUMNS, TEXT_COLUMNS, UPDATE_COLUMNS, Table
+from panelmill.schema import FIGURES, KEY, RAW, RAW_COLUMNS, SORT_KEY, TEXT_COLUMNS, UPDATE_COLUMNS, Table
 from panelmill.sources.deliveries import read_deliveries
 from panelmill.sources.feed import Feed, read_feed
 from panelmill.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ def load_feed(
     """
     cells = intake.feed_cells(read_feed(warehouse.spark, feed), feed.null_spellings)
     # One shuffle by key serves both the quality report and the deduplication.
-    per_key = keep_last(cells, KEY, "line_no", **quality.key_tallies(cells))
+    per_key = keep_last(cells, SORT_KEY, "line_no", **quality.key_tallies(cells))
     with cached(_checked(per_key.withColumn("null_cells", quality.null_key_cells()))) as lines:
         _log_quality(quality.quality_from_tallies(lines).first())
         checked = drop_null_keys(lines, KEY)
@@ -108,7 +108,7 @@ def load_deliveries(
     register = register.select("file_id", "file_name", F.col("received_at").alias("ingested_at"))
     delivered = read_deliveries(warehouse.spark, folder)
     verdicts = register.join(check_files(delivered), "file_id", "left").fillna({"status": "absent"})
-    records = keep_last(drop_null_keys(file_records(delivered), KEY), ["file_id", *KEY], "position")
+    records = keep_last(drop_null_keys(file_records(delivered), KEY), [*SORT_KEY, "file_id"], "position")
     announced = records.join(register.drop("file_name"), "file_id")
     with cached(_checked(announced)) as survivors, warehouse.one_release():
         checked = drop_null_keys(survivors, KEY)
@@ -141,7 +141,7 @@ def import_raw(warehouse: Warehouse, reports: DataFrame) -> None:
 
 def upsert_raw(warehouse: Warehouse, rows: DataFrame, months: list[date]) -> None:
     """Upsert checked rows, one per key, into the ``months`` of the raw table that they lie in."""
-    merged = upsert_partial(warehouse.read(RAW, months), rows.select(*RAW_COLUMNS), KEY, FIGURES)
+    merged = upsert_partial(warehouse.read(RAW, months), rows.select(*RAW_COLUMNS), SORT_KEY, FIGURES)
     warehouse.replace(RAW, merged, months, gather=len(months) > MAX_MONTHS_PER_TASK)
 
 

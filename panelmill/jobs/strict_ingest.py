@@ -9,7 +9,7 @@ from panelmill.execution import cached, run_together
 from panelmill.jobs.ingest import upsert_raw
 from panelmill.operators.selection import months_present
 from panelmill.plans import intake
-from panelmill.schema import KEY, RAW, Table
+from panelmill.schema import RAW, SORT_KEY, Table
 from panelmill.sources.warehouse import Warehouse
 
 LOAD_LEDGER = Table(
@@ -41,7 +41,7 @@ def load_all_or_nothing(warehouse: Warehouse, updates: DataFrame) -> list[date]:
         committed = checked.join(verdicts.where("violations > 0"), "load_id", "left_anti")
         with cached(intake.net_effect(committed.withColumnRenamed("received_at", "ingested_at"), "load_id")) as rows:
             months = months_present(rows, "report_date")
-            new_keys = rows.join(warehouse.read(RAW, months), list(KEY), "left_anti")
+            new_keys = rows.join(warehouse.read(RAW, months), list(SORT_KEY), "left_anti")
             ledger = _ledger(pending, verdicts, new_keys)
             with warehouse.one_release():
                 run_together(

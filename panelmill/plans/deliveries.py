@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.execution import evaluate_once
 from panelmill.functions import csv_text
 from panelmill.operators.selection import normalize_nulls
 from panelmill.schema import FEED_HEADER
@@ -40,14 +41,13 @@ def file_records(deliveries: DataFrame) -> DataFrame:
     Cells are bound through each file's own header. Missing cells, and those that a short record lacks, are null.
     """
     content = F.col("content")
-    places = F.transform(_required(), lambda name: F.array_position("header", name).cast("int"))
-    # The one-element explode stops the optimizer from inlining the header's parsing into each of its nine uses.
-    headed = deliveries.withColumn("header", F.explode(F.array(csv_text.header_cells(content))))
-    valid = headed.withColumn("places", places).where(~F.array_contains("places", 0))
-    records = valid.select("file_id", "places", F.posexplode(csv_text.records(content)).alias("position", "record"))
-    split = records.where("position > 0").withColumn("cells", csv_text.quoted_cells(F.col("record")))
-    cells = (
-        csv_text.unquote(F.expr(f"try_element_at(cells, places[{index}])")).alias(column)
-        for index, column in enumerate(FEED_HEADER.values())
+    places = F.array(*(F.array_position("header", name).cast("int") for name in FEED_HEADER))
+    headed = deliveries.withColumn("header", csv_text.header_cells(content))
+    placed = evaluate_once(headed.select("file_id", "content", places.alias("places")))
+    records = placed.where(~F.array_contains("places", 0)).select(
+        "file_id", "places", F.posexplode(csv_text.records(content)).alias("position", "record")
     )
-    return normalize_nulls(split.select("file_id", "position", F.inline(F.array(F.struct(*cells)))))
+    split = records.where("position > 0").withColumn("cells", csv_text.quoted_cells(F.col("record")))
+    bound = (f"try_element_at(cells, places[{index}]) AS {name}" for index, name in enumerate(FEED_HEADER.values()))
+    unquoted = {name: csv_text.unquote(F.col(name)) for name in FEED_HEADER.values()}
+    return evaluate_once(normalize_nulls(split.selectExpr("file_id", "position", *bound).withColumns(unquoted)))

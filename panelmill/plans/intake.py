@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.execution import evaluate_once
 from panelmill.functions.cells import NULL_SPELLINGS, parse_count, parse_date
 from panelmill.operators.constraints import Rules, check_constraints, refused
 from panelmill.operators.selection import conform_columns, drop_null_keys, normalize_nulls
 from panelmill.operators.versions import first_and_last, keep_last
-from panelmill.schema import FEED_HEADER, FIGURES, KEY, NAMES, NUMBERS, REPORT_COLUMNS, TOTALS
+from panelmill.schema import FEED_HEADER, FIGURES, KEY, NAMES, NUMBERS, REPORT_COLUMNS, SORT_KEY, TOTALS
 
 FEED_COLUMNS = {header.lower(): column for header, column in FEED_HEADER.items()}
 
@@ -67,7 +68,7 @@ def typed_feed(feed: DataFrame) -> DataFrame:
 def violating_lines(feed: DataFrame) -> DataFrame:
     """Every feed line that breaks a rule, superseded or not, with its cells as written and its ``reasons``."""
     lines = conform_columns(feed, FEED_COLUMNS, keep=["line_no"]).withColumn("as_written", F.struct(*REPORT_COLUMNS))
-    return refused(check_cells(normalize_nulls(lines))).select("line_no", "as_written.*", "reasons")
+    return refused(evaluate_once(check_cells(normalize_nulls(lines)).select("line_no", "as_written.*", "reasons")))
 
 
 def last_lines(feed: DataFrame) -> DataFrame:
@@ -77,12 +78,12 @@ def last_lines(feed: DataFrame) -> DataFrame:
     """
     numbers = F.struct(*NUMBERS)
     keyed = drop_null_keys(feed_cells(feed), KEY).select("line_no", *KEY, *NUMBERS)
-    return keep_last(keyed, KEY, "line_no", versions=F.count("*"), conflicting=F.min(numbers) != F.max(numbers))
+    return keep_last(keyed, SORT_KEY, "line_no", versions=F.count("*"), conflicting=F.min(numbers) != F.max(numbers))
 
 
 def check_loads(updates: DataFrame) -> DataFrame:
     """The last update of each load and complete key, with the ``reasons`` for which the raw table refuses it."""
-    survivors = keep_last(drop_null_keys(updates, KEY), ["load_id", *KEY], "update_id")
+    survivors = keep_last(drop_null_keys(updates, KEY), [*SORT_KEY, "load_id"], "update_id")
     return check_constraints(survivors, report_rules())
 
 
@@ -92,16 +93,16 @@ def net_effect(rows: DataFrame, load: str) -> DataFrame:
     Names and ``ingested_at`` come from the key's ``first_load``, the figures from its ``last_load``.
     """
     ordered = rows.withColumns({"first_load": F.col(load), "last_load": F.col(load)})
-    return first_and_last(ordered, KEY, ["first_load", *NAMES, "ingested_at"], ["last_load", *FIGURES])
+    return first_and_last(ordered, SORT_KEY, ["first_load", *NAMES, "ingested_at"], ["last_load", *FIGURES])
 
 
 def line_fates(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """A dry run of loading ``feed`` into ``raw``: how many lines of each month meet each fate."""
-    survivors = check_cells(keep_last(feed_cells(feed), KEY, "line_no", lines=F.count("*")))
+    survivors = check_cells(keep_last(feed_cells(feed), SORT_KEY, "line_no", lines=F.count("*")))
     stored = raw.select(F.col("report_date").cast("string"), "county_fips", F.struct(*FIGURES))
     # Joined on the date's text, which spreads the keys whose date is unreadable instead of piling them on null.
     compared = survivors.withColumn("date_text", F.col("text.report_date")).join(
-        stored.toDF("date_text", "county_fips", "stored"), ["date_text", "county_fips"], "left"
+        stored.toDF("date_text", "county_fips", "stored"), ["county_fips", "date_text"], "left"
     )
     dropped = F.when(F.isnull("date_text") | F.isnull("county_fips"), "null_key").when(
         F.isnull("report_date"), "bad_date"

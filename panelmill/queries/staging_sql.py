@@ -7,7 +7,8 @@ STAGED_MONTH = f"""
 WITH {METRIC_LAYERS}
 SELECT report_date, s.county_fips, s.county_name, s.state_name, new_cases::INT AS positive_new_cases,
        cumulative_cases::INT AS positive_total, new_deaths::INT AS death_new_count,
-       cumulative_deaths::INT AS death_total, case_fatality_rate, is_anomaly, data_source, ingested_at AS raw_ingested_at
+       cumulative_deaths::INT AS death_total, case_fatality_rate, is_anomaly, data_source,
+       ingested_at AS raw_ingested_at
 FROM staged s JOIN raw_reports r ON r.report_date = s.metric_date AND r.county_fips = s.county_fips
 WHERE {month("report_date")} = DATE '2024-02-01'
 """

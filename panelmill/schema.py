@@ -52,6 +52,8 @@ UPDATE_COLUMNS = {"update_id": "bigint", "load_id": "bigint", "received_at": "ti
 TEXT_COLUMNS = dict.fromkeys(REPORT_COLUMNS, "string")
 
 KEY = ("report_date", "county_fips")
+# The key in the order to group and join by. Spark sorts on a prefix of the first column, and dates mostly tie.
+SORT_KEY = ("county_fips", "report_date")
 NAMES = ("county_name", "state_name")
 DAILY_COUNTS = ("positive_new_cases", "death_new_count")
 TOTALS = ("positive_total", "death_total")

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A monthly run compiles more than the default of 100 plan fragments, and the next month reuses all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets inputs of a few megabytes be split between cores. Large inputs are split by size, whatever this says.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

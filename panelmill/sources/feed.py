@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.errors import FeedError
-from panelmill.execution import broadcast_if_small, materialize
+from panelmill.execution import broadcast_if_small, materialize, spread
 from panelmill.functions.cells import NULL_SPELLINGS
 from panelmill.schema import FEED_HEADER
 from panelmill.sources import files
@@ -35,7 +35,7 @@ class Feed:
 
 def write_feed(lines: DataFrame, path: str) -> Feed:
     """Export ``line_no`` and text cells as a new folder of CSV parts with an upper-case header."""
-    headed = lines.toDF(*(name.upper() for name in lines.columns))
+    headed = spread(lines, "line_no").toDF(*(name.upper() for name in lines.columns))
     headed.write.options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_PART).csv(path)
     return Feed(path, line_column="LINE_NO", multiline=True)
 

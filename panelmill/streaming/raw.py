@@ -10,7 +10,7 @@ from panelmill.operators.constraints import accepted, check_constraints, refused
 from panelmill.operators.selection import months_present
 from panelmill.operators.versions import first_and_last
 from panelmill.plans.intake import report_rules
-from panelmill.schema import FIGURES, KEY, NAMES, RAW
+from panelmill.schema import FIGURES, NAMES, RAW, SORT_KEY
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming.runner import start_warehouse_stream
 
@@ -40,5 +40,7 @@ def _merge_into_raw(warehouse: Warehouse, updates: DataFrame) -> None:
         {"ingested_at": F.col("received_at"), "first_update_id": update_id, "last_update_id": update_id}
     )
     versions = warehouse.read(RAW, months).unionByName(arrived.select(*RAW.columns))
-    merged = first_and_last(versions, KEY, ["first_update_id", *NAMES, "ingested_at"], ["last_update_id", *FIGURES])
+    merged = first_and_last(
+        versions, SORT_KEY, first=["first_update_id", *NAMES, "ingested_at"], last=["last_update_id", *FIGURES]
+    )
     warehouse.replace(RAW, merged, months, gather=False)
