@@ -133,10 +133,10 @@ def load_updates(warehouse: Warehouse, updates: DataFrame, on_violation: OnViola
     return result
 
 
-def import_raw(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Start the raw table from reports that were loaded elsewhere, unchanged."""
+def import_raw(warehouse: Warehouse, reports: DataFrame, gather: bool = False) -> None:
+    """Start the raw table from reports that were loaded elsewhere. Set ``gather`` if their files each span years."""
     untracked = {name: F.lit(None) for name in RAW.columns if name not in RAW_COLUMNS}
-    warehouse.replace(RAW, reports.withColumns(untracked))
+    warehouse.replace(RAW, reports.withColumns(untracked), gather=gather)
 
 
 def upsert_raw(warehouse: Warehouse, rows: DataFrame, months: list[date]) -> None:

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from panelmill.execution import cached, run_together
+from panelmill.execution import materialize, run_together
 from panelmill.functions.dates import audit_stamp
 from panelmill.plans import metrics
 from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STAGING, STATE_METRICS, Table
 from panelmill.sources.warehouse import Warehouse
 
+_FROM_DAILY_TOTALS = {NATIONAL_METRICS: metrics.national_metrics, STATE_METRICS: metrics.state_metrics}
+
 
 def refresh_metrics(
     warehouse: Warehouse,
@@ -34,15 +35,22 @@ def store_metrics(
 
     Months are replaced, not upserted, so a county that a correction pushed out of the top ranks disappears.
     """
-    with cached(metrics.daily_totals(staged)) as totals, warehouse.one_release():
-        plans = {
-            NATIONAL_METRICS: partial(metrics.national_metrics, totals),
-            STATE_METRICS: partial(metrics.state_metrics, totals),
-            COUNTY_METRICS: partial(metrics.county_metrics, staged),
-        }
-        stamp = audit_stamp(created_at)
-
-        def store(table: Table) -> None:
-            warehouse.replace(table, plans[table]().withColumn("created_at", stamp), months)
-
-        run_together(warehouse.spark, *(partial(store, table) for table in tables))
+
+    def store(table: Table, rows: DataFrame, gather: bool) -> None:
+        warehouse.replace(table, rows.withColumn("created_at", stamp), months, gather)
+
+    def store_sums() -> None:
+        plans = {table: plan for table, plan in _FROM_DAILY_TOTALS.items() if table in tables}
+        if plans:
+            totals = metrics.daily_totals(staged)
+            totals = materialize(totals) if len(plans) > 1 else totals
+            for table, plan in plans.items():
+                store(table, plan(totals), gather=False)
+
+    def store_counties() -> None:
+        if COUNTY_METRICS in tables:
+            store(COUNTY_METRICS, metrics.county_metrics(staged), gather=True)
+
+    stamp = audit_stamp(created_at)
+    with warehouse.one_release():
+        run_together(warehouse.spark, store_sums, store_counties)

@@ -1,9 +1,12 @@
 """Estimating the new cases of the days that a county missed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.execution import materialize, sized_hint
+from panelmill.functions.arithmetic import sum_or_zero
 
 SWEEPS = 10
 
@@ -14,53 +17,65 @@ def impute_missing_days(raw: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     Within a state, cases are modelled as the county's level times the date's factor, and the two are fitted in turn
     to the observed sums (iterative proportional fitting). Null and negative counts are not observations.
 
-    A county is one row that lists its observed days, and a state's factors are one array. A sweep joins the arrays
-    to the counties and shuffles only partial sums per state and day, so even the largest state spreads over all tasks.
+    A state is one row of arrays over its dates, and a county one row that marks the dates it observed. A sweep
+    shuffles only one partial sum per task and state, so even the largest state stays spread over all tasks.
     """
     observations = raw.where("positive_new_cases >= 0")
-    day_no = F.row_number().over(Window.partitionBy("state_name").orderBy("report_date")) - 1
-    state_days = materialize(
-        observations.groupBy("state_name", "report_date")
-        .agg(F.sum("positive_new_cases").alias("day_cases"))
-        .withColumn("day_no", day_no)
-    )
-    size = state_days.count()
-    counties = materialize(
-        observations.join(sized_hint(state_days, size), ["state_name", "report_date"])
-        .groupBy("state_name", "county_fips")
-        .agg(F.sum("positive_new_cases").alias("county_cases"), F.collect_list("day_no").alias("observed"))
-    )
+    states = materialize(_state_rows(observations))
+    state_days = states.agg(sum_or_zero(F.array_size("dates"))).first()[0]
+    states = sized_hint(states, state_days)
+    counties = materialize(_county_rows(observations, states))
 
-    factors = state_days.withColumn("factor", F.lit(1.0))
+    factors = states.select("state_name", F.array_repeat(F.lit(1.0), F.array_size("dates")).alias("factors"))
     for _ in range(sweeps):
-        levels = _fit_levels(counties, factors, size)
-        factors = _fit_factors(levels, sized_hint(state_days, size))
+        levels = _fit_levels(counties, factors)
+        factors = sized_hint(materialize(_fit_factors(levels, states)), state_days)
+
+    gaps = levels.select("state_name", "county_fips", "level", F.explode("gaps").alias("report_date"))
+    factor = F.element_at("factors", F.array_position("dates", F.col("report_date")).cast("int"))
+    return gaps.join(factors, "state_name").select(
+        "state_name", "county_fips", "report_date", (F.col("level") * factor).alias("estimated_cases")
+    )
 
-    missed = F.array_except(F.sequence(F.array_min("observed"), F.array_max("observed")), "observed")
-    gaps = levels.select("state_name", "county_fips", "level", F.explode(missed).alias("day_no"))
-    return gaps.join(sized_hint(factors, size), ["state_name", "day_no"]).select(
-        "state_name", "county_fips", "report_date", (F.col("level") * F.col("factor")).alias("estimated_cases")
+
+def _state_rows(observations: DataFrame) -> DataFrame:
+    days = observations.groupBy("state_name", "report_date").agg(F.sum("positive_new_cases").alias("cases"))
+    listed = days.groupBy("state_name").agg(F.sort_array(F.collect_list(F.struct("report_date", "cases"))).alias("day"))
+    return listed.selectExpr("state_name", "day.report_date AS dates", "day.cases AS day_cases")
+
+
+def _county_rows(observations: DataFrame, states: DataFrame) -> DataFrame:
+    """``observed`` has a 1 or a 0 for each of the state's dates; ``gaps`` are the dates to estimate."""
+    counties = observations.groupBy("county_fips", "state_name").agg(
+        F.sum("positive_new_cases").alias("county_cases"),
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+        F.collect_list("report_date").alias("own_dates"),
+    )
+    compared = counties.join(states, "state_name").withColumn("missed", F.array_except("dates", "own_dates"))
+    return compared.select(
+        "state_name",
+        "county_fips",
+        "county_cases",
+        F.transform("dates", lambda day: (~F.array_contains("missed", day)).cast("byte")).alias("observed"),
+        F.filter("missed", lambda day: day.between(F.col("first_date"), F.col("last_date"))).alias("gaps"),
     )
 
 
-def _fit_levels(counties: DataFrame, factors: DataFrame, size: int) -> DataFrame:
-    in_day_order = F.sort_array(F.collect_list(F.struct("day_no", "factor")))["factor"]
-    by_state = factors.groupBy("state_name").agg(in_day_order.alias("factors"))
-    observed_factors = F.expr("aggregate(observed, 0D, (total, day_no) -> total + factors[day_no])")
-    return counties.join(sized_hint(by_state, size), "state_name").select(
-        "state_name", "county_fips", "observed", _ratio("county_cases", observed_factors).alias("level")
+def _fit_levels(counties: DataFrame, factors: DataFrame) -> DataFrame:
+    observed_factors = F.expr("aggregate(zip_with(observed, factors, (o, f) -> o * f), 0D, (total, f) -> total + f)")
+    return counties.join(factors, "state_name").select(
+        "state_name", "county_fips", "observed", "gaps", _ratio(F.col("county_cases"), observed_factors).alias("level")
     )
 
 
-def _fit_factors(levels: DataFrame, state_days: DataFrame) -> DataFrame:
-    exposure = (
-        levels.select("state_name", "level", F.explode("observed").alias("day_no"))
-        .groupBy("state_name", "day_no")
-        .agg(F.sum("level").alias("summed_levels"))
+def _fit_factors(levels: DataFrame, states: DataFrame) -> DataFrame:
+    level_on_observed_days = array_to_vector(F.expr("transform(observed, o -> o * level)"))
+    summed = levels.groupBy("state_name").agg(vector_to_array(Summarizer.sum(level_on_observed_days)).alias("levels"))
+    return summed.join(states, "state_name").select(
+        "state_name", "dates", F.zip_with("day_cases", "levels", _ratio).alias("factors")
     )
-    factor = _ratio("day_cases", "summed_levels")
-    return exposure.join(state_days, ["state_name", "day_no"]).withColumn("factor", factor)
 
 
-def _ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

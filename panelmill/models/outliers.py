@@ -4,7 +4,7 @@ The fixed anomaly rules only compare deaths with cases. These scores learn each
 noise from medians, which the outliers themselves cannot move, and so find what those rules miss.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.cleaning import clamp_to_zero, fill_count
@@ -30,15 +30,17 @@ def score_reports(raw: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
     cases, total = F.col("positive_new_cases").cast("long"), F.col("positive_total").cast("long")
     count = F.when(cases >= 0, cases)
 
-    total_drift = F.abs(total - _moving_median(total, around)) / (fill_count(F.sum(F.abs(cases)).over(around)) + 1)
-    local = raw.select(
+    neighbourhoods = raw.select(
         *KEY,
         "state_name",
         "positive_new_cases",
         "positive_total",
-        fill_count(_moving_median(count, around)).alias("level"),
-        fill_count(total_drift).alias("total_score"),
+        F.collect_list(count).over(around).alias("counts"),
+        F.collect_list(total).over(around).alias("totals"),
+        fill_count(F.sum(F.abs(cases)).over(around)).alias("turnover"),
     )
+    total_drift = F.abs(total - _median("totals")) / (F.col("turnover") + 1)
+    local = neighbourhoods.withColumns({"level": fill_count(_median("counts")), "total_score": fill_count(total_drift)})
     weekday_factor = F.coalesce(F.median((count + 1) / (F.col("level") + 1)).over(same_weekday), F.lit(1.0))
     expected = local.withColumn("expected_cases", clamp_to_zero((F.col("level") + 1) * weekday_factor - 1))
     residuals = expected.withColumn("residual", _stabilised(cases) - _stabilised(F.col("expected_cases")))
@@ -65,9 +67,8 @@ def score_reports(raw: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
     )
 
 
-def _moving_median(value: Column, frame: WindowSpec) -> Column:
-    """The upper median of a frame's non-null values; null without any."""
-    values = F.collect_list(value).over(frame)
+def _median(values: str) -> Column:
+    """The upper median of an array; null if it is empty."""
     return F.get(F.sort_array(values), F.shiftright(F.array_size(values), 1))
 
 

@@ -19,11 +19,17 @@ def rank_from_counts(date_column: str, value: str, holders: str) -> Column:
     return F.coalesce(F.sum(holders).over(greater), F.lit(0)) + 1
 
 
-def value_ranks(rows: DataFrame, date_column: str, value: str, weight: str | None = None) -> DataFrame:
-    """The ``rank`` of each distinct value of each date. With ``weight``, a row counts that many times."""
+def value_ranks(
+    rows: DataFrame, date_column: str, value: str, k: int | None = None, weight: str | None = None
+) -> DataFrame:
+    """The ``rank`` of each date's distinct values, or of those in its top ``k``. A row counts ``weight`` times."""
     holders = F.sum(weight) if weight else F.count("*")
     counts = rows.groupBy(date_column, value).agg(holders.alias("_holders")).where("_holders > 0")
-    return counts.select(date_column, value, rank_from_counts(date_column, value, "_holders").alias("rank"))
+    rank = rank_from_counts(date_column, value, "_holders").alias("rank")
+    if k is None:
+        return counts.select(date_column, value, rank)
+    highest = first_places(counts, [F.desc(value)], k, by=[date_column])
+    return highest.select(date_column, value, rank).where(F.col("rank") <= k)
 
 
 def daily_rank(rows: DataFrame, date_column: str, value: str, name: str) -> DataFrame:
@@ -34,8 +40,7 @@ def daily_rank(rows: DataFrame, date_column: str, value: str, name: str) -> Data
 
 def with_daily_cutoff(rows: DataFrame, date_column: str, value: str, k: int) -> DataFrame:
     """Add ``cutoff``: the lowest value that still ranks within the top ``k`` of the row's date."""
-    ranked = value_ranks(rows, date_column, value).where(F.col("rank") <= k)
-    one_per_day = ranked.groupBy(date_column).agg(F.min(value).alias("cutoff"))
+    one_per_day = value_ranks(rows, date_column, value, k).groupBy(date_column).agg(F.min(value).alias("cutoff"))
     return rows.join(F.broadcast(one_per_day), date_column)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.arithmetic import exact_round, hundredths, sum_or_zero
-from panelmill.functions.series import Scope, growth_rate, moving_average, series_window
+from panelmill.functions.series import Scope, growth_rate, moving_average, series_period
 from panelmill.operators.panel import Panel, leaders_with_trend
 
 # A county is a hotspot on a day if fewer than this many counties have more new cases.
@@ -40,6 +40,11 @@ def daily_totals(staged: DataFrame, exclude_anomalies: bool = False) -> DataFram
     )
 
 
+def _by_period(totals: DataFrame, scope: Scope) -> DataFrame:
+    """Bring each period's totals, a row per day and state, together. No grouping or window after this shuffles."""
+    return totals.withColumn("period", series_period("metric_date", scope)).repartition("period")
+
+
 def _mean_rate() -> Column:
     counties = F.col("summed_counties")
     return F.when(counties > 0, exact_round(F.col("rate_hundredths"), counties * 100))
@@ -51,10 +56,9 @@ def national_metrics(totals: DataFrame, scope: Scope = "month") -> DataFrame:
     The quality score is the share of rows that are not flagged; it sees them all even if the sums do not.
     """
     additive = (name for name in totals.columns if name not in ("metric_date", "state_name"))
-    days = totals.groupBy("metric_date").agg(
-        *(F.sum(name).alias(name) for name in additive), F.count("*").alias("states_reporting")
-    )
-    series = series_window("metric_date", scope=scope)
+    by_day = _by_period(totals, scope).groupBy("period", "metric_date")
+    days = by_day.agg(*(F.sum(name).alias(name) for name in additive), F.count("*").alias("states_reporting"))
+    series = Window.partitionBy("period").orderBy("metric_date")
     return days.select(
         "metric_date",
         F.col("new_cases").alias("new_cases_total"),
@@ -75,9 +79,9 @@ def national_metrics(totals: DataFrame, scope: Scope = "month") -> DataFrame:
 
 def state_metrics(totals: DataFrame, scope: Scope = "month") -> DataFrame:
     """A row per date and state from :func:`daily_totals`: sums, averages and that day's ranks among the states."""
-    series = series_window("metric_date", "state_name", scope=scope)
-    same_day = Window.partitionBy("metric_date")
-    return totals.select(
+    series = Window.partitionBy("period", "state_name").orderBy("metric_date")
+    same_day = Window.partitionBy("period", "metric_date")
+    return _by_period(totals, scope).select(
         "metric_date",
         "state_name",
         *_SUMS,

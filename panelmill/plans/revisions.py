@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.arithmetic import sum_or_zero
 from panelmill.functions.cleaning import fill_count
 from panelmill.operators.selection import drop_null_keys
-from panelmill.schema import KEY, NUMBERS
+from panelmill.schema import KEY, NUMBERS, SORT_KEY
 
 HISTORY_BLOCKS = 4096
 
@@ -18,7 +18,7 @@ def revision_history(raw: DataFrame, updates: DataFrame, blocks: int = HISTORY_B
     before is dropped. A single key may have been corrected without end, so no window spans a whole key. Its versions
     are cut into at most ``blocks`` ranges of update ids, which are windowed apart and stitched from their summaries.
     """
-    block = [*KEY, "block"]
+    block = [*SORT_KEY, "block"]
     in_block = Window.partitionBy(*block).orderBy("update_id")
     changes = (
         _versions(raw, drop_null_keys(updates, KEY), blocks)
@@ -47,7 +47,7 @@ def _versions(raw: DataFrame, updates: DataFrame, blocks: int) -> DataFrame:
     block = F.coalesce(F.width_bucket("update_id", ids["low"], ids["high"], blocks), F.lit(1))
     sent = updates.select(*KEY, *NUMBERS, "update_id", "received_at").distinct()
     later = sent.select(*KEY, block.alias("block"), "update_id", numbers, F.col("received_at").alias("valid_from"))
-    stored = raw.join(updates.select(*KEY).distinct(), list(KEY), "left_semi")
+    stored = raw.join(updates.select(*KEY).distinct(), list(SORT_KEY), "left_semi")
     first = stored.select(*KEY, F.lit(0).alias("block"), numbers, F.col("ingested_at").alias("valid_from"))
     return later.unionByName(first, allowMissingColumns=True)
 
@@ -61,14 +61,14 @@ def _stitch_blocks(changes: DataFrame) -> DataFrame:
     def at_place(place: int, column: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(column)))
 
-    summaries = changes.groupBy(*KEY, "block").agg(
+    summaries = changes.groupBy(*SORT_KEY, "block").agg(
         F.count("*").alias("size"),
         at_place(1, "numbers").alias("first_numbers"),
         F.max_by("numbers", "place").alias("last_numbers"),
         at_place(1, "valid_from").alias("first_from"),
         at_place(2, "valid_from").alias("second_from"),
     )
-    key = Window.partitionBy(*KEY)
+    key = Window.partitionBy(*SORT_KEY)
     later_blocks = key.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     skipped = F.col("first_numbers").eqNullSafe(F.lag("last_numbers").over(key.orderBy("block"))).cast("int")
     kept = F.col("size") - F.col("skipped")
@@ -125,9 +125,9 @@ def _delivery_changes(raw: DataFrame, delivered: DataFrame) -> DataFrame:
         F.max("update_id").alias("update_id"), F.max_by(fill_count("positive_new_cases"), "update_id").alias("cases")
     )
     stored = raw.select(*KEY, fill_count("positive_new_cases").alias("stored_cases"))
-    so_far = Window.partitionBy(*KEY).orderBy("known_on")
+    so_far = Window.partitionBy(*SORT_KEY).orderBy("known_on")
     # An update that arrives after a newer one changes nothing, hence the running maximum.
-    in_force = daily.join(stored, list(KEY), "left").withColumn("cases", F.max_by("cases", "update_id").over(so_far))
+    in_force = daily.join(stored, list(SORT_KEY), "left").withColumn("cases", F.max_by("cases", "update_id").over(so_far))
     return (
         in_force.withColumn("before", F.coalesce(F.lag("cases").over(so_far), "stored_cases"))
         .groupBy("report_date", "known_on")

@@ -1,8 +1,16 @@
 """A Spark session tuned for the library. Every function also works in a session that the caller built."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Spark's defaults spend a task on listing each file, read only 32 small files per task and split none below 4 MiB.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+SETTINGS = SMALL_FILE_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -10,8 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A monthly run compiles more than the default of 100 plan fragments, and the next month reuses all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets inputs of a few megabytes be split between cores. Large inputs are split by size, whatever this says.
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +27,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` put it."""
     builder = SparkSession.builder.appName("panelmill").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the block, apply those of ``settings`` that the caller has not chosen a value for."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -79,8 +79,8 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, months: Iterable[date] | None = None, gather: bool = True) -> None:
         """Make ``rows`` the whole content of ``months``, or of the table. A month without rows ends up empty.
 
-        ``gather`` shuffles the rows into few, evenly sized files per month. Turn it off for large outputs whose
-        tasks each hold few months already.
+        ``gather`` shuffles the rows by date into few, evenly sized files. Turn it off for outputs whose tasks are
+        well sized and hold few months each already.
         """
         replaced = None if months is None else set(months_of(months))
         if replaced == set():
@@ -154,7 +154,7 @@ class Warehouse:
             return [write]
         rows = rows.withColumn("month", month_of(table.date_column))
         if gather:
-            rows = rows.hint("rebalance", "month").sortWithinPartitions("month", table.date_column)
+            rows = rows.hint("rebalance", table.date_column).sortWithinPartitions("month", table.date_column)
         rows.write.partitionBy("month").parquet(path)
         partitions = files.list_names(self.spark, path)
         if "month=__HIVE_DEFAULT_PARTITION__" in partitions:

@@ -22,7 +22,7 @@ from panelmill.schema import KEY, Table
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming.runner import start_warehouse_stream
 
-_COUNTY_DAY = ["metric_date", "county_fips"]
+_COUNTY_DAY = ["county_fips", "metric_date"]
 _REPORT = {"update_id": "bigint", "state_name": "string", "new_cases": "bigint", "new_deaths": "bigint"}
 
 REPORT_CHANGES = Table(
@@ -86,7 +86,7 @@ def update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Tab
     changes = materialize(_signed_changes(_log(warehouse, days), reports, sum(reports_per_day.values())))
 
     def log_and_rank() -> None:
-        warehouse.append(REPORT_CHANGES, changes)
+        warehouse.append(REPORT_CHANGES, changes, gather=False)
         if LIVE_HOTSPOTS in boards:
             _rank_days(warehouse, days)
 
@@ -134,7 +134,7 @@ def _adjust_totals(warehouse: Warehouse, changes: DataFrame, days: list[date]) -
 def _rank_days(warehouse: Warehouse, days: list[date]) -> None:
     """Rank ``days`` anew from the log, so that a county which was once pushed off the board can return."""
     log = _log(warehouse, days)
-    top_values = value_ranks(log, "metric_date", "new_cases", weight="sign").where(F.col("rank") <= HOTSPOT_RANKS)
+    top_values = value_ranks(log, "metric_date", "new_cases", HOTSPOT_RANKS, weight="sign")
     board = (
         log.join(sized_hint(top_values, HOTSPOT_RANKS * len(days)), ["metric_date", "new_cases"])
         .withColumnRenamed("rank", "cases_rank")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelmill.session import SMALL_FILE_SETTINGS, session_defaults
+
 INSTALMENTS = 3
 
 
@@ -22,6 +24,7 @@ def replay(
     received = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
     first, last = history.agg(F.min(received), F.max(received)).fillna(0).first()
     instalment = F.width_bucket(received, F.lit(first), F.lit(last + 1), instalments)
-    for number in range(1, instalments + 1):
-        deliver(history.where(instalment == number))
-        start().awaitTermination()
+    with session_defaults(history.sparkSession, SMALL_FILE_SETTINGS):
+        for number in range(1, instalments + 1):
+            deliver(history.where(instalment == number))
+            start().awaitTermination()

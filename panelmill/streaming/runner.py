@@ -1,12 +1,12 @@
 """Reading the stream of updates, and starting streams that apply each batch to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.schema import UPDATE_COLUMNS, ddl
+from panelmill.session import session_defaults
 from panelmill.sources.warehouse import Warehouse
 
 # State without a watermark grows with the stream, so it is kept in RocksDB instead of on the heap.
@@ -50,18 +50,5 @@ def start_warehouse_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
     state_partitions = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
-    with _session_defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
+    with session_defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
         return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the caller has not chosen, for the block only. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
