@@ -5,8 +5,10 @@ Only the months that a load touches are rewritten, and loading the same input ag
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,11 +17,12 @@ from panelmill.errors import EmptyLoadError
 from panelmill.execution import cached, materialize, run_together
 from panelmill.functions.dates import audit_stamp, month_of
 from panelmill.operators.constraints import OnViolation, accepted, enforce, refused
-from panelmill.operators.selection import drop_null_keys
-from panelmill.operators.versions import keep_last, upsert_partial
+from panelmill.operators.selection import drop_null_keys, filter_months
+from panelmill.operators.versions import keep_last, merge_touched, upsert_partial
 from panelmill.plans import intake, quality
 from panelmill.plans.deliveries import check_files, file_records
 from panelmill.schema import FIGURES, KEY, RAW, RAW_COLUMNS, SORT_KEY, TEXT_COLUMNS, UPDATE_COLUMNS, Table
+from panelmill.session import SMALL_FILE_SETTINGS, session_defaults
 from panelmill.sources.deliveries import read_deliveries
 from panelmill.sources.feed import Feed, read_feed
 from panelmill.sources.warehouse import Warehouse
@@ -64,11 +67,22 @@ UPDATE_QUARANTINE = Table(
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. A key counts once for each load or file that carried it."""
+    """What a load did. A key counts once for each load or file that carried it.
 
-    rows_loaded: int
+    ``quality`` is a bulk feed's row of :func:`panelmill.plans.quality.ingest_quality`.
+    """
+
+    rows_per_month: dict[date, int]
     rows_quarantined: int
-    months: list[date]
+    quality: Row | None = None
+
+    @property
+    def rows_loaded(self) -> int:
+        return sum(self.rows_per_month.values())
+
+    @property
+    def months(self) -> list[date]:
+        return sorted(self.rows_per_month)
 
 
 def load_feed(
@@ -82,9 +96,10 @@ def load_feed(
     # One shuffle by key serves both the quality report and the deduplication.
     per_key = keep_last(cells, SORT_KEY, "line_no", **quality.key_tallies(cells))
     with cached(_checked(per_key.withColumn("null_cells", quality.null_key_cells()))) as lines:
-        _log_quality(quality.quality_from_tallies(lines).first())
+        report = quality.quality_from_tallies(lines).first()
+        _log_quality(report)
         checked = drop_null_keys(lines, KEY)
-        result = _tally(checked, on_violation)
+        result = _tally(checked, on_violation, report)
         require_rows(result)
         _store(
             warehouse,
@@ -105,22 +120,23 @@ def load_deliveries(
     ``register`` announces the files with ``file_id``, ``file_name`` and ``received_at``. Those that are absent or
     lack a required column are listed in :data:`REJECTED_FILES`, and the others load all the same.
     """
+    spark = warehouse.spark
     register = register.select("file_id", "file_name", F.col("received_at").alias("ingested_at"))
-    delivered = read_deliveries(warehouse.spark, folder)
-    verdicts = register.join(check_files(delivered), "file_id", "left").fillna({"status": "absent"})
-    records = keep_last(drop_null_keys(file_records(delivered), KEY), [*SORT_KEY, "file_id"], "position")
-    announced = records.join(register.drop("file_name"), "file_id")
-    with cached(_checked(announced)) as survivors, warehouse.one_release():
-        checked = drop_null_keys(survivors, KEY)
-        result = _tally(checked, on_violation)
-        warehouse.replace(REJECTED_FILES, verdicts.where("status IN ('absent', 'missing_columns')"))
-        _store(
-            warehouse,
-            result,
-            intake.net_effect(accepted(checked), "file_id"),
-            FILE_QUARANTINE,
-            refused(checked).select("file_id", "position", "text.*", "reasons"),
-        )
+    with session_defaults(spark, SMALL_FILE_SETTINGS), cached(read_deliveries(spark, folder)) as delivered:
+        verdicts = register.join(check_files(delivered), "file_id", "left").fillna({"status": "absent"})
+        records = keep_last(drop_null_keys(file_records(delivered), KEY), [*SORT_KEY, "file_id"], "position")
+        announced = records.join(register.drop("file_name"), "file_id")
+        with cached(_checked(announced)) as survivors, warehouse.one_release():
+            checked = drop_null_keys(survivors, KEY)
+            result = _tally(checked, on_violation)
+            warehouse.replace(REJECTED_FILES, verdicts.where("status IN ('absent', 'missing_columns')"))
+            _store(
+                warehouse,
+                result,
+                intake.net_effect(accepted(checked), "file_id"),
+                FILE_QUARANTINE,
+                refused(checked).select("file_id", "position", "text.*", "reasons"),
+            )
     return result
 
 
@@ -139,10 +155,23 @@ def import_raw(warehouse: Warehouse, reports: DataFrame, gather: bool = False) -
     warehouse.replace(RAW, reports.withColumns(untracked), gather=gather)
 
 
-def upsert_raw(warehouse: Warehouse, rows: DataFrame, months: list[date]) -> None:
-    """Upsert checked rows, one per key, into the ``months`` of the raw table that they lie in."""
-    merged = upsert_partial(warehouse.read(RAW, months), rows.select(*RAW_COLUMNS), SORT_KEY, FIGURES)
-    warehouse.replace(RAW, merged, months, gather=len(months) > MAX_MONTHS_PER_TASK)
+def upsert_raw(warehouse: Warehouse, rows: DataFrame, rows_per_month: Mapping[date, int]) -> None:
+    """Upsert checked rows, one per key, given the months that they lie in and at most how many each has.
+
+    Rows of months that the table does not hold yet are written as they are, without a join.
+    """
+    rows = rows.select(*RAW_COLUMNS)
+    revised = rows_per_month.keys() & set(warehouse.months(RAW))
+    merged = merge_touched(
+        warehouse.read(RAW, revised),
+        filter_months(rows, "report_date", revised),
+        SORT_KEY,
+        merge=partial(upsert_partial, keys=SORT_KEY, update=FIGURES),
+        at_most=sum(rows_per_month[month] for month in revised),
+    )
+    added = filter_months(rows, "report_date", rows_per_month.keys() - revised)
+    whole = merged.unionByName(added, allowMissingColumns=True)
+    warehouse.replace(RAW, whole, rows_per_month, gather=len(rows_per_month) > MAX_MONTHS_PER_TASK)
 
 
 def list_violations(warehouse: Warehouse, feed_lines: DataFrame) -> DataFrame:
@@ -174,29 +203,23 @@ def _checked(cells: DataFrame) -> DataFrame:
     return intake.check_cells(cells).withColumn("text", F.when(F.col("reasons") != "", F.col("text")))
 
 
-def _tally(checked: DataFrame, on_violation: OnViolation) -> LoadResult:
+def _tally(checked: DataFrame, on_violation: OnViolation, report: Row | None = None) -> LoadResult:
     enforce(checked, on_violation)
-    months = checked.groupBy(month_of("report_date").alias("month")).agg(
-        F.expr("count_if(reasons = '') AS accepted"), F.expr("count_if(reasons <> '') AS refused")
-    )
-    tallies = months.collect()
-    return LoadResult(
-        rows_loaded=sum(tally.accepted for tally in tallies),
-        rows_quarantined=sum(tally.refused for tally in tallies),
-        months=sorted(tally.month for tally in tallies if tally.accepted),
-    )
+    # Refused rows reach no month, so they are counted under null.
+    destination = F.when(F.col("reasons") == "", month_of("report_date"))
+    counts = dict(checked.groupBy(destination).count().collect())
+    rows_quarantined = counts.pop(None, 0)
+    return LoadResult(counts, rows_quarantined, report)
 
 
 def _store(warehouse: Warehouse, result: LoadResult, rows: DataFrame, quarantine: Table, bad_rows: DataFrame) -> None:
+    writes = [partial(upsert_raw, warehouse, rows, result.rows_per_month)]
+    if result.rows_quarantined:
+        writes.append(partial(warehouse.upsert, quarantine, bad_rows))
+        logger.warning("%d rows go to %s", result.rows_quarantined, quarantine.name)
     with warehouse.one_release():
-        run_together(
-            warehouse.spark,
-            lambda: upsert_raw(warehouse, rows, result.months),
-            lambda: warehouse.upsert(quarantine, bad_rows),
-        )
+        run_together(warehouse.spark, *writes)
     logger.info("Loaded %d rows into %d months", result.rows_loaded, len(result.months))
-    if result.rows_quarantined:
-        logger.warning("%d rows went to %s", result.rows_quarantined, quarantine.name)
 
 
 def _log_quality(report: Row) -> None:

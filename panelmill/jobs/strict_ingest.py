@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmill.execution import cached, run_together
 from panelmill.jobs.ingest import upsert_raw
-from panelmill.operators.selection import months_present
+from panelmill.operators.selection import rows_per_month
 from panelmill.plans import intake
 from panelmill.schema import RAW, SORT_KEY, Table
 from panelmill.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def load_all_or_nothing(warehouse: Warehouse, updates: DataFrame) -> list[date]:
         )
         committed = checked.join(verdicts.where("violations > 0"), "load_id", "left_anti")
         with cached(intake.net_effect(committed.withColumnRenamed("received_at", "ingested_at"), "load_id")) as rows:
-            months = months_present(rows, "report_date")
+            months = rows_per_month(rows, "report_date")
             new_keys = rows.join(warehouse.read(RAW, months), list(SORT_KEY), "left_anti")
             ledger = _ledger(pending, verdicts, new_keys)
             with warehouse.one_release():
@@ -49,7 +49,7 @@ def load_all_or_nothing(warehouse: Warehouse, updates: DataFrame) -> list[date]:
                     lambda: upsert_raw(warehouse, rows, months),
                     lambda: warehouse.append(LOAD_LEDGER, ledger),
                 )
-    return months
+    return list(months)
 
 
 def _ledger(pending: DataFrame, verdicts: DataFrame, new_keys: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.execution import broadcast_if_small
+from panelmill.execution import materialize, sized_hint
+from panelmill.functions.dates import date_literal
 from panelmill.functions.series import Scope, moving_average, series_period, trend_direction
-from panelmill.operators.ranking import top_k_per_day
+from panelmill.operators.ranking import daily_cutoffs, reaching_cutoff
 
 
 @dataclass(frozen=True)
@@ -20,29 +22,28 @@ class Panel:
     measure: str
 
 
-def leaders_with_trend(rows: DataFrame, panel: Panel, k: int, scope: Scope = "month") -> DataFrame:
-    """Each day's top ``k`` rows, ties kept, with ``moving_avg`` and ``trend_direction``.
+def leaders_with_trend(
+    rows: DataFrame, panel: Panel, k: int, scope: Scope = "month", since: date | None = None
+) -> DataFrame:
+    """The top ``k`` rows, ties kept, of each day or of those ``since`` one, with ``moving_avg`` and trend.
 
     Frames take in the days on which the entity did not lead. The leaders are found first, so only the series of
     entities that lead at least once are shuffled and windowed, not the whole panel.
     """
-    series_key = ["_period", panel.entity]
+    series_key = [panel.entity, "_period"]
     dated = rows.withColumn("_period", series_period(panel.date, scope))
-    leading = top_k_per_day(dated, panel.date, panel.measure, k)
-    leading_days = leading.groupBy(*series_key).agg(F.collect_list(panel.date).alias("_leading_days"))
+    contenders = dated if since is None else dated.where(F.col(panel.date) >= date_literal(since))
+    cutoffs = materialize(daily_cutoffs(contenders, panel.date, panel.measure, k))
+    # Ties can make any share of the rows lead, so the leaders are counted before they are broadcast.
+    leader_count = sum(day.leaders for day in cutoffs.collect())
+    leaders = reaching_cutoff(contenders, cutoffs, panel.date, panel.measure).select(*series_key)
     series = Window.partitionBy(*series_key).orderBy(panel.date)
-    return (
-        dated.join(broadcast_if_small(leading_days), series_key)
-        .select(*dated.columns, F.array_contains("_leading_days", F.col(panel.date)).alias("_leads"))
-        .withColumns(
-            {
-                "moving_avg": moving_average(panel.measure, series),
-                "trend_direction": trend_direction(panel.measure, series),
-            }
-        )
-        .where("_leads")
-        .drop("_period", "_leads")
+    followed = dated.join(sized_hint(leaders, leader_count), series_key, "left_semi").select(
+        *rows.columns,
+        moving_average(panel.measure, series).alias("moving_avg"),
+        trend_direction(panel.measure, series).alias("trend_direction"),
     )
+    return reaching_cutoff(followed, cutoffs, panel.date, panel.measure)
 
 
 def number_runs(rows: DataFrame, date_column: str, entity: str) -> DataFrame:

@@ -22,31 +22,41 @@ def rank_from_counts(date_column: str, value: str, holders: str) -> Column:
 def value_ranks(
     rows: DataFrame, date_column: str, value: str, k: int | None = None, weight: str | None = None
 ) -> DataFrame:
-    """The ``rank`` of each date's distinct values, or of those in its top ``k``. A row counts ``weight`` times."""
+    """The ``rank`` and ``holders`` of each date's distinct values, or of its top ``k``. Rows count ``weight`` times."""
     holders = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(date_column, value).agg(holders.alias("_holders")).where("_holders > 0")
-    rank = rank_from_counts(date_column, value, "_holders").alias("rank")
+    counts = rows.groupBy(date_column, value).agg(holders.alias("holders")).where("holders > 0")
+    rank = rank_from_counts(date_column, value, "holders")
     if k is None:
-        return counts.select(date_column, value, rank)
-    highest = first_places(counts, [F.desc(value)], k, by=[date_column])
-    return highest.select(date_column, value, rank).where(F.col("rank") <= k)
+        return counts.withColumn("rank", rank)
+    highest = first_places(counts, [F.desc(value)], k, by=[date_column]).drop("place")
+    return highest.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def daily_rank(rows: DataFrame, date_column: str, value: str, name: str) -> DataFrame:
     """Add each row's rank within its date by descending, non-null ``value``. Ties share a rank and leave gaps."""
-    ranks = value_ranks(rows, date_column, value).withColumnRenamed("rank", name)
+    ranks = value_ranks(rows, date_column, value).select(date_column, value, F.col("rank").alias(name))
     return rows.join(broadcast_if_small(ranks), [date_column, value]).select(*rows.columns, name)
 
 
-def with_daily_cutoff(rows: DataFrame, date_column: str, value: str, k: int) -> DataFrame:
-    """Add ``cutoff``: the lowest value that still ranks within the top ``k`` of the row's date."""
-    one_per_day = value_ranks(rows, date_column, value, k).groupBy(date_column).agg(F.min(value).alias("cutoff"))
-    return rows.join(F.broadcast(one_per_day), date_column)
+def daily_cutoffs(rows: DataFrame, date_column: str, value: str, k: int) -> DataFrame:
+    """A row per date: its ``cutoff``, the lowest value within its top ``k``, and how many ``leaders`` reach that."""
+    top_values = value_ranks(rows, date_column, value, k)
+    return top_values.groupBy(date_column).agg(F.min(value).alias("cutoff"), F.sum("holders").alias("leaders"))
+
+
+def with_cutoff(rows: DataFrame, cutoffs: DataFrame, date_column: str) -> DataFrame:
+    """The rows on the dates of :func:`daily_cutoffs`, with their ``cutoff``. The calendar bounds the broadcast."""
+    return rows.join(F.broadcast(cutoffs.select(date_column, "cutoff")), date_column)
+
+
+def reaching_cutoff(rows: DataFrame, cutoffs: DataFrame, date_column: str, value: str) -> DataFrame:
+    """The rows whose ``value`` reaches the cutoff of their date. They are not shuffled."""
+    return with_cutoff(rows, cutoffs, date_column).where(F.col(value) >= F.col("cutoff")).select(*rows.columns)
 
 
 def top_k_per_day(rows: DataFrame, date_column: str, value: str, k: int) -> DataFrame:
-    """Rows that fewer than ``k`` rows of their date exceed, so ties all stay. The rows are not shuffled."""
-    return with_daily_cutoff(rows, date_column, value, k).where(F.col(value) >= F.col("cutoff")).select(*rows.columns)
+    """Rows that fewer than ``k`` rows of their date exceed, so ties all stay."""
+    return reaching_cutoff(rows, daily_cutoffs(rows, date_column, value, k), date_column, value)
 
 
 def first_places(rows: DataFrame, order: Sequence[Column | str], size: int, by: Sequence[str] = ()) -> DataFrame:

@@ -38,6 +38,11 @@ def filter_dates(rows: DataFrame, date_column: str, start: date, end: date) -> D
     return rows.where(F.col(date_column).between(date_literal(start), date_literal(end)))
 
 
+def is_among_days(date_column: str, days: Iterable[date]) -> Column:
+    """Whether a row lies on one of ``days``."""
+    return F.col(date_column).isin([day.isoformat() for day in days])
+
+
 def filter_months(rows: DataFrame, date_column: str, days: Iterable[date]) -> DataFrame:
     """Rows in the calendar month of any of ``days``, stated as a date range so that the scan can skip the rest."""
     months = months_of(days)
@@ -83,10 +88,14 @@ def date_bounds(rows: DataFrame, date_column: str) -> DataFrame:
     return rows.agg(F.min(date_column).alias("min_date"), F.max(date_column).alias("max_date"))
 
 
+def rows_per_month(rows: DataFrame, date_column: str) -> dict[date, int]:
+    """The calendar months that hold rows, in order, each with its number of rows."""
+    return dict(sorted(drop_null_keys(rows, [date_column]).groupBy(month_of(date_column)).count().collect()))
+
+
 def months_present(rows: DataFrame, date_column: str) -> list[date]:
     """The calendar months that hold rows, in order."""
-    found = drop_null_keys(rows, [date_column]).select(month_of(date_column)).distinct().collect()
-    return sorted(month for (month,) in found)
+    return list(rows_per_month(rows, date_column))
 
 
 def month_rows(spark: SparkSession, months: Iterable[date]) -> DataFrame:

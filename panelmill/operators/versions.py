@@ -4,11 +4,13 @@ Versions are reduced with aggregates instead of windows. Each task first reduces
 holds much of the table still sends only one row per task through the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.execution import MAX_BROADCAST_ROWS
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str, **tallies: Column) -> DataFrame:
     """Each key's row with the highest ``order``, whole: earlier rows never fill in its nulls.
@@ -52,3 +54,23 @@ def upsert_partial(stored: DataFrame, rows: DataFrame, keys: Sequence[str], upda
         return F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
     return old.join(new, list(keys), "full").select(*map(merged, stored.columns))
+
+
+def merge_touched(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    at_most: int,
+) -> DataFrame:
+    """``merge(stored, changes)`` for a merge that works key by key, given that ``changes`` has ``at_most`` keys.
+
+    If that is few enough to broadcast their hashes, the stored rows that no change touches go round the merge and
+    its shuffle. A hash that matches by chance only sends one more row through the merge, which leaves it as it is.
+    """
+    if at_most > MAX_BROADCAST_ROWS:
+        return merge(stored, changes)
+    changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("_changed")))
+    matches = F.xxhash64(*keys) == F.col("_changed")
+    untouched, touched = (stored.join(changed, matches, how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(merge(touched, changes))

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from panelmill.execution import evaluate_once
 from panelmill.functions.cells import NULL_SPELLINGS, parse_count, parse_date
 from panelmill.operators.constraints import Rules, check_constraints, refused
-from panelmill.operators.selection import conform_columns, drop_null_keys, normalize_nulls
+from panelmill.operators.selection import (
+    conform_columns,
+    drop_null_keys,
+    filter_months,
+    months_present,
+    normalize_nulls,
+)
 from panelmill.operators.versions import first_and_last, keep_last
 from panelmill.schema import FEED_HEADER, FIGURES, KEY, NAMES, NUMBERS, REPORT_COLUMNS, SORT_KEY, TOTALS
 
@@ -98,12 +104,14 @@ def net_effect(rows: DataFrame, load: str) -> DataFrame:
 
 def line_fates(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """A dry run of loading ``feed`` into ``raw``: how many lines of each month meet each fate."""
-    survivors = check_cells(keep_last(feed_cells(feed), SORT_KEY, "line_no", lines=F.count("*")))
-    stored = raw.select(F.col("report_date").cast("string"), "county_fips", F.struct(*FIGURES))
-    # Joined on the date's text, which spreads the keys whose date is unreadable instead of piling them on null.
-    compared = survivors.withColumn("date_text", F.col("text.report_date")).join(
-        stored.toDF("date_text", "county_fips", "stored"), ["county_fips", "date_text"], "left"
+    cells = feed_cells(feed)
+    dates = cells.select("report_date").distinct().select(parse_date(F.col("report_date")).alias("day"))
+    stored = filter_months(raw, "report_date", months_present(dates, "day")).select(
+        "county_fips", F.col("report_date").cast("string").alias("date_text"), F.struct(*FIGURES).alias("stored")
     )
+    per_key = keep_last(cells, SORT_KEY, "line_no", lines=F.count("*")).withColumn("date_text", F.col("report_date"))
+    # Joining on the date's text, as the lines were grouped, spares them a second shuffle.
+    compared = check_cells(per_key).join(stored, ["county_fips", "date_text"], "left")
     dropped = F.when(F.isnull("date_text") | F.isnull("county_fips"), "null_key").when(
         F.isnull("report_date"), "bad_date"
     )

@@ -4,6 +4,8 @@ The fatality rate of a state or of the nation is the plain mean of its counties'
 over its cases. Flagged rows count unless ``exclude_anomalies`` is set.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,9 +96,11 @@ def state_metrics(totals: DataFrame, scope: Scope = "month") -> DataFrame:
     )
 
 
-def county_metrics(staged: DataFrame, k: int = HOTSPOT_RANKS, scope: Scope = "month") -> DataFrame:
-    """Each day's ``k`` counties with most new cases, ties kept, with their moving average and trend."""
-    return leaders_with_trend(staged, COUNTY_PANEL, k, scope).select(
+def county_metrics(
+    staged: DataFrame, k: int = HOTSPOT_RANKS, scope: Scope = "month", since: date | None = None
+) -> DataFrame:
+    """The ``k`` counties with most new cases, ties kept, of each day or of those ``since`` one, with their trend."""
+    return leaders_with_trend(staged, COUNTY_PANEL, k, scope, since).select(
         F.col("report_date").alias("metric_date"),
         "state_name",
         "county_name",

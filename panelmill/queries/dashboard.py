@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.execution import materialize
+from panelmill.functions.dates import month_end, month_start
 from panelmill.jobs.metrics import store_metrics
-from panelmill.operators.selection import filter_months, latest_value
+from panelmill.operators.selection import filter_dates, filter_months, latest_value
 from panelmill.plans import metrics
 from panelmill.queries.common import empty_warehouse, staged_reports
 from panelmill.reports import hotspots, national, states
-from panelmill.reports.pages import read_range
+from panelmill.reports.pages import read_latest_date, read_range
 from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STATE_METRICS, Table
 from panelmill.sources.warehouse import Warehouse
 
@@ -31,23 +32,30 @@ def _with_stored(staged: DataFrame, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def _national(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.national_metrics(metrics.daily_totals(staged_reports(spark, data_dir)))
+def _daily_totals(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
+    """The totals of the whole months that a date range touches, which are all that its metrics depend on."""
+    staged = staged_reports(spark, data_dir)
+    return metrics.daily_totals(filter_dates(staged, "report_date", month_start(start), month_end(end)))
+
+
+def _national(spark: SparkSession, data_dir: str, start: date = date.min, end: date = date.max) -> DataFrame:
+    return metrics.national_metrics(_daily_totals(spark, data_dir, start, end))
 
 
-def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.state_metrics(metrics.daily_totals(staged_reports(spark, data_dir)))
+def _states(spark: SparkSession, data_dir: str, start: date = date.min, end: date = date.max) -> DataFrame:
+    return metrics.state_metrics(_daily_totals(spark, data_dir, start, end))
 
 
-def _latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that the hotspots of the latest date depend on."""
+def _latest_month(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
+    """The staged rows that the hotspots of the latest date depend on, and that date."""
     staged = staged_reports(spark, data_dir)
     last_day = latest_value(staged, "report_date")
-    return filter_months(staged, "report_date", [last_day] if last_day else [])
+    return filter_months(staged, "report_date", [last_day] if last_day else []), last_day
 
 
-def _counties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(metrics.county_metrics(_latest_month(spark, data_dir)))
+def _latest_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, last_day = _latest_month(spark, data_dir)
+    return metrics.county_metrics(staged, since=last_day)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
@@ -73,13 +81,13 @@ def dashboard_hotspots(
     spark: SparkSession, data_dir: str, trend: str = "All", length: int = hotspots.DEFAULT_LIST_LENGTH
 ) -> DataFrame:
     """The hotspot page's list: the counties with most new cases on the latest date."""
-    warehouse = _with_stored(_latest_month(spark, data_dir), COUNTY_METRICS)
-    return hotspots.hotspot_list(warehouse.read(COUNTY_METRICS), trend, length)
+    staged, _ = _latest_month(spark, data_dir)
+    return hotspots.hotspot_list(read_latest_date(_with_stored(staged, COUNTY_METRICS), COUNTY_METRICS), trend, length)
 
 
 def national_kpi_cards(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The national page's five headline figures, formatted for display."""
-    return national.kpi_cards(_national(spark, data_dir), start, end)
+    return national.kpi_cards(_national(spark, data_dir, start, end), start, end)
 
 
 def national_recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,28 +109,28 @@ def state_comparison(
     spark: SparkSession, data_dir: str, chosen: Sequence[str] = COMPARED_STATES, start: date = START, end: date = END
 ) -> DataFrame:
     """The daily metrics of the chosen states, with their nationwide ranks."""
-    return states.state_comparison(_states(spark, data_dir), start, end, chosen)
+    return states.state_comparison(_states(spark, data_dir, start, end), start, end, chosen)
 
 
 def latest_state_rankings(
     spark: SparkSession, data_dir: str, chosen: Sequence[str] = COMPARED_STATES, start: date = START, end: date = END
 ) -> DataFrame:
     """The chosen states in the order of their nationwide ranks on the last date of the selection."""
-    return states.latest_rankings(materialize(_states(spark, data_dir)), start, end, chosen)
+    return states.latest_rankings(materialize(_states(spark, data_dir, start, end)), start, end, chosen)
 
 
 def state_rate_distribution(
     spark: SparkSession, data_dir: str, chosen: Sequence[str] = COMPARED_STATES, start: date = START, end: date = END
 ) -> DataFrame:
     """The box plot of the chosen states' fatality rates on the last date of the selection."""
-    return states.rate_distribution(materialize(_states(spark, data_dir)), start, end, chosen)
+    return states.rate_distribution(materialize(_states(spark, data_dir, start, end)), start, end, chosen)
 
 
 def state_series_pivot(
     spark: SparkSession, data_dir: str, chosen: Sequence[str] = CHARTED_STATES, start: date = START, end: date = END
 ) -> DataFrame:
     """New cases and their moving average by date, with a column per chosen state."""
-    return states.series_by_state(_states(spark, data_dir), start, end, chosen)
+    return states.series_by_state(_states(spark, data_dir, start, end), start, end, chosen)
 
 
 def state_heatmap(
@@ -133,36 +141,37 @@ def state_heatmap(
     end: date = HEATMAP_END,
 ) -> DataFrame:
     """New cases by state, with a column per day of a fortnight."""
-    return states.heatmap(_states(spark, data_dir), start, end, chosen)
+    return states.heatmap(_states(spark, data_dir, start, end), start, end, chosen)
 
 
 def top_counties_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hotspots of the latest date with the highest moving average."""
-    return hotspots.top_counties(_counties(spark, data_dir))
+    return hotspots.top_counties(_latest_hotspots(spark, data_dir))
 
 
 def hotspots_by_trend(spark: SparkSession, data_dir: str, trend: str = "All") -> DataFrame:
     """The twenty largest hotspots of the latest date for each trend."""
-    lists = hotspots.hotspot_list(_counties(spark, data_dir), trend, per_trend=True)
+    lists = hotspots.hotspot_list(_latest_hotspots(spark, data_dir), trend, per_trend=True)
     return lists.select("trend_direction", "place", "county_fips", "state_name", "new_cases", "cases_7day_avg")
 
 
 def hotspot_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest hotspots as the page's detail table shows them, under display names."""
-    return hotspots.hotspot_table(hotspots.hotspot_list(_counties(spark, data_dir)))
+    return hotspots.hotspot_table(hotspots.hotspot_list(_latest_hotspots(spark, data_dir)))
 
 
 def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the twenty largest hotspots rise or fall, and their mean fatality rate."""
-    return hotspots.hotspot_summary(hotspots.hotspot_list(_counties(spark, data_dir)))
+    return hotspots.hotspot_summary(hotspots.hotspot_list(_latest_hotspots(spark, data_dir)))
 
 
 def hotspots_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the hundred largest hotspots spread over ten states, chosen by name and chosen by count."""
-    listed = hotspots.hotspot_list(_counties(spark, data_dir), length=metrics.HOTSPOT_RANKS)
+    listed = materialize(hotspots.hotspot_list(_latest_hotspots(spark, data_dir), length=metrics.HOTSPOT_RANKS))
     return hotspots.hotspots_by_state(listed, "name").unionByName(hotspots.hotspots_by_state(listed, "count"))
 
 
 def hotspot_trend_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the hundred largest hotspots split into rising, falling and stable counties."""
-    return hotspots.trend_distribution(hotspots.hotspot_list(_counties(spark, data_dir), length=metrics.HOTSPOT_RANKS))
+    listed = hotspots.hotspot_list(_latest_hotspots(spark, data_dir), length=metrics.HOTSPOT_RANKS)
+    return hotspots.trend_distribution(listed)

@@ -19,25 +19,25 @@ from panelmill.streaming.runner import watch_updates
 def _after_replay(
     warehouse: Warehouse, data_dir: str, start: Callable[[DataFrame, Warehouse], StreamingQuery]
 ) -> Warehouse:
-    spark, root = warehouse.spark, warehouse.root
+    spark = warehouse.spark
     inbox = scratch_folder(spark, "updates")
     replay(
         report_updates(spark, data_dir),
         deliver=lambda updates: updates.write.mode("append").parquet(inbox),
-        start=lambda: start(watch_updates(spark, inbox), Warehouse(spark, root)),
+        start=lambda: start(watch_updates(spark, inbox), warehouse),
     )
-    return Warehouse(spark, root)
+    return warehouse.latest()
 
 
 def stream_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was landed from each CSV file that arrived in a watched folder."""
-    root, inbox = scratch_folder(spark, "warehouse"), scratch_folder(spark, "deliveries")
+    warehouse, inbox = empty_warehouse(spark), scratch_folder(spark, "deliveries")
     replay(
         read_input(spark, data_dir, "feed_files"),
         deliver=lambda deliveries: land_deliveries(deliveries, inbox),
-        start=lambda: landing.start_file_landing(watch_deliveries(spark, inbox), Warehouse(spark, root)),
+        start=lambda: landing.start_file_landing(watch_deliveries(spark, inbox), warehouse),
     )
-    return landing.landing_report(Warehouse(spark, root))
+    return landing.landing_report(warehouse.latest())
 
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The hotspot page: the counties that lead on the latest date of the county metrics. Ties go by county code."""
+"""The hotspot page, from a ``snapshot``: the county metrics of one date, usually the latest. Ties go by county code."""
 
 from typing import Literal
 
@@ -9,7 +9,7 @@ from panelmill.functions.display import TREND_SYMBOLS, map_labels
 from panelmill.functions.series import TRENDS
 from panelmill.operators.ranking import first_places
 from panelmill.operators.reshape import share_of_total
-from panelmill.operators.selection import conform_columns, latest_snapshot
+from panelmill.operators.selection import conform_columns
 from panelmill.plans.metrics import HOTSPOT_RANKS
 
 MIN_LIST_LENGTH = 10
@@ -36,12 +36,12 @@ def filter_trend(counties: DataFrame, trend: str) -> DataFrame:
 
 
 def hotspot_list(
-    counties: DataFrame, trend: str = "All", length: int = DEFAULT_LIST_LENGTH, per_trend: bool = False
+    snapshot: DataFrame, trend: str = "All", length: int = DEFAULT_LIST_LENGTH, per_trend: bool = False
 ) -> DataFrame:
-    """The ``length`` hotspots with most new cases on the latest date: in one list, or in a list ``per_trend``."""
+    """The ``length`` hotspots with most new cases: in one list, or in a list ``per_trend``."""
     if not MIN_LIST_LENGTH <= length <= HOTSPOT_RANKS:
         raise ValueError(f"the list length must lie between {MIN_LIST_LENGTH} and {HOTSPOT_RANKS}")
-    candidates = filter_trend(latest_snapshot(counties, "metric_date"), trend)
+    candidates = filter_trend(snapshot, trend)
     lists = ["trend_direction"] if per_trend else []
     return first_places(candidates, [F.desc("new_cases"), "county_fips"], length, by=lists).select(
         "place",
@@ -58,10 +58,9 @@ def hotspot_list(
     )
 
 
-def top_counties(counties: DataFrame, size: int = 10) -> DataFrame:
-    """The hotspots of the latest date with the highest moving average."""
-    candidates = latest_snapshot(counties, "metric_date")
-    figures = candidates.select("county_fips", "county_name", "new_cases", "cases_7day_avg")
+def top_counties(snapshot: DataFrame, size: int = 10) -> DataFrame:
+    """The hotspots with the highest moving average."""
+    figures = snapshot.select("county_fips", "county_name", "new_cases", "cases_7day_avg")
     return first_places(figures, [F.desc("cases_7day_avg"), "county_fips"], size)
 
 

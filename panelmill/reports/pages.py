@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from panelmill.functions.dates import month_start
+from panelmill.operators.selection import latest_snapshot
 from panelmill.plans.monitoring import table_inventory
 from panelmill.reports import hotspots, national, states
 from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STATE_METRICS, Table
@@ -18,8 +19,9 @@ from panelmill.sources.warehouse import Warehouse
 Page = dict[str, DataFrame]
 
 
-def read_latest_month(warehouse: Warehouse, table: Table) -> DataFrame:
-    return warehouse.read(table, warehouse.months(table)[-1:])
+def read_latest_date(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of a table's latest date, read from its latest month alone."""
+    return latest_snapshot(warehouse.read(table, warehouse.months(table)[-1:]), table.date_column)
 
 
 def read_range(warehouse: Warehouse, table: Table, start: date, end: date) -> DataFrame:
@@ -33,8 +35,8 @@ def overview_page(warehouse: Warehouse, start: date, end: date) -> Page:
     in_range = (read_range(warehouse, table, start, end) for table in (STATE_METRICS, COUNTY_METRICS))
     return {
         "headline": national.overview(nation, *in_range, start, end),
-        "top_states": states.top_states(read_latest_month(warehouse, STATE_METRICS)),
-        "top_counties": hotspots.top_counties(read_latest_month(warehouse, COUNTY_METRICS)),
+        "top_states": states.top_states(read_latest_date(warehouse, STATE_METRICS)),
+        "top_counties": hotspots.top_counties(read_latest_date(warehouse, COUNTY_METRICS)),
         "recent_trend": national.recent_trend(nation),
         "tables": table_inventory({table: warehouse.read(table) for table in METRIC_TABLES}).drop("days_behind_raw"),
     }
@@ -60,7 +62,7 @@ def state_page(warehouse: Warehouse, start: date, end: date, chosen: Sequence[st
 
 
 def hotspot_page(warehouse: Warehouse, trend: str = "All", length: int = hotspots.DEFAULT_LIST_LENGTH) -> Page:
-    listed = hotspots.hotspot_list(read_latest_month(warehouse, COUNTY_METRICS), trend, length)
+    listed = hotspots.hotspot_list(read_latest_date(warehouse, COUNTY_METRICS), trend, length)
     return {
         "summary": hotspots.hotspot_summary(listed),
         "by_state": hotspots.hotspots_by_state(listed),

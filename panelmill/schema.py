@@ -13,10 +13,6 @@ class Table:
     key: tuple[str, ...] = ()
     date_column: str | None = None
 
-    @property
-    def ddl(self) -> str:
-        return ddl(self.columns)
-
 
 def ddl(columns: dict[str, str]) -> str:
     """Spark's DDL text for a mapping of column names to types."""

@@ -10,12 +10,23 @@ SMALL_FILE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.files.openCostInBytes": "512k",
 }
-SETTINGS = SMALL_FILE_SETTINGS | {
+# Streaming state without a watermark grows with the stream, so it is kept in RocksDB instead of on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+SETTINGS = {
+    **SMALL_FILE_SETTINGS,
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A monthly run compiles more than the default of 100 plan fragments, and the next month reuses all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 
 from panelmill.sources import files
 
-_READ_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.csv"}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _with_file_id(texts: DataFrame) -> DataFrame:
+def _with_file_id(delivered: DataFrame) -> DataFrame:
     file_id = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-    return texts.select(file_id.alias("file_id"), F.col("value").alias("content"))
+    return delivered.select(file_id.alias("file_id"), F.col("content").cast("string"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id`` and ``content`` of every file in the folder. Spark does not list files of zero bytes."""
-    return _with_file_id(spark.read.options(**_READ_OPTIONS).format("text").load(folder))
+    return _with_file_id(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"))
 
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Like :func:`read_deliveries`, as a stream of the files that appear in the folder."""
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _with_file_id(reader.format("text").load(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_file_id(reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"))
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:

@@ -23,7 +23,7 @@ from panelmill.errors import PublishConflictError
 from panelmill.functions.dates import month_of, months_of
 from panelmill.operators.selection import months_present
 from panelmill.operators.versions import upsert_rows
-from panelmill.schema import Table
+from panelmill.schema import Table, ddl
 from panelmill.sources import files
 
 # A month that appends have spread over more folders than this is rewritten as one.
@@ -54,6 +54,10 @@ class Warehouse:
         self._batches: dict[str, int] = contents.get("batches", {})
         self._in_release = False
 
+    def latest(self) -> "Warehouse":
+        """The same tables as of the release that is the latest now."""
+        return Warehouse(self.spark, self.root)
+
     def months(self, table: Table) -> list[date]:
         """The months in which a partitioned table has rows, in order."""
         return sorted({_month(folder) for folder in self._folders.get(table.name, [])})
@@ -73,7 +77,7 @@ class Warehouse:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
         base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.ddl).option("basePath", base)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns)
 
     def replace(self, table: Table, rows: DataFrame, months: Iterable[date] | None = None, gather: bool = True) -> None:

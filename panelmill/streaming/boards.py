@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.execution import materialize, run_together, sized_hint
 from panelmill.functions.cleaning import fill_count, fill_label
 from panelmill.operators.ranking import value_ranks
-from panelmill.operators.selection import drop_null_keys
+from panelmill.operators.selection import drop_null_keys, is_among_days
 from panelmill.plans.metrics import HOTSPOT_RANKS
 from panelmill.schema import KEY, Table
 from panelmill.sources.warehouse import Warehouse
@@ -67,10 +67,10 @@ def start_boards(
     boards: Sequence[Table] = (LIVE_STATE_TOTALS, LIVE_HOTSPOTS),
 ) -> StreamingQuery:
     """Keep ``boards`` current after each batch. They share one log, so a resumed stream must name the same ones."""
-    return start_warehouse_stream(updates, warehouse, "boards", partial(update_boards, boards=boards), interval)
+    return start_warehouse_stream(updates, warehouse, "boards", partial(_update_boards, boards=boards), interval)
 
 
-def update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Table]) -> None:
+def _update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Table]) -> None:
     reports = drop_null_keys(updates, KEY).select(
         F.col("report_date").alias("metric_date"),
         "county_fips",
@@ -97,12 +97,8 @@ def update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Tab
     run_together(warehouse.spark, log_and_rank, add_up)
 
 
-def _is_on(days: list[date]) -> Column:
-    return F.expr(f"metric_date IN ({', '.join(f'DATE {day.isoformat()!r}' for day in days)})")
-
-
 def _log(warehouse: Warehouse, days: list[date]) -> DataFrame:
-    return warehouse.read(REPORT_CHANGES, days).where(_is_on(days))
+    return warehouse.read(REPORT_CHANGES, days).where(is_among_days("metric_date", days))
 
 
 def _signed_changes(log: DataFrame, reports: DataFrame, report_count: int) -> DataFrame:
@@ -143,5 +139,5 @@ def _rank_days(warehouse: Warehouse, days: list[date]) -> None:
         .where("is_current = 1")
         .drop("is_current")
     )
-    other_days = warehouse.read(LIVE_HOTSPOTS, days).where(~_is_on(days))
+    other_days = warehouse.read(LIVE_HOTSPOTS, days).where(~is_among_days("metric_date", days))
     warehouse.replace(LIVE_HOTSPOTS, other_days.unionByName(board), days)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.execution import run_together
+from panelmill.execution import cached
 from panelmill.functions.cells import parse_date
 from panelmill.plans.deliveries import check_files, file_records
 from panelmill.schema import TEXT_COLUMNS, Table
@@ -27,15 +27,14 @@ LANDED_FILES = Table(
 
 def start_file_landing(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each arriving file's verdict, and its records if its header is valid, exactly once."""
-    return start_warehouse_stream(deliveries, warehouse, "file_landing", land_batch, interval)
+    return start_warehouse_stream(deliveries, warehouse, "file_landing", _land_batch, interval)
 
 
-def land_batch(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.append(LANDED_FILES, check_files(deliveries)),
-        lambda: warehouse.append(LANDED_RECORDS, file_records(deliveries), gather=False),
-    )
+def _land_batch(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    # Opening many small files costs more than parsing them, so each is opened once.
+    with cached(deliveries):
+        warehouse.append(LANDED_FILES, check_files(deliveries))
+        warehouse.append(LANDED_RECORDS, file_records(deliveries), gather=False)
 
 
 def landing_report(warehouse: Warehouse) -> DataFrame:

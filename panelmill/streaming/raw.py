@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.execution import run_together
 from panelmill.jobs.ingest import UPDATE_QUARANTINE
 from panelmill.operators.constraints import accepted, check_constraints, refused
-from panelmill.operators.selection import months_present
-from panelmill.operators.versions import first_and_last
+from panelmill.operators.selection import rows_per_month
+from panelmill.operators.versions import first_and_last, merge_touched
 from panelmill.plans.intake import report_rules
 from panelmill.schema import FIGURES, NAMES, RAW, SORT_KEY
 from panelmill.sources.warehouse import Warehouse
@@ -21,10 +21,10 @@ def start_raw_upsert(updates: DataFrame, warehouse: Warehouse, interval: str | N
     A key's figures follow its highest update id. Names and load time stay as a batch load stored them, or else
     follow the key's lowest update id, even if that arrives last.
     """
-    return start_warehouse_stream(updates, warehouse, "raw_upsert", upsert_batch, interval)
+    return start_warehouse_stream(updates, warehouse, "raw_upsert", _upsert_batch, interval)
 
 
-def upsert_batch(warehouse: Warehouse, updates: DataFrame) -> None:
+def _upsert_batch(warehouse: Warehouse, updates: DataFrame) -> None:
     checked = check_constraints(updates, report_rules())
     run_together(
         warehouse.spark,
@@ -34,13 +34,15 @@ def upsert_batch(warehouse: Warehouse, updates: DataFrame) -> None:
 
 
 def _merge_into_raw(warehouse: Warehouse, updates: DataFrame) -> None:
-    months = months_present(updates, "report_date")
+    months = rows_per_month(updates, "report_date")
     update_id = F.col("update_id")
     arrived = updates.withColumns(
         {"ingested_at": F.col("received_at"), "first_update_id": update_id, "last_update_id": update_id}
-    )
-    versions = warehouse.read(RAW, months).unionByName(arrived.select(*RAW.columns))
-    merged = first_and_last(
-        versions, SORT_KEY, first=["first_update_id", *NAMES, "ingested_at"], last=["last_update_id", *FIGURES]
-    )
+    ).select(*RAW.columns)
+    merged = merge_touched(warehouse.read(RAW, months), arrived, SORT_KEY, _by_update_id, sum(months.values()))
     warehouse.replace(RAW, merged, months, gather=False)
+
+
+def _by_update_id(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    first, last = ["first_update_id", *NAMES, "ingested_at"], ["last_update_id", *FIGURES]
+    return first_and_last(stored.unionByName(arrived), SORT_KEY, first, last)

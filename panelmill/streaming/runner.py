@@ -6,17 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.schema import UPDATE_COLUMNS, ddl
-from panelmill.session import session_defaults
+from panelmill.session import STATE_SETTINGS, session_defaults
 from panelmill.sources.warehouse import Warehouse
 
-# State without a watermark grows with the stream, so it is kept in RocksDB instead of on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def watch_updates(spark: SparkSession, folder: str, bytes_per_batch: int = 10 * 2**30) -> DataFrame:
     """The updates in the Parquet files that appear in ``folder``. A backlog is worked off in bounded batches."""
@@ -35,17 +27,19 @@ def start_warehouse_stream(
 
     It runs a batch every ``interval``, such as ``"5 minutes"``; without one it ends when it has caught up. A batch's
     writes and its number are published in one release. If Spark replays the batch after a failure, it has therefore
-    either left no trace or is known to be done.
+    either left no trace or is known to be done. Each batch starts from the latest release, so other jobs may write
+    between batches.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.last_batch(name):
+        current = warehouse.latest()
+        if batch_id <= current.last_batch(name):
             # Stateful operators commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.one_release():
-            apply_batch(warehouse, batch)
-            warehouse.record_batch(name, batch_id)
+        with current.one_release():
+            apply_batch(current, batch)
+            current.record_batch(name, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelmill.execution import materialize
+from panelmill.functions.dates import month_of, months_between
 from panelmill.operators.selection import drop_null_keys, latest
 from panelmill.schema import Table
 from panelmill.sources.warehouse import Warehouse
@@ -23,6 +25,7 @@ DELIVERY_SPELLS = Table(
         "latest_report_date": "date",
     },
     ("county_fips", "first_received"),
+    "last_received",
 )
 
 
@@ -34,24 +37,35 @@ def start_delivery_spells(updates: DataFrame, warehouse: Warehouse, interval: st
     """
     arrivals = drop_null_keys(updates, ["county_fips"]).select("update_id", "county_fips", "received_at", "report_date")
     first_time = arrivals.dropDuplicates(["update_id"])
-    return start_warehouse_stream(first_time, warehouse, "delivery_spells", extend_spells, interval)
+    return start_warehouse_stream(first_time, warehouse, "delivery_spells", _extend_spells, interval)
 
 
-def extend_spells(warehouse: Warehouse, arrivals: DataFrame) -> None:
+def _extend_spells(warehouse: Warehouse, arrivals: DataFrame) -> None:
     # Arrivals within one tumbling window of the silence's length belong to one spell. Reducing them first leaves
-    # the window below a few rows per county and day, however many updates a county sends.
+    # a few rows per county and day to be joined up, however many updates a county sends.
     fragments = arrivals.groupBy("county_fips", F.window("received_at", SILENCE)).agg(
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.count("*").alias("updates"),
         F.max("report_date").alias("latest_report_date"),
     )
+    fragments = materialize(fragments.drop("window"))
+    reach = F.min("first_received") - F.expr(f"INTERVAL {SILENCE}")
+    first, last = fragments.agg(month_of(reach), month_of(F.max("last_received"))).first()
+    if first is None:
+        return
+    # A spell that ended a whole silence before the earliest arrival is final, so its month is left alone.
+    months = months_between(first, max([last, *warehouse.months(DELIVERY_SPELLS)]))
+    spells = _joined_up(warehouse.read(DELIVERY_SPELLS, months).unionByName(fragments))
+    warehouse.replace(DELIVERY_SPELLS, spells, months, gather=False)
+
+
+def _joined_up(fragments: DataFrame) -> DataFrame:
+    """The spells made of a county's fragments that overlap or lie less than a silence apart."""
     in_order = Window.partitionBy("county_fips").orderBy("first_received", "last_received")
     heard_until = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spells = (
-        warehouse.read(DELIVERY_SPELLS)
-        .unionByName(fragments.drop("window"))
-        .withColumn("starts_spell", _is_silence(heard_until, F.col("first_received")))
+    return (
+        fragments.withColumn("starts_spell", _is_silence(heard_until, F.col("first_received")))
         .withColumn("spell", F.count_if("starts_spell").over(in_order))
         .groupBy("county_fips", "spell")
         .agg(
@@ -61,7 +75,6 @@ def extend_spells(warehouse: Warehouse, arrivals: DataFrame) -> None:
             F.max("latest_report_date").alias("latest_report_date"),
         )
     )
-    warehouse.replace(DELIVERY_SPELLS, spells, gather=False)
 
 
 def read_spells(warehouse: Warehouse) -> DataFrame:

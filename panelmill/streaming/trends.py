@@ -34,10 +34,10 @@ def start_county_trends(updates: DataFrame, warehouse: Warehouse, interval: str
     Only a county's current reports on its seven latest dates are remembered. No date is ever withdrawn, so one that
     has left the frame cannot matter again, and the state per county stays the same size however long the stream runs.
     """
-    return start_warehouse_stream(updates, warehouse, "county_trends", revise_trends, interval)
+    return start_warehouse_stream(updates, warehouse, "county_trends", _revise_trends, interval)
 
 
-def revise_trends(warehouse: Warehouse, updates: DataFrame) -> None:
+def _revise_trends(warehouse: Warehouse, updates: DataFrame) -> None:
     new_cases = fill_count("positive_new_cases").alias("new_cases")
     arrived = drop_null_keys(updates, KEY).select(*KEY, "update_id", new_cases)
     remembered = warehouse.read(LIVE_COUNTY_TRENDS).select("county_fips", F.inline("frame"))
