@@ -16,8 +16,9 @@ from panelmill.operators.selection import date_bounds, normalize_nulls
 from panelmill.plans.monitoring import table_inventory
 from panelmill.reports import hotspots, pages
 from panelmill.reports.layers import month_balances
-from panelmill.schema import LAYER_TABLES, NATIONAL_METRICS, RAW
+from panelmill.schema import LAYER_TABLES, METRIC_TABLES, NATIONAL_METRICS
 from panelmill.session import build_session
+from panelmill.sources.database import Database, publish_table
 from panelmill.sources.deliveries import watch_deliveries
 from panelmill.sources.feed import Feed, read_csv
 from panelmill.sources.sql import run_query, stored_tables
@@ -52,7 +53,7 @@ def load_files(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Load a folder of delivered CSV files and rebuild the months that they touch."""
     warehouse = Warehouse(spark, args.warehouse)
     refresh.process_deliveries(warehouse, args.folder, spark.read.parquet(args.register), args.on_violation)
-    return {"rejected files": warehouse.read(ingest.REJECTED_FILES).orderBy("file_id")}
+    return {"rejected_files": warehouse.read(ingest.REJECTED_FILES).orderBy("file_id")}
 
 
 def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,9 +67,9 @@ def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild staging and the metric tables for one month, a range of months or the whole history."""
+    """Rebuild staging and the metric tables for a month or a range of months; by default, those that are stale."""
     warehouse = Warehouse(spark, args.warehouse)
-    months = months_between(args.first, args.last or args.first) if args.first else warehouse.months(RAW)
+    months = months_between(args.first, args.last or args.first) if args.first else refresh.stale_months(warehouse)
     refresh.rebuild_months(warehouse, months, args.on_violation)
 
 
@@ -115,6 +116,13 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {"result": run_query(spark, stored_tables(Warehouse(spark, args.warehouse)), args.text, dict(args.param))}
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the three metric tables to a relational database, under their own names."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in METRIC_TABLES:
+        publish_table(warehouse.read(table), Database(args.url), table.name)
+
+
 def profile(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Profile the columns of any CSV file, and test or search for its keys."""
     rows = normalize_nulls(read_csv(spark, args.csv, args.multiline))
@@ -126,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelmill", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print of each result")
+    parser.add_argument("--output", metavar="FOLDER", help="instead write each result, whole, as a new Parquet table")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Command, warehouse: bool = True, writes: bool = False) -> argparse.ArgumentParser:
@@ -177,6 +186,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("text")
     command.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
+    command = add(export)
+    command.add_argument("url", help="JDBC address; the database's JDBC jar must be on Spark's class path")
+
     command = add(profile, warehouse=False)
     command.add_argument("csv")
     command.add_argument("--key", nargs="+", action="append", metavar="COLUMN", help="a candidate; may be repeated")
@@ -195,6 +207,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("%s", error)
         return 1
     for title, rows in (results or {}).items():
-        print(title)
-        rows.show(args.show, truncate=False)
+        if args.output:
+            rows.write.parquet(f"{args.output}/{title}")
+        else:
+            print(title)
+            rows.show(args.show, truncate=False)
     return 0

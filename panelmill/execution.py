@@ -48,7 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def sized_hint(rows: DataFrame, at_most: int) -> DataFrame:
-    """A narrow join side known to have ``at_most`` rows: broadcast if that is few enough, and shuffled if not."""
+    """A narrow join side known to have ``at_most`` rows: broadcast if that is few enough.
+
+    If not, the join is a sort-merge join, whose hot keys adaptive execution splits over several tasks.
+    """
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 

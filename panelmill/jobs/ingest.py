@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelmill.errors import EmptyLoadError
-from panelmill.execution import cached, materialize, run_together
+from panelmill.execution import broadcast_if_small, cached, materialize, run_together
 from panelmill.functions.dates import audit_stamp, month_of
 from panelmill.operators.constraints import OnViolation, accepted, enforce, refused
 from panelmill.operators.selection import drop_null_keys, filter_months
-from panelmill.operators.versions import keep_last, merge_touched, upsert_partial
+from panelmill.operators.versions import keep_last, split_touched, upsert_partial
 from panelmill.plans import intake, quality
 from panelmill.plans.deliveries import check_files, file_records
 from panelmill.schema import FIGURES, KEY, RAW, RAW_COLUMNS, SORT_KEY, TEXT_COLUMNS, UPDATE_COLUMNS, Table
@@ -125,7 +125,7 @@ def load_deliveries(
     with session_defaults(spark, SMALL_FILE_SETTINGS), cached(read_deliveries(spark, folder)) as delivered:
         verdicts = register.join(check_files(delivered), "file_id", "left").fillna({"status": "absent"})
         records = keep_last(drop_null_keys(file_records(delivered), KEY), [*SORT_KEY, "file_id"], "position")
-        announced = records.join(register.drop("file_name"), "file_id")
+        announced = records.join(broadcast_if_small(register.drop("file_name")), "file_id")
         with cached(_checked(announced)) as survivors, warehouse.one_release():
             checked = drop_null_keys(survivors, KEY)
             result = _tally(checked, on_violation)
@@ -162,15 +162,13 @@ def upsert_raw(warehouse: Warehouse, rows: DataFrame, rows_per_month: Mapping[da
     """
     rows = rows.select(*RAW_COLUMNS)
     revised = rows_per_month.keys() & set(warehouse.months(RAW))
-    merged = merge_touched(
-        warehouse.read(RAW, revised),
-        filter_months(rows, "report_date", revised),
-        SORT_KEY,
-        merge=partial(upsert_partial, keys=SORT_KEY, update=FIGURES),
-        at_most=sum(rows_per_month[month] for month in revised),
+    revisions = filter_months(rows, "report_date", revised)
+    additions = filter_months(rows, "report_date", rows_per_month.keys() - revised)
+    touched, untouched = split_touched(
+        warehouse.read(RAW, revised), revisions, SORT_KEY, at_most=sum(rows_per_month[month] for month in revised)
     )
-    added = filter_months(rows, "report_date", rows_per_month.keys() - revised)
-    whole = merged.unionByName(added, allowMissingColumns=True)
+    merged = untouched.unionByName(upsert_partial(touched, revisions, SORT_KEY, FIGURES))
+    whole = merged.unionByName(additions, allowMissingColumns=True)
     warehouse.replace(RAW, whole, rows_per_month, gather=len(rows_per_month) > MAX_MONTHS_PER_TASK)
 
 

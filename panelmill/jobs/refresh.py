@@ -10,10 +10,10 @@ from panelmill.execution import materialize, run_together
 from panelmill.functions.dates import audit_stamp, months_of
 from panelmill.jobs.ingest import LoadResult, load_deliveries, load_feed, load_updates
 from panelmill.jobs.metrics import refresh_metrics
-from panelmill.jobs.staging import stage_months, validate_months
+from panelmill.jobs.staging import STAGING_QUARANTINE, stage_months, validate_months
 from panelmill.operators.constraints import OnViolation
 from panelmill.operators.selection import filter_months, head_sample, months_present
-from panelmill.schema import RAW, Table
+from panelmill.schema import NATIONAL_METRICS, RAW, Table
 from panelmill.sources.feed import Feed
 from panelmill.sources.warehouse import Warehouse
 
@@ -38,6 +38,15 @@ def rebuild_months(warehouse: Warehouse, months: Sequence[date], on_violation: O
         )
 
 
+def stale_months(warehouse: Warehouse) -> list[date]:
+    """The months whose raw rows were written or removed after their metrics were built, as by a running stream."""
+    loaded = warehouse.last_written(RAW)
+    # A month whose rows were all refused has no metrics, and is up to date if its quarantine is.
+    built = warehouse.last_written(STAGING_QUARANTINE) | warehouse.last_written(NATIONAL_METRICS)
+    changed = {month for month, release in loaded.items() if release > built.get(month, 0)}
+    return sorted(changed | (built.keys() - loaded.keys()))
+
+
 def process_feed(
     warehouse: Warehouse, feed: Feed, ingested_at: datetime | None = None, on_violation: OnViolation = "quarantine"
 ) -> LoadResult:

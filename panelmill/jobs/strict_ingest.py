@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.execution import cached, run_together
+from panelmill.execution import broadcast_if_small, cached, run_together
 from panelmill.jobs.ingest import upsert_raw
 from panelmill.operators.selection import rows_per_month
 from panelmill.plans import intake
@@ -35,9 +35,8 @@ def load_all_or_nothing(warehouse: Warehouse, updates: DataFrame) -> list[date]:
     """
     pending = updates.join(warehouse.read(LOAD_LEDGER).select("load_id"), "load_id", "left_anti")
     with cached(intake.check_loads(pending)) as checked:
-        verdicts = checked.groupBy("load_id").agg(
-            F.count("*").alias("rows_submitted"), F.expr("count_if(reasons <> '') AS violations")
-        )
+        sizes = F.count("*").alias("rows_submitted"), F.count_if(F.col("reasons") != "").alias("violations")
+        verdicts = broadcast_if_small(checked.groupBy("load_id").agg(*sizes))
         committed = checked.join(verdicts.where("violations > 0"), "load_id", "left_anti")
         with cached(intake.net_effect(committed.withColumnRenamed("received_at", "ingested_at"), "load_id")) as rows:
             months = rows_per_month(rows, "report_date")

@@ -8,19 +8,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmill.functions.cleaning import fill_count
 from panelmill.functions.dates import date_literal
 from panelmill.operators.selection import latest_value
+from panelmill.schema import KEY
 
 WEEK_DAYS = 7
 # Distributed sums vary in their last digits from run to run. Rounding a model's output keeps it repeatable.
 PREDICTION_PLACES = 6
 
 
-def with_weeks_back(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add the ``week`` of each ``metric_date`` and its ``age``: the days from it to the end of that week."""
+def county_days(raw: DataFrame) -> DataFrame:
+    """Each report's ``new_cases``, a missing count as 0, with its ``week`` and its ``age`` at that week's end."""
     cutoff = F.date_sub(date_literal(latest_value(raw, "report_date")), WEEK_DAYS)
-    days_back = F.datediff(cutoff, "metric_date")
-    return rows.withColumns({"week": F.floor(days_back / WEEK_DAYS), "age": F.pmod(days_back, WEEK_DAYS)})
+    days_back = F.datediff(cutoff, "report_date")
+    return raw.select(
+        *KEY,
+        "state_name",
+        fill_count("positive_new_cases").cast("long").alias("new_cases"),
+        F.floor(days_back / WEEK_DAYS).alias("week"),
+        F.pmod(days_back, WEEK_DAYS).alias("age"),
+    )
 
 
 def weeks_earlier(column: str, weeks: int) -> Column:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from panelmill.execution import materialize
 from panelmill.functions.cleaning import clamp_to_zero, fill_count
-from panelmill.models.backtest import PREDICTION_PLACES, feature_vector, weeks_earlier, with_weeks_back
+from panelmill.models.backtest import PREDICTION_PLACES, county_days, feature_vector, weeks_earlier
 from panelmill.operators.ranking import daily_cutoffs, with_cutoff
 from panelmill.plans.metrics import HOTSPOT_RANKS
-from panelmill.plans.trends import county_cases
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +48,8 @@ def held_out_auc(risks: DataFrame) -> float | None:
 
 def _examples(raw: DataFrame, k: int) -> DataFrame:
     """A row per county and week whose last day it reported, up to the cut-off, with ``features`` and ``label``."""
-    cases = county_cases(raw)
-    days = with_weeks_back(with_cutoff(cases, daily_cutoffs(cases, "metric_date", "new_cases", k), "metric_date"), raw)
+    days = county_days(raw)
+    days = with_cutoff(days, daily_cutoffs(days, "report_date", "new_cases", k), "report_date")
     is_hotspot = F.col("new_cases") >= F.col("cutoff")
     ratio = (clamp_to_zero("new_cases") + 1) / (clamp_to_zero("cutoff") + 1)
     weeks = days.groupBy("county_fips", "week").agg(

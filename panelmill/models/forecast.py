@@ -6,10 +6,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelmill.execution import materialize
+from panelmill.execution import broadcast_if_small, materialize
 from panelmill.functions.cleaning import clamp_to_zero, fill_count
-from panelmill.models.backtest import PREDICTION_PLACES, WEEK_DAYS, feature_vector, weeks_earlier, with_weeks_back
-from panelmill.plans.trends import county_cases
+from panelmill.models.backtest import PREDICTION_PLACES, WEEK_DAYS, county_days, feature_vector, weeks_earlier
 
 logger = logging.getLogger(__name__)
 
@@ -18,11 +17,12 @@ def forecast_cases(raw: DataFrame) -> DataFrame:
     """``predicted_cases`` for the table's last seven days, learnt from the days before, beside ``actual_cases``.
 
     One regression is fitted to the history of all counties. It predicts next week's change on a log scale, so that
-    large and small counties teach it alike, from the changes of the last weeks and the shape of the last one.
+    large and small counties teach it alike, from the county's changes over the last weeks, the shape of its last
+    week, and the mean change in its state, which is far less noisy than its own.
     """
-    examples = materialize(_examples(raw))
+    examples = _examples(raw)
     # A county that vanishes tells nothing about the course of cases, and would drag every forecast down.
-    training = examples.where("week >= 1 AND reported_next")
+    training = examples.where("week >= 1 AND label IS NOT NULL")
     current = examples.where("week = 0")
     if training.isEmpty():
         logger.warning("There are not two weeks of history to learn from; forecasting no change")
@@ -44,13 +44,15 @@ def forecast_errors(forecast: DataFrame) -> Row:
     return forecast.agg(*errors).first()
 
 
-def _examples(raw: DataFrame) -> DataFrame:
-    """A row per county and week up to the cut-off, with its ``features`` and next week's change as ``label``."""
+def _county_weeks(raw: DataFrame) -> DataFrame:
+    """A row per county and week with its ``cases``, their log ``level`` and the shape of the week."""
     cases = clamp_to_zero("new_cases")
-    weeks = (
-        with_weeks_back(county_cases(raw), raw)
+    return (
+        county_days(raw)
         .groupBy("county_fips", "week")
         .agg(
+            # A number stands for the state, because aggregating text would turn a hash aggregation into a sort.
+            F.min_by(F.xxhash64("state_name"), "age").alias("state"),
             F.sum(cases).alias("cases"),
             F.log1p(F.avg(cases) * WEEK_DAYS).alias("level"),
             # The mean of the logs hardly moves when a backlog is dumped on one day.
@@ -62,28 +64,30 @@ def _examples(raw: DataFrame) -> DataFrame:
         .withColumn("closing_lift", fill_count(F.col("closing_level") - F.col("level")))
     )
 
-    def change(column: str, weeks_back: int) -> Column:
-        return fill_count(F.col(column) - weeks_earlier(column, weeks_back))
 
-    next_cases = weeks_earlier("cases", -1)
-    features = feature_vector(
-        change("level", 1),
-        change("level", 2),
-        change("level", 3),
-        change("spikiness", 1),
-        change("spikiness", 2),
-        change("closing_lift", 1),
-        F.col("closing_lift"),
-        F.col("coverage"),
-        F.exp(-F.col("level")),
+def _examples(raw: DataFrame) -> DataFrame:
+    """A row per county and week up to the cut-off, with its ``features`` and next week's change as ``label``."""
+
+    def changes(column: str, weeks: int) -> dict[str, Column]:
+        spans = range(1, weeks + 1)
+        return {f"{column}_{span}": fill_count(F.col(column) - weeks_earlier(column, span)) for span in spans}
+
+    own = changes("level", 3) | changes("spikiness", 2) | changes("closing_lift", 1)
+    shared = changes("typical_level", 2)
+    weeks = _county_weeks(raw).withColumns(own | shared | {"next_cases": weeks_earlier("cases", -1)})
+    weeks = materialize(weeks.where("week >= 0"))
+    states = weeks.groupBy("state", "week").agg(*(F.avg(name).alias(name) for name in shared))
+    features = [*own, *shared, "closing_lift", "coverage"]
+    return (
+        weeks.drop(*shared)
+        .join(broadcast_if_small(states), ["state", "week"])
+        .select(
+            "county_fips",
+            "week",
+            "level",
+            feature_vector(*map(F.col, features), F.exp(-F.col("level"))),
+            F.col("cases").alias("last_week_cases"),
+            fill_count("next_cases").alias("actual_cases"),
+            (F.log1p("next_cases") - F.col("level")).alias("label"),
+        )
     )
-    return weeks.select(
-        "county_fips",
-        "week",
-        "level",
-        features,
-        F.col("cases").alias("last_week_cases"),
-        fill_count(next_cases).alias("actual_cases"),
-        next_cases.isNotNull().alias("reported_next"),
-        (F.log1p(next_cases) - F.col("level")).alias("label"),
-    ).where("week >= 0")

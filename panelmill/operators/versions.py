@@ -4,7 +4,7 @@ Versions are reduced with aggregates instead of windows. Each task first reduces
 holds much of the table still sends only one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,21 +56,16 @@ def upsert_partial(stored: DataFrame, rows: DataFrame, keys: Sequence[str], upda
     return old.join(new, list(keys), "full").select(*map(merged, stored.columns))
 
 
-def merge_touched(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    at_most: int,
-) -> DataFrame:
-    """``merge(stored, changes)`` for a merge that works key by key, given that ``changes`` has ``at_most`` keys.
+def split_touched(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], at_most: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a key with ``changes``, of which there are ``at_most``, and those that do not.
 
-    If that is few enough to broadcast their hashes, the stored rows that no change touches go round the merge and
-    its shuffle. A hash that matches by chance only sends one more row through the merge, which leaves it as it is.
+    Only the first need to go through a merge and its shuffle. The split itself shuffles nothing, because it
+    broadcasts the hashes of the changed keys. If there are too many for that, every stored row counts as touched.
     """
     if at_most > MAX_BROADCAST_ROWS:
-        return merge(stored, changes)
+        return stored, stored.limit(0)
     changed = F.broadcast(changes.select(F.xxhash64(*keys).alias("_changed")))
     matches = F.xxhash64(*keys) == F.col("_changed")
-    untouched, touched = (stored.join(changed, matches, how) for how in ("left_anti", "left_semi"))
-    return untouched.unionByName(merge(touched, changes))
+    return stored.join(changed, matches, "left_semi"), stored.join(changed, matches, "left_anti")

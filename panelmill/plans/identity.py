@@ -1,14 +1,26 @@
-"""County codes that probably mean the same place."""
+"""Who is who among the counties: the names that each code has had, and codes that probably mean the same place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.execution import materialize
+from panelmill.execution import broadcast_if_small, materialize
 from panelmill.operators.components import connected_components
 from panelmill.operators.selection import drop_null_keys
 from panelmill.schema import NAMES
 
 
+def name_history(raw: DataFrame) -> DataFrame:
+    """Each period in which a county code reported under one county and state name, as a slowly changing dimension.
+
+    A period runs from ``valid_from`` up to, but not including, ``valid_to``, which is null for the current one.
+    """
+    history = Window.partitionBy("county_fips").orderBy("valid_from")
+    labels = raw.select("county_fips", *NAMES, F.col("report_date").alias("valid_from"))
+    names = F.struct(*NAMES)
+    changes = labels.withColumn("as_before", names.eqNullSafe(F.lag(names).over(history))).where("NOT as_before")
+    return changes.select(*labels.columns, F.lead("valid_from").over(history).alias("valid_to"))
+
+
 def identity_groups(reports: DataFrame) -> DataFrame:
     """Every ``county_fips`` with the smallest code and the size of the group that shared names tie it to.
 
@@ -17,15 +29,19 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     """
     sightings = materialize(drop_null_keys(reports, ["county_fips"]).select("county_fips", *NAMES).distinct())
     # Linking a name's codes to its smallest one connects them all without listing their pairs.
-    hubs = drop_null_keys(sightings, NAMES).groupBy(*NAMES).agg(F.min("county_fips").alias("hub"))
-    components = connected_components(sightings.join(hubs, list(NAMES)).select("county_fips", "hub"))
-    codes = sightings.select("county_fips").distinct()
-    members = materialize(
-        codes.join(components.withColumnRenamed("node", "county_fips"), "county_fips", "left").withColumn(
-            "component", F.coalesce("component", "county_fips")
+    names = drop_null_keys(sightings, NAMES).groupBy(*NAMES)
+    hubs = names.agg(F.min("county_fips").alias("hub"), F.count("*").alias("codes")).where("codes > 1")
+    links = sightings.join(broadcast_if_small(hubs), list(NAMES)).select("county_fips", "hub")
+    members = materialize(connected_components(links)).withColumnRenamed("node", "county_fips")
+    groups = members.groupBy("component").agg(F.min("county_fips").alias("smallest"), F.count("*").alias("size"))
+    linked = members.join(broadcast_if_small(groups), "component")
+    return (
+        sightings.select("county_fips")
+        .distinct()
+        .join(linked, "county_fips", "left")
+        .select(
+            "county_fips",
+            F.coalesce("smallest", "county_fips").alias("group_code"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )
-    groups = members.groupBy("component").agg(
-        F.min("county_fips").alias("group_code"), F.count("*").alias("group_size")
-    )
-    return members.join(groups, "component").drop("component")

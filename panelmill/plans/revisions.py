@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.arithmetic import sum_or_zero
 from panelmill.functions.cleaning import fill_count
-from panelmill.operators.selection import drop_null_keys
+from panelmill.operators.selection import drop_null_keys, filter_months, months_present
 from panelmill.schema import KEY, NUMBERS, SORT_KEY
 
 HISTORY_BLOCKS = 4096
@@ -40,6 +40,11 @@ def revision_history(raw: DataFrame, updates: DataFrame, blocks: int = HISTORY_B
     )
 
 
+def _months_updated(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """The raw rows of the months that updates reach. The rest of the history need not be shuffled for a join."""
+    return filter_months(raw, "report_date", months_present(updates, "report_date"))
+
+
 def _versions(raw: DataFrame, updates: DataFrame, blocks: int) -> DataFrame:
     """The distinct versions of the keys that have updates. A raw row is alone in block 0, before all updates."""
     ids = updates.agg(F.struct(F.min("update_id").alias("low"), F.max("update_id").alias("high"))).scalar()
@@ -47,7 +52,7 @@ def _versions(raw: DataFrame, updates: DataFrame, blocks: int) -> DataFrame:
     block = F.coalesce(F.width_bucket("update_id", ids["low"], ids["high"], blocks), F.lit(1))
     sent = updates.select(*KEY, *NUMBERS, "update_id", "received_at").distinct()
     later = sent.select(*KEY, block.alias("block"), "update_id", numbers, F.col("received_at").alias("valid_from"))
-    stored = raw.join(updates.select(*KEY).distinct(), list(SORT_KEY), "left_semi")
+    stored = _months_updated(raw, updates).join(updates.select(*KEY).distinct(), list(SORT_KEY), "left_semi")
     first = stored.select(*KEY, F.lit(0).alias("block"), numbers, F.col("ingested_at").alias("valid_from"))
     return later.unionByName(first, allowMissingColumns=True)
 
@@ -95,7 +100,7 @@ def cases_as_known(raw: DataFrame, updates: DataFrame) -> DataFrame:
         F.count("*").alias("added_counties"), sum_or_zero("positive_new_cases").alias("added_cases")
     )
     # The stored figures have no delivery day, and null sorts before all of them.
-    changes = _delivery_changes(raw, delivered).unionByName(stored, allowMissingColumns=True)
+    changes = stored.unionByName(_delivery_changes(raw, delivered), allowMissingColumns=True)
     so_far = Window.partitionBy("report_date").orderBy("known_on")
     new_cases = F.sum("added_cases").over(so_far)
     states = changes.select(
@@ -124,12 +129,14 @@ def _delivery_changes(raw: DataFrame, delivered: DataFrame) -> DataFrame:
     daily = delivered.groupBy(*KEY, "known_on").agg(
         F.max("update_id").alias("update_id"), F.max_by(fill_count("positive_new_cases"), "update_id").alias("cases")
     )
-    stored = raw.select(*KEY, fill_count("positive_new_cases").alias("stored_cases"))
+    stored = _months_updated(raw, delivered).select(*KEY, fill_count("positive_new_cases").alias("stored_cases"))
     so_far = Window.partitionBy(*SORT_KEY).orderBy("known_on")
     # An update that arrives after a newer one changes nothing, hence the running maximum.
-    in_force = daily.join(stored, list(SORT_KEY), "left").withColumn("cases", F.max_by("cases", "update_id").over(so_far))
+    in_force = F.max_by("cases", "update_id").over(so_far)
     return (
-        in_force.withColumn("before", F.coalesce(F.lag("cases").over(so_far), "stored_cases"))
+        daily.join(stored, list(SORT_KEY), "left")
+        .withColumn("cases", in_force)
+        .withColumn("before", F.coalesce(F.lag("cases").over(so_far), "stored_cases"))
         .groupBy("report_date", "known_on")
         .agg(
             F.count_if(F.isnull("before")).alias("added_counties"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.functions.arithmetic import percent_change, sum_or_zero
-from panelmill.functions.cleaning import fill_count
+from panelmill.functions.cleaning import clamp_to_zero, fill_count
 from panelmill.functions.series import growth_rate, moving_average, series_window, trend_direction
 from panelmill.operators.panel import fill_calendar, number_runs
 from panelmill.operators.ranking import daily_rank, top_k_per_day
@@ -32,6 +32,23 @@ def county_trends(raw: DataFrame) -> DataFrame:
     )
 
 
+def backdate_corrections(raw: DataFrame) -> DataFrame:
+    """Every county's daily cases beside ``adjusted_cases``, in which no day is negative.
+
+    A negative count withdraws cases that were reported earlier. It is taken off the days just before it, latest
+    first, so a county's sum stays the same unless that is itself negative.
+    """
+    history = Window.partitionBy("county_fips").orderBy("metric_date")
+    from_the_end = Window.partitionBy("county_fips").orderBy(F.desc("metric_date"))
+    return (
+        county_cases(raw)
+        .withColumn("so_far", F.sum("new_cases").over(history))
+        .withColumn("never_withdrawn", clamp_to_zero(F.min("so_far").over(from_the_end)))
+        .withColumn("adjusted_cases", F.col("never_withdrawn") - F.lead("never_withdrawn", 1, 0).over(from_the_end))
+        .drop("so_far", "never_withdrawn")
+    )
+
+
 def hotspot_streaks(raw: DataFrame, k: int = HOTSPOT_RANKS) -> DataFrame:
     """Every unbroken run of calendar days that a county spent among the top ``k``, with its earliest peak."""
     hotspots = top_k_per_day(county_cases(raw), "metric_date", "new_cases", k)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.plans import monitoring, revisions, rollups, trends
+from panelmill.plans import identity, monitoring, revisions, rollups, trends
 from panelmill.queries.common import raw_reports, report_updates
 
 
@@ -74,3 +74,13 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_cases_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and corrected reports changed each day's national count, delivery day by delivery day."""
     return revisions.cases_as_known(raw_reports(spark, data_dir), report_updates(spark, data_dir))
+
+
+def backdated_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's daily cases with negative corrections taken off the days that they correct."""
+    return trends.backdate_corrections(raw_reports(spark, data_dir))
+
+
+def county_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county and state names that each code has reported under, and when."""
+    return identity.name_history(raw_reports(spark, data_dir))

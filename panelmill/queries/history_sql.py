@@ -205,3 +205,24 @@ FROM (SELECT known_on, report_date, count(*) AS counties_known,
              coalesce(sum(positive_new_cases), 0)::BIGINT AS new_cases
       FROM known GROUP BY ALL)
 """
+
+BACKDATED_CORRECTIONS = f"""
+WITH running AS (
+    SELECT *, sum(new_cases) OVER (PARTITION BY county_fips ORDER BY metric_date) AS so_far FROM ({_RANKED_CASES})),
+kept AS (
+    SELECT *, greatest(min(so_far) OVER (PARTITION BY county_fips ORDER BY metric_date
+                                         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS total
+    FROM running)
+SELECT metric_date, county_fips, new_cases,
+       (total - lag(total, 1, 0) OVER (PARTITION BY county_fips ORDER BY metric_date))::BIGINT AS adjusted_cases
+FROM kept
+"""
+
+COUNTY_NAME_HISTORY = """
+SELECT county_fips, county_name, state_name, min(report_date) AS valid_from,
+       lead(min(report_date)) OVER (PARTITION BY county_fips ORDER BY min(report_date)) AS valid_to
+FROM (SELECT *, row_number() OVER (PARTITION BY county_fips ORDER BY report_date)
+                - row_number() OVER (PARTITION BY county_fips, county_name, state_name ORDER BY report_date) AS period
+      FROM raw_reports)
+GROUP BY county_fips, county_name, state_name, period
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.models import clusters, early_warning, forecast, growth, imputation, outliers
+from panelmill.models import clusters, early_warning, forecast, growth, imputation, outliers, reproduction
 from panelmill.queries.common import empty_warehouse, raw_reports
 
 
@@ -39,3 +39,8 @@ def county_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each report is for its county, naming backlog dumps, filler totals and large corrections."""
     return outliers.score_reports(raw_reports(spark, data_dir))
+
+
+def state_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many further cases each case leads to, per state and day, over a sliding week."""
+    return reproduction.reproduction_numbers(raw_reports(spark, data_dir))

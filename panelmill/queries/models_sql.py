@@ -1,5 +1,7 @@
 """The results of the closed-form fits in :mod:`panelmill.queries.models` in DuckDB SQL."""
 
+from panelmill.models.reproduction import SERIAL_INTERVAL
+
 COUNTY_GROWTH_FIT = """
 SELECT county_fips, count(*)::INT AS points, exp(regr_slope(y, x)) AS daily_factor,
        exp(regr_intercept(y, x)) AS fitted_level, exp(regr_intercept(y, x) + 7 * regr_slope(y, x)) AS projected_level
@@ -44,3 +46,21 @@ SELECT state_name, county_fips, report_date, level * factor AS estimated_cases
 FROM levels_10 JOIN factors_10 USING (state_name) ANTI JOIN observations USING (state_name, county_fips, report_date)
 WHERE report_date BETWEEN first_day AND last_day
 """
+
+STATE_REPRODUCTION_NUMBER = f"""
+WITH reported AS (
+    SELECT state_name, report_date, sum(greatest(positive_new_cases, 0)) AS cases FROM raw_reports GROUP BY ALL),
+effects AS (
+    SELECT state_name, report_date AS day, cases, 0 AS infectious FROM reported
+    UNION ALL
+    SELECT state_name, report_date + unnest(range(1, 15))::INT, 0, cases * unnest({list(SERIAL_INTERVAL)}::DOUBLE[])
+    FROM reported),
+calendar AS (
+    SELECT state_name, unnest(generate_series(min(report_date) + 20, max(report_date), INTERVAL 1 DAY))::DATE AS last_day
+    FROM reported GROUP BY state_name)
+SELECT c.state_name, last_day AS metric_date, coalesce(sum(cases), 0)::BIGINT AS window_cases,
+       CASE WHEN sum(cases) >= 12 THEN (1 + sum(cases)) / (0.2 + sum(infectious)) END AS reproduction_number,
+       CASE WHEN sum(cases) >= 12 THEN sqrt(1 + sum(cases)) / (0.2 + sum(infectious)) END AS standard_error
+FROM calendar c LEFT JOIN effects e ON e.state_name = c.state_name AND day BETWEEN last_day - 6 AND last_day
+GROUP BY 1, 2
+"""

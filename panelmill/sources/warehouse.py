@@ -3,7 +3,7 @@
 Overwriting Parquet in place shows readers half a month, and loses the month if the job stops in between. So each
 write goes to a new folder, and a small release file then lists the folders that make up each table::
 
-    <root>/<table>/write=<id>/month=2024-02-01/part-*.parquet
+    <root>/<table>/write=<release>-<id>/month=2024-02-01/part-*.parquet
     <root>/releases/00000007.json
 
 Nothing is ever changed or deleted, so readers need no locks and a stopped job leaves the tables as they were.
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.errors import PublishConflictError
-from panelmill.functions.dates import month_of, months_of
-from panelmill.operators.selection import months_present
+from panelmill.functions.dates import month_of, month_start, months_of
+from panelmill.operators.selection import filter_dates, months_present
 from panelmill.operators.versions import upsert_rows
 from panelmill.schema import Table, ddl
 from panelmill.sources import files
@@ -35,6 +35,10 @@ def _month(folder: str) -> date | None:
     return date.fromisoformat(month) if month else None
 
 
+def _release(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])
+
+
 class Warehouse:
     """The tables under ``root`` as of one release, by default the latest, plus this object's own writes.
 
@@ -58,14 +62,23 @@ class Warehouse:
         """The same tables as of the release that is the latest now."""
         return Warehouse(self.spark, self.root)
 
+    def last_written(self, table: Table) -> dict[date, int]:
+        """The months in which a partitioned table has rows, each with the release that last wrote to it."""
+        return {_month(folder): _release(folder) for folder in self._folders.get(table.name, [])}
+
     def months(self, table: Table) -> list[date]:
         """The months in which a partitioned table has rows, in order."""
-        return sorted({_month(folder) for folder in self._folders.get(table.name, [])})
+        return sorted(self.last_written(table))
 
     def read(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
         """The table, or only some months of it; other months are not even listed."""
         return self.read_partitioned(table, months).drop("month")
 
+    def read_days(self, table: Table, first: date, last: date) -> DataFrame:
+        """The rows from ``first`` through ``last``, read from the months that those days touch."""
+        months = [month for month in self.months(table) if month_start(first) <= month <= last]
+        return filter_dates(self.read(table, months), table.date_column, first, last)
+
     def read_partitioned(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
         """Like :meth:`read`, with the partition column ``month``, on which later filters skip whole folders."""
         folders = self._folders.get(table.name, [])
@@ -150,7 +163,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, gather: bool) -> list[str]:
         """Write rows, as yet unpublished, and return their folders."""
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"write={self.release + 1}-{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{write}"
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         if table.date_column is None:

@@ -17,6 +17,7 @@ from panelmill.execution import materialize, run_together, sized_hint
 from panelmill.functions.cleaning import fill_count, fill_label
 from panelmill.operators.ranking import value_ranks
 from panelmill.operators.selection import drop_null_keys, is_among_days
+from panelmill.operators.versions import split_touched
 from panelmill.plans.metrics import HOTSPOT_RANKS
 from panelmill.schema import KEY, Table
 from panelmill.sources.warehouse import Warehouse
@@ -103,8 +104,7 @@ def _log(warehouse: Warehouse, days: list[date]) -> DataFrame:
 
 def _signed_changes(log: DataFrame, reports: DataFrame, report_count: int) -> DataFrame:
     """The changes that ``reports`` make. Repeats, and reports older than the current one, make none."""
-    keys = reports.select(*_COUNTY_DAY).distinct()
-    logged = log.where("sign = 1").join(sized_hint(keys, report_count), _COUNTY_DAY, "left_semi")
+    logged, _ = split_touched(log.where("sign = 1"), reports, _COUNTY_DAY, report_count)
     report = F.struct(*_REPORT)
     contest = (
         logged.unionByName(reports, allowMissingColumns=True)

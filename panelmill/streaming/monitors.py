@@ -1,15 +1,17 @@
-"""Watching the quality of reports as they arrive. Spark's state store remembers which updates were seen."""
+"""Watching the quality of reports as they arrive."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.execution import cached
 from panelmill.functions.cleaning import anomaly_reason, fill_label
 from panelmill.operators.selection import drop_null_keys
 from panelmill.plans.quality import negative_cells, null_key_cells, with_ingest_warnings
 from panelmill.schema import KEY, TOTALS, Table
 from panelmill.sources.warehouse import Warehouse
+from panelmill.streaming.arrivals import Arrivals, start_arrivals_stream
 from panelmill.streaming.runner import start_warehouse_stream
 
 ANOMALY_ALERTS = Table(
@@ -45,7 +47,11 @@ QUALITY_WINDOWS = Table(
 
 
 def start_anomaly_alerts(updates: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append one alert per anomalous update, however often it is sent. Only the ids of alerts are held as state."""
+    """Append one alert per anomalous update, however often it is sent.
+
+    Alerts are rare, so their ids are kept in Spark's state store. A faulty sender may repeat one update without
+    end, so copies are dropped in two steps, the first of which is salted with the task that read them.
+    """
     judged = drop_null_keys(updates, KEY).select(
         "update_id",
         "received_at",
@@ -54,7 +60,8 @@ def start_anomaly_alerts(updates: DataFrame, warehouse: Warehouse, interval: str
         *TOTALS,
         anomaly_reason().alias("reason"),
     )
-    alerts = judged.where(F.isnotnull("reason")).dropDuplicates(["update_id"])
+    salted = judged.where(F.isnotnull("reason")).withColumn("salt", F.spark_partition_id())
+    alerts = salted.dropDuplicates(["update_id", "salt"]).dropDuplicates(["update_id"])
     return start_warehouse_stream(alerts, warehouse, "anomaly_alerts", _append_alerts, interval)
 
 
@@ -77,19 +84,14 @@ def start_quality_windows(
         null_key_cells().alias("null_key_cells"),
         negative_cells(updates).alias("negative_cells"),
     )
-    windows = (
-        cells.dropDuplicates(["update_id"])
-        .groupBy(F.window("received_at", length, slide), "data_source")
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.sum("null_key_cells").alias("null_key_cells"),
-            F.sum("negative_cells").alias("negative_cells"),
-        )
-    )
-    judged = with_ingest_warnings(windows.withColumn("window_start", F.col("window.start")))
-    return start_warehouse_stream(judged, warehouse, "quality_windows", _publish_windows, interval, "update")
+    add_to_windows = partial(_add_to_windows, length=length, slide=slide)
+    return start_arrivals_stream(cells, warehouse, "quality_windows", add_to_windows, interval)
 
 
-def _publish_windows(warehouse: Warehouse, changed: DataFrame) -> None:
-    with cached(changed):
-        warehouse.upsert(QUALITY_WINDOWS, changed)
+def _add_to_windows(warehouse: Warehouse, arrivals: Arrivals, length: str, slide: str) -> None:
+    tallies = ("total_rows", "null_key_cells", "negative_cells")
+    window_start = F.window("received_at", length, slide)["start"]
+    added = arrivals.rows.withColumns({"window_start": window_start, "total_rows": F.lit(1)})
+    together = warehouse.read(QUALITY_WINDOWS).unionByName(added, allowMissingColumns=True)
+    windows = together.groupBy(*QUALITY_WINDOWS.key).agg(*(F.sum(name).alias(name) for name in tallies))
+    warehouse.replace(QUALITY_WINDOWS, with_ingest_warnings(windows), gather=False)

@@ -8,7 +8,7 @@ from panelmill.execution import run_together
 from panelmill.jobs.ingest import UPDATE_QUARANTINE
 from panelmill.operators.constraints import accepted, check_constraints, refused
 from panelmill.operators.selection import rows_per_month
-from panelmill.operators.versions import first_and_last, merge_touched
+from panelmill.operators.versions import first_and_last, split_touched
 from panelmill.plans.intake import report_rules
 from panelmill.schema import FIGURES, NAMES, RAW, SORT_KEY
 from panelmill.sources.warehouse import Warehouse
@@ -39,10 +39,7 @@ def _merge_into_raw(warehouse: Warehouse, updates: DataFrame) -> None:
     arrived = updates.withColumns(
         {"ingested_at": F.col("received_at"), "first_update_id": update_id, "last_update_id": update_id}
     ).select(*RAW.columns)
-    merged = merge_touched(warehouse.read(RAW, months), arrived, SORT_KEY, _by_update_id, sum(months.values()))
-    warehouse.replace(RAW, merged, months, gather=False)
-
-
-def _by_update_id(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    touched, untouched = split_touched(warehouse.read(RAW, months), arrived, SORT_KEY, at_most=sum(months.values()))
     first, last = ["first_update_id", *NAMES, "ingested_at"], ["last_update_id", *FIGURES]
-    return first_and_last(stored.unionByName(arrived), SORT_KEY, first, last)
+    merged = first_and_last(touched.unionByName(arrived), SORT_KEY, first, last)
+    warehouse.replace(RAW, untouched.unionByName(merged), months, gather=False)

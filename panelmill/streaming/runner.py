@@ -21,7 +21,6 @@ def start_warehouse_stream(
     name: str,
     apply_batch: Callable[[Warehouse, DataFrame], None],
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a stream whose batches ``apply_batch`` writes to the warehouse.
 
@@ -42,7 +41,7 @@ def start_warehouse_stream(
             current.record_batch(name, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(apply_once)
     state_partitions = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
     with session_defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
         return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")

@@ -1,18 +1,20 @@
 """Each county's spells of regular delivery, and the counties that have fallen silent."""
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.execution import materialize
-from panelmill.functions.dates import month_of, months_between
+from panelmill.functions.dates import months_between
 from panelmill.operators.selection import drop_null_keys, latest
 from panelmill.schema import Table
 from panelmill.sources.warehouse import Warehouse
-from panelmill.streaming.runner import start_warehouse_stream
+from panelmill.streaming.arrivals import Arrivals, start_arrivals_stream
 
 # A pause of this length or more ends a spell.
-SILENCE = "36 hours"
+SILENCE_HOURS = 36
 
 DELIVERY_SPELLS = Table(
     "delivery_spells",
@@ -35,28 +37,23 @@ def start_delivery_spells(updates: DataFrame, warehouse: Warehouse, interval: st
     Spark's session windows emit a session only when a watermark closes it. These spells are published while still
     open, and a late update may yet join two of them into one.
     """
-    arrivals = drop_null_keys(updates, ["county_fips"]).select("update_id", "county_fips", "received_at", "report_date")
-    first_time = arrivals.dropDuplicates(["update_id"])
-    return start_warehouse_stream(first_time, warehouse, "delivery_spells", _extend_spells, interval)
+    coded = drop_null_keys(updates, ["county_fips"]).select("update_id", "county_fips", "received_at", "report_date")
+    return start_arrivals_stream(coded, warehouse, "delivery_spells", _extend_spells, interval)
 
 
-def _extend_spells(warehouse: Warehouse, arrivals: DataFrame) -> None:
+def _extend_spells(warehouse: Warehouse, arrivals: Arrivals) -> None:
     # Arrivals within one tumbling window of the silence's length belong to one spell. Reducing them first leaves
     # a few rows per county and day to be joined up, however many updates a county sends.
-    fragments = arrivals.groupBy("county_fips", F.window("received_at", SILENCE)).agg(
+    fragments = arrivals.rows.groupBy("county_fips", F.window("received_at", f"{SILENCE_HOURS} hours")).agg(
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.count("*").alias("updates"),
         F.max("report_date").alias("latest_report_date"),
     )
-    fragments = materialize(fragments.drop("window"))
-    reach = F.min("first_received") - F.expr(f"INTERVAL {SILENCE}")
-    first, last = fragments.agg(month_of(reach), month_of(F.max("last_received"))).first()
-    if first is None:
-        return
-    # A spell that ended a whole silence before the earliest arrival is final, so its month is left alone.
-    months = months_between(first, max([last, *warehouse.months(DELIVERY_SPELLS)]))
-    spells = _joined_up(warehouse.read(DELIVERY_SPELLS, months).unionByName(fragments))
+    # A spell that ended a whole silence before the earliest arrival cannot change, so its month is left alone.
+    reach = arrivals.first_day - timedelta(days=math.ceil(SILENCE_HOURS / 24))
+    months = months_between(reach, max([arrivals.last_day, *warehouse.months(DELIVERY_SPELLS)]))
+    spells = _joined_up(warehouse.read(DELIVERY_SPELLS, months).unionByName(fragments.drop("window")))
     warehouse.replace(DELIVERY_SPELLS, spells, months, gather=False)
 
 
@@ -84,4 +81,4 @@ def read_spells(warehouse: Warehouse) -> DataFrame:
 
 
 def _is_silence(since: Column, until: Column) -> Column:
-    return until >= since + F.expr(f"INTERVAL {SILENCE}")
+    return until >= since + F.expr(f"INTERVAL {SILENCE_HOURS} HOURS")

@@ -62,9 +62,17 @@ def test_readers_beside_a_running_refresh_see_all_of_it_or_none(spark, built):
     assert list(dict.fromkeys([*seen, february_cases(built.latest())])) == [(5151,) * 3, (5050,) * 3]
 
 
-def test_a_month_that_was_loaded_but_not_rebuilt_is_out_of_balance(spark, built):
+def test_months_that_changed_since_their_rebuild_are_stale_and_out_of_balance(spark, built):
     load_updates(built, update_frame(spark, CORRECTION))
     assert values(month_balances(built), "month_start", "balanced") == [(JANUARY, True), (FEBRUARY, False)]
+    assert refresh.stale_months(built) == [FEBRUARY]
+
+    load_updates(built, update_frame(spark, update(2, "2024-03-01", "a code too long to be staged")))
+    built.replace(RAW, built.read(RAW, []), [JANUARY])
+    assert refresh.stale_months(built) == [JANUARY, FEBRUARY, day("2024-03-01")]
+
+    refresh.rebuild_months(built, refresh.stale_months(built))
+    assert refresh.stale_months(built) == []
 
 
 def test_a_feed_that_stops_in_any_layer_runs_again_to_the_same_result(warehouse, tmp_path):

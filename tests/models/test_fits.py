@@ -7,6 +7,7 @@ import pytest
 from panelmill.models.growth import fit_county_growth, fit_death_lag
 from panelmill.models.imputation import impute_missing_days
 from panelmill.models.outliers import score_reports
+from panelmill.models.reproduction import reproduction_numbers
 from tests.support import day, raw_frame, report, values
 
 START = "2024-01-01"
@@ -27,6 +28,13 @@ def test_deaths_that_trail_cases_reveal_their_lag(spark):
     assert (state, fit) == ("Norland", pytest.approx([9, 51, 1, 0.02]))
 
 
+def test_cases_that_each_cause_three_more_give_a_reproduction_number_of_three(spark):
+    tripling = [report(day(START, n), cases=1000 * 3 ** (n // 2)) for n in range(12)]
+    sparse = [report(day(START, n), "other", 1, state_name="Sparse") for n in (0, 8)]
+    estimates = reproduction_numbers(raw_frame(spark, *tripling, *sparse), shares=[0, 1])
+    assert values(estimates, "reproduction_number") == [None, *[pytest.approx(3, rel=1e-4)] * 4]
+
+
 def test_a_missed_day_is_the_countys_level_times_the_states_pattern(spark):
     complete = [report(day(START, n), "complete", cases) for n, cases in enumerate([10, 40, 20, 30, 50])]
     gappy = [report(day(START, n), "gappy", cases) for n, cases in enumerate([30, None, 60, 90])]

@@ -1,10 +1,8 @@
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
 from panelmill.execution import MAX_BROADCAST_ROWS
-from panelmill.operators.versions import first_and_last, keep_last, merge_touched, upsert_partial, upsert_rows
+from panelmill.operators.versions import first_and_last, keep_last, split_touched, upsert_partial, upsert_rows
 from tests.support import frame, physical_plan, values
 
 SCHEMA = "key string, name string, amount int"
@@ -32,7 +30,8 @@ def test_a_partial_upsert_overwrites_only_its_columns_whatever_the_size_of_the_l
     stored = frame(spark, SCHEMA, [("a", "Old", 1), ("b", "Old", 2), ("c", None, 3)])
     rows = frame(spark, SCHEMA, [("b", "New", None), ("c", "New", 4), ("d", "New", 5)])
 
-    merged = merge_touched(stored, rows, ["key"], partial(upsert_partial, keys=["key"], update=["amount"]), at_most)
+    touched, untouched = split_touched(stored, rows, ["key"], at_most)
+    merged = untouched.unionByName(upsert_partial(touched, rows, ["key"], update=["amount"]))
 
     assert values(merged) == [("a", "Old", 1), ("b", "Old", None), ("c", None, 4), ("d", "New", 5)]
     assert ("Broadcast" in physical_plan(merged)) == (at_most <= MAX_BROADCAST_ROWS)

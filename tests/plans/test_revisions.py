@@ -4,6 +4,7 @@ from itertools import groupby, zip_longest
 import pytest
 
 from panelmill.plans.revisions import cases_as_known, revision_history
+from panelmill.plans.trends import backdate_corrections
 from tests.support import LOADED_AT, day, raw_frame, report, update, update_frame, values
 
 
@@ -35,3 +36,9 @@ def test_an_older_update_that_arrives_later_changes_nothing(spark):
         (day("2024-04-03"), 2, 31, -30),
         (day("2024-04-04"), 2, 1, 0),
     ]
+
+
+def test_a_correction_is_taken_off_the_days_just_before_it(spark):
+    reported, adjusted = [-2, 7, 4, None, 3, -5, 6], [0, 5, 2, 0, 0, 0, 6]
+    raw = raw_frame(spark, *(report(day("2024-02-27", n), cases=cases) for n, cases in enumerate(reported)))
+    assert [cases for _, cases in values(backdate_corrections(raw), "metric_date", "adjusted_cases")] == adjusted

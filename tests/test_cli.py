@@ -1,7 +1,8 @@
 import pytest
 
 from panelmill.cli import main
-from tests.support import HEADER, csv_text, line, update, update_frame
+from panelmill.sources.database import embedded_database, read_table
+from tests.support import HEADER, csv_text, line, update, update_frame, values
 
 
 @pytest.fixture
@@ -33,10 +34,17 @@ def test_from_a_feed_and_a_stream_of_corrections_to_the_dashboard(spark, run, fe
     run("watch", root, "raw", inbox)
     assert run("status", root)[-1][-1] == "false"
 
-    run("rebuild", root, "2024-03-15")
+    run("rebuild", root)
     sql = "SELECT new_cases FROM state_metrics WHERE state_name = :state"
     assert run("sql", root, sql, "--param", "state", "Norland") == [["new_cases"], ["1234"]]
 
+    run("--output", tmp_path / "page", "report", root, "hotspots")
+    assert values(spark.read.parquet(str(tmp_path / "page" / "table")), "New Cases") == [34, 1200]
+
+    database = embedded_database(spark)
+    run("export", root, database.url)
+    assert values(read_table(spark, database, "daily_national_metrics"), "new_cases_total") == [1234]
+
 
 def test_any_csv_can_be_profiled(run, feed):
     printed = run("profile", feed, "--key", "REPORT_DATE", "--key", "REPORT_DATE", "COUNTY_FIPS_NUMBER")
