@@ -12,7 +12,7 @@ from panelmill.functions.dates import months_between
 from panelmill.jobs import ingest, refresh
 from panelmill.jobs.strict_ingest import load_all_or_nothing
 from panelmill.operators import profiling
-from panelmill.operators.selection import date_bounds, normalize_nulls
+from panelmill.operators.selection import date_bounds, head_sample, normalize_nulls
 from panelmill.plans.monitoring import table_inventory
 from panelmill.reports import hotspots, pages
 from panelmill.reports.layers import month_balances
@@ -20,11 +20,11 @@ from panelmill.schema import LAYER_TABLES, METRIC_TABLES, NATIONAL_METRICS
 from panelmill.session import build_session
 from panelmill.sources.database import Database, publish_table
 from panelmill.sources.deliveries import watch_deliveries
-from panelmill.sources.feed import Feed, read_csv
+from panelmill.sources.feed import Feed, number_lines, read_csv
+from panelmill.sources.inputs import watch_updates
 from panelmill.sources.sql import run_query, stored_tables
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming import boards, landing, monitors, raw, spells, trends
-from panelmill.streaming.runner import watch_updates
 
 logger = logging.getLogger(__name__)
 
@@ -125,7 +125,10 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Profile the columns of any CSV file, and test or search for its keys."""
-    rows = normalize_nulls(read_csv(spark, args.csv, args.multiline))
+    records = read_csv(spark, args.csv, args.multiline)
+    if args.head:
+        records = head_sample(number_lines(records, records.columns), "_line_no", args.head).drop("_line_no")
+    rows = normalize_nulls(records)
     keys = profiling.profile_keys(rows, args.key) if args.key else profiling.minimal_keys(rows)
     return {"columns": profiling.profile_columns(rows), "keys": keys}
 
@@ -191,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(profile, warehouse=False)
     command.add_argument("csv")
+    command.add_argument("--head", type=int, metavar="LINES", help="profile only the first lines")
     command.add_argument("--key", nargs="+", action="append", metavar="COLUMN", help="a candidate; may be repeated")
     command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
     return parser

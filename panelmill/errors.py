@@ -17,5 +17,9 @@ class ConstraintError(PanelmillError):
     """Rows break a table's rules and the job was told to fail instead of quarantining them."""
 
 
+class NotStagedError(PanelmillError):
+    """Metrics were asked for a month whose raw rows have changed since it was staged."""
+
+
 class PublishConflictError(PanelmillError):
     """Another job published to the warehouse after this one opened it."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.errors import PanelmillError
+from panelmill.session import CACHE_SETTINGS, session_defaults
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -62,9 +63,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle a scan over all cores by an evenly spread ``column`` if, and only if, it has too few splits for them."""
+    """Rebalance a scan by ``column`` if, and only if, it has too few splits to keep half the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    return rows.hint("rebalance", column) if rows.rdd.getNumPartitions() * 2 < cores else rows
 
 
 def evaluate_once(rows: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Their lineage stays, so a lost executor's share is recomputed."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -87,6 +89,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time; return their results, or raise once all have ended."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A doubled quote reads as two quoted runs in a row. Possessive quantifiers keep matching linear in the text.
-_QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-# No record starts on the byte-order mark or on an empty line.
-_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED_RUN = '"[^"]*+"'
+# A record is plain text, quoted runs and stray characters. Only a quote at the start of a cell, or right after
+# another run, opens a run, so a stray one cannot swallow the records that follow. The byte-order mark is left out.
+_RECORD = rf'(?!\A\uFEFF)(?:[^"\r\n]++|(?<![^,"\n\uFEFF]){_QUOTED_RUN}|"|\r(?!\n))++'
 _LINE_BREAKS = r"(?:\r?\n)*+"
 
 
@@ -23,7 +23,7 @@ def records(text: Column) -> Column:
 def header_cells(text: Column) -> Column:
     """The array of the first record's cells; empty if the text has no record."""
     header = F.regexp_extract(text, _RECORD, 0)
-    return F.when(header == "", F.array()).otherwise(F.transform(quoted_cells(header), unquote))
+    return F.when(header == "", F.array()).otherwise(cells(header))
 
 
 def has_data_records(text: Column) -> Column:
@@ -31,13 +31,13 @@ def has_data_records(text: Column) -> Column:
     return text.rlike(rf"(?s)\A\uFEFF?+{_LINE_BREAKS}{_RECORD}{_LINE_BREAKS}.")
 
 
-def quoted_cells(record: Column) -> Column:
-    """The array of a record's cells with their quotes still on, so that only the wanted ones need unquoting."""
-    by_quoting_rules = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
-    return F.when(record.contains('"'), by_quoting_rules).otherwise(F.split(record, ","))
+def cells(record: Column) -> Column:
+    """The array of a record's cells. Most records have no quotes and are simply split at their commas."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED_RUN})*+[^,]*+),"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     """A cell's value: without its enclosing quotes, and with doubled quotes made single."""
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

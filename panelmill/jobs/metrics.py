@@ -1,56 +1,64 @@
 """Rebuilding months of the national, state and county metric tables."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from panelmill.errors import NotStagedError
 from panelmill.execution import materialize, run_together
-from panelmill.functions.dates import audit_stamp
+from panelmill.functions.dates import audit_stamp, months_of
+from panelmill.jobs.staging import unstaged_months, validate_months
 from panelmill.plans import metrics
 from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STAGING, STATE_METRICS, Table
 from panelmill.sources.warehouse import Warehouse
 
-_FROM_DAILY_TOTALS = {NATIONAL_METRICS: metrics.national_metrics, STATE_METRICS: metrics.state_metrics}
+Months = Sequence[date] | None
 
+_PLANS = {
+    NATIONAL_METRICS: metrics.national_metrics,
+    STATE_METRICS: metrics.state_metrics,
+    COUNTY_METRICS: metrics.county_metrics,
+}
 
-def refresh_metrics(
-    warehouse: Warehouse,
-    months: Sequence[date] | None = None,
-    tables: Sequence[Table] = METRIC_TABLES,
-    created_at: datetime | None = None,
-) -> None:
-    """Replace ``months`` of the metric tables, or all of them, from the staging table. Any day names its month."""
-    store_metrics(warehouse, warehouse.read(STAGING, months), months, tables, created_at)
+
+def refresh_metrics(warehouse: Warehouse, months: Months = None, tables: Sequence[Table] = METRIC_TABLES) -> None:
+    """Replace ``months`` of the metric tables, or all of them, from the staging table. Any day names its month.
+
+    Raises :class:`NotStagedError` instead of publishing metrics that would lag behind the raw table.
+    """
+    behind = [month for month in unstaged_months(warehouse) if months is None or month in months_of(months)]
+    if behind:
+        raise NotStagedError(f"stage these months first: {', '.join(f'{month:%Y-%m}' for month in behind)}")
+    store_metrics(warehouse, warehouse.read(STAGING, months), months, tables)
 
 
 def store_metrics(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    months: Sequence[date] | None = None,
-    tables: Sequence[Table] = METRIC_TABLES,
-    created_at: datetime | None = None,
+    warehouse: Warehouse, staged: DataFrame, months: Months = None, tables: Sequence[Table] = METRIC_TABLES
 ) -> None:
     """Compute the metric tables side by side from the staged rows of ``months``, and publish them together.
 
     Months are replaced, not upserted, so a county that a correction pushed out of the top ranks disappears.
     """
+    branches = [lambda: _store_sums(warehouse, staged, months, tables)]
+    if COUNTY_METRICS in tables:
+        branches.append(lambda: _store(warehouse, COUNTY_METRICS, months, staged))
+    with warehouse.one_release():
+        run_together(warehouse.spark, *branches)
 
-    def store(table: Table, rows: DataFrame, gather: bool) -> None:
-        warehouse.replace(table, rows.withColumn("created_at", stamp), months, gather)
 
-    def store_sums() -> None:
-        plans = {table: plan for table, plan in _FROM_DAILY_TOTALS.items() if table in tables}
-        if plans:
-            totals = metrics.daily_totals(staged)
-            totals = materialize(totals) if len(plans) > 1 else totals
-            for table, plan in plans.items():
-                store(table, plan(totals), gather=False)
+def _store_sums(warehouse: Warehouse, staged: DataFrame, months: Months, tables: Sequence[Table]) -> None:
+    """One scan gives the daily totals for the national and the state table, and for validating the named months."""
+    uses = [partial(_store, warehouse, table, months) for table in tables if table is not COUNTY_METRICS]
+    if months:
+        uses.append(partial(validate_months, warehouse, months))
+    totals = metrics.daily_totals(staged)
+    totals = materialize(totals) if len(uses) > 1 else totals
+    run_together(warehouse.spark, *(partial(use, totals) for use in uses))
 
-    def store_counties() -> None:
-        if COUNTY_METRICS in tables:
-            store(COUNTY_METRICS, metrics.county_metrics(staged), gather=True)
 
-    stamp = audit_stamp(created_at)
-    with warehouse.one_release():
-        run_together(warehouse.spark, store_sums, store_counties)
+def _store(warehouse: Warehouse, table: Table, months: Months, source: DataFrame) -> None:
+    rows = _PLANS[table](source).withColumn("created_at", audit_stamp())
+    # The sums leave their plans grouped by month already.
+    warehouse.replace(table, rows, months, gather=table is COUNTY_METRICS)

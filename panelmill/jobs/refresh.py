@@ -6,14 +6,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from panelmill.execution import materialize, run_together
+from panelmill.execution import materialize
 from panelmill.functions.dates import audit_stamp, months_of
 from panelmill.jobs.ingest import LoadResult, load_deliveries, load_feed, load_updates
 from panelmill.jobs.metrics import refresh_metrics
-from panelmill.jobs.staging import STAGING_QUARANTINE, stage_months, validate_months
+from panelmill.jobs.staging import stage_months, unstaged_months
 from panelmill.operators.constraints import OnViolation
 from panelmill.operators.selection import filter_months, head_sample, months_present
-from panelmill.schema import NATIONAL_METRICS, RAW, Table
+from panelmill.schema import METRIC_TABLES, RAW, STAGING, Table
 from panelmill.sources.feed import Feed
 from panelmill.sources.warehouse import Warehouse
 
@@ -28,23 +28,18 @@ FINISHED_RUNS = Table(
 
 
 def rebuild_months(warehouse: Warehouse, months: Sequence[date], on_violation: OnViolation = "quarantine") -> None:
-    """Rebuild staging and then the three metric tables for some months of the stored raw table."""
+    """Rebuild and validate staging, and then the three metric tables, for some months of the stored raw table."""
     if not months:
         return
     with warehouse.one_release():
         stage_months(warehouse, warehouse.read(RAW, months), months, on_violation)
-        run_together(
-            warehouse.spark, lambda: validate_months(warehouse, months), lambda: refresh_metrics(warehouse, months)
-        )
+        refresh_metrics(warehouse, months)
 
 
 def stale_months(warehouse: Warehouse) -> list[date]:
-    """The months whose raw rows were written or removed after their metrics were built, as by a running stream."""
-    loaded = warehouse.last_written(RAW)
-    # A month whose rows were all refused has no metrics, and is up to date if its quarantine is.
-    built = warehouse.last_written(STAGING_QUARANTINE) | warehouse.last_written(NATIONAL_METRICS)
-    changed = {month for month, release in loaded.items() if release > built.get(month, 0)}
-    return sorted(changed | (built.keys() - loaded.keys()))
+    """The months in which a layer lags behind the one before it, for instance after a stream has loaded raw rows."""
+    unmeasured = (month for table in METRIC_TABLES for month in warehouse.outdated_months(STAGING, derived=[table]))
+    return sorted({*unstaged_months(warehouse), *unmeasured})
 
 
 def process_feed(

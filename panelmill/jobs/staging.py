@@ -12,8 +12,9 @@ from panelmill.functions.dates import month_of, months_between
 from panelmill.operators.constraints import OnViolation, enforce
 from panelmill.operators.selection import date_bounds, filter_months, month_rows
 from panelmill.plans import quality
+from panelmill.plans.metrics import daily_totals
 from panelmill.plans.staging import refused_rows, staged_rows, with_lineage
-from panelmill.schema import KEY, RAW_COLUMNS, STAGING, Table
+from panelmill.schema import KEY, RAW, RAW_COLUMNS, STAGING, Table
 from panelmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def stage_months(
 ) -> None:
     """Replace ``months`` of staging and of its quarantine, or both tables whole, with what ``raw`` holds for them.
 
-    Any number of months takes one pass, and the staged rows are not shuffled.
+    Any number of months takes one scan for each of the two tables, and the staged rows are not shuffled.
     """
     rows = raw if months is None else filter_months(raw, "report_date", months)
     bad_rows = refused_rows(rows)
@@ -49,13 +50,18 @@ def stage_months(
         )
 
 
-def validate_months(warehouse: Warehouse, months: Sequence[date]) -> DataFrame:
-    """Log and return a summary of each staged month. Findings are warnings and never fail the job."""
+def unstaged_months(warehouse: Warehouse) -> list[date]:
+    """The months whose stored raw rows have changed since they were last staged."""
+    return warehouse.outdated_months(RAW, derived=[STAGING, STAGING_QUARANTINE])
+
+
+def validate_months(warehouse: Warehouse, months: Sequence[date], totals: DataFrame) -> DataFrame:
+    """Log and return a summary of each staged month from its daily ``totals``. Findings only ever warn."""
     quarantined = warehouse.read(STAGING_QUARANTINE, months).groupBy(month_of("report_date").alias("month_start"))
     asked = month_rows(warehouse.spark, months).join(
         quarantined.agg(F.count("*").alias("quarantined_rows")), "month_start", "left"
     )
-    summary = materialize(quality.judge_months(quality.staging_summary(warehouse.read(STAGING, months)), asked))
+    summary = materialize(quality.judge_months(quality.staging_summary(totals), asked))
     for month in sorted(summary.collect()):
         label = f"{month.month_start:%Y-%m}"
         logger.info(
@@ -88,4 +94,4 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first: date | None = None, la
         first, last = first or earliest, last or latest
     months = months_between(first, last) if first and last else []
     stage_months(warehouse, raw, months)
-    return validate_months(warehouse, months)
+    return validate_months(warehouse, months, daily_totals(warehouse.read(STAGING, months)))

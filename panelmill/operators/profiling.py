@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType, TimestampType
 
-from panelmill.execution import materialize
 from panelmill.functions.arithmetic import percent, sum_or_zero
 from panelmill.functions.cells import named
+from panelmill.operators.sketches import fingerprint
 
 Candidate = Sequence[str]
 
 SCREEN_ROWS = 4000
+LOOKALIKE_ORIGINALS = 20
 
 
 def _as_text(field: StructField) -> Column:
@@ -109,20 +110,36 @@ def minimal_keys(rows: DataFrame, max_width: int = 3, screen_rows: int = SCREEN_
     disproves a key, so any ``screen_rows`` rows cheaply rule out most column sets. Those left are then decided on
     the whole table, narrowest first, so the screen changes the cost but never the result.
     """
-    candidates = [columns for width in range(1, max_width + 1) for columns in combinations(rows.columns, width)]
-    screen = materialize(rows.limit(screen_rows).repartition(rows.sparkSession.sparkContext.defaultParallelism))
-    plausible = {row.candidate for row in profile_keys(screen, candidates).where("duplicates = 0").collect()}
-    keys: list[set[str]] = []
+    widths = range(1, max_width + 1)
+    candidates = [columns for width in widths for columns in combinations(rows.columns, width)]
+    undecided = _without_duplicates(rows.limit(screen_rows), candidates)
     found = []
-    for width in range(1, max_width + 1):
-        undecided = {
-            "+".join(columns): columns
-            for columns in combinations(rows.columns, width)
-            if "+".join(columns) in plausible and not any(key < set(columns) for key in keys)
-        }
-        if undecided:
-            unique = profile_keys(rows, list(undecided.values())).where("duplicates = 0 AND null_pct < 100")
-            for row in unique.where("distinct_tuples > 0").collect():
-                keys.append(set(undecided[row.candidate]))
-                found.append((row.candidate, width, row.null_rows, row.verdict))
+    for width in widths:
+        tried = {"+".join(columns): columns for columns in undecided if len(columns) == width}
+        profiles = profile_keys(rows, list(tried.values())).collect() if tried else []
+        keys = [row for row in profiles if row.duplicates == 0 and row.distinct_tuples > 0 and row.null_pct < 100]
+        found += [(key.candidate, width, key.null_rows, key.verdict) for key in keys]
+        wider = (columns for columns in undecided if len(columns) > width)
+        undecided = [columns for columns in wider if not any(set(tried[key.candidate]) < set(columns) for key in keys)]
+        disproved = [tried[row.candidate] for row in profiles if row.duplicates > 0]
+        if disproved and undecided:
+            undecided = _without_duplicates(_lookalikes(rows, disproved).limit(screen_rows), undecided)
     return rows.sparkSession.createDataFrame(found, "candidate string, width int, null_rows bigint, verdict string")
+
+
+def _without_duplicates(screen: DataFrame, candidates: Sequence[Candidate]) -> list[Candidate]:
+    """The candidates that a few rows do not disprove."""
+    # Shared out by value, so that a task which is run again cannot see a row that another has already counted.
+    shared_out = screen.repartition(screen.sparkSession.sparkContext.defaultParallelism, *map(named, screen.columns))
+    standing = {row.candidate for row in profile_keys(shared_out, candidates).where("duplicates = 0").collect()}
+    return [columns for columns in candidates if "+".join(columns) in standing]
+
+
+def _lookalikes(rows: DataFrame, disproved: Sequence[Candidate]) -> DataFrame:
+    """The rows that agree with one of a few others in a ``disproved`` set, and so probably in its supersets too.
+
+    They make a better screen than the first rows, which in a table ordered by date may all be of one day.
+    """
+    fingerprints = F.array(*map(fingerprint, disproved))
+    originals = rows.limit(LOOKALIKE_ORIGINALS).agg(F.flatten(F.collect_list(fingerprints))).scalar()
+    return rows.where(F.arrays_overlap(fingerprints, originals))

@@ -16,27 +16,28 @@ HLL_LOG_REGISTERS = 14
 QUANTILE_RANK_ERROR = 0.001
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """A mergeable HyperLogLog sketch of the combinations of ``columns`` that have no null."""
-    return F.hll_sketch_agg(F.when(_all_filled(columns), F.xxhash64(*map(named, columns))), HLL_LOG_REGISTERS)
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A hash of the columns' values, whatever their types; null if any of them is."""
+    return F.when(reduce(and_, (F.isnotnull(named(name)) for name in columns)), F.xxhash64(*map(named, columns)))
 
 
-def _all_filled(columns: Sequence[str]) -> Column:
-    return reduce(and_, (F.isnotnull(named(name)) for name in columns))
+def distinct_sketch(column: str) -> Column:
+    """A mergeable HyperLogLog sketch of a column's non-null values."""
+    return F.hll_sketch_agg(fingerprint([column]), HLL_LOG_REGISTERS)
 
 
 def approx_distinct(rows: DataFrame, subjects: Sequence[Sequence[str]]) -> DataFrame:
     """Per column set: its exact ``filled_rows``, which have no null in it, and its distinct values among them."""
-
-    def estimate(columns: Sequence[str]) -> Column:
-        filled = F.count_if(_all_filled(columns))
-        return F.struct(
+    hashes = rows.select(*(fingerprint(columns).alias(f"hash_{index}") for index, columns in enumerate(subjects)))
+    estimates = (
+        F.struct(
             F.lit("+".join(columns)).alias("subject"),
-            filled.alias("filled_rows"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(*columns)), filled).alias("approx_distinct"),
+            F.count(hashed).alias("filled_rows"),
+            F.least(F.hll_sketch_estimate(distinct_sketch(hashed)), F.count(hashed)).alias("approx_distinct"),
         )
-
-    return rows.agg(F.array(*map(estimate, subjects)).alias("estimates")).select(F.inline("estimates"))
+        for columns, hashed in zip(subjects, hashes.columns)
+    )
+    return hashes.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
 def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:

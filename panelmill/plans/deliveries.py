@@ -49,7 +49,6 @@ def file_records(deliveries: DataFrame) -> DataFrame:
     )
     # A file is cut into records by one task. Rebalancing shares out the costlier rest, however large the file is.
     balanced = records.where("position > 0").hint("rebalance")
-    split = balanced.withColumn("cells", csv_text.quoted_cells(F.col("record")))
+    split = balanced.withColumn("cells", csv_text.cells(F.col("record")))
     bound = (f"try_element_at(cells, places[{index}]) AS {name}" for index, name in enumerate(FEED_HEADER.values()))
-    unquoted = {name: csv_text.unquote(F.col(name)) for name in FEED_HEADER.values()}
-    return evaluate_once(normalize_nulls(split.selectExpr("file_id", "position", *bound).withColumns(unquoted)))
+    return evaluate_once(normalize_nulls(split.selectExpr("file_id", "position", *bound)))

@@ -27,7 +27,7 @@ _SUMS = {
 
 
 def daily_totals(staged: DataFrame, exclude_anomalies: bool = False) -> DataFrame:
-    """Additive sums per date and state: all that the state and the national metrics need from staging.
+    """Additive sums per date and state: all that validation, state metrics and national metrics need from staging.
 
     A county has one staged row a day, so counting rows counts distinct counties without shuffling their codes.
     """
@@ -39,6 +39,7 @@ def daily_totals(staged: DataFrame, exclude_anomalies: bool = False) -> DataFram
         F.count_if(summed).alias("summed_counties"),
         F.count("*").alias("counties"),
         F.count_if("is_anomaly").alias("anomalies"),
+        F.count_if(F.col("death_total") > F.col("positive_total")).alias("inconsistent_rows"),
     )
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.execution import materialize
-from panelmill.functions.arithmetic import hundredths, percent, sum_or_zero
+from panelmill.functions.arithmetic import percent, sum_or_zero
 from panelmill.functions.cells import parse_count
 from panelmill.functions.cleaning import fatality_rate
 from panelmill.functions.dates import month_of
 from panelmill.operators.constraints import count_violations
+from panelmill.plans.metrics import daily_totals
 from panelmill.plans.staging import staging_rules
 from panelmill.schema import DAILY_COUNTS, KEY
 
@@ -103,15 +104,12 @@ def constraint_report(updates: DataFrame) -> DataFrame:
     return count_violations(distinct, {name: F.col(name) for name in rules}, KEY)
 
 
-def staging_summary(staged: DataFrame) -> DataFrame:
-    """Per month with staged rows: their number, anomalies, deaths above cases, mean rate and summed counts."""
-    return staged.groupBy(month_of("report_date").alias("month_start")).agg(
-        F.count("*").alias("staged_rows"),
-        F.count_if("is_anomaly").alias("anomalies"),
-        F.count_if(F.col("death_total") > F.col("positive_total")).alias("inconsistent_rows"),
-        (F.sum(hundredths(F.col("case_fatality_rate"))) / (F.count("*") * 100)).alias("avg_rate"),
-        F.sum("positive_new_cases").alias("new_cases"),
-        F.sum("death_new_count").alias("new_deaths"),
+def staging_summary(totals: DataFrame) -> DataFrame:
+    """Per month of the :func:`daily_totals`: its rows, anomalies, deaths above cases, summed counts and mean rate."""
+    return totals.groupBy(month_of("metric_date").alias("month_start")).agg(
+        F.sum("counties").alias("staged_rows"),
+        *(F.sum(name).alias(name) for name in ("anomalies", "inconsistent_rows", "new_cases", "new_deaths")),
+        (F.sum("rate_hundredths") / (F.sum("counties") * 100)).alias("avg_rate"),
     )
 
 
@@ -129,7 +127,7 @@ def judge_months(summary: DataFrame, months: DataFrame, max_anomaly_pct: float =
 
 def validate_staging(staged: DataFrame, months: DataFrame) -> DataFrame:
     """The anomaly verdict on each of ``months``, beside the rows of the whole table with more deaths than cases."""
-    summary = materialize(staging_summary(staged))
+    summary = materialize(staging_summary(daily_totals(staged)))
     inconsistent = summary.agg(sum_or_zero("inconsistent_rows")).scalar()
     return judge_months(summary, months).select(
         "month_start",

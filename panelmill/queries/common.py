@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.execution import scratch_folder
+from panelmill.execution import scratch_folder, spread
 from panelmill.jobs.ingest import import_raw
 from panelmill.plans.staging import staged_rows
 from panelmill.schema import RAW, RAW_COLUMNS
@@ -15,6 +15,11 @@ def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_reports")
 
 
+def reports_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw reports for a job that writes them all, which is worth all cores even if they come as a single file."""
+    return spread(raw_reports(spark, data_dir), "report_date")
+
+
 def report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "report_updates")
 
@@ -34,7 +39,7 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose raw table is a copy of the raw reports."""
     warehouse = empty_warehouse(spark)
-    import_raw(warehouse, raw_reports(spark, data_dir))
+    import_raw(warehouse, reports_to_store(spark, data_dir))
     return warehouse
 
 

@@ -19,6 +19,7 @@ from panelmill.queries.common import (
     landed_feed,
     raw_reports,
     report_updates,
+    reports_to_store,
     staged_reports,
     warehouse_with_raw,
 )
@@ -32,7 +33,7 @@ from panelmill.sources.warehouse import Warehouse
 
 def _metric_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = empty_warehouse(spark)
-    stage_months(warehouse, raw_reports(spark, data_dir))
+    stage_months(warehouse, reports_to_store(spark, data_dir))
     refresh_metrics(warehouse, tables=[table])
     return warehouse.read(table).drop("created_at")
 
@@ -115,7 +116,7 @@ def refresh_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and freshness of the tables of all layers."""
     warehouse, raw = empty_warehouse(spark), raw_reports(spark, data_dir)
-    stage_months(warehouse, raw)
+    stage_months(warehouse, reports_to_store(spark, data_dir))
     refresh_metrics(warehouse)
     return monitoring.table_inventory({table: raw if table is RAW else warehouse.read(table) for table in LAYER_TABLES})
 

@@ -56,7 +56,8 @@ effects AS (
     SELECT state_name, report_date + unnest(range(1, 15))::INT, 0, cases * unnest({list(SERIAL_INTERVAL)}::DOUBLE[])
     FROM reported),
 calendar AS (
-    SELECT state_name, unnest(generate_series(min(report_date) + 20, max(report_date), INTERVAL 1 DAY))::DATE AS last_day
+    SELECT state_name,
+           unnest(generate_series(min(report_date) + 20, max(report_date), INTERVAL 1 DAY))::DATE AS last_day
     FROM reported GROUP BY state_name)
 SELECT c.state_name, last_day AS metric_date, coalesce(sum(cases), 0)::BIGINT AS window_cases,
        CASE WHEN sum(cases) >= 12 THEN (1 + sum(cases)) / (0.2 + sum(infectious)) END AS reproduction_number,

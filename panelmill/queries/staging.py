@@ -9,7 +9,7 @@ from panelmill.functions.dates import month_of
 from panelmill.jobs.staging import STAGING_QUARANTINE, backfill, refresh_month
 from panelmill.plans.quality import validate_staging
 from panelmill.plans.staging import clean, refused_rows
-from panelmill.queries.common import empty_warehouse, raw_reports, report_updates, staged_reports
+from panelmill.queries.common import empty_warehouse, raw_reports, report_updates, reports_to_store, staged_reports
 from panelmill.schema import KEY, REPORT_COLUMNS, STAGING
 from panelmill.sources.inputs import read_input
 
@@ -25,7 +25,7 @@ def staging_month_refresh(spark: SparkSession, data_dir: str, execution_date: da
 
 def staging_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every month after staging the whole raw history, empty months included."""
-    return backfill(empty_warehouse(spark), raw_reports(spark, data_dir)).select(
+    return backfill(empty_warehouse(spark), reports_to_store(spark, data_dir)).select(
         "month_start",
         (F.col("staged_rows") + F.col("quarantined_rows")).alias("raw_rows"),
         "staged_rows",

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.execution import scratch_folder
 from panelmill.queries.common import empty_warehouse, report_updates, stored_raw, warehouse_with_raw
 from panelmill.sources.deliveries import land_deliveries, watch_deliveries
-from panelmill.sources.inputs import read_input
+from panelmill.sources.inputs import read_input, watch_updates
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming import boards, landing, monitors, raw, spells, trends
 from panelmill.streaming.replay import replay
-from panelmill.streaming.runner import watch_updates
 
 
 def _after_replay(

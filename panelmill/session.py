@@ -10,6 +10,8 @@ SMALL_FILE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.files.openCostInBytes": "512k",
 }
+# A cached result would otherwise keep all its shuffle partitions, and a small load would write a file for each.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # Streaming state without a watermark grows with the stream, so it is kept in RocksDB instead of on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +22,7 @@ STATE_SETTINGS = {
 }
 SETTINGS = {
     **SMALL_FILE_SETTINGS,
+    **CACHE_SETTINGS,
     **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

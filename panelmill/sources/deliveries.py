@@ -28,7 +28,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Like :func:`read_deliveries`, as a stream of the files that appear in the folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(**files.WATCH_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _with_file_id(reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"))
 
 

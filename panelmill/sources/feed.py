@@ -1,6 +1,7 @@
 """The bulk feed: one CSV export with a header, as a single file or a folder of parts."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmill.errors import FeedError
 from panelmill.execution import broadcast_if_small, materialize, spread
-from panelmill.functions.cells import NULL_SPELLINGS
+from panelmill.functions.cells import NULL_SPELLINGS, named
 from panelmill.schema import FEED_HEADER
 from panelmill.sources import files
 
@@ -65,17 +66,20 @@ def read_feed(spark: SparkSession, feed: Feed) -> DataFrame:
     if feed.line_column:
         numbered = records.select(F.col(feed.line_column).cast("long"), *FEED_HEADER)
     else:
-        numbered = _number_in_file_order(records)
+        numbered = number_lines(records, list(FEED_HEADER))
     return numbered.toDF("line_no", *(name.lower() for name in FEED_HEADER))
 
 
-def _number_in_file_order(records: DataFrame) -> DataFrame:
-    """Number records without sorting them: by their place in their file split, plus the sizes of earlier splits."""
-    split = ["file_path", "file_block_start"]
-    origin = [*(f"_metadata.{part}" for part in split), F.monotonically_increasing_id().alias("id")]
+def number_lines(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``_line_no``, counting from 1 in file order, and some ``columns`` of the records that :func:`read_csv` gave.
+
+    Nothing is sorted: a record's number is its place in its file split plus the sizes of the earlier splits.
+    """
+    cells = [named(name) for name in columns]
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
     # Stored, because two scans need not cut the files into the same splits.
-    located = materialize(records.select(*FEED_HEADER, *origin))
-    splits = located.groupBy(*split).agg(F.count("*").alias("records"), F.max("id").alias("last_id"))
-    last_line = F.sum("records").over(Window.orderBy(*split))
-    shifts = splits.select(*split, (last_line - F.col("last_id")).alias("shift"))
-    return located.join(broadcast_if_small(shifts), split).select(F.col("id") + F.col("shift"), *FEED_HEADER)
+    located = materialize(records.select(split, F.monotonically_increasing_id().alias("_id"), *cells))
+    splits = located.groupBy("_split").agg(F.count("*").alias("records"), F.max("_id").alias("last_id"))
+    last_line = F.sum("records").over(Window.orderBy("_split"))
+    shifts = broadcast_if_small(splits.select("_split", (last_line - F.col("last_id")).alias("_shift")))
+    return located.join(shifts, "_split").select((F.col("_id") + F.col("_shift")).alias("_line_no"), *cells)

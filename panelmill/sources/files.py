@@ -5,6 +5,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# A stream would by default skip a file that is moved into its folder with a modification time over a week old.
+WATCH_OPTIONS = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

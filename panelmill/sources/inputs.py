@@ -1,8 +1,9 @@
-"""Input tables that arrive as Parquet, each at ``<data_dir>/<name>.parquet``."""
+"""Input tables that arrive as Parquet, whole at ``<data_dir>/<name>.parquet`` or file by file in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.schema import RAW_COLUMNS, UPDATE_COLUMNS, ddl
+from panelmill.sources.files import WATCH_OPTIONS
 
 # Declaring a schema makes a mistyped input fail, and saves the job that would infer it.
 INPUT_COLUMNS = {
@@ -22,3 +23,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table. One without declared columns is taken as it is."""
     reader = spark.read.schema(ddl(INPUT_COLUMNS[name])) if name in INPUT_COLUMNS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def watch_updates(spark: SparkSession, folder: str, bytes_per_batch: int = 10 * 2**30) -> DataFrame:
+    """The updates in the Parquet files that appear in ``folder``. A backlog is worked off in bounded batches."""
+    reader = spark.readStream.options(**WATCH_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(ddl(UPDATE_COLUMNS)).parquet(folder)

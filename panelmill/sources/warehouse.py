@@ -62,13 +62,20 @@ class Warehouse:
         """The same tables as of the release that is the latest now."""
         return Warehouse(self.spark, self.root)
 
-    def last_written(self, table: Table) -> dict[date, int]:
-        """The months in which a partitioned table has rows, each with the release that last wrote to it."""
-        return {_month(folder): _release(folder) for folder in self._folders.get(table.name, [])}
-
     def months(self, table: Table) -> list[date]:
         """The months in which a partitioned table has rows, in order."""
-        return sorted(self.last_written(table))
+        return sorted(self._last_written([table]))
+
+    def outdated_months(self, source: Table, derived: Iterable[Table]) -> list[date]:
+        """The months that were written to ``source``, or emptied in it, after they were to any ``derived`` table.
+
+        A source that was never written here is kept elsewhere, so none of its months is known to be outdated.
+        """
+        if source.name not in self._folders:
+            return []
+        written, built = self._last_written([source]), self._last_written(derived)
+        changed = {month for month, release in written.items() if release > built.get(month, 0)}
+        return sorted(changed | (built.keys() - written.keys()))
 
     def read(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
         """The table, or only some months of it; other months are not even listed."""
@@ -161,6 +168,11 @@ class Warehouse:
         oldest_kept = max(self.release - max(keep_releases, 1) + 1, 1)
         return sorted(paths(range(1, oldest_kept)) - paths(range(oldest_kept, self.release + 1)))
 
+    def _last_written(self, tables: Iterable[Table]) -> dict[date, int]:
+        """Each month that any of the tables holds, and the release that last wrote to it."""
+        folders = (folder for table in tables for folder in self._folders.get(table.name, []))
+        return {_month(folder): _release(folder) for folder in sorted(folders, key=_release)}
+
     def _write(self, table: Table, rows: DataFrame, gather: bool) -> list[str]:
         """Write rows, as yet unpublished, and return their folders."""
         write = f"write={self.release + 1}-{uuid.uuid4().hex}"

@@ -1,20 +1,14 @@
-"""Reading the stream of updates, and starting streams that apply each batch to the warehouse exactly once."""
+"""Starting streams that apply each batch to the warehouse exactly once."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.schema import UPDATE_COLUMNS, ddl
 from panelmill.session import STATE_SETTINGS, session_defaults
 from panelmill.sources.warehouse import Warehouse
 
 
-def watch_updates(spark: SparkSession, folder: str, bytes_per_batch: int = 10 * 2**30) -> DataFrame:
-    """The updates in the Parquet files that appear in ``folder``. A backlog is worked off in bounded batches."""
-    return spark.readStream.schema(ddl(UPDATE_COLUMNS)).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
-
-
 def start_warehouse_stream(
     stream: DataFrame,
     warehouse: Warehouse,

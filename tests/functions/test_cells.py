@@ -17,8 +17,8 @@ def test_only_the_exact_spellings_mean_null(spark):
 
 
 def test_only_real_iso_dates_are_read(spark):
-    unreadable = [None, "2023-02-29", "2024-3-1", "2024-03", "03/01/2024", "2024-03-01\n", "2024-03-01T00", "0000-01-01"]
-    expected = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min} | dict.fromkeys(unreadable)
+    unreadable = ["2023-02-29", "2024-3-1", "2024-03", "03/01/2024", "2024-03-01\n", "2024-03-01T00", "0000-01-01"]
+    expected = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, None: None} | dict.fromkeys(unreadable)
     assert read(spark, parse_date, expected) == expected
 
 

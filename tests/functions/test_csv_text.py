@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelmill.functions.csv_text import has_data_records, header_cells, quoted_cells, records, unquote
+from panelmill.functions.csv_text import cells, has_data_records, header_cells, records
 from tests.support import csv_text, frame
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -12,9 +12,8 @@ FILE = st.tuples(st.sampled_from(["", BYTE_ORDER_MARK, "\n", BYTE_ORDER_MARK + "
 
 def split(spark, texts):
     text = F.col("text")
-    cells = F.transform(records(text), lambda record: F.transform(quoted_cells(record), unquote))
     files = frame(spark, "text string", [(content,) for content in texts])
-    return files.select(cells, header_cells(text), has_data_records(text)).collect()
+    return files.select(F.transform(records(text), cells), header_cells(text), has_data_records(text)).collect()
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -28,6 +27,10 @@ def test_empty_lines_are_skipped_and_the_last_line_needs_no_end(spark):
     assert split(spark, ["a,b\n\n\r\n,\nc"]) == [([["a", "b"], ["", ""], ["c"]], ["a", "b"], True)]
 
 
+def test_a_stray_quote_inside_a_cell_spoils_no_other_record(spark):
+    assert split(spark, ['5" pipe,a\nb,"c"']) == [([['5" pipe', "a"], ["b", "c"]], ['5" pipe', "a"], True)]
+
+
 def test_long_cells_and_wide_records_are_read_whole(spark):
     table = [["a"], ['say "x",\n' * 50_000, "y" * 500_000], ["z"] * 50_000]
     assert split(spark, [csv_text(table)]) == [(table, ["a"], True)]

@@ -13,7 +13,7 @@ def evaluate(spark, *columns):
 
 def test_months_are_named_by_their_first_day():
     assert month_end(day("2024-02-10")) == day("2024-02-29")
-    assert months_of([day("2024-02-29"), day("2023-12-31"), day("2024-02-01")]) == [day("2023-12-01"), day("2024-02-01")]
+    assert months_of(map(day, ["2024-02-29", "2023-12-31", "2024-02-01"])) == [day("2023-12-01"), day("2024-02-01")]
     assert months_between(day("2023-12-31"), day("2024-01-01")) == [day("2023-12-01"), day("2024-01-01")]
     assert months_between(day("2024-02-01"), day("2024-01-31")) == []
 

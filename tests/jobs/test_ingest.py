@@ -6,7 +6,9 @@ from panelmill.errors import ConstraintError, EmptyLoadError
 from panelmill.jobs import ingest
 from panelmill.jobs.strict_ingest import LOAD_LEDGER, load_all_or_nothing
 from panelmill.schema import RAW
+from panelmill.session import CACHE_SETTINGS
 from panelmill.sources.feed import Feed, read_feed
+from panelmill.sources.warehouse import Warehouse
 from tests.support import HEADER, LOADED_AT, csv_text, day, frame, line, raw_frame, report, update, update_frame, values
 
 NOW = datetime(2024, 7, 1)
@@ -50,7 +52,8 @@ def test_a_feed_is_upserted_and_loading_it_again_changes_nothing(stored, tmp_pat
     assert stored.read(RAW, [day("2024-01-01")]).inputFiles() == january
     quarantined = values(stored.read(ingest.FEED_QUARANTINE), "line_no", "positive_new_cases", "reasons")
     assert quarantined == [(4, "<5", "null_state,bad_number")]
-    assert (result.rows_loaded, result.rows_quarantined, result.months) == (2, 1, [day("2024-03-01"), day("2024-04-01")])
+    assert (result.rows_loaded, result.rows_quarantined) == (2, 1)
+    assert result.months == [day("2024-03-01"), day("2024-04-01")]
     assert result.quality[:4] == (7, 2, 1, 2)
     assert "key cells are null" in caplog.text and "daily counts are negative" in caplog.text
 
@@ -105,10 +108,24 @@ def test_loads_have_the_same_effect_together_in_turn_and_repeated(spark, stored,
     ]
     for loads in runs:
         ingest.load_updates(stored, update_frame(spark, *(row for row in updates if row["load_id"] in loads)))
-    assert raw_rows(stored) == [("new", None, 2, NOW), ("old", "Alder", 4, LOADED_AT), ("stored", "Alder", 6, LOADED_AT)]
+    assert raw_rows(stored) == [
+        ("new", None, 2, NOW),
+        ("old", "Alder", 4, LOADED_AT),
+        ("stored", "Alder", 6, LOADED_AT),
+    ]
     assert values(stored.read(ingest.UPDATE_QUARANTINE), "update_id", "reasons") == [(4, "negative_total")]
 
 
+def test_a_small_load_writes_few_files_in_a_session_that_is_sized_for_large_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    for setting in CACHE_SETTINGS:
+        session.conf.unset(setting)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    ingest.load_feed(warehouse, feed_of(tmp_path, *(line("2024-03-01", str(code)) for code in range(200))))
+    assert len(warehouse.read(RAW).inputFiles()) == 1
+
+
 def test_one_bad_row_rolls_back_its_whole_load_and_no_other(spark, stored):
     updates = update_frame(
         spark,

@@ -2,12 +2,26 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from panelmill.errors import NotStagedError
 from panelmill.jobs import refresh
 from panelmill.jobs.ingest import import_raw, load_updates
+from panelmill.jobs.metrics import refresh_metrics
 from panelmill.reports.layers import month_balances
 from panelmill.schema import COUNTY_METRICS, LAYER_TABLES, NATIONAL_METRICS, RAW, STAGING
 from panelmill.sources.feed import Feed
-from tests.support import HEADER, csv_text, day, frame, line, raw_frame, report, stopped_at, update, update_frame, values
+from tests.support import (
+    HEADER,
+    csv_text,
+    day,
+    frame,
+    line,
+    raw_frame,
+    report,
+    stopped_at,
+    update,
+    update_frame,
+    values,
+)
 
 JANUARY, FEBRUARY = day("2024-01-01"), day("2024-02-01")
 # In February county n has n cases, so of the 101 only county 1 is no hotspot.
@@ -66,6 +80,8 @@ def test_months_that_changed_since_their_rebuild_are_stale_and_out_of_balance(sp
     load_updates(built, update_frame(spark, CORRECTION))
     assert values(month_balances(built), "month_start", "balanced") == [(JANUARY, True), (FEBRUARY, False)]
     assert refresh.stale_months(built) == [FEBRUARY]
+    with pytest.raises(NotStagedError, match="2024-02"):
+        refresh_metrics(built, [day("2024-02-15")])
 
     load_updates(built, update_frame(spark, update(2, "2024-03-01", "a code too long to be staged")))
     built.replace(RAW, built.read(RAW, []), [JANUARY])

@@ -1,7 +1,7 @@
 import pytest
 
 from panelmill.errors import ConstraintError
-from panelmill.jobs.staging import STAGING_QUARANTINE, backfill, refresh_month, stage_months
+from panelmill.jobs.staging import STAGING_QUARANTINE, backfill, refresh_month, stage_months, unstaged_months
 from panelmill.schema import STAGING
 from tests.support import day, raw_frame, report, values
 
@@ -47,3 +47,8 @@ def test_under_the_fail_policy_a_refused_row_stops_only_its_own_month(spark, war
     with pytest.raises(ConstraintError, match="rate_range"):
         stage_months(warehouse, raw_frame(spark, *REPORTS), [day("2024-01-01")], on_violation="fail")
     assert warehouse.latest().months(STAGING) == [day("2024-03-01")]
+
+
+def test_months_staged_from_a_raw_table_that_is_kept_elsewhere_count_as_staged(spark, warehouse):
+    stage_months(warehouse, raw_frame(spark, *REPORTS))
+    assert unstaged_months(warehouse) == []

@@ -45,7 +45,8 @@ def test_a_missed_day_is_the_countys_level_times_the_states_pattern(spark):
 def test_planted_faults_stand_out_and_a_weekly_rhythm_does_not(spark):
     draw = random.Random(2)
     faults = {15: {"cases": 2000}, 30: {"positive_total": 2**31 - 1}, 44: {"cases": -300}, 52: {"cases": 0}}
-    usual = ({"cases": draw.randrange(90, 110) // (10 if n % 7 == 6 else 1), "positive_total": 90 * n} for n in range(70))
+    counts = (draw.randrange(90, 110) // (10 if n % 7 == 6 else 1) for n in range(70))
+    usual = ({"cases": cases, "positive_total": 90 * n} for n, cases in enumerate(counts))
     reports = [report(day(START, n), **cells | faults.get(n, {})) for n, cells in enumerate(usual)]
     assert values(score_reports(raw_frame(spark, *reports)).where("signal <> 'none'"), "report_date", "signal") == [
         (day(START, 15), "backlog_dump"),

@@ -1,5 +1,8 @@
+from unittest.mock import patch
+
 import pytest
 
+from panelmill.operators import profiling
 from panelmill.operators.profiling import key_drop_impact, minimal_keys, profile_columns, profile_keys
 from tests.support import frame, values
 
@@ -39,3 +42,12 @@ def test_a_duplicate_beyond_the_screened_rows_still_disproves_a_key(spark):
         "id % 10 AS units", "id DIV 10 AS tens", "least(id, 98) AS nearly", "CAST(NULL AS INT) AS blank"
     )
     assert values(minimal_keys(rows, screen_rows=20), "candidate") == ["units+nearly", "units+tens"]
+
+
+def test_a_table_ordered_by_date_needs_few_checks_of_all_its_rows(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr(
+        "id DIV 300 AS day", "id % 300 AS shop", "id % 10 AS town", "id % 4 AS chain", "pmod(hash(id), 3) AS sales"
+    )
+    with patch.object(profiling, "profile_keys", wraps=profile_keys) as checks:
+        assert values(minimal_keys(rows, screen_rows=250), "candidate") == ["day+shop"]
+    assert [call.args[1] for call in checks.call_args_list if call.args[0] is rows] == [[("shop",)], [("day", "shop")]]

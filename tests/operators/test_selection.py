@@ -51,4 +51,4 @@ def test_conforming_renames_reorders_and_drops(spark):
 def test_a_filled_calendar_has_null_figures_on_the_added_days(spark):
     rows = frame(spark, "state string, on date, cases int", [("a", day("2024-02-28"), 1), ("a", day("2024-03-01"), 2)])
     filled = fill_calendar(rows, "on", ["state"], through=date_literal(day("2024-03-02")))
-    assert values(filled) == [("a", day("2024-02-28", offset), cases) for offset, cases in enumerate([1, None, 2, None])]
+    assert values(filled) == [("a", day("2024-02-28", n), cases) for n, cases in enumerate([1, None, 2, None])]

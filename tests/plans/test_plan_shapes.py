@@ -61,7 +61,8 @@ def test_plans_stay_in_the_jvm_and_within_their_shuffles(spark, sample_tables, p
 def test_staging_a_month_is_one_pruned_scan(raw):
     staged = with_lineage(staged_rows(filter_months(raw, "report_date", [day("2024-02-15")])))
     assert not shuffles(staged)
-    assert "GreaterThanOrEqual(report_date,2024-02-01), LessThanOrEqual(report_date,2024-02-29)" in physical_plan(staged)
+    pushed_down = "GreaterThanOrEqual(report_date,2024-02-01), LessThanOrEqual(report_date,2024-02-29)"
+    assert pushed_down in physical_plan(staged)
 
 
 @pytest.mark.parametrize("plan", [metrics.national_metrics, metrics.state_metrics])

@@ -24,7 +24,8 @@ def test_ingest_quality_counts_cells_and_takes_null_keys_as_equal(spark):
 
 def test_reaching_a_threshold_exactly_raises_no_warning(spark):
     sound = (report("2024-03-01", str(number)) for number in range(9))
-    assert values(ingest_quality(raw_frame(spark, report(None, None, -1), *sound))) == [(10, 2, 1, 0, 10, 5, False, False)]
+    rows = raw_frame(spark, report(None, None, -1), *sound)
+    assert values(ingest_quality(rows)) == [(10, 2, 1, 0, 10, 5, False, False)]
 
 
 def test_validation_judges_each_month_but_counts_inconsistent_rows_everywhere(spark):

@@ -71,7 +71,8 @@ def test_a_reader_keeps_its_release_and_sees_nothing_of_one_in_the_making(spark,
         filled.replace(NOTES, notes(spark, (JANUARY, "new")), [JANUARY])
         midway = filled.latest()
         filled.replace(NOTES, notes(spark, (FEBRUARY, "new")), [FEBRUARY])
-    assert stored(early) == stored(midway) == stored(Warehouse(spark, filled.root, release=1)) == ["february", "january"]
+    looking_back = Warehouse(spark, filled.root, release=1)
+    assert stored(early) == stored(midway) == stored(looking_back) == ["february", "january"]
     assert stored(filled.latest()) == ["new", "new"]
 
 

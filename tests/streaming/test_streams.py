@@ -1,14 +1,15 @@
 """Streaming jobs under late, repeated and out-of-order updates, and under stops at the worst moments."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
 from panelmill.jobs.ingest import UPDATE_QUARANTINE, import_raw
 from panelmill.schema import RAW
+from panelmill.sources.inputs import watch_updates
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming import boards, monitors, raw, spells, trends
-from panelmill.streaming.runner import watch_updates
 from tests.support import LOADED_AT, day, raw_frame, report, stopped_at, update, update_frame, values
 
 DAY = "2024-03-01"
@@ -79,6 +80,18 @@ def test_a_late_update_joins_two_spells_across_a_month_end(send):
     assert before == after != []
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_not_too_late(spark, send, tmp_path):
+    send(trends.start_county_trends, update(2, DAY, "punctual"))
+    update_frame(spark, update(1, DAY, "held up")).coalesce(1).write.parquet(str(tmp_path / "outbox"))
+    [held_up] = (tmp_path / "outbox").glob("*.parquet")
+    os.utime(held_up, (LOADED_AT.timestamp(),) * 2)
+    held_up.rename(tmp_path / "inbox" / held_up.name)
+
+    done = send(trends.start_county_trends)
+
+    assert values(done.read(trends.LIVE_COUNTY_TRENDS), "county_fips") == ["held up", "punctual"]
+
+
 def test_a_batch_that_stops_before_it_is_published_is_redone(send):
     send(monitors.start_quality_windows, update(1, DAY))
     with stopped_at(monitors.QUALITY_WINDOWS):

@@ -50,6 +50,7 @@ def test_any_csv_can_be_profiled(run, feed):
     printed = run("profile", feed, "--key", "REPORT_DATE", "--key", "REPORT_DATE", "COUNTY_FIPS_NUMBER")
     verdicts = {row[0]: row[-1] for row in printed[-2:]}
     assert verdicts == {"REPORT_DATE": "not_key", "REPORT_DATE+COUNTY_FIPS_NUMBER": "key"}
+    assert run("profile", feed, "--key", "REPORT_DATE", "--head", 1)[-1][-1] == "key"
 
 
 def test_a_refused_input_gives_an_exit_status_instead_of_a_traceback(spark, tmp_path, caplog):
