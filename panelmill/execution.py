@@ -48,6 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet, for loops that join a result with itself.
+
+    A checkpoint inherits its plan's size estimate. Each join multiplies those, and after a dozen passes the
+    optimizer spends longer on that arithmetic than the job on its data. A written table is measured anew.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def sized_hint(rows: DataFrame, at_most: int) -> DataFrame:
     """A narrow join side known to have ``at_most`` rows: broadcast if that is few enough.
 

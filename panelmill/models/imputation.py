@@ -1,12 +1,9 @@
 """Estimating the new cases of the days that a county missed."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.execution import materialize, sized_hint
-from panelmill.functions.arithmetic import sum_or_zero
 
 SWEEPS = 10
 
@@ -17,64 +14,58 @@ def impute_missing_days(raw: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     Within a state, cases are modelled as the county's level times the date's factor, and the two are fitted in turn
     to the observed sums (iterative proportional fitting). Null and negative counts are not observations.
 
-    A state is one row of arrays over its dates, and a county one row that marks the dates it observed. A sweep
-    shuffles only one partial sum per task and state, so even the largest state stays spread over all tasks.
+    The observations are shuffled once, into a row per county. A sweep then shuffles only each task's sums per state
+    and date, so even the largest state stays spread over all tasks.
     """
     observations = raw.where("positive_new_cases >= 0")
-    states = materialize(_state_rows(observations))
-    state_days = states.agg(sum_or_zero(F.array_size("dates"))).first()[0]
-    states = sized_hint(states, state_days)
-    counties = materialize(_county_rows(observations, states))
+    days = materialize(_numbered_days(observations))
+    day_count = days.count()
+    days = sized_hint(days, day_count)
+    counties = materialize(_county_rows(observations.join(days, ["state_name", "report_date"])))
 
-    factors = states.select("state_name", F.array_repeat(F.lit(1.0), F.array_size("dates")).alias("factors"))
+    factors = sized_hint(_by_state(days.withColumn("factor", F.lit(1.0))), day_count)
     for _ in range(sweeps):
         levels = _fit_levels(counties, factors)
-        factors = sized_hint(materialize(_fit_factors(levels, states)), state_days)
-
-    gaps = levels.select("state_name", "county_fips", "level", F.explode("gaps").alias("report_date"))
-    factor = F.element_at("factors", F.array_position("dates", F.col("report_date")).cast("int"))
-    return gaps.join(factors, "state_name").select(
-        "state_name", "county_fips", "report_date", (F.col("level") * factor).alias("estimated_cases")
+        factors = sized_hint(materialize(_by_state(_fit_factors(levels))), day_count)
+
+    seen = F.col("observed.day_no")
+    missed = F.explode(F.array_except(F.sequence(F.array_min(seen), F.array_max(seen)), seen))
+    estimate = F.col("level") * F.get("factors", "day_no")
+    return (
+        levels.withColumn("day_no", missed)
+        .join(days, ["state_name", "day_no"])
+        .join(factors, "state_name")
+        .select("state_name", "county_fips", "report_date", estimate.alias("estimated_cases"))
     )
 
 
-def _state_rows(observations: DataFrame) -> DataFrame:
-    days = observations.groupBy("state_name", "report_date").agg(F.sum("positive_new_cases").alias("cases"))
-    listed = days.groupBy("state_name").agg(F.sort_array(F.collect_list(F.struct("report_date", "cases"))).alias("day"))
-    return listed.selectExpr("state_name", "day.report_date AS dates", "day.cases AS day_cases")
+def _numbered_days(observations: DataFrame) -> DataFrame:
+    """Each state's observed dates, with a ``day_no`` from 0 that is their place in the state's array of factors."""
+    place = F.row_number().over(Window.partitionBy("state_name").orderBy("report_date"))
+    return observations.select("state_name", "report_date").distinct().withColumn("day_no", place - 1)
 
 
-def _county_rows(observations: DataFrame, states: DataFrame) -> DataFrame:
-    """``observed`` has a 1 or a 0 for each of the state's dates; ``gaps`` are the dates to estimate."""
-    counties = observations.groupBy("county_fips", "state_name").agg(
+def _county_rows(observations: DataFrame) -> DataFrame:
+    return observations.groupBy("county_fips", "state_name").agg(
         F.sum("positive_new_cases").alias("county_cases"),
-        F.min("report_date").alias("first_date"),
-        F.max("report_date").alias("last_date"),
-        F.collect_list("report_date").alias("own_dates"),
-    )
-    compared = counties.join(states, "state_name").withColumn("missed", F.array_except("dates", "own_dates"))
-    return compared.select(
-        "state_name",
-        "county_fips",
-        "county_cases",
-        F.transform("dates", lambda day: (~F.array_contains("missed", day)).cast("byte")).alias("observed"),
-        F.filter("missed", lambda day: day.between(F.col("first_date"), F.col("last_date"))).alias("gaps"),
+        F.collect_list(F.struct("day_no", "positive_new_cases")).alias("observed"),
     )
 
 
 def _fit_levels(counties: DataFrame, factors: DataFrame) -> DataFrame:
-    observed_factors = F.expr("aggregate(zip_with(observed, factors, (o, f) -> o * f), 0D, (total, f) -> total + f)")
-    return counties.join(factors, "state_name").select(
-        "state_name", "county_fips", "observed", "gaps", _ratio(F.col("county_cases"), observed_factors).alias("level")
-    )
+    own_factors = F.expr("aggregate(observed.day_no, 0D, (total, day_no) -> total + factors[day_no])")
+    level = _ratio(F.col("county_cases"), own_factors).alias("level")
+    return counties.join(factors, "state_name").select("state_name", "county_fips", "observed", level)
 
 
-def _fit_factors(levels: DataFrame, states: DataFrame) -> DataFrame:
-    level_on_observed_days = array_to_vector(F.expr("transform(observed, o -> o * level)"))
-    summed = levels.groupBy("state_name").agg(vector_to_array(Summarizer.sum(level_on_observed_days)).alias("levels"))
-    return summed.join(states, "state_name").select(
-        "state_name", "dates", F.zip_with("day_cases", "levels", _ratio).alias("factors")
-    )
+def _fit_factors(levels: DataFrame) -> DataFrame:
+    by_day = levels.select("state_name", "level", F.inline("observed")).groupBy("state_name", "day_no")
+    return by_day.agg(_ratio(F.sum("positive_new_cases"), F.sum("level")).alias("factor"))
+
+
+def _by_state(days: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("day_no", "factor")))
+    return days.groupBy("state_name").agg(in_order["factor"].alias("factors"))
 
 
 def _ratio(numerator: Column, denominator: Column) -> Column:

@@ -1,15 +1,16 @@
 """Connected components by merging neighbours until no link is left.
 
-In each pass every node merges into whichever of itself and its neighbours hashes lowest, and the links are
-rewritten between the merged nodes. A fresh hash per pass shrinks any graph, long chains included, by a constant
-factor on average, so the passes are logarithmic in number and each is smaller than the last. See Bögeholz, Brand
-and Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every node merges into the lowest of itself and its neighbours, and the links are rewritten between the
+merged nodes. Passes take turns in what is lowest. By value, a large component keeps its smallest node and swallows
+all its neighbours at once. By a fresh hash, any graph, long chains included, shrinks by a constant factor on average,
+so the passes are logarithmic in number. See Bögeholz, Brand and Todor, "In-database connected component analysis"
+(ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.execution import materialize
+from panelmill.execution import materialize, scratch_table, sized_hint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,15 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is labelled by one of its nodes, the same one on every run.
     """
     links = _simplified(links.toDF("a", "b"))
-    components = links.toDF("node", "component").where(F.lit(False))
+    components = links.toDF("node", "component").limit(0)
     merges = []
-    while not links.isEmpty():
-        merged = materialize(_lowest_neighbours(links, salt=len(merges)))
-        merges.append(merged)
-        relinked = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
+    while link_count := links.count():
+        merged = materialize(_lowest_neighbours(links, pass_no=len(merges)))
+        most_nodes = 2 * link_count
+        merges.append((merged, most_nodes))
+        lookup = sized_hint(merged, most_nodes)
+        relinked = links.join(lookup.toDF("a", "new_a"), "a").join(lookup.toDF("b", "new_b"), "b")
         links = _simplified(relinked.select("new_a", "new_b").toDF("a", "b"))
-    for merged in reversed(merges):
-        traced = merged.join(components.toDF("into", "component"), "into", "left")
+    for merged, most_nodes in reversed(merges):
+        traced = merged.join(sized_hint(components.toDF("into", "component"), most_nodes), "into", "left")
         components = traced.select("node", F.coalesce("component", "into").alias("component"))
     return components
 
@@ -34,11 +37,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, and none from a node to itself."""
     ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return scratch_table(ordered.distinct(), "links")
 
 
-def _lowest_neighbours(links: DataFrame, salt: int) -> DataFrame:
+def _lowest_neighbours(links: DataFrame, pass_no: int) -> DataFrame:
     """Each ``node`` and the node that it merges ``into``."""
-    ends = (F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-    return offers.groupBy("node").agg(F.min("lowest")["node"].alias("into"))
+
+    def ordered(end: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    lower_end = F.least(ordered("a"), ordered("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("into"))

@@ -44,6 +44,18 @@ def clean(reports: DataFrame) -> DataFrame:
     )
 
 
+def daily_counts(reports: DataFrame, *keep: str) -> DataFrame:
+    """Unchecked reports' key, state and daily counts, repaired and under the metric tables' names, then ``keep``."""
+    return reports.select(
+        F.col("report_date").alias("metric_date"),
+        "county_fips",
+        fill_label("state_name").alias("state_name"),
+        fill_count("positive_new_cases").cast("long").alias("new_cases"),
+        fill_count("death_new_count").cast("long").alias("new_deaths"),
+        *keep,
+    )
+
+
 def staged_rows(raw: DataFrame) -> DataFrame:
     """The cleaned rows that the staging table takes. Anomalies are flagged, not refused."""
     return clean(raw).where(passes(staging_rules()))

@@ -28,7 +28,6 @@ from panelmill.reports.layers import month_balances, stacked_metrics, state_move
 from panelmill.reports.states import state_comparison
 from panelmill.schema import COUNTY_METRICS, LAYER_TABLES, NATIONAL_METRICS, RAW, STATE_METRICS, Table
 from panelmill.sources.inputs import read_input
-from panelmill.sources.warehouse import Warehouse
 
 
 def _metric_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -66,7 +65,7 @@ def monthly_catchup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_input(spark, data_dir, "refresh_runs")
     stopped = warehouse_with_raw(spark, data_dir)
     refresh.catch_up(stopped, requests, max_runs=requests.count() // 2)
-    restarted = Warehouse(spark, stopped.root)
+    restarted = stopped.latest()
     refresh.catch_up(restarted, requests)
     finished = restarted.read(refresh.FINISHED_RUNS).groupBy(month_of("execution_date").alias("month_start"))
     runs = finished.agg(F.count("*").alias("runs"), F.max("run_id").alias("last_run_id"))
@@ -100,12 +99,12 @@ def refresh_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = warehouse_with_raw(spark, data_dir)
     refresh.rebuild_months(warehouse, warehouse.months(RAW))
-    readers = {"before": Warehouse(spark, warehouse.root)}
+    readers = {"before": warehouse.latest()}
     with warehouse.one_release():
         loaded = load_updates(warehouse, report_updates(spark, data_dir))
-        readers["during"] = Warehouse(spark, warehouse.root)
+        readers["during"] = warehouse.latest()
         refresh.rebuild_months(warehouse, loaded.months)
-    readers["after"] = Warehouse(spark, warehouse.root)
+    readers["after"] = warehouse.latest()
     before, during, after = (
         month_balances(reader).select(F.lit(opened).alias("opened"), F.lit(reader.release).alias("release"), "*")
         for opened, reader in readers.items()

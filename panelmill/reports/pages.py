@@ -64,6 +64,7 @@ def state_page(warehouse: Warehouse, start: date, end: date, chosen: Sequence[st
 def hotspot_page(warehouse: Warehouse, trend: str = "All", length: int = hotspots.DEFAULT_LIST_LENGTH) -> Page:
     listed = hotspots.hotspot_list(read_latest_date(warehouse, COUNTY_METRICS), trend, length)
     return {
+        "hotspots": listed,
         "summary": hotspots.hotspot_summary(listed),
         "by_state": hotspots.hotspots_by_state(listed),
         "by_trend": hotspots.trend_distribution(listed),

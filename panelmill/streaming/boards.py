@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.execution import materialize, run_together, sized_hint
-from panelmill.functions.cleaning import fill_count, fill_label
 from panelmill.operators.ranking import value_ranks
 from panelmill.operators.selection import drop_null_keys, is_among_days
 from panelmill.operators.versions import split_touched
 from panelmill.plans.metrics import HOTSPOT_RANKS
+from panelmill.plans.staging import daily_counts
 from panelmill.schema import KEY, Table
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming.runner import start_warehouse_stream
@@ -72,14 +72,7 @@ def start_boards(
 
 
 def _update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Table]) -> None:
-    reports = drop_null_keys(updates, KEY).select(
-        F.col("report_date").alias("metric_date"),
-        "county_fips",
-        "update_id",
-        fill_label("state_name").alias("state_name"),
-        fill_count("positive_new_cases").cast("long").alias("new_cases"),
-        fill_count("death_new_count").cast("long").alias("new_deaths"),
-    )
+    reports = daily_counts(drop_null_keys(updates, KEY), "update_id")
     reports_per_day = dict(reports.groupBy("metric_date").count().collect())
     days = list(reports_per_day)
     if not days:

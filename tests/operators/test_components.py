@@ -1,5 +1,7 @@
 from collections import defaultdict
+from unittest.mock import patch
 
+from panelmill.operators import components
 from panelmill.operators.components import connected_components
 from tests.support import frame
 
@@ -16,3 +18,16 @@ def test_a_long_chain_a_star_and_a_ring_are_one_component_each(spark):
 
     assert sorted(map(sorted, members.values())) == [list(range(301)), list(range(1000, 1200)), [2000, 2001, 2002]]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_a_star_around_its_smallest_node_takes_a_single_pass(spark):
+    star = spark.range(1, 50_000).selectExpr("0L AS hub", "id")
+    with patch.object(components, "materialize", wraps=components.materialize) as passes:
+        assert connected_components(star).groupBy("component").count().collect() == [(0, 50_000)]
+    assert passes.call_count == 1
+
+
+def test_the_many_passes_of_a_long_chain_stay_cheap_to_plan(spark):
+    found = connected_components(spark.range(30_000).selectExpr("id", "id + 1"))
+    assert len(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1000
+    assert [size for _, size in found.groupBy("component").count().collect()] == [30_001]
