@@ -12,7 +12,7 @@ from panelmill.jobs.ingest import LoadResult, load_deliveries, load_feed, load_u
 from panelmill.jobs.metrics import refresh_metrics
 from panelmill.jobs.staging import stage_months, unstaged_months
 from panelmill.operators.constraints import OnViolation
-from panelmill.operators.selection import filter_months, head_sample, months_present
+from panelmill.operators.selection import filter_months, months_present
 from panelmill.schema import METRIC_TABLES, RAW, STAGING, Table
 from panelmill.sources.feed import Feed
 from panelmill.sources.warehouse import Warehouse
@@ -27,12 +27,17 @@ FINISHED_RUNS = Table(
 )
 
 
-def rebuild_months(warehouse: Warehouse, months: Sequence[date], on_violation: OnViolation = "quarantine") -> None:
-    """Rebuild and validate staging, and then the three metric tables, for some months of the stored raw table."""
+def rebuild_months(
+    warehouse: Warehouse, months: Sequence[date], on_violation: OnViolation = "quarantine", raw: DataFrame | None = None
+) -> None:
+    """Rebuild and validate staging, and then the three metric tables, for some months. Any day names its month.
+
+    They are built from the warehouse's raw table, unless ``raw`` gives one that is kept elsewhere.
+    """
     if not months:
         return
     with warehouse.one_release():
-        stage_months(warehouse, warehouse.read(RAW, months), months, on_violation)
+        stage_months(warehouse, warehouse.read(RAW, months) if raw is None else raw, months, on_violation)
         refresh_metrics(warehouse, months)
 
 
@@ -73,7 +78,9 @@ def process_updates(warehouse: Warehouse, updates: DataFrame, on_violation: OnVi
     return result
 
 
-def catch_up(warehouse: Warehouse, requests: DataFrame, max_runs: int | None = None) -> list[date]:
+def catch_up(
+    warehouse: Warehouse, requests: DataFrame, max_runs: int | None = None, raw: DataFrame | None = None
+) -> list[date]:
     """Work off the open refresh requests, or the first ``max_runs`` by ``run_id``, and return the months rebuilt.
 
     A request asks for the month of its ``execution_date``. A month's tables depend only on its raw rows, so the
@@ -81,11 +88,11 @@ def catch_up(warehouse: Warehouse, requests: DataFrame, max_runs: int | None = N
     their months: after a stop, a request is either done and skipped, or open and redone.
     """
     unfinished = requests.join(warehouse.read(FINISHED_RUNS).select("run_id"), "run_id", "left_anti")
-    runs = materialize(head_sample(unfinished, "run_id", max_runs))
+    runs = materialize(unfinished if max_runs is None else unfinished.orderBy("run_id").limit(max_runs))
     months = months_present(runs, "execution_date")
     if months:
         with warehouse.one_release():
-            rebuild_months(warehouse, months)
+            rebuild_months(warehouse, months, raw=raw)
             warehouse.append(FINISHED_RUNS, runs.withColumn("finished_at", audit_stamp()))
     return months
 

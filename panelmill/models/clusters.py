@@ -59,7 +59,9 @@ def cluster_counties(warehouse: Warehouse, raw: DataFrame, clusters: int = 5, mi
 
 
 def _assign(curves: DataFrame, clusters: int) -> DataFrame:
-    if curves.isEmpty():
+    # MLlib's k-means fails unless at least two points differ.
+    shape = F.xxhash64("curve")
+    if not curves.agg(F.min(shape) < F.max(shape)).first()[0]:
         return curves.withColumn("cluster_no", F.lit(0))
     attempts = (KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no") for seed in SEEDS)
     models = run_together(curves.sparkSession, *(partial(attempt.fit, curves) for attempt in attempts))

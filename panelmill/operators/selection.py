@@ -38,9 +38,9 @@ def filter_dates(rows: DataFrame, date_column: str, start: date, end: date) -> D
     return rows.where(F.col(date_column).between(date_literal(start), date_literal(end)))
 
 
-def is_among_days(date_column: str, days: Iterable[date]) -> Column:
-    """Whether a row lies on one of ``days``."""
-    return F.col(date_column).isin([day.isoformat() for day in days])
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``."""
+    return day.isin([member.isoformat() for member in days])
 
 
 def filter_months(rows: DataFrame, date_column: str, days: Iterable[date]) -> DataFrame:
@@ -50,7 +50,7 @@ def filter_months(rows: DataFrame, date_column: str, days: Iterable[date]) -> Da
         return rows.where(F.lit(False))
     rows = filter_dates(rows, date_column, months[0], month_end(months[-1]))
     unbroken = months == months_between(months[0], months[-1])
-    return rows if unbroken else rows.where(month_of(date_column).isin(*map(date_literal, months)))
+    return rows if unbroken else rows.where(is_among(month_of(date_column), months))
 
 
 def filter_members(rows: DataFrame, column: str, members: Iterable[str]) -> DataFrame:
@@ -78,9 +78,19 @@ def trailing_days(rows: DataFrame, date_column: str, days: int) -> DataFrame:
     return rows.where(F.col(date_column) >= rows.select(F.date_sub(F.max(date_column), days)).scalar())
 
 
-def head_sample(rows: DataFrame, order: str, size: int | None) -> DataFrame:
-    """The first ``size`` rows by ``order``, or all rows without a size."""
-    return rows if size is None else rows.orderBy(order).limit(size)
+def head_sample(rows: DataFrame, position: str, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``position``, such as a line number, which may have gaps.
+
+    Counting positions by their power of two bounds the last one wanted. The scan of the other columns can then skip
+    all that lies beyond it, where a plain sort and limit would send every task's first rows to a single one.
+    """
+    magnitude = F.ceil(F.log2(F.greatest(position, F.lit(1))))
+    counted = 0
+    for _, count, highest in sorted(rows.groupBy(magnitude).agg(F.count("*"), F.max(position)).collect()):
+        counted += count
+        if counted >= size:
+            return rows.where(F.col(position) <= highest).orderBy(position).limit(size)
+    return rows
 
 
 def date_bounds(rows: DataFrame, date_column: str) -> DataFrame:

@@ -5,15 +5,18 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from panelmill.functions.arithmetic import sum_or_zero
 from panelmill.functions.cells import named
 
 # 2**14 registers: at most 16 KiB per sketch, for a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 # Quantiles are off by at most this fraction of the rows.
 QUANTILE_RANK_ERROR = 0.001
+# The sketches of a whole table are merged in this many lanes first, so that no task receives those of all others.
+MERGE_LANES = 512
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -26,18 +29,27 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(fingerprint([column]), HLL_LOG_REGISTERS)
 
 
+def _by_lane(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_lane", F.pmod(F.spark_partition_id(), MERGE_LANES)).groupBy("_lane")
+
+
 def approx_distinct(rows: DataFrame, subjects: Sequence[Sequence[str]]) -> DataFrame:
     """Per column set: its exact ``filled_rows``, which have no null in it, and its distinct values among them."""
-    hashes = rows.select(*(fingerprint(columns).alias(f"hash_{index}") for index, columns in enumerate(subjects)))
-    estimates = (
-        F.struct(
+    hashes = rows.select(*(fingerprint(columns).alias(f"subject_{index}") for index, columns in enumerate(subjects)))
+    lanes = _by_lane(hashes).agg(
+        *(F.count(name).alias(f"{name}_rows") for name in hashes.columns),
+        *(F.hll_sketch_agg(name, HLL_LOG_REGISTERS).alias(name) for name in hashes.columns),
+    )
+
+    def estimate(columns: Sequence[str], name: str) -> Column:
+        filled = sum_or_zero(f"{name}_rows")
+        return F.struct(
             F.lit("+".join(columns)).alias("subject"),
-            F.count(hashed).alias("filled_rows"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(hashed)), F.count(hashed)).alias("approx_distinct"),
+            filled.alias("filled_rows"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg(name)), filled).alias("approx_distinct"),
         )
-        for columns, hashed in zip(subjects, hashes.columns)
-    )
-    return hashes.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+
+    return lanes.agg(F.array(*map(estimate, subjects, hashes.columns)).alias("estimates")).select(F.inline("estimates"))
 
 
 def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -47,14 +59,22 @@ def frequent_values(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     quarters of it therefore misses no such value and admits none that holds less than half of it.
     """
     most = math.ceil(2 / min_share) + 1
+    tracked = 20 * most
     texts = rows.select(*(named(name).cast("string").alias(f"text_{index}") for index, name in enumerate(rows.columns)))
+    lanes = _by_lane(texts).agg(
+        F.count("*").alias("total_rows"),
+        *(F.expr(f"approx_top_k_accumulate({text}, {tracked})").alias(text) for text in texts.columns),
+    )
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.sum("total_rows").alias("total_rows"),
+        *(F.expr(f"approx_top_k_combine({text}, {tracked})").alias(text) for text in texts.columns),
+    )
     columns = (
-        F.struct(F.lit(name).alias("column_name"), F.expr(f"approx_top_k({text}, {most}, {20 * most})").alias("top"))
+        F.struct(F.lit(name).alias("column_name"), F.expr(f"approx_top_k_estimate({text}, {most})").alias("top"))
         for name, text in zip(rows.columns, texts.columns)
     )
     return (
-        texts.agg(F.count("*").alias("total_rows"), F.array(*columns).alias("columns"))
-        .select(F.inline("columns"), "total_rows")
+        merged.select(F.inline(F.array(*columns)), "total_rows")
         .select("column_name", F.inline("top").alias("cell_value", "approx_count"), "total_rows")
         .where(F.isnotnull("cell_value") & (F.col("approx_count") >= F.col("total_rows") * (0.75 * min_share)))
     )

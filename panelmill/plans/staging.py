@@ -1,6 +1,6 @@
 """From raw rows to staged rows: repairs, fatality rate, anomaly flag and the staging table's rules."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.cleaning import clamp_to_zero, fatality_rate, fill_count, fill_label, is_anomaly
 from panelmill.functions.dates import audit_stamp
 from panelmill.operators.constraints import Rules, check_constraints, passes
-from panelmill.operators.selection import drop_null_keys
+from panelmill.operators.selection import drop_null_keys, filter_dates, latest_value
 from panelmill.schema import DAILY_COUNTS, KEY, NAMES, TOTALS
 
 # The staging table's text columns and the most characters that each may hold, by rule name.
@@ -61,6 +61,14 @@ def staged_rows(raw: DataFrame) -> DataFrame:
     return clean(raw).where(passes(staging_rules()))
 
 
+def latest_staged_date(raw: DataFrame) -> date | None:
+    """The latest date of the :func:`staged_rows`. As a rule it is the latest raw date, which one column tells."""
+    last_day = latest_value(raw, "report_date")
+    if last_day is None or not staged_rows(filter_dates(raw, "report_date", last_day, last_day)).isEmpty():
+        return last_day
+    return latest_value(staged_rows(raw), "report_date")
+
+
 def refused_rows(raw: DataFrame) -> DataFrame:
     """The other raw rows, unchanged, with their uncapped ``case_fatality_rate`` and their ``reasons``."""
     rules = staging_rules()

@@ -5,16 +5,17 @@ that are computed for the occasion.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.execution import materialize
 from panelmill.functions.dates import month_end, month_start
 from panelmill.jobs.metrics import store_metrics
-from panelmill.operators.selection import filter_dates, filter_months, latest_value
+from panelmill.operators.selection import filter_dates
 from panelmill.plans import metrics
-from panelmill.queries.common import empty_warehouse, staged_reports
+from panelmill.plans.staging import latest_staged_date
+from panelmill.queries.common import empty_warehouse, raw_reports, staged_reports
 from panelmill.reports import hotspots, national, states
 from panelmill.reports.pages import read_latest_date, read_range
 from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STATE_METRICS, Table
@@ -32,30 +33,27 @@ def _with_stored(staged: DataFrame, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def _daily_totals(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
-    """The totals of the whole months that a date range touches, which are all that its metrics depend on."""
-    staged = staged_reports(spark, data_dir)
-    return metrics.daily_totals(filter_dates(staged, "report_date", month_start(start), month_end(end)))
+def _last_day(spark: SparkSession, data_dir: str) -> date:
+    """The latest staged date. Without staged rows any date will do."""
+    return latest_staged_date(raw_reports(spark, data_dir)) or date.max
 
 
-def _national(spark: SparkSession, data_dir: str, start: date = date.min, end: date = date.max) -> DataFrame:
-    return metrics.national_metrics(_daily_totals(spark, data_dir, start, end))
+def _whole_months(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
+    """The staged rows of the months that a date range touches, which are all that its metrics depend on."""
+    return filter_dates(staged_reports(spark, data_dir), "report_date", month_start(start), month_end(end))
 
 
-def _states(spark: SparkSession, data_dir: str, start: date = date.min, end: date = date.max) -> DataFrame:
-    return metrics.state_metrics(_daily_totals(spark, data_dir, start, end))
+def _national(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
+    return metrics.national_metrics(metrics.daily_totals(_whole_months(spark, data_dir, start, end)))
 
 
-def _latest_month(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
-    """The staged rows that the hotspots of the latest date depend on, and that date."""
-    staged = staged_reports(spark, data_dir)
-    last_day = latest_value(staged, "report_date")
-    return filter_months(staged, "report_date", [last_day] if last_day else []), last_day
+def _states(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
+    return metrics.state_metrics(metrics.daily_totals(_whole_months(spark, data_dir, start, end)))
 
 
 def _latest_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged, last_day = _latest_month(spark, data_dir)
-    return metrics.county_metrics(staged, since=last_day)
+    day = _last_day(spark, data_dir)
+    return metrics.county_metrics(_whole_months(spark, data_dir, day, day), since=day)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
@@ -81,8 +79,9 @@ def dashboard_hotspots(
     spark: SparkSession, data_dir: str, trend: str = "All", length: int = hotspots.DEFAULT_LIST_LENGTH
 ) -> DataFrame:
     """The hotspot page's list: the counties with most new cases on the latest date."""
-    staged, _ = _latest_month(spark, data_dir)
-    return hotspots.hotspot_list(read_latest_date(_with_stored(staged, COUNTY_METRICS), COUNTY_METRICS), trend, length)
+    day = _last_day(spark, data_dir)
+    warehouse = _with_stored(_whole_months(spark, data_dir, day, day), COUNTY_METRICS)
+    return hotspots.hotspot_list(read_latest_date(warehouse, COUNTY_METRICS), trend, length)
 
 
 def national_kpi_cards(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
@@ -92,12 +91,15 @@ def national_kpi_cards(spark: SparkSession, data_dir: str, start: date = START,
 
 def national_recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """National new cases and their moving average over the last thirty days of data."""
-    return national.recent_trend(materialize(_national(spark, data_dir)))
+    end = _last_day(spark, data_dir)
+    start = end - timedelta(days=national.RECENT_DAYS)
+    return national.recent_trend(materialize(_national(spark, data_dir, start, end)))
 
 
 def top_states_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with most new cases on the latest date."""
-    return states.top_states(materialize(_states(spark, data_dir)))
+    day = _last_day(spark, data_dir)
+    return states.top_states(materialize(_states(spark, data_dir, day, day)))
 
 
 def state_choices(spark: SparkSession, data_dir: str) -> DataFrame:

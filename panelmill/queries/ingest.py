@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.execution import run_together, scratch_folder
+from panelmill.execution import run_together, scratch_folder, spread
 from panelmill.functions.cells import null_if_missing
 from panelmill.jobs import ingest
 from panelmill.jobs.strict_ingest import LOAD_LEDGER, load_all_or_nothing
@@ -40,7 +40,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table, loaded from a folder of delivered CSV files whose headers differ."""
     deliveries = read_input(spark, data_dir, "feed_files")
     warehouse, folder = empty_warehouse(spark), scratch_folder(spark, "deliveries")
-    land_deliveries(deliveries, folder)
+    land_deliveries(spread(deliveries, "file_id"), folder)
     ingest.load_deliveries(warehouse, folder, register=deliveries)
     return stored_raw(warehouse)
 

@@ -55,18 +55,17 @@ def county_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_month_refresh(spark: SparkSession, data_dir: str, execution_date: date = EXECUTION_DATE) -> DataFrame:
     """The three metric tables, stacked, after one month has been staged and measured."""
     warehouse = empty_warehouse(spark)
-    stage_months(warehouse, raw_reports(spark, data_dir), [execution_date])
-    refresh_metrics(warehouse, [execution_date])
+    refresh.rebuild_months(warehouse, [execution_date], raw=raw_reports(spark, data_dir))
     return stacked_metrics(warehouse)
 
 
 def monthly_catchup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requested month holds after the refresh requests are worked off, with a stop halfway."""
     requests = read_input(spark, data_dir, "refresh_runs")
-    stopped = warehouse_with_raw(spark, data_dir)
-    refresh.catch_up(stopped, requests, max_runs=requests.count() // 2)
+    stopped, raw = empty_warehouse(spark), reports_to_store(spark, data_dir)
+    refresh.catch_up(stopped, requests, max_runs=requests.count() // 2, raw=raw)
     restarted = stopped.latest()
-    refresh.catch_up(restarted, requests)
+    refresh.catch_up(restarted, requests, raw=raw)
     finished = restarted.read(refresh.FINISHED_RUNS).groupBy(month_of("execution_date").alias("month_start"))
     runs = finished.agg(F.count("*").alias("runs"), F.max("run_id").alias("last_run_id"))
     sizes = ["staged_rows", "national_rows", "state_rows", "county_rows"]

@@ -31,8 +31,12 @@ LINEITEM_KEYS = (
 )
 
 
-def _feed(spark: SparkSession, data_dir: str, head_rows: int | None = None) -> DataFrame:
-    return normalize_nulls(head_sample(case_feed(spark, data_dir), "line_no", head_rows).drop("line_no"))
+def _cells(lines: DataFrame) -> DataFrame:
+    return normalize_nulls(lines.drop("line_no"))
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _cells(case_feed(spark, data_dir))
 
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_head_sample(spark: SparkSession, data_dir: str, head_rows: int = HEAD_ROWS) -> DataFrame:
     """The column profile of the feed's first lines, for a quick look."""
-    return profiling.profile_columns(_feed(spark, data_dir, head_rows))
+    return profiling.profile_columns(_cells(head_sample(case_feed(spark, data_dir), "line_no", head_rows)))
 
 
 def profile_feed_keys(

@@ -68,11 +68,19 @@ def rate_distribution(states: DataFrame, start: date, end: date, chosen: Sequenc
 
 
 def series_by_state(states: DataFrame, start: date, end: date, chosen: Sequence[str]) -> DataFrame:
-    """New cases and their moving average with a column per chosen state, for stacked charts. Gaps show as 0."""
+    """New cases and their moving average with a column per chosen state, for stacked charts. Gaps show as 0.
+
+    A column has its state's name in lower case, with underscores added if that name is taken already.
+    """
     selected = filter_members(filter_dates(states, "metric_date", start, end), "state_name", chosen)
     measures = selected.unpivot(["metric_date", "state_name"], ["new_cases", "cases_7day_avg"], "measure", "figure")
-    headings = {name: name.lower() for name in chosen}
-    return pivot(measures, ["metric_date", "measure"], "state_name", "figure", headings, fill=0)
+    index, headings = ["metric_date", "measure"], {}
+    for name in dict.fromkeys(chosen):
+        heading = name.lower()
+        while heading in (*index, *headings.values()):
+            heading += "_"
+        headings[name] = heading
+    return pivot(measures, index, "state_name", "figure", headings, fill=0)
 
 
 def heatmap(states: DataFrame, start: date, end: date, chosen: Sequence[str] | None = None) -> DataFrame:

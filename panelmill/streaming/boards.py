@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.execution import materialize, run_together, sized_hint
 from panelmill.operators.ranking import value_ranks
-from panelmill.operators.selection import drop_null_keys, is_among_days
+from panelmill.operators.selection import drop_null_keys, is_among
 from panelmill.operators.versions import split_touched
 from panelmill.plans.metrics import HOTSPOT_RANKS
 from panelmill.plans.staging import daily_counts
@@ -92,7 +92,7 @@ def _update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Ta
 
 
 def _log(warehouse: Warehouse, days: list[date]) -> DataFrame:
-    return warehouse.read(REPORT_CHANGES, days).where(is_among_days("metric_date", days))
+    return warehouse.read(REPORT_CHANGES, days).where(is_among(F.col("metric_date"), days))
 
 
 def _signed_changes(log: DataFrame, reports: DataFrame, report_count: int) -> DataFrame:
@@ -132,5 +132,5 @@ def _rank_days(warehouse: Warehouse, days: list[date]) -> None:
         .where("is_current = 1")
         .drop("is_current")
     )
-    other_days = warehouse.read(LIVE_HOTSPOTS, days).where(~is_among_days("metric_date", days))
+    other_days = warehouse.read(LIVE_HOTSPOTS, days).where(~is_among(F.col("metric_date"), days))
     warehouse.replace(LIVE_HOTSPOTS, other_days.unionByName(board), days)

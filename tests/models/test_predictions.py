@@ -9,7 +9,7 @@ from panelmill.models.early_warning import hotspot_risk
 from panelmill.models.forecast import forecast_cases
 from panelmill.operators.selection import latest_value
 from panelmill.sources.inputs import read_input
-from tests.support import raw_frame, report, run_sql, values
+from tests.support import day, raw_frame, report, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,15 @@ def test_without_history_the_models_fall_back_and_say_so(spark, caplog):
     assert "forecasting no change" in caplog.text and "the same risk" in caplog.text
 
 
+@pytest.mark.parametrize("weekly_cases", [(5, 5, 5, 5), (0, 0, 0, 0), (5, 9, 0), (0, 2**31 - 1, 0, 7, 1)])
+def test_a_single_county_with_a_flat_or_wild_history_still_gets_answers(spark, warehouse, weekly_cases):
+    days = (cases for cases in weekly_cases for _ in range(7))
+    lone = raw_frame(spark, *(report(day("2024-01-01", n), cases=cases) for n, cases in enumerate(days)))
+    [predicted], [risk] = values(forecast_cases(lone), "predicted_cases"), values(hotspot_risk(lone), "risk")
+    assert 0 <= predicted < np.inf and 0 <= risk <= 1
+    assert values(cluster_counties(warehouse, lone, min_cases=1), "distance") == ([0] if any(weekly_cases) else [])
+
+
 def converged_cost(curves, seed):
     """The summed squared distance at which Lloyd's algorithm ends from five random curves."""
     means, members = np.random.default_rng(seed).choice(curves, 5, replace=False), None

@@ -41,6 +41,13 @@ def test_an_entity_that_missed_the_latest_date_is_absent_from_the_snapshot(spark
     assert values(selection.latest_snapshot(rows, "on"), "state") == ["b"]
 
 
+@pytest.mark.parametrize("size", [1, 3, 4, 6, 9])
+def test_the_head_is_the_lowest_positions_whatever_their_gaps(spark, size):
+    positions = [-7, 0, 5, 6, 2**53, 2**53 + 1, 2**63 - 1]
+    rows = frame(spark, "line bigint", [(position,) for position in reversed(positions)])
+    assert values(selection.head_sample(rows, "line", size), "line") == positions[:size]
+
+
 def test_conforming_renames_reorders_and_drops(spark):
     rows = frame(spark, "`a.b` string, extra string, rate double", [("NA", "x", float("nan")), (" NA", "y", 1.5)])
     conformed = selection.normalize_nulls(selection.conform_columns(rows, {"rate": "r", "a.b": "name"}))

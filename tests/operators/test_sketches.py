@@ -2,7 +2,9 @@
 
 import pytest
 
+from panelmill.operators import sketches
 from panelmill.operators.sketches import approx_distinct, approx_quantiles, frequent_values
+from tests.support import values
 
 ROWS = 300_000
 
@@ -28,3 +30,10 @@ def test_frequent_values_are_found_among_many_rare_ones(rows):
 def test_quantiles(rows):
     estimates = rows.agg(*approx_quantiles("id", {"median": 0.5, "tail": 0.99})).first()
     assert tuple(estimates) == pytest.approx((0.5 * ROWS, 0.99 * ROWS), abs=ROWS / 1000)
+
+
+def test_more_tasks_than_lanes_and_a_column_without_values(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_LANES", 3)
+    rows = spark.range(1000, numPartitions=10).selectExpr("id % 2 AS parity", "CAST(NULL AS STRING) AS blank")
+    assert values(approx_distinct(rows, [["parity"], ["blank"]])) == [("blank", 0, 0), ("parity", 1000, 2)]
+    assert values(frequent_values(rows)) == [("parity", "0", 500, 1000), ("parity", "1", 500, 1000)]

@@ -50,6 +50,12 @@ def test_a_missing_state_day_is_zero_in_the_series_and_null_in_the_heatmap(store
     assert values(page["rate_distribution"], "metric_date", "states") == [(SECOND, 1)]
 
 
+def test_states_that_differ_only_in_letter_case_get_a_column_each(stored):
+    series = pages.state_page(stored, SECOND, SECOND, ["z", "Z", "Z", "Measure"])["series"]
+    assert series.columns == ["metric_date", "measure", "z", "z_", "measure_"]
+    assert values(series.where("measure = 'new_cases'"), "z", "z_") == [(0, 1500)]
+
+
 def test_with_no_state_chosen_the_page_follows_the_current_leaders(stored):
     page = pages.state_page(stored, FIRST, LAST)
     assert set(values(page["comparison"], "state_name")) == set("BCDEFGHIJK")

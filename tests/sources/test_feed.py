@@ -14,6 +14,14 @@ def test_cells_are_bound_by_header_name(spark, tmp_path):
     assert values(read_feed(spark, Feed(str(path)))) == [(1, *line("2024-03-01"))]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path, multiline):
+    path = tmp_path / "feed.csv"
+    path.write_bytes(csv_text([HEADER, line("2024-03-01"), [], line("2024-03-02")[:2]], "\r\n").encode("utf-8-sig"))
+    lines = read_feed(spark, Feed(str(path), multiline=multiline))
+    assert values(lines) == [(1, *line("2024-03-01")), (2, "2024-03-02", "01001", *[None] * 7)]
+
+
 def test_lines_are_numbered_in_file_order_across_splits_and_parts(spark, tmp_path):
     for name, numbers in {"part-1.csv": range(1, 101), "part-2.csv": range(101, 3001)}.items():
         (tmp_path / name).write_text(csv_text([HEADER, *(line("2024-03-01", cases=str(n)) for n in numbers)]))
