@@ -31,6 +31,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most tasks hold one or two months, and need not sort their rows in order to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A monthly run compiles more than the default of 100 plan fragments, and the next month reuses all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

@@ -39,7 +39,8 @@ def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     not at all, and a retried task writes the same file again. Empty content is written as one line break, so that
     Spark lists the file.
     """
-    address = re.sub(r"^s3a:", "s3:", folder)
+    # Arrow names S3 differently from Hadoop, and takes a local path without escaping only if it has no scheme.
+    address = re.sub("^file:(//)?", "", re.sub("^s3a:", "s3:", folder))
 
     def write_files(rows: Iterable[Row]) -> None:
         from pyarrow.fs import FileSystem

@@ -26,8 +26,9 @@ from panelmill.operators.versions import upsert_rows
 from panelmill.schema import Table, ddl
 from panelmill.sources import files
 
-# A month that appends have spread over more folders than this is rewritten as one.
-MAX_FOLDERS_PER_MONTH = 32
+# When appends have left a table more small folders than this, they are merged. No row is merged twice.
+MAX_APPENDED_FOLDERS = 32
+_APPENDED = "-appended"
 
 
 def _month(folder: str) -> date | None:
@@ -50,8 +51,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         if release is None:
-            published = files.list_names(spark, f"{self.root}/releases")
-            release = max((int(name.removesuffix(".json")) for name in published), default=0)
+            newest = files.last_name(spark, f"{self.root}/releases/*.json")
+            release = int(newest.removesuffix(".json")) if newest else 0
         self.release = release
         contents = json.loads(files.read_text(spark, f"{self.root}/releases/{release:08}.json")) if release else {}
         self._folders: dict[str, list[str]] = contents.get("folders", {})
@@ -92,13 +93,7 @@ class Warehouse:
         if months is not None:
             wanted = set(months_of(months))
             folders = [folder for folder in folders if _month(folder) in wanted]
-        columns = table.columns | ({"month": "date"} if table.date_column else {})
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns)
+        return self._read(table, folders)
 
     def replace(self, table: Table, rows: DataFrame, months: Iterable[date] | None = None, gather: bool = True) -> None:
         """Make ``rows`` the whole content of ``months``, or of the table. A month without rows ends up empty.
@@ -118,14 +113,14 @@ class Warehouse:
             self._folders[table.name] = kept + written
 
     def append(self, table: Table, rows: DataFrame, gather: bool = True) -> None:
-        """Add rows without reading or rewriting the stored ones."""
-        folders = self._folders.get(table.name, []) + self._write(table, rows, gather)
-        months = [_month(folder) for folder in folders]
+        """Add rows without rewriting the months that they lie in."""
+        folders = self._folders.get(table.name, []) + self._write(table, rows, gather, _APPENDED)
+        small = [folder for folder in folders if _APPENDED in folder]
+        if len(small) > MAX_APPENDED_FOLDERS:
+            merged = self._write(table, self._read(table, small), gather=True)
+            folders = [folder for folder in folders if _APPENDED not in folder] + merged
         with self.one_release():
             self._folders[table.name] = folders
-            if crowded := {month for month in set(months) if months.count(month) > MAX_FOLDERS_PER_MONTH}:
-                rewritten = crowded if table.date_column else None
-                self.replace(table, self.read(table, rewritten), rewritten)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace whole rows by the table's key. Months that ``rows`` do not touch stay unwritten."""
@@ -173,9 +168,18 @@ class Warehouse:
         folders = (folder for table in tables for folder in self._folders.get(table.name, []))
         return {_month(folder): _release(folder) for folder in sorted(folders, key=_release)}
 
-    def _write(self, table: Table, rows: DataFrame, gather: bool) -> list[str]:
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        columns = table.columns | ({"month": "date"} if table.date_column else {})
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
+        base = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns)
+
+    def _write(self, table: Table, rows: DataFrame, gather: bool, mark: str = "") -> list[str]:
         """Write rows, as yet unpublished, and return their folders."""
-        write = f"write={self.release + 1}-{uuid.uuid4().hex}"
+        write = f"write={self.release + 1}-{uuid.uuid4().hex}{mark}"
         path = f"{self.root}/{table.name}/{write}"
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         if table.date_column is None:

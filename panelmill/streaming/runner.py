@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from panelmill.errors import PanelmillError
 from panelmill.session import STATE_SETTINGS, session_defaults
+from panelmill.sources import files
 from panelmill.sources.warehouse import Warehouse
 
 
@@ -23,6 +25,9 @@ def start_warehouse_stream(
     either left no trace or is known to be done. Each batch starts from the latest release, so other jobs may write
     between batches.
     """
+    checkpoint = f"{warehouse.root}/checkpoints/{name}"
+    if not files.list_names(warehouse.spark, checkpoint) and warehouse.latest().last_batch(name) >= 0:
+        raise PanelmillError(f"{checkpoint} is gone, so new batches would be mistaken for those already published")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.latest()
@@ -38,4 +43,4 @@ def start_warehouse_stream(
     writer = stream.writeStream.trigger(**trigger).foreachBatch(apply_once)
     state_partitions = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
     with session_defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
-        return writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+        return writer.start(checkpointLocation=checkpoint)

@@ -1,3 +1,5 @@
+"""Exact rounding and guarded division."""
+
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings

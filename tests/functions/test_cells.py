@@ -1,3 +1,5 @@
+"""Reading text cells. The malformed ones are made up for the tests."""
+
 from datetime import date
 
 from pyspark.sql import functions as F

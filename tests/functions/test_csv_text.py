@@ -1,3 +1,5 @@
+"""Splitting CSV text undoes Python's ``csv`` writer. The garbled cells are made up for the tests."""
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

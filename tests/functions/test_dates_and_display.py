@@ -1,3 +1,5 @@
+"""Calendar helpers and display texts."""
+
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F

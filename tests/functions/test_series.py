@@ -1,3 +1,5 @@
+"""Moving average, growth and trend on a series that was worked out by hand."""
+
 import pytest
 
 from panelmill.functions.series import growth_rate, moving_average, series_window, trend_direction

@@ -1,3 +1,5 @@
+"""Loading feeds, delivered files and updates. The faulty lines are made up for the tests."""
+
 from datetime import datetime
 
 import pytest

@@ -1,3 +1,5 @@
+"""Jobs through several layers, under corrections, concurrent readers and stops."""
+
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest

@@ -1,3 +1,5 @@
+"""Replacing months of the staging table and of its quarantine."""
+
 import pytest
 
 from panelmill.errors import ConstraintError

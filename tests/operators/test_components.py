@@ -1,3 +1,5 @@
+"""Connected components on the shapes that are hardest for them: long chains and large stars."""
+
 from collections import defaultdict
 from unittest.mock import patch
 

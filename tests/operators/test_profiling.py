@@ -1,3 +1,5 @@
+"""Column profiles, candidate keys and the search for minimal keys."""
+
 from unittest.mock import patch
 
 import pytest

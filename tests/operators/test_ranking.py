@@ -1,3 +1,5 @@
+"""Ranks from counts equal ranks by brute force, whether or not the leaders can be broadcast."""
+
 import random
 
 import pytest

@@ -1,3 +1,5 @@
+"""Choosing rows by date and position, and conforming columns."""
+
 import pytest
 
 from panelmill.functions.dates import date_literal

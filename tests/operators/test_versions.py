@@ -1,3 +1,5 @@
+"""Keeping a key's last version, and the two kinds of upsert."""
+
 import pytest
 from pyspark.sql import functions as F
 

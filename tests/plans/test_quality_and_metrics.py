@@ -1,3 +1,5 @@
+"""Quality measures and metrics at their thresholds, on rows that were worked out by hand."""
+
 from panelmill.operators.selection import month_rows
 from panelmill.plans.metrics import daily_totals, national_metrics, state_metrics
 from panelmill.plans.quality import ingest_quality, validate_staging

@@ -1,3 +1,5 @@
+"""How corrections show in histories, in counts as once known and in backdated series."""
+
 import random
 from itertools import groupby, zip_longest
 

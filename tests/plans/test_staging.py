@@ -1,3 +1,5 @@
+"""The repairs, rate, flag and rules that turn raw rows into staged ones."""
+
 from panelmill.plans.staging import clean, refused_rows, staged_rows
 from panelmill.schema import DAILY_COUNTS, NAMES, TOTALS
 from tests.support import raw_frame, report, values

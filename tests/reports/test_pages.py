@@ -1,3 +1,5 @@
+"""The four dashboard pages over a small warehouse."""
+
 import pytest
 
 from panelmill.jobs.metrics import store_metrics

@@ -1,3 +1,5 @@
+"""Exporting to an embedded database, and parameterised SQL over the stored tables."""
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Reading the bulk CSV feed by header name and in file order."""
+
 import pytest
 
 from panelmill.errors import FeedError

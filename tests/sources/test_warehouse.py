@@ -1,3 +1,5 @@
+"""Month partitions, and what readers see of writes that succeed, fail or collide."""
+
 from datetime import date
 
 import pytest
@@ -92,14 +94,17 @@ def test_a_writer_that_was_overtaken_changes_nothing(spark, filled):
     assert stored(filled.latest()) == ["february", "january", "march"]
 
 
-def test_many_appends_to_a_month_are_merged_and_their_folders_offered_for_removal(spark, filled, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS_PER_MONTH", 2)
-    for note in ("more", "most"):
+def test_small_appends_are_merged_once_and_their_folders_offered_for_removal(spark, filled, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_APPENDED_FOLDERS", 1)
+    files_after = {}
+    for note in "abcd":
         filled.append(NOTES, notes(spark, (FEBRUARY, note)))
+        files_after[note] = set(filled.read(NOTES).inputFiles())
 
-    in_use, superseded = filled.read(NOTES).inputFiles(), filled.superseded_folders(keep_releases=1)
+    in_use, superseded = files_after["d"], filled.superseded_folders(keep_releases=1)
 
-    assert stored(filled) == ["february", "january", "more", "most"]
-    assert (len(in_use), len(superseded)) == (2, 2)
+    assert stored(filled) == [*"abcd", "february", "january"]
+    assert files_after["b"] < in_use
+    assert (len(in_use), len(superseded)) == (4, 2)
     assert not any(folder in path for folder in superseded for path in in_use)
-    assert filled.superseded_folders(keep_releases=2) == []
+    assert filled.superseded_folders(keep_releases=4) == []

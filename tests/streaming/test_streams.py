@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from panelmill.errors import PanelmillError
 from panelmill.jobs.ingest import UPDATE_QUARANTINE, import_raw
 from panelmill.schema import RAW
 from panelmill.sources.inputs import watch_updates
@@ -117,3 +118,9 @@ def test_a_batch_that_stops_after_it_is_published_is_not_applied_again(send, mon
     done = send(monitors.start_anomaly_alerts, *impossible, update(3, DAY))
 
     assert values(done.read(monitors.ANOMALY_ALERTS), "update_id") == [1, 2]
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start_instead_of_skipping_rows(warehouse, send):
+    warehouse.record_batch("anomaly_alerts", 7)
+    with pytest.raises(PanelmillError, match="is gone"):
+        send(monitors.start_anomaly_alerts, update(1, DAY))

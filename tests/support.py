@@ -91,8 +91,8 @@ def stopped_at(table: Table) -> Iterator[None]:
     """Make the block's job die just after it has written the files of ``table``, and expect it to."""
     write = Warehouse._write
 
-    def write_and_stop(warehouse: Warehouse, written: Table, *arguments) -> list[str]:
-        folders = write(warehouse, written, *arguments)
+    def write_and_stop(warehouse: Warehouse, written: Table, *arguments, **options) -> list[str]:
+        folders = write(warehouse, written, *arguments, **options)
         if written is table:
             raise RuntimeError("the job was stopped")
         return folders

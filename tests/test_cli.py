@@ -1,3 +1,5 @@
+"""The command line, from files on disk to printed tables."""
+
 import pytest
 
 from panelmill.cli import main

@@ -1,3 +1,5 @@
+"""Scratch space, concurrent actions and temporary session settings."""
+
 from pathlib import Path
 from unittest.mock import Mock
 
