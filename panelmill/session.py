@@ -20,19 +20,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-SETTINGS = {
+SESSION_DEFAULTS = {
     **SMALL_FILE_SETTINGS,
     **CACHE_SETTINGS,
     **STATE_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hot join keys are split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most tasks hold one or two months, and need not sort their rows in order to write them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+# These can only be chosen before the session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A monthly run compiles more than the default of 100 plan fragments, and the next month reuses all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -41,19 +43,29 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` put it."""
-    builder = SparkSession.builder.appName("panelmill").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Without ``master`` it runs wherever ``spark-submit`` put it.
+
+    ``settings``, and those given to ``spark-submit``, take precedence over :data:`SESSION_DEFAULTS`.
+    """
+    builder = SparkSession.builder.appName("panelmill").config(map=START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unchosen(spark, SESSION_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the block, apply those of ``settings`` that the caller has not chosen a value for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_unchosen(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    return unchosen

@@ -7,7 +7,7 @@ import pytest
 
 from panelmill.errors import PanelmillError
 from panelmill.execution import materialize, run_together, scratch_folder
-from panelmill.session import session_defaults
+from panelmill.session import build_session, session_defaults
 
 
 def test_scratch_space_and_checkpoints_lie_in_the_folder_that_the_session_names(spark):
@@ -39,3 +39,13 @@ def test_defaults_yield_to_the_callers_settings_and_do_not_outlast_their_block(s
     with session_defaults(spark, {chosen: "999", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_building_a_session_keeps_the_tuning_that_it_was_started_with(spark):
+    setting = "spark.sql.files.openCostInBytes"
+    default = spark.conf.get(setting)
+    spark.conf.set(setting, "3m")
+    try:
+        assert build_session().conf.get(setting) == "3m"
+    finally:
+        spark.conf.set(setting, default)
