@@ -23,6 +23,12 @@ def test_exporting_twice_leaves_each_row_once_with_its_exact_name(spark):
     assert values(read_table(spark, database, "totals")) == [(name, 2**40) for name in [None, *NAMES]]
 
 
+def test_rows_that_a_retried_task_inserts_again_are_published_once(spark):
+    database = embedded_database(spark)
+    publish_table(totals(spark, NAMES * 2), database, "totals")
+    assert values(read_table(spark, database, "totals"), "name") == NAMES
+
+
 def test_a_failed_export_leaves_the_old_content(spark):
     database = embedded_database(spark)
     publish_table(totals(spark, ["Norland"]), database, "totals")
