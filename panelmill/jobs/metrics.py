@@ -60,5 +60,5 @@ def _store_sums(warehouse: Warehouse, staged: DataFrame, months: Months, tables:
 
 def _store(warehouse: Warehouse, table: Table, months: Months, source: DataFrame) -> None:
     rows = _PLANS[table](source).withColumn("created_at", audit_stamp())
-    # The sums leave their plans grouped by month already.
-    warehouse.replace(table, rows, months, gather=table is COUNTY_METRICS)
+    # The plans' last shuffles size the tasks. Gathering by date would bring all of a day's tied counties together.
+    warehouse.replace(table, rows, months, gather=False)
