@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmill.llm.documents import read_documents
+from panelmill.llm.documents import in_fold, read_documents
 from panelmill.llm.exact_dedup import exact_duplicates
+from panelmill.llm.jaccard import near_duplicate_classes
 from panelmill.llm.license_templates import BASE_PHRASES, DEFAULT_TEMPLATES
 from panelmill.llm.licenses import scan_licenses
 from panelmill.llm.line_dedup import dedup_lines
+from panelmill.llm.lm_scoring import score_texts
 from panelmill.llm.mixing import Recipe, mix_accounts
+from panelmill.llm.packing import Packing, pack_documents
 from panelmill.llm.quality import BASE_RULES, judge_quality
 from panelmill.llm.text import lower_ascii
+from panelmill.llm.token_counts import count_tokens
+from panelmill.llm.tokenization import default_tokenizer_path
+from panelmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from panelmill.sources.inputs import read_input
 
 MIX = Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
+PACKING = Packing(window=2048, end_id=1)
+TOXIC_FROM = 0.7
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +37,45 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_documents(spark, data_dir)).select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a training sequence."""
+    counts = count_tokens(read_documents(spark, data_dir), default_tokenizer_path())
+    return counts.withColumn("over_limit", F.col("n_tokens") > PACKING.window)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that are within one edit of an earlier line, and how many it lost."""
     deduplicated = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     return deduplicated.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text")
 
 
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = pack_documents(read_documents(spark, data_dir), default_tokenizer_path(), PACKING)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models of six sevenths of the corpus."""
+    return score_texts(read_documents(spark, data_dir), held_out=in_fold(7, 2))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier for ``docs``. A third of the ids is held out; the other labels give the examples and the prior."""
+    labels = read_input(spark, data_dir, "labels").where(~in_fold(3, 1))
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    return fit_toxicity(docs.where(~in_fold(3, 1)), labels.where("toxic = 1"), prior)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out of training."""
+    docs = read_documents(spark, data_dir)
+    scores = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(3, 1).alias("held_out"), "score", predicted)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names one of the four common licences, and the labels of all wordings found in it."""
 
@@ -57,3 +99,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that are equal but for the case of A to Z. The latest id of each stays."""
     return exact_duplicates(read_documents(spark, data_dir), normalise=lower_ascii, keep="largest")
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, linked by three quarters of their five-word shingles."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
