@@ -1,4 +1,4 @@
-"""Failures that stop a job. Nothing has been published when one of them is raised."""
+"""Failures that stop a job. The step that raises one has published no figures."""
 
 
 class PanelmillError(Exception):
@@ -23,3 +23,11 @@ class NotStagedError(PanelmillError):
 
 class PublishConflictError(PanelmillError):
     """Another job published to the warehouse after this one opened it."""
+
+
+class NotEnoughHistoryError(PanelmillError):
+    """The reports span too few days to fit a model that predictions were asked of."""
+
+
+class JobStoppedError(PanelmillError):
+    """A job was asked to stop, and gave up the month that it was working on."""

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmill.errors import NotEnoughHistoryError
 from panelmill.functions.cleaning import fill_count
 from panelmill.functions.dates import date_literal
 from panelmill.operators.selection import latest_value
@@ -31,6 +32,13 @@ def county_days(raw: DataFrame) -> DataFrame:
     )
 
 
+def require_history(training: DataFrame) -> DataFrame:
+    """The training examples. Raises :class:`NotEnoughHistoryError` if there are none."""
+    if training.isEmpty():
+        raise NotEnoughHistoryError("to learn from, a county must have reported in two weeks before the last one")
+    return training
+
+
 def weeks_earlier(column: str, weeks: int) -> Column:
     """On rows per county and week: the value that many weeks earlier, or later if negative; null without a row."""
     return F.first(column).over(Window.partitionBy("county_fips").orderBy("week").rangeBetween(weeks, weeks))

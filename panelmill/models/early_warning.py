@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelmill.execution import materialize
 from panelmill.functions.cleaning import clamp_to_zero, fill_count
-from panelmill.models.backtest import PREDICTION_PLACES, county_days, feature_vector, weeks_earlier
+from panelmill.models.backtest import PREDICTION_PLACES, county_days, feature_vector, require_history, weeks_earlier
 from panelmill.operators.ranking import daily_cutoffs, with_cutoff
 from panelmill.plans.metrics import HOTSPOT_RANKS
 
@@ -22,16 +22,16 @@ def hotspot_risk(raw: DataFrame, k: int = HOTSPOT_RANKS) -> DataFrame:
 
     ``hotspot_now`` is its standing on the cut-off and ``hotspot_soon`` what came of it. The features measure a
     county against each day's entry bar, not in cases, so what was learnt in one wave carries over to the next.
+
+    Raises :class:`NotEnoughHistoryError` if there are counties to judge but no week to learn from.
     """
     examples = materialize(_examples(raw, k))
     training, current = examples.where("week >= 1"), examples.where("week = 0")
-    total, positive = training.agg(F.count("*"), F.count_if("hotspot_soon")).first()
-    if 0 < positive < total:
-        model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
+    if current.isEmpty():
+        scored = current.withColumn("risk", F.lit(None).cast("double"))
     else:
-        logger.warning("History holds only one outcome, or none; giving every county the same risk")
-        scored = current.withColumn("risk", F.lit((positive + 1) / (total + 2)))
+        model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(require_history(training))
+        scored = model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
     risk = F.round("risk", PREDICTION_PLACES).alias("risk")
     risks = scored.select("county_fips", "hotspot_now", "hotspot_soon", risk)
     logger.info("Held-out area under the ROC curve: %s", held_out_auc(risks))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from panelmill.execution import broadcast_if_small, materialize
 from panelmill.functions.cleaning import clamp_to_zero, fill_count
-from panelmill.models.backtest import PREDICTION_PLACES, WEEK_DAYS, county_days, feature_vector, weeks_earlier
+from panelmill.models.backtest import (
+    PREDICTION_PLACES,
+    WEEK_DAYS,
+    county_days,
+    feature_vector,
+    require_history,
+    weeks_earlier,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -19,16 +26,17 @@ def forecast_cases(raw: DataFrame) -> DataFrame:
     One regression is fitted to the history of all counties. It predicts next week's change on a log scale, so that
     large and small counties teach it alike, from the county's changes over the last weeks, the shape of its last
     week, and the mean change in its state, which is far less noisy than its own.
+
+    Raises :class:`NotEnoughHistoryError` if there are counties to forecast but no week to learn from.
     """
     examples = _examples(raw)
     # A county that vanishes tells nothing about the course of cases, and would drag every forecast down.
     training = examples.where("week >= 1 AND label IS NOT NULL")
     current = examples.where("week = 0")
-    if training.isEmpty():
-        logger.warning("There are not two weeks of history to learn from; forecasting no change")
-        predicted = current.withColumn("prediction", F.lit(0.0))
+    if current.isEmpty():
+        predicted = current.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(current)
+        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(require_history(training)).transform(current)
     cases = clamp_to_zero(F.expm1(F.col("level") + F.col("prediction")))
     forecast = predicted.select(
         "county_fips", "last_week_cases", "actual_cases", F.round(cases, PREDICTION_PLACES).alias("predicted_cases")

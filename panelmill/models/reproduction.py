@@ -15,8 +15,6 @@ from panelmill.operators.panel import fill_calendar
 
 # The paper's gamma prior, whose mean and deviation are both 5.
 PRIOR_SHAPE, PRIOR_RATE = 1.0, 0.2
-# With fewer cases in a window the estimate is mostly the prior, so none is given.
-MIN_CASES = 12
 
 
 def serial_interval(mean: float, deviation: float, days: int) -> tuple[float, ...]:
@@ -30,11 +28,15 @@ def serial_interval(mean: float, deviation: float, days: int) -> tuple[float, ..
 SERIAL_INTERVAL = serial_interval(mean=4.7, deviation=2.9, days=14)
 
 
-def reproduction_numbers(raw: DataFrame, shares: Sequence[float] = SERIAL_INTERVAL, window_days: int = 7) -> DataFrame:
-    """Each state's ``reproduction_number`` and its ``standard_error`` over the window ending on each calendar day.
+def reproduction_numbers(
+    raw: DataFrame, shares: Sequence[float] = SERIAL_INTERVAL, window_days: int = 7, min_cases: int = 12
+) -> DataFrame:
+    """Each state's ``reproduction_number`` and its ``standard_error`` on every day from its first report to its last.
 
-    It sets the window's cases against the earlier cases that can have caused them, weighted by ``shares``. Silent
-    days and negative counts are 0. A state's series starts once it has the history that the estimate needs.
+    It sets the cases of the window ending that day against the earlier cases that can have caused them, weighted by
+    ``shares``. Silent days and negative counts are 0. The ``status`` is ``short_history`` while those earlier cases
+    lie before the state's first report, so that there is no estimate; ``few_cases`` if the window has under
+    ``min_cases``, so that the estimate is mostly the prior; and otherwise ``sound``.
     """
     reported = raw.groupBy("state_name", F.col("report_date").alias("metric_date")).agg(
         F.sum(clamp_to_zero("positive_new_cases")).alias("cases")
@@ -50,11 +52,13 @@ def reproduction_numbers(raw: DataFrame, shares: Sequence[float] = SERIAL_INTERV
             "has_history": F.count("infectious").over(window) == window_days,
         }
     )
-    shape = F.when(F.col("window_cases") >= MIN_CASES, F.col("window_cases") + PRIOR_SHAPE)
-    return windows.where("has_history").select(
+    shape = F.when(F.col("has_history"), F.col("window_cases") + PRIOR_SHAPE)
+    status = F.when(~F.col("has_history"), "short_history").when(F.col("window_cases") < min_cases, "few_cases")
+    return windows.select(
         "state_name",
         "metric_date",
         "window_cases",
         (shape / F.col("rate")).alias("reproduction_number"),
         (F.sqrt(shape) / F.col("rate")).alias("standard_error"),
+        status.otherwise("sound").alias("status"),
     )
