@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.errors import PanelmillError
 from panelmill.functions.dates import months_between
-from panelmill.jobs import ingest, refresh
+from panelmill.jobs import deliveries, ingest, refresh
 from panelmill.jobs.strict_ingest import load_all_or_nothing
 from panelmill.operators import profiling
 from panelmill.operators.selection import date_bounds, head_sample, normalize_nulls
@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 Results = Mapping[str, DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], Results | None]
 
+SPLIT_FILES_HELP = "read each large file with many tasks; refuses a file with line breaks inside quoted cells"
 # Each streaming job by name: how its folder is watched and how it is started.
 STREAMS = {
     "landing": (watch_deliveries, landing.start_file_landing),
@@ -44,20 +45,20 @@ STREAMS = {
 
 
 def load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a bulk CSV feed and rebuild the months that it touches."""
-    feed = Feed(args.feed, args.line_column, args.multiline)
+    """Load a bulk CSV feed and rebuild the months that it changes."""
+    feed = Feed(args.feed, args.line_column, multiline=not args.split_files)
     refresh.process_feed(Warehouse(spark, args.warehouse), feed, on_violation=args.on_violation)
 
 
 def load_files(spark: SparkSession, args: argparse.Namespace) -> Results:
-    """Load a folder of delivered CSV files and rebuild the months that they touch."""
+    """Load a folder of delivered CSV files and rebuild the months that they change."""
     warehouse = Warehouse(spark, args.warehouse)
     refresh.process_deliveries(warehouse, args.folder, spark.read.parquet(args.register), args.on_violation)
-    return {"rejected_files": warehouse.read(ingest.REJECTED_FILES).orderBy("file_id")}
+    return {"rejected_files": warehouse.read(deliveries.REJECTED_FILES).orderBy("file_id")}
 
 
 def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load typed updates from Parquet and rebuild the months that they touch."""
+    """Load typed updates from Parquet and rebuild the months that they change."""
     warehouse, updates = Warehouse(spark, args.warehouse), spark.read.parquet(args.updates)
     if args.all_or_nothing:
         with warehouse.one_release():
@@ -69,8 +70,10 @@ def load_updates(spark: SparkSession, args: argparse.Namespace) -> None:
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild staging and the metric tables for a month or a range of months; by default, those that are stale."""
     warehouse = Warehouse(spark, args.warehouse)
-    months = months_between(args.first, args.last or args.first) if args.first else refresh.stale_months(warehouse)
-    refresh.rebuild_months(warehouse, months, args.on_violation)
+    if args.first:
+        refresh.rebuild_months(warehouse, months_between(args.first, args.last or args.first), args.on_violation)
+    else:
+        refresh.rebuild_stale_months(warehouse, args.on_violation)
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,20 +115,21 @@ def report(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> Results:
-    """Run SQL over the stored tables."""
-    return {"result": run_query(spark, stored_tables(Warehouse(spark, args.warehouse)), args.text, dict(args.param))}
+    """Run SQL over the stored tables, or over a range of their dates."""
+    tables = stored_tables(Warehouse(spark, args.warehouse), first=args.start, last=args.end)
+    return {"result": run_query(spark, tables, args.text, dict(args.param))}
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the three metric tables to a relational database, under their own names."""
-    warehouse = Warehouse(spark, args.warehouse)
+    """Publish the three metric tables to a relational database under their own names, or upsert one month of them."""
+    warehouse, months = Warehouse(spark, args.warehouse), args.month and [args.month]
     for table in METRIC_TABLES:
-        publish_table(warehouse.read(table), Database(args.url), table.name)
+        publish_table(warehouse.read(table, months), Database(args.url), table.name, key=table.key if months else ())
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Profile the columns of any CSV file, and test or search for its keys."""
-    records = read_csv(spark, args.csv, args.multiline)
+    records = read_csv(spark, args.csv, multiline=not args.split_files)
     if args.head:
         records = head_sample(number_lines(records, records.columns), "_line_no", args.head).drop("_line_no")
     rows = normalize_nulls(records)
@@ -152,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(load_feed, writes=True)
     command.add_argument("feed", help="CSV file, or folder of CSV parts")
     command.add_argument("--line-column", help="column in which the export numbers its own records")
-    command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
+    command.add_argument("--split-files", action="store_true", help=SPLIT_FILES_HELP)
 
     command = add(load_files, writes=True)
     command.add_argument("folder", help="folder of files named <file_id>.csv")
@@ -188,15 +192,18 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(sql)
     command.add_argument("text")
     command.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command.add_argument("--start", type=date.fromisoformat, default=date.min, help="read no earlier date")
+    command.add_argument("--end", type=date.fromisoformat, default=date.max, help="read no later date")
 
     command = add(export)
     command.add_argument("url", help="JDBC address; the database's JDBC jar must be on Spark's class path")
+    command.add_argument("--month", type=date.fromisoformat, help="any day of the one month to upsert")
 
     command = add(profile, warehouse=False)
     command.add_argument("csv")
     command.add_argument("--head", type=int, metavar="LINES", help="profile only the first lines")
     command.add_argument("--key", nargs="+", action="append", metavar="COLUMN", help="a candidate; may be repeated")
-    command.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
+    command.add_argument("--split-files", action="store_true", help=SPLIT_FILES_HELP)
     return parser
 
 

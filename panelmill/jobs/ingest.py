@@ -1,12 +1,12 @@
-"""Loading the raw table from the bulk feed, from delivered files and from typed updates.
+"""Loading the raw table from the bulk feed and from typed updates, and the steps that all loads share.
 
 New keys are inserted. Stored keys take the new numbers and source, even nulls, and keep their names and load time.
-Only the months that a load touches are rewritten, and loading the same input again changes nothing.
+Only the months in which a row changes are rewritten, so loading the same input again writes nothing.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelmill.errors import EmptyLoadError
-from panelmill.execution import broadcast_if_small, cached, materialize, run_together
+from panelmill.execution import cached, materialize, run_together
 from panelmill.functions.dates import audit_stamp, month_of
 from panelmill.operators.constraints import OnViolation, accepted, enforce, refused
-from panelmill.operators.selection import drop_null_keys, filter_months
+from panelmill.operators.selection import drop_null_keys, filter_months, months_present
 from panelmill.operators.versions import keep_last, split_touched, upsert_partial
 from panelmill.plans import intake, quality
-from panelmill.plans.deliveries import check_files, file_records
 from panelmill.schema import FIGURES, KEY, RAW, RAW_COLUMNS, SORT_KEY, TEXT_COLUMNS, UPDATE_COLUMNS, Table
-from panelmill.session import SMALL_FILE_SETTINGS, session_defaults
-from panelmill.sources.deliveries import read_deliveries
-from panelmill.sources.feed import Feed, read_feed
+from panelmill.sources.feed import Feed, read_feed_in_order
 from panelmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,9 +31,17 @@ MAX_MONTHS_PER_TASK = 12
 
 FEED_QUARANTINE = Table(
     "feed_quarantine",
-    "Feed lines that the raw table refused, with their reasons",
-    {"feed_path": "string", "line_no": "bigint", **TEXT_COLUMNS, "reasons": "string"},
-    ("feed_path", "line_no"),
+    "Feed lines that the raw table refused, with their reasons. A load is known by a digest of its path and content",
+    {
+        "load_digest": "bigint",
+        "loaded_at": "timestamp_ntz",
+        "feed_path": "string",
+        "part": "string",
+        "line_no": "bigint",
+        **TEXT_COLUMNS,
+        "reasons": "string",
+    },
+    ("load_digest", *KEY),
 )
 FEED_VIOLATIONS = Table(
     "feed_violations",
@@ -44,18 +49,6 @@ FEED_VIOLATIONS = Table(
     {"line_no": "bigint", **TEXT_COLUMNS, "reasons": "string"},
     ("line_no",),
 )
-FILE_QUARANTINE = Table(
-    "file_quarantine",
-    "Records of delivered files that the raw table refused, with their reasons",
-    {"file_id": "bigint", "position": "bigint", **TEXT_COLUMNS, "reasons": "string"},
-    ("file_id", "position"),
-)
-REJECTED_FILES = Table(
-    "rejected_files",
-    "Announced files that never came or whose header lacks required columns",
-    {"file_id": "bigint", "file_name": "string", "status": "string", "missing_columns": "string"},
-    ("file_id",),
-)
 UPDATE_QUARANTINE = Table(
     "update_quarantine",
     "Updates that the raw table refused, with their reasons",
@@ -69,21 +62,20 @@ UPDATE_QUARANTINE = Table(
 class LoadResult:
     """What a load did. A key counts once for each load or file that carried it.
 
-    ``quality`` is a bulk feed's row of :func:`panelmill.plans.quality.ingest_quality`.
+    ``unreadable_dates`` counts the records that could not be loaded for their date. ``quality`` is a bulk feed's row of
+    :func:`panelmill.plans.quality.ingest_quality`, and ``months`` are those in which the raw table changed.
     """
 
     rows_per_month: dict[date, int]
     rows_quarantined: int
+    unreadable_dates: int = 0
     quality: Row | None = None
+    months: list[date] = field(default_factory=list)
 
     @property
     def rows_loaded(self) -> int:
         return sum(self.rows_per_month.values())
 
-    @property
-    def months(self) -> list[date]:
-        return sorted(self.rows_per_month)
-
 
 def load_feed(
     warehouse: Warehouse, feed: Feed, ingested_at: datetime | None = None, on_violation: OnViolation = "quarantine"
@@ -92,61 +84,38 @@ def load_feed(
 
     Fails before anything is written if the feed or a required column is missing, or if no line can be loaded.
     """
-    cells = intake.feed_cells(read_feed(warehouse.spark, feed), feed.null_spellings)
-    # One shuffle by key serves both the quality report and the deduplication.
-    per_key = keep_last(cells, SORT_KEY, "line_no", **quality.key_tallies(cells))
-    with cached(_checked(per_key.withColumn("null_cells", quality.null_key_cells()))) as lines:
+    cells = intake.feed_cells(read_feed_in_order(warehouse.spark, feed), feed.null_spellings, order="place")
+    # One shuffle by key serves the quality report, the deduplication and, on the date's text, the upsert.
+    per_key = keep_last(cells, SORT_KEY, "place", **quality.key_tallies(cells))
+    per_key = per_key.withColumns({"null_cells": quality.null_key_cells(), "date_text": F.col("report_date")})
+    loaded_at = audit_stamp(ingested_at)
+    with cached(check_records(per_key)) as lines:
         report = quality.quality_from_tallies(lines).first()
         _log_quality(report)
-        checked = drop_null_keys(lines, KEY)
-        result = _tally(checked, on_violation, report)
+        result = replace(tally_load(lines, on_violation), quality=report)
         require_rows(result)
-        _store(
-            warehouse,
-            result,
-            accepted(checked).withColumn("ingested_at", audit_stamp(ingested_at)),
-            FEED_QUARANTINE,
-            refused(checked).select(F.lit(feed.path).alias("feed_path"), "line_no", "text.*", "reasons"),
-        )
-    audit_raw(warehouse, result)
-    return result
-
+        checked = drop_null_keys(lines, KEY)
 
-def load_deliveries(
-    warehouse: Warehouse, folder: str, register: DataFrame, on_violation: OnViolation = "quarantine"
-) -> LoadResult:
-    """Upsert the announced files of a folder, with the effect of loading them one by one in ``file_id`` order.
+        def quarantine() -> None:
+            digest = checked.agg(F.bit_xor(F.xxhash64(F.lit(feed.path), *KEY, *FIGURES, "text"))).first()[0]
+            load = {"load_digest": F.lit(digest), "loaded_at": loaded_at, "feed_path": F.lit(feed.path)}
+            bad_lines = refused(checked).select("place.part", "place.line_no", "text.*", "reasons")
+            warehouse.insert_new(FEED_QUARANTINE, bad_lines.withColumns(load))
 
-    ``register`` announces the files with ``file_id``, ``file_name`` and ``received_at``. Those that are absent or
-    lack a required column are listed in :data:`REJECTED_FILES`, and the others load all the same.
-    """
-    spark = warehouse.spark
-    register = register.select("file_id", "file_name", F.col("received_at").alias("ingested_at"))
-    with session_defaults(spark, SMALL_FILE_SETTINGS), cached(read_deliveries(spark, folder)) as delivered:
-        verdicts = register.join(check_files(delivered), "file_id", "left").fillna({"status": "absent"})
-        records = keep_last(drop_null_keys(file_records(delivered), KEY), [*SORT_KEY, "file_id"], "position")
-        announced = records.join(broadcast_if_small(register.drop("file_name")), "file_id")
-        with cached(_checked(announced)) as survivors, warehouse.one_release():
-            checked = drop_null_keys(survivors, KEY)
-            result = _tally(checked, on_violation)
-            warehouse.replace(REJECTED_FILES, verdicts.where("status IN ('absent', 'missing_columns')"))
-            _store(
-                warehouse,
-                result,
-                intake.net_effect(accepted(checked), "file_id"),
-                FILE_QUARANTINE,
-                refused(checked).select("file_id", "position", "text.*", "reasons"),
-            )
+        result = store_load(warehouse, result, accepted(checked).withColumn("ingested_at", loaded_at), quarantine)
+    audit_raw(warehouse, result)
     return result
 
 
 def load_updates(warehouse: Warehouse, updates: DataFrame, on_violation: OnViolation = "quarantine") -> LoadResult:
-    """Upsert any number of loads of typed updates, with the effect of applying them in ``load_id`` order."""
+    """Upsert any number of loads of typed updates, with the effect of applying them in ``load_id`` order.
+
+    An update never displaces a later one, whether that came by a batch load or by the stream.
+    """
     with cached(intake.check_loads(updates)) as checked:
-        result = _tally(checked, on_violation)
         rows = intake.net_effect(accepted(checked).withColumnRenamed("received_at", "ingested_at"), "load_id")
-        _store(warehouse, result, rows, UPDATE_QUARANTINE, refused(checked))
-    return result
+        quarantine = partial(warehouse.insert_new, UPDATE_QUARANTINE, refused(checked))
+        return store_load(warehouse, tally_load(checked, on_violation), rows, quarantine)
 
 
 def import_raw(warehouse: Warehouse, reports: DataFrame, gather: bool = False) -> None:
@@ -155,21 +124,32 @@ def import_raw(warehouse: Warehouse, reports: DataFrame, gather: bool = False) -
     warehouse.replace(RAW, reports.withColumns(untracked), gather=gather)
 
 
-def upsert_raw(warehouse: Warehouse, rows: DataFrame, rows_per_month: Mapping[date, int]) -> None:
-    """Upsert checked rows, one per key, given the months that they lie in and at most how many each has.
+def upsert_raw(warehouse: Warehouse, rows: DataFrame, rows_per_month: Mapping[date, int]) -> list[date]:
+    """Upsert checked rows, one per key, given their months and at most how many each has. Returns the months changed.
 
-    Rows of months that the table does not hold yet are written as they are, without a join.
+    Rows of months that the table does not hold yet are written as they are, without a join. The others are joined on
+    the key that they were grouped by, which is their ``date_text`` if they have one.
     """
-    rows = rows.select(*RAW_COLUMNS)
+    key = ["county_fips", "date_text" if "date_text" in rows.columns else "report_date"]
+    version = "last_update_id" if "last_update_id" in rows.columns else None
+    rows = rows.select(*(name for name in rows.columns if name in (*RAW.columns, *key)))
     revised = rows_per_month.keys() & set(warehouse.months(RAW))
+    added = rows_per_month.keys() - revised
+
+    def write(months: set[date], merged: DataFrame) -> list[date]:
+        whole = merged.unionByName(filter_months(rows, "report_date", added), allowMissingColumns=True)
+        warehouse.replace(RAW, whole, months, gather=len(months) > MAX_MONTHS_PER_TASK)
+        return sorted(months)
+
+    stored = warehouse.read(RAW, revised).withColumn("date_text", F.col("report_date").cast("string"))
+    if not revised:
+        return write(added, stored)
     revisions = filter_months(rows, "report_date", revised)
-    additions = filter_months(rows, "report_date", rows_per_month.keys() - revised)
-    touched, untouched = split_touched(
-        warehouse.read(RAW, revised), revisions, SORT_KEY, at_most=sum(rows_per_month[month] for month in revised)
-    )
-    merged = untouched.unionByName(upsert_partial(touched, revisions, SORT_KEY, FIGURES))
-    whole = merged.unionByName(additions, allowMissingColumns=True)
-    warehouse.replace(RAW, whole, rows_per_month, gather=len(rows_per_month) > MAX_MONTHS_PER_TASK)
+    touched, untouched = split_touched(stored, revisions, SORT_KEY, sum(rows_per_month[month] for month in revised))
+    with cached(upsert_partial(touched, revisions, key, FIGURES, version, changed="changed")) as compared:
+        changed = months_present(compared.where("changed"), "report_date")
+        merged = untouched.unionByName(compared.drop("changed"))
+        return write(added | set(changed), filter_months(merged, "report_date", changed))
 
 
 def list_violations(warehouse: Warehouse, feed_lines: DataFrame) -> DataFrame:
@@ -181,7 +161,8 @@ def list_violations(warehouse: Warehouse, feed_lines: DataFrame) -> DataFrame:
 def require_rows(result: LoadResult) -> None:
     """Raise :class:`EmptyLoadError` unless the load had a row to store."""
     if not result.rows_loaded:
-        raise EmptyLoadError(f"no row could be loaded; {result.rows_quarantined} broke a rule")
+        faults = f"{result.rows_quarantined} broke a rule and {result.unreadable_dates} had an unreadable date"
+        raise EmptyLoadError(f"no row could be loaded; {faults}")
 
 
 def audit_raw(warehouse: Warehouse, result: LoadResult) -> DataFrame:
@@ -196,28 +177,40 @@ def audit_raw(warehouse: Warehouse, result: LoadResult) -> DataFrame:
     return audit
 
 
-def _checked(cells: DataFrame) -> DataFrame:
+def check_records(cells: DataFrame) -> DataFrame:
     """Typed and checked rows. Only refused ones keep their ``text``, which halves what is cached."""
     return intake.check_cells(cells).withColumn("text", F.when(F.col("reasons") != "", F.col("text")))
 
 
-def _tally(checked: DataFrame, on_violation: OnViolation, report: Row | None = None) -> LoadResult:
-    enforce(checked, on_violation)
+def tally_load(checked: DataFrame, on_violation: OnViolation) -> LoadResult:
+    """Apply the policy to checked rows and count them. Rows with a null date or code are left out.
+
+    Rows from text stand for a number of ``lines``, and break a rule if their date is unreadable.
+    """
+    from_text = "text" in checked.columns
+    undated = F.when(intake.has_unreadable_date(), F.col("lines")).otherwise(0) if from_text else F.lit(0)
+    judged = checked.withColumn("undated", undated).where((quality.null_key_cells() == 0) | (F.col("undated") > 0))
+    enforce(judged, on_violation)
     # Refused rows reach no month, so they are counted under null.
     destination = F.when(F.col("reasons") == "", month_of("report_date"))
-    counts = dict(checked.groupBy(destination).count().collect())
-    rows_quarantined = counts.pop(None, 0)
-    return LoadResult(counts, rows_quarantined, report)
+    counts = judged.groupBy(destination).agg(F.count("report_date"), F.sum("undated")).collect()
+    rows_per_month = {month: rows for month, rows, _ in counts}
+    rows_quarantined, unreadable_dates = rows_per_month.pop(None, 0), sum(lines for *_, lines in counts)
+    if unreadable_dates:
+        logger.warning("%d records are not loaded because their date is not a real yyyy-MM-dd date", unreadable_dates)
+    return LoadResult(rows_per_month, rows_quarantined, unreadable_dates)
 
 
-def _store(warehouse: Warehouse, result: LoadResult, rows: DataFrame, quarantine: Table, bad_rows: DataFrame) -> None:
+def store_load(warehouse: Warehouse, result: LoadResult, rows: DataFrame, quarantine: Callable[[], None]) -> LoadResult:
+    """Upsert a load's ``rows`` and ``quarantine`` its bad ones, side by side and in one release."""
     writes = [partial(upsert_raw, warehouse, rows, result.rows_per_month)]
     if result.rows_quarantined:
-        writes.append(partial(warehouse.upsert, quarantine, bad_rows))
-        logger.warning("%d rows go to %s", result.rows_quarantined, quarantine.name)
+        writes.append(quarantine)
+        logger.warning("%d rows break a rule and are quarantined", result.rows_quarantined)
     with warehouse.one_release():
-        run_together(warehouse.spark, *writes)
-    logger.info("Loaded %d rows into %d months", result.rows_loaded, len(result.months))
+        months, *_ = run_together(warehouse.spark, *writes)
+    logger.info("Loaded %d rows, which changed %d months", result.rows_loaded, len(months))
+    return replace(result, months=months)
 
 
 def _log_quality(report: Row) -> None:

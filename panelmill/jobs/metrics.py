@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelmill.errors import NotStagedError
 from panelmill.execution import materialize, run_together
-from panelmill.functions.dates import audit_stamp, months_of
+from panelmill.functions.dates import audit_stamp
 from panelmill.jobs.staging import unstaged_months, validate_months
 from panelmill.plans import metrics
 from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STAGING, STATE_METRICS, Table
@@ -28,8 +28,7 @@ def refresh_metrics(warehouse: Warehouse, months: Months = None, tables: Sequenc
 
     Raises :class:`NotStagedError` instead of publishing metrics that would lag behind the raw table.
     """
-    behind = [month for month in unstaged_months(warehouse) if months is None or month in months_of(months)]
-    if behind:
+    if behind := unstaged_months(warehouse, among=months):
         raise NotStagedError(f"stage these months first: {', '.join(f'{month:%Y-%m}' for month in behind)}")
     store_metrics(warehouse, warehouse.read(STAGING, months), months, tables)
 

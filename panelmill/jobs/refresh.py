@@ -1,18 +1,21 @@
 """Jobs that carry data through several layers. Each publishes its layers together, so they always agree."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelmill.execution import materialize
-from panelmill.functions.dates import audit_stamp, months_of
-from panelmill.jobs.ingest import LoadResult, load_deliveries, load_feed, load_updates
+from panelmill.errors import JobStoppedError
+from panelmill.execution import materialize, run_together
+from panelmill.functions.dates import audit_stamp, month_of, months_of
+from panelmill.jobs.deliveries import record_deliveries, require_loaded_file
+from panelmill.jobs.ingest import LoadResult, load_feed, load_updates
 from panelmill.jobs.metrics import refresh_metrics
-from panelmill.jobs.staging import stage_months, unstaged_months
+from panelmill.jobs.staging import check_consistency, stage_months, unstaged_months
 from panelmill.operators.constraints import OnViolation
-from panelmill.operators.selection import filter_months, months_present
+from panelmill.operators.selection import drop_null_keys, filter_months
 from panelmill.schema import METRIC_TABLES, RAW, STAGING, Table
 from panelmill.sources.feed import Feed
 from panelmill.sources.warehouse import Warehouse
@@ -38,7 +41,7 @@ def rebuild_months(
         return
     with warehouse.one_release():
         stage_months(warehouse, warehouse.read(RAW, months) if raw is None else raw, months, on_violation)
-        refresh_metrics(warehouse, months)
+        run_together(warehouse.spark, lambda: refresh_metrics(warehouse, months), lambda: check_consistency(warehouse))
 
 
 def stale_months(warehouse: Warehouse) -> list[date]:
@@ -47,10 +50,24 @@ def stale_months(warehouse: Warehouse) -> list[date]:
     return sorted({*unstaged_months(warehouse), *unmeasured})
 
 
+def rebuild_stale_months(warehouse: Warehouse, on_violation: OnViolation = "quarantine") -> list[date]:
+    """Find the :func:`stale_months`, rebuild and publish them one by one, and return them.
+
+    After a stop the finished months stay done and the others stay stale.
+    """
+    months = stale_months(warehouse)
+    for month in months:
+        with warehouse.one_release():
+            stage_months(warehouse, warehouse.read(RAW, [month]), [month], on_violation)
+            refresh_metrics(warehouse, [month])
+    check_consistency(warehouse)
+    return months
+
+
 def process_feed(
     warehouse: Warehouse, feed: Feed, ingested_at: datetime | None = None, on_violation: OnViolation = "quarantine"
 ) -> LoadResult:
-    """Load a bulk feed and rebuild the months that it touches, from the CSV to the metric tables."""
+    """Load a bulk feed and rebuild the months that it changes, from the CSV to the metric tables."""
     with warehouse.one_release():
         result = load_feed(warehouse, feed, ingested_at, on_violation)
         rebuild_months(warehouse, result.months, on_violation)
@@ -60,15 +77,16 @@ def process_feed(
 def process_deliveries(
     warehouse: Warehouse, folder: str, register: DataFrame, on_violation: OnViolation = "quarantine"
 ) -> LoadResult:
-    """Load a folder of delivered files and rebuild the months that they touch."""
+    """Load a folder of delivered files and rebuild the months that they change. Fails if none loads a row."""
     with warehouse.one_release():
-        result = load_deliveries(warehouse, folder, register, on_violation)
+        result = record_deliveries(warehouse, folder, register, on_violation)
         rebuild_months(warehouse, result.months, on_violation)
+    require_loaded_file(warehouse, register)
     return result
 
 
 def process_updates(warehouse: Warehouse, updates: DataFrame, on_violation: OnViolation = "quarantine") -> LoadResult:
-    """Load late and corrected reports and rebuild the months that they touch.
+    """Load late and corrected reports and rebuild the months that they change.
 
     No metric looks beyond its own month, so the result equals a full rebuild.
     """
@@ -79,21 +97,36 @@ def process_updates(warehouse: Warehouse, updates: DataFrame, on_violation: OnVi
 
 
 def catch_up(
-    warehouse: Warehouse, requests: DataFrame, max_runs: int | None = None, raw: DataFrame | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    max_runs: int | None = None,
+    raw: DataFrame | None = None,
+    must_stop: Callable[[int], bool] = lambda run_id: False,
 ) -> list[date]:
-    """Work off the open refresh requests, or the first ``max_runs`` by ``run_id``, and return the months rebuilt.
+    """Work off the open refresh requests, or the first ``max_runs``, in ``run_id`` order. Returns the months rebuilt.
+
+    A request asks for the month of its ``execution_date``. A month's tables depend only on its raw rows, so its first
+    open request serves the later ones too. Each month is published by itself, with the record of its requests: after a
+    stop or a failure, a request is either done and skipped, or open and redone.
 
-    A request asks for the month of its ``execution_date``. A month's tables depend only on its raw rows, so the
-    open requests are served together, each month once. They are recorded as finished in the release that holds
-    their months: after a stop, a request is either done and skipped, or open and redone.
+    ``must_stop`` is asked, with the run's id, when a month is staged and its metrics are not begun; it lets a scheduler
+    keep to a deadline. If it says so, that month is given up with :class:`JobStoppedError`.
     """
     unfinished = requests.join(warehouse.read(FINISHED_RUNS).select("run_id"), "run_id", "left_anti")
     runs = materialize(unfinished if max_runs is None else unfinished.orderBy("run_id").limit(max_runs))
-    months = months_present(runs, "execution_date")
-    if months:
+    per_month = drop_null_keys(runs, ["execution_date"]).groupBy(month_of("execution_date")).agg(F.min("run_id"))
+    first_runs = dict(per_month.collect())
+    months = sorted(first_runs, key=first_runs.get)
+    for month in months:
         with warehouse.one_release():
-            rebuild_months(warehouse, months, raw=raw)
-            warehouse.append(FINISHED_RUNS, runs.withColumn("finished_at", audit_stamp()))
+            stage_months(warehouse, warehouse.read(RAW, [month]) if raw is None else raw, [month])
+            if must_stop(first_runs[month]):
+                raise JobStoppedError(f"stopped in run {first_runs[month]}, which is still open")
+            served = filter_months(runs, "execution_date", [month]).withColumn("finished_at", audit_stamp())
+            refresh_metrics(warehouse, [month])
+            warehouse.append(FINISHED_RUNS, served)
+    if months:
+        check_consistency(warehouse)
     return months
 
 

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelmill.execution import materialize, run_together
-from panelmill.functions.dates import month_of, months_between
+from panelmill.functions.dates import month_of, months_between, months_of
 from panelmill.operators.constraints import OnViolation, enforce
 from panelmill.operators.selection import date_bounds, filter_months, month_rows
 from panelmill.plans import quality
@@ -50,9 +51,38 @@ def stage_months(
         )
 
 
-def unstaged_months(warehouse: Warehouse) -> list[date]:
-    """The months whose stored raw rows have changed since they were last staged."""
-    return warehouse.outdated_months(RAW, derived=[STAGING, STAGING_QUARANTINE])
+def unstaged_months(warehouse: Warehouse, among: Sequence[date] | None = None) -> list[date]:
+    """The months, of all or ``among`` some, whose stored raw rows differ from those that were last staged.
+
+    Only months that have been written since are compared, by a checksum, with the release that staged them.
+    """
+    written = warehouse.outdated_months(RAW, derived=[STAGING, STAGING_QUARANTINE])
+    suspects = [month for month in written if among is None or month in months_of(among)]
+    return [month for month in suspects if not _same_raw_rows(warehouse, written[month], month)]
+
+
+def _same_raw_rows(warehouse: Warehouse, release: int, month: date) -> bool:
+    def checksum(rows: DataFrame) -> Row:
+        # A hash skips nulls, so where they stand is hashed too.
+        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*RAW_COLUMNS, *map(F.isnull, RAW_COLUMNS)))).first()
+
+    if not 0 < release <= warehouse.release:
+        return False
+    try:
+        staged_from = Warehouse(warehouse.spark, warehouse.root, release).read(RAW, [month])
+    except AnalysisException as error:
+        # A retention policy has removed what there was to compare with.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return checksum(staged_from) == checksum(warehouse.read(RAW, [month]))
+
+
+def check_consistency(warehouse: Warehouse) -> int:
+    """Count the rows of the whole staging table that have more deaths than cases, and warn if there are any."""
+    if inconsistent := quality.inconsistent_rows(warehouse.read(STAGING)).count():
+        logger.warning("The whole staging table has %d rows with more deaths than cases", inconsistent)
+    return inconsistent
 
 
 def validate_months(warehouse: Warehouse, months: Sequence[date], totals: DataFrame) -> DataFrame:
@@ -94,4 +124,8 @@ def backfill(warehouse: Warehouse, raw: DataFrame, first: date | None = None, la
         first, last = first or earliest, last or latest
     months = months_between(first, last) if first and last else []
     stage_months(warehouse, raw, months)
-    return validate_months(warehouse, months, daily_totals(warehouse.read(STAGING, months)))
+    totals = daily_totals(warehouse.read(STAGING, months))
+    summary, _ = run_together(
+        warehouse.spark, lambda: validate_months(warehouse, months, totals), lambda: check_consistency(warehouse)
+    )
+    return summary

@@ -28,7 +28,7 @@ LOAD_LEDGER = Table(
 
 
 def load_all_or_nothing(warehouse: Warehouse, updates: DataFrame) -> list[date]:
-    """Apply the loads that the ledger does not know yet, in ``load_id`` order, and return the months touched.
+    """Apply the loads that the ledger does not know yet, in ``load_id`` order, and return the months changed.
 
     A load ends up ``committed``, ``rolled_back`` or ``empty``. Its fate depends on its own rows only, so all loads
     are judged in one pass and the committed ones applied in one upsert, however many there are.
@@ -43,12 +43,12 @@ def load_all_or_nothing(warehouse: Warehouse, updates: DataFrame) -> list[date]:
             new_keys = rows.join(warehouse.read(RAW, months), list(SORT_KEY), "left_anti")
             ledger = _ledger(pending, verdicts, new_keys)
             with warehouse.one_release():
-                run_together(
+                changed, _ = run_together(
                     warehouse.spark,
                     lambda: upsert_raw(warehouse, rows, months),
                     lambda: warehouse.append(LOAD_LEDGER, ledger),
                 )
-    return list(months)
+    return changed
 
 
 def _ledger(pending: DataFrame, verdicts: DataFrame, new_keys: DataFrame) -> DataFrame:

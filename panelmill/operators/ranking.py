@@ -19,12 +19,9 @@ def rank_from_counts(date_column: str, value: str, holders: str) -> Column:
     return F.coalesce(F.sum(holders).over(greater), F.lit(0)) + 1
 
 
-def value_ranks(
-    rows: DataFrame, date_column: str, value: str, k: int | None = None, weight: str | None = None
-) -> DataFrame:
-    """The ``rank`` and ``holders`` of each date's distinct values, or of its top ``k``. Rows count ``weight`` times."""
-    holders = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(date_column, value).agg(holders.alias("holders")).where("holders > 0")
+def value_ranks(rows: DataFrame, date_column: str, value: str, k: int | None = None) -> DataFrame:
+    """The ``rank`` and ``holders`` of each date's distinct values, or of its top ``k``."""
+    counts = rows.groupBy(date_column, value).agg(F.count("*").alias("holders"))
     rank = rank_from_counts(date_column, value, "holders")
     if k is None:
         return counts.withColumn("rank", rank)

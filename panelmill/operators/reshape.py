@@ -1,11 +1,13 @@
-"""Matrices and shares for charts."""
+"""Matrices, shares and running totals."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+RUNNING_RANGES = 1024
+
 
 def pivot(
     rows: DataFrame, index: Sequence[str], across: str, value: str, headings: Mapping[Any, str], fill: int | None = None
@@ -24,3 +26,22 @@ def pivot(
 def share_of_total(counts: DataFrame, count: str) -> DataFrame:
     """Add each slice's ``share`` of the summed ``count``. Meant for the few slices of a chart."""
     return counts.withColumn("share", F.try_divide(count, F.sum(count).over(Window.partitionBy())))
+
+
+def running_totals(rows: DataFrame, order: str, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Replace each column of ``totals`` by its sum, minimum or maximum over the rows up to this one.
+
+    ``order`` is a unique whole number. Its span is cut into ranges that are windowed apart, and each range starts with
+    a row that carries in the totals of those before it, so no task sees all rows.
+    """
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: total(name).over(window) for name, total in totals.items()}
+
+    first, last = rows.agg(F.min(order), F.max(order)).fillna(0).first()
+    ranged = rows.withColumn("_range", F.expr(f"{order} div {(last - first) // RUNNING_RANGES + 1}"))
+    per_range = ranged.groupBy("_range").agg(*(total(name).alias(name) for name, total in totals.items()))
+    carried = per_range.withColumns(over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
+    together = ranged.unionByName(carried, allowMissingColumns=True)
+    running = together.withColumns(over(Window.partitionBy("_range").orderBy(order)))
+    return running.where(F.isnotnull(order)).drop("_range")

@@ -39,21 +39,37 @@ def upsert_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
     return kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
 
 
-def upsert_partial(stored: DataFrame, rows: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
+def upsert_partial(
+    stored: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    update: Sequence[str],
+    version: str | None = None,
+    changed: str | None = None,
+) -> DataFrame:
     """Insert new keys; for present keys overwrite only the ``update`` columns, even with nulls.
 
-    ``rows`` has each key once. Stored columns that it lacks are kept, and are null in inserted rows.
+    ``rows`` has each key once. Stored columns that it lacks are kept, and are null in inserted rows. A ``version``
+    column is overwritten too, and a row whose version is lower than the stored one changes nothing. ``changed`` names
+    a further column that tells whether a row is new or differs from the stored one.
     """
     old = stored.withColumn("_is_stored", F.lit(True)).alias("old")
     new = rows.withColumn("_is_loaded", F.lit(True)).alias("new")
+    applies, overwritten = F.isnotnull("_is_loaded"), [*update, version] if version else update
+    if version:
+        applies &= F.expr(f"(new.{version} < old.{version}) IS NOT TRUE")
 
     def merged(name: str) -> Column:
         if name in keys or name not in rows.columns:
             return F.col(name)
-        take_new = F.isnotnull("_is_loaded") if name in update else F.isnull("_is_stored")
+        take_new = applies if name in overwritten else F.isnull("_is_stored")
         return F.when(take_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
-    return old.join(new, list(keys), "full").select(*map(merged, stored.columns))
+    columns = list(map(merged, stored.columns))
+    if changed:
+        same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in overwritten))
+        columns.append((F.isnull("_is_stored") | applies & ~same).alias(changed))
+    return old.join(new, list(keys), "full").select(*columns)
 
 
 def split_touched(

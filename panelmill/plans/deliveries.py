@@ -16,12 +16,13 @@ def _required() -> Column:
 def check_files(deliveries: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``status``, size, missing header names and number of extra ones.
 
-    The status is the first that applies of ``absent``, ``missing_columns``, ``no_rows`` and ``ok``.
+    The status is the first that applies of ``absent``, ``bad_name``, ``missing_columns``, ``no_rows`` and ``ok``.
     """
     content, required = F.col("content"), _required()
     missing = F.array_except(required, "header")
     status = (
         F.when(content.isNull(), "absent")
+        .when(F.isnull("file_id"), "bad_name")
         .when(F.array_size(missing) > 0, "missing_columns")
         .when(csv_text.has_data_records(content), "ok")
         .otherwise("no_rows")
@@ -36,13 +37,13 @@ def check_files(deliveries: DataFrame) -> DataFrame:
 
 
 def file_records(deliveries: DataFrame) -> DataFrame:
-    """``file_id``, ``position`` from 1 and the nine text cells of every record of the files with a valid header.
+    """``file_id``, ``position`` from 1 and the nine text cells of each record of the files with an id and a header.
 
     Cells are bound through each file's own header. Missing cells, and those that a short record lacks, are null.
     """
     content = F.col("content")
     places = F.array(*(F.array_position("header", name).cast("int") for name in FEED_HEADER))
-    headed = deliveries.withColumn("header", csv_text.header_cells(content))
+    headed = deliveries.where("file_id IS NOT NULL").withColumn("header", csv_text.header_cells(content))
     placed = evaluate_once(headed.select("file_id", "content", places.alias("places")))
     records = placed.where(~F.array_contains("places", 0)).select(
         "file_id", "places", F.posexplode(csv_text.records(content)).alias("position", "record")

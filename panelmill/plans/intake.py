@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.execution import evaluate_once
-from panelmill.functions.cells import NULL_SPELLINGS, parse_count, parse_date
+from panelmill.functions.arithmetic import sum_or_zero
+from panelmill.functions.cells import NULL_SPELLINGS, null_if_missing, parse_count, parse_date
 from panelmill.operators.constraints import Rules, check_constraints, refused
 from panelmill.operators.selection import (
     conform_columns,
@@ -25,9 +26,9 @@ from panelmill.schema import FEED_HEADER, FIGURES, KEY, NAMES, NUMBERS, REPORT_C
 FEED_COLUMNS = {header.lower(): column for header, column in FEED_HEADER.items()}
 
 
-def feed_cells(feed: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
-    """``line_no`` and the feed's nine cells under the report column names: still text, with missing ones null."""
-    return normalize_nulls(conform_columns(feed, FEED_COLUMNS, keep=["line_no"]), null_spellings)
+def feed_cells(feed: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS, order: str = "line_no") -> DataFrame:
+    """``order`` and the feed's nine cells under the report column names: still text, with missing ones null."""
+    return normalize_nulls(conform_columns(feed, FEED_COLUMNS, keep=[order]), null_spellings)
 
 
 def type_cells(cells: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def _unreadable(names: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"INT(text.{name} IS NOT NULL AND {name} IS NULL)" for name in names))
 
 
+def has_unreadable_date() -> Column:
+    """On the rows of :func:`type_cells`: whether the date is there but is no real ``yyyy-MM-dd`` date."""
+    return _unreadable(["report_date"]) > 0
+
+
 def report_rules() -> Rules:
     """What the raw table refuses in a typed row. Negative daily counts are corrections and pass."""
     return {
@@ -56,7 +62,7 @@ def check_cells(cells: DataFrame) -> DataFrame:
     typed = report_rules()
     rules = {
         "null_date": F.isnull("text.report_date"),
-        "bad_date": _unreadable(["report_date"]) > 0,
+        "bad_date": has_unreadable_date(),
         "null_code": typed["null_code"],
         "null_state": typed["null_state"],
         "bad_number": _unreadable(NUMBERS) > 0,
@@ -96,10 +102,28 @@ def check_loads(updates: DataFrame) -> DataFrame:
 def net_effect(rows: DataFrame, load: str) -> DataFrame:
     """What successive loads amount to, as one row per key, so that any number of them takes a single upsert.
 
-    Names and ``ingested_at`` come from the key's ``first_load``, the figures from its ``last_load``.
+    Names and ``ingested_at`` come from the key's ``first_load``, the figures from its ``last_load``, and so does the
+    ``last_update_id`` of rows that have an ``update_id``.
     """
     ordered = rows.withColumns({"first_load": F.col(load), "last_load": F.col(load)})
-    return first_and_last(ordered, SORT_KEY, ["first_load", *NAMES, "ingested_at"], ["last_load", *FIGURES])
+    last = ["last_load", *FIGURES, *({"update_id"} & set(rows.columns))]
+    effect = first_and_last(ordered, SORT_KEY, ["first_load", *NAMES, "ingested_at"], last)
+    return effect.withColumnRenamed("update_id", "last_update_id")
+
+
+def control_totals(feed: DataFrame, raw: DataFrame) -> DataFrame:
+    """For each ``report_day`` of a feed, or ``missing`` or ``unreadable``: its records beside what ``raw`` holds."""
+    per_text = feed.groupBy(null_if_missing(F.col("report_date")).alias("text")).count()
+    text = F.col("text")
+    day = F.when(text.isNull(), "missing").when(parse_date(text).isNull(), "unreadable").otherwise(text)
+    records = per_text.groupBy(day.alias("report_day")).agg(F.sum("count").alias("records"))
+    stored = raw.groupBy("report_date").agg(
+        F.count("*").alias("stored_rows"),
+        sum_or_zero("positive_new_cases").alias("new_cases"),
+        sum_or_zero("death_new_count").alias("new_deaths"),
+    )
+    stored = stored.withColumn("report_day", F.col("report_date").cast("string")).drop("report_date")
+    return records.join(stored, "report_day", "left").fillna(0)
 
 
 def line_fates(feed: DataFrame, raw: DataFrame) -> DataFrame:

@@ -104,6 +104,11 @@ def constraint_report(updates: DataFrame) -> DataFrame:
     return count_violations(distinct, {name: F.col(name) for name in rules}, KEY)
 
 
+def inconsistent_rows(staged: DataFrame) -> DataFrame:
+    """The staged rows with more deaths than cases."""
+    return staged.where("death_total > positive_total")
+
+
 def staging_summary(totals: DataFrame) -> DataFrame:
     """Per month of the :func:`daily_totals`: its rows, anomalies, deaths above cases, summed counts and mean rate."""
     return totals.groupBy(month_of("metric_date").alias("month_start")).agg(

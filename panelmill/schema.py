@@ -57,8 +57,8 @@ NUMBERS = ("positive_new_cases", "positive_total", "death_new_count", "death_tot
 # What a correction overwrites. Names and load time stay as first stored.
 FIGURES = (*NUMBERS, "data_source")
 
-# The two update ids are set by the streaming upsert only. They say which updates a row's names and figures came
-# from, so that one arriving out of order cannot displace them.
+# The two update ids say which updates a row's names and figures came from, so that one arriving out of order cannot
+# displace them. Only the stream sets the first: names that a batch load stored are final.
 RAW = Table(
     "raw",
     "Reports as loaded, one per date and county",

@@ -17,12 +17,15 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 
 def _with_file_id(delivered: DataFrame) -> DataFrame:
-    file_id = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-    return delivered.select(file_id.alias("file_id"), F.col("content").cast("string"))
+    file_id = F.regexp_extract("_metadata.file_name", r"\A(-?[0-9]+)\.csv\z", 1).try_cast("long")
+    return delivered.select(file_id.alias("file_id"), "_metadata.file_name", F.col("content").cast("string"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id`` and ``content`` of every file in the folder. Spark does not list files of zero bytes."""
+    """``file_id``, ``file_name`` and ``content`` of every CSV file in the folder. Spark lists none of zero bytes.
+
+    The id is null if the file is not named after one.
+    """
     return _with_file_id(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"))
 
 

@@ -24,13 +24,13 @@ RECORDS_PER_PART = 1_000_000
 class Feed:
     """Where a feed lies and how it is written.
 
-    Records count in file order, parts in name order, unless the export numbers them itself in ``line_column``,
-    which saves a pass. For ``multiline`` see :func:`read_csv`.
+    Records count in file order, parts in name order, unless the export numbers them itself in ``line_column``.
+    For ``multiline`` see :func:`read_csv`.
     """
 
     path: str
     line_column: str | None = None
-    multiline: bool = False
+    multiline: bool = True
     null_spellings: tuple[str, ...] = NULL_SPELLINGS
 
 
@@ -38,18 +38,20 @@ def write_feed(lines: DataFrame, path: str) -> Feed:
     """Export ``line_no`` and text cells as a new folder of CSV parts with an upper-case header."""
     headed = spread(lines, "line_no").toDF(*(name.upper() for name in lines.columns))
     headed.write.options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_PART).csv(path)
-    return Feed(path, line_column="LINE_NO", multiline=True)
+    return Feed(path, line_column="LINE_NO")
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Any CSV with a header, every cell as text. Parts whose headers differ fail the read.
+def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Any RFC 4180 CSV with a header, every cell as text. Parts whose headers differ fail the read.
 
-    Set ``multiline`` if quoted cells may hold line breaks. Spark cannot split such files, so a large export of
-    that kind should come in parts.
+    Quoted cells may hold line breaks, so each file is read by one task. Without ``multiline`` Spark splits large files
+    over many tasks; a first pass then makes sure that no record spans lines, and raises :class:`FeedError` if one does.
     """
     size = files.size_in_bytes(spark, path)
     if not size:
         raise FeedError(f"the feed {path} is missing or empty")
+    if not multiline and not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        raise FeedError(f"the feed {path} has a line with unbalanced quotes, so it cannot be split at line breaks")
     logger.info("Reading %.2f MiB from %s", size / 2**20, path)
     return spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
 
@@ -59,10 +61,7 @@ def read_feed(spark: SparkSession, feed: Feed) -> DataFrame:
 
     Raises :class:`FeedError` if the feed or a required column is missing.
     """
-    records = read_csv(spark, feed.path, feed.multiline)
-    required = [*FEED_HEADER, feed.line_column] if feed.line_column else FEED_HEADER
-    if missing := [name for name in required if name not in records.columns]:
-        raise FeedError(f"the feed {feed.path} lacks the columns {', '.join(missing)}")
+    records = _feed_records(spark, feed)
     if feed.line_column:
         numbered = records.select(F.col(feed.line_column).cast("long"), *FEED_HEADER)
     else:
@@ -70,6 +69,30 @@ def read_feed(spark: SparkSession, feed: Feed) -> DataFrame:
     return numbered.toDF("line_no", *(name.lower() for name in FEED_HEADER))
 
 
+def read_feed_in_order(spark: SparkSession, feed: Feed) -> DataFrame:
+    """Like :func:`read_feed`, with a ``place`` that orders the records and takes no pass to count them.
+
+    A place has the record's ``part`` and its ``line_no``. That is null unless the export numbers its records or is one
+    unsplit file, because a task cannot know how many records the others read.
+    """
+    records, part = _feed_records(spark, feed), F.col("_metadata.file_name").alias("part")
+    if feed.line_column:
+        place = F.struct(F.col(feed.line_column).cast("long").alias("line_no"), part)
+    else:
+        in_task = F.monotonically_increasing_id()
+        line_no = F.when(F.lit(feed.multiline and len(records.inputFiles()) == 1), in_task + 1)
+        place = F.struct(part, "_metadata.file_block_start", in_task.alias("in_task"), line_no.alias("line_no"))
+    return records.select(place, *FEED_HEADER).toDF("place", *(name.lower() for name in FEED_HEADER))
+
+
+def _feed_records(spark: SparkSession, feed: Feed) -> DataFrame:
+    records = read_csv(spark, feed.path, feed.multiline)
+    required = [*FEED_HEADER, feed.line_column] if feed.line_column else FEED_HEADER
+    if missing := [name for name in required if name not in records.columns]:
+        raise FeedError(f"the feed {feed.path} lacks the columns {', '.join(missing)}")
+    return records
+
+
 def number_lines(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``_line_no``, counting from 1 in file order, and some ``columns`` of the records that :func:`read_csv` gave.
 

@@ -9,6 +9,7 @@ from panelmill.sources.files import WATCH_OPTIONS
 INPUT_COLUMNS = {
     "raw_reports": RAW_COLUMNS,
     "report_updates": UPDATE_COLUMNS,
+    "daily_loads": UPDATE_COLUMNS,
     "feed_files": {"file_id": "bigint", "file_name": "string", "received_at": "timestamp_ntz", "content": "string"},
     "refresh_runs": {
         "run_id": "bigint",

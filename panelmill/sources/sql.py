@@ -1,17 +1,29 @@
 """Ad-hoc SQL over the stored tables."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelmill.operators.selection import filter_dates
 from panelmill.schema import LAYER_TABLES, Table
 from panelmill.sources.warehouse import Warehouse
 
 
-def stored_tables(warehouse: Warehouse, tables: Iterable[Table] = LAYER_TABLES) -> dict[str, DataFrame]:
-    """The warehouse's tables by name. A condition on their ``month`` column skips the other months' files."""
-    return {table.name: warehouse.read_partitioned(table) for table in tables}
+def stored_tables(
+    warehouse: Warehouse, tables: Iterable[Table] = LAYER_TABLES, first: date = date.min, last: date = date.max
+) -> dict[str, DataFrame]:
+    """The tables by name, with their rows from ``first`` through ``last``. Other months are not even listed.
+
+    A condition on a table's ``month`` column skips further months' files.
+    """
+
+    def in_range(table: Table) -> DataFrame:
+        rows = warehouse.read_partitioned(table, warehouse.months_of_days(table, first, last))
+        return filter_dates(rows, table.date_column, first, last)
+
+    return {table.name: in_range(table) for table in tables}
 
 
 def run_query(

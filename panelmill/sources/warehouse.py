@@ -1,7 +1,8 @@
 """Month-partitioned Parquet tables that are written first and published afterwards.
 
 Overwriting Parquet in place shows readers half a month, and loses the month if the job stops in between. So each
-write goes to a new folder, and a small release file then lists the folders that make up each table::
+write goes to a new folder, and a small release file then lists the folders that make up each table, or the files that
+are left of them::
 
     <root>/<table>/write=<release>-<id>/month=2024-02-01/part-*.parquet
     <root>/releases/00000007.json
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.errors import PublishConflictError
+from panelmill.execution import materialize, sized_hint
 from panelmill.functions.dates import month_of, month_start, months_of
 from panelmill.operators.selection import filter_dates, months_present
 from panelmill.operators.versions import upsert_rows
@@ -29,11 +31,13 @@ from panelmill.sources import files
 # When appends have left a table more small folders than this, they are merged. No row is merged twice.
 MAX_APPENDED_FOLDERS = 32
 _APPENDED = "-appended"
+# Changing a row rewrites its file, so this bounds the cost of one correction.
+ROWS_PER_FILE = 2_000_000
 
 
 def _month(folder: str) -> date | None:
     _, _, month = folder.partition("/month=")
-    return date.fromisoformat(month) if month else None
+    return date.fromisoformat(month[:10]) if month else None
 
 
 def _release(folder: str) -> int:
@@ -67,16 +71,21 @@ class Warehouse:
         """The months in which a partitioned table has rows, in order."""
         return sorted(self._last_written([table]))
 
-    def outdated_months(self, source: Table, derived: Iterable[Table]) -> list[date]:
+    def months_of_days(self, table: Table, first: date, last: date) -> list[date]:
+        """The table's months that the days from ``first`` through ``last`` touch."""
+        return [month for month in self.months(table) if month_start(first) <= month <= last]
+
+    def outdated_months(self, source: Table, derived: Iterable[Table]) -> dict[date, int]:
         """The months that were written to ``source``, or emptied in it, after they were to any ``derived`` table.
 
-        A source that was never written here is kept elsewhere, so none of its months is known to be outdated.
+        Each comes with the release that last wrote it to a derived table, or 0. A source that was never written here
+        is kept elsewhere, so none of its months is known to be outdated.
         """
         if source.name not in self._folders:
-            return []
+            return {}
         written, built = self._last_written([source]), self._last_written(derived)
         changed = {month for month, release in written.items() if release > built.get(month, 0)}
-        return sorted(changed | (built.keys() - written.keys()))
+        return {month: built.get(month, 0) for month in sorted(changed | (built.keys() - written.keys()))}
 
     def read(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
         """The table, or only some months of it; other months are not even listed."""
@@ -84,16 +93,15 @@ class Warehouse:
 
     def read_days(self, table: Table, first: date, last: date) -> DataFrame:
         """The rows from ``first`` through ``last``, read from the months that those days touch."""
-        months = [month for month in self.months(table) if month_start(first) <= month <= last]
-        return filter_dates(self.read(table, months), table.date_column, first, last)
+        return filter_dates(self.read(table, self.months_of_days(table, first, last)), table.date_column, first, last)
 
     def read_partitioned(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
         """Like :meth:`read`, with the partition column ``month``, on which later filters skip whole folders."""
-        folders = self._folders.get(table.name, [])
-        if months is not None:
-            wanted = set(months_of(months))
-            folders = [folder for folder in folders if _month(folder) in wanted]
-        return self._read(table, folders)
+        return self._read(table, self._folders_of(table, months))
+
+    def read_located(self, table: Table, months: Iterable[date] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the ``data_file`` that each row lies in, for :meth:`exchange`."""
+        return self._read(table, self._folders_of(table, months), located=True).drop("month")
 
     def replace(self, table: Table, rows: DataFrame, months: Iterable[date] | None = None, gather: bool = True) -> None:
         """Make ``rows`` the whole content of ``months``, or of the table. A month without rows ends up empty.
@@ -122,6 +130,26 @@ class Warehouse:
         with self.one_release():
             self._folders[table.name] = folders
 
+    def insert_new(self, table: Table, rows: DataFrame) -> None:
+        """Append those of ``rows`` whose key the table does not hold yet. If there are none, nothing is written."""
+        months = months_present(rows, table.date_column) if table.date_column and self.months(table) else None
+        new_rows = materialize(rows.join(self.read(table, months), list(table.key), "left_anti"))
+        if not new_rows.isEmpty():
+            self.append(table, new_rows)
+
+    def exchange(self, table: Table, old_rows: DataFrame, new_rows: DataFrame) -> None:
+        """Take out ``old_rows`` of :meth:`read_located` by rewriting only their files, and add ``new_rows``."""
+        rows_per_file = dict(old_rows.groupBy("data_file").count().collect())
+        old_keys = sized_hint(old_rows.select(*table.key), sum(rows_per_file.values()))
+        neighbours = self._read(table, list(rows_per_file)).drop("month").join(old_keys, list(table.key), "left_anti")
+        broken_up = {file.rpartition("/")[0] for file in rows_per_file} & set(self._folders_of(table))
+        listed = (files.list_names(self.spark, f"{self.root}/{table.name}/{folder}") for folder in broken_up)
+        their_files = [f"{folder}/{name}" for folder, names in zip(broken_up, listed) for name in names]
+        with self.one_release():
+            gone = broken_up | rows_per_file.keys()
+            self._folders[table.name] = [path for path in self._folders_of(table) + their_files if path not in gone]
+            self.append(table, neighbours.unionByName(new_rows.select(*table.columns)))
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace whole rows by the table's key. Months that ``rows`` do not touch stay unwritten."""
         months = months_present(rows, table.date_column) if table.date_column and self.months(table) else None
@@ -161,21 +189,27 @@ class Warehouse:
             return {f"{self.root}/{name}/{folder}" for tables in contents for name in tables for folder in tables[name]}
 
         oldest_kept = max(self.release - max(keep_releases, 1) + 1, 1)
-        return sorted(paths(range(1, oldest_kept)) - paths(range(oldest_kept, self.release + 1)))
+        in_use = paths(range(oldest_kept, self.release + 1))
+        return sorted(paths(range(1, oldest_kept)) - in_use - {path.rpartition("/")[0] for path in in_use})
+
+    def _folders_of(self, table: Table, months: Iterable[date] | None = None) -> list[str]:
+        wanted = None if months is None else set(months_of(months))
+        return [folder for folder in self._folders.get(table.name, []) if wanted is None or _month(folder) in wanted]
 
     def _last_written(self, tables: Iterable[Table]) -> dict[date, int]:
         """Each month that any of the tables holds, and the release that last wrote to it."""
         folders = (folder for table in tables for folder in self._folders.get(table.name, []))
         return {_month(folder): _release(folder) for folder in sorted(folders, key=_release)}
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+    def _read(self, table: Table, folders: list[str], located: bool = False) -> DataFrame:
         columns = table.columns | ({"month": "date"} if table.date_column else {})
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(0).where(F.lit(False)).selectExpr(*nulls)
+            return self.spark.range(0).where(F.lit(False)).selectExpr(*nulls, *["'' AS data_file"] * located)
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns)
+        data_file = "'write=' || substring_index(_metadata.file_path, '/write=', -1) AS data_file"
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns, *[data_file] * located)
 
     def _write(self, table: Table, rows: DataFrame, gather: bool, mark: str = "") -> list[str]:
         """Write rows, as yet unpublished, and return their folders."""
@@ -183,12 +217,12 @@ class Warehouse:
         path = f"{self.root}/{table.name}/{write}"
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         if table.date_column is None:
-            (rows.hint("rebalance") if gather else rows).write.parquet(path)
+            (rows.hint("rebalance") if gather else rows).write.options(maxRecordsPerFile=ROWS_PER_FILE).parquet(path)
             return [write]
         rows = rows.withColumn("month", month_of(table.date_column))
         if gather:
             rows = rows.hint("rebalance", table.date_column).sortWithinPartitions("month", table.date_column)
-        rows.write.partitionBy("month").parquet(path)
+        rows.write.options(maxRecordsPerFile=ROWS_PER_FILE).partitionBy("month").parquet(path)
         partitions = files.list_names(self.spark, path)
         if "month=__HIVE_DEFAULT_PARTITION__" in partitions:
             raise ValueError(f"rows for {table.name} have a null {table.date_column}")

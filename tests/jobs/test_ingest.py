@@ -1,17 +1,31 @@
 """Loading feeds, delivered files and updates. The faulty lines are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from panelmill.errors import ConstraintError, EmptyLoadError
-from panelmill.jobs import ingest
+from panelmill.jobs import deliveries, ingest
 from panelmill.jobs.strict_ingest import LOAD_LEDGER, load_all_or_nothing
 from panelmill.schema import RAW
-from panelmill.session import CACHE_SETTINGS
+from panelmill.session import CACHE_SETTINGS, session_defaults
 from panelmill.sources.feed import Feed, read_feed
 from panelmill.sources.warehouse import Warehouse
-from tests.support import HEADER, LOADED_AT, csv_text, day, frame, line, raw_frame, report, update, update_frame, values
+from tests.support import (
+    HEADER,
+    LOADED_AT,
+    csv_text,
+    day,
+    frame,
+    line,
+    physical_plan,
+    raw_frame,
+    report,
+    update,
+    update_frame,
+    values,
+)
 
 NOW = datetime(2024, 7, 1)
 FEED_LINES = [
@@ -54,7 +68,7 @@ def test_a_feed_is_upserted_and_loading_it_again_changes_nothing(stored, tmp_pat
     assert stored.read(RAW, [day("2024-01-01")]).inputFiles() == january
     quarantined = values(stored.read(ingest.FEED_QUARANTINE), "line_no", "positive_new_cases", "reasons")
     assert quarantined == [(4, "<5", "null_state,bad_number")]
-    assert (result.rows_loaded, result.rows_quarantined) == (2, 1)
+    assert (result.rows_loaded, result.rows_quarantined, result.unreadable_dates, stored.release) == (2, 1, 1, 2)
     assert result.months == [day("2024-03-01"), day("2024-04-01")]
     assert result.quality[:4] == (7, 2, 1, 2)
     assert "key cells are null" in caplog.text and "daily counts are negative" in caplog.text
@@ -68,37 +82,97 @@ def test_a_refused_feed_leaves_the_tables_as_they_were(stored, tmp_path):
     assert stored.latest().release == 1
 
 
+def test_unreadable_dates_are_counted_and_stop_a_strict_load(warehouse, tmp_path, caplog):
+    feed = feed_of(tmp_path, line("2024-03-01"), *(line("03/02/2024", code) for code in ("a", "a", "b", "")))
+    with pytest.raises(ConstraintError, match="bad_date"):
+        ingest.load_feed(warehouse, feed, on_violation="fail")
+    assert ingest.load_feed(warehouse, feed).unreadable_dates == 4
+    assert "4 records are not loaded" in caplog.text
+
+
+def test_the_refused_lines_of_two_feeds_at_one_path_are_both_kept(warehouse, tmp_path):
+    for cases in ("<5", "n/k"):
+        ingest.load_feed(warehouse, feed_of(tmp_path, line("2024-03-01", "good"), line("2024-03-01", "bad", cases)))
+    assert values(warehouse.read(ingest.FEED_QUARANTINE), "line_no", "positive_new_cases") == [(2, "<5"), (2, "n/k")]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_the_last_record_in_file_order_wins_across_parts_and_splits(spark, warehouse, tmp_path, multiline):
+    (folder := tmp_path / "parts").mkdir()
+    for part, numbers in enumerate([range(100), range(100, 3000), range(3000, 3050)]):
+        records = (line("2024-03-01", str(n % 100), str(n)) for n in numbers)
+        (folder / f"part-{part}.csv").write_text(csv_text([HEADER, *records]))
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        ingest.load_feed(warehouse, Feed(str(folder), multiline=multiline))
+    assert values(warehouse.read(RAW), "positive_new_cases") == list(range(2950, 3050))
+
+
+def test_the_rows_of_a_large_feed_are_shuffled_once_and_never_checkpointed(spark, stored, tmp_path, monkeypatch):
+    plans, upsert = [], ingest.upsert_partial
+
+    def explained(*arguments, **options):
+        plans.append(physical_plan(merged := upsert(*arguments, **options)))
+        return merged
+
+    monkeypatch.setattr(ingest, "upsert_partial", explained)
+    # Adaptive execution would merge the partitions of so small a feed, as it does not those of a large one.
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ingest.load_feed(stored, feed_of(tmp_path, *FEED_LINES))
+    stored_side, *feed_side = dict.fromkeys(re.findall(r"Exchange hashpartitioning\(.*?\)", plans[0]))
+    assert "date_text" in stored_side and len(feed_side) == 1 and "ExistingRDD" not in plans[0]
+
+
 def test_violating_lines_are_stored_as_written(spark, warehouse, tmp_path):
     lines = read_feed(spark, feed_of(tmp_path, line("N/A", "NULL", "12.0", death_total="-1"), line("2024-03-01")))
     violations = values(ingest.list_violations(warehouse, lines), "report_date", "positive_new_cases", "reasons")
     assert violations == [("N/A", "12.0", "null_date,null_code,negative_total")]
 
 
-def test_unusable_files_are_listed_and_the_others_load(spark, warehouse, tmp_path):
+def deliver(warehouse, folder, files, announced):
+    folder.mkdir(exist_ok=True)
+    for name, records in files.items():
+        (folder / f"{name}.csv").write_text(csv_text(records))
+    rows = [(file_id, "daily.csv", NOW.replace(day=file_id)) for file_id in announced]
+    register = frame(warehouse.spark, "file_id bigint, file_name string, received_at timestamp_ntz", rows)
+    return deliveries.load_deliveries(warehouse, str(folder), register)
+
+
+def test_unusable_files_are_listed_and_the_others_load(warehouse, tmp_path):
     files = {
         1: [HEADER[::-1], line("2024-03-01", cases="1", county_name="First")[::-1]],
         2: [HEADER[1:], line("2024-03-01", cases="2")[1:]],
-        10: [HEADER, line("2024-03-01", cases="10"), line("2024-03-02", cases="ten")],
+        10: [HEADER, line("2024-03-01", cases="10"), line("2024-03-02", cases="ten"), line("1 March")],
         99: [HEADER, line("2024-03-01", "unannounced")],
+        "daily": [HEADER, line("2024-03-01", "stray")],
     }
-    folder = tmp_path / "deliveries"
-    folder.mkdir()
-    for file_id, records in files.items():
-        (folder / f"{file_id}.csv").write_text(csv_text(records))
-    announced = [(file_id, "daily.csv", NOW.replace(day=file_id)) for file_id in (1, 2, 3, 10)]
-    register = frame(spark, "file_id bigint, file_name string, received_at timestamp_ntz", announced)
 
-    for _ in range(2):
-        ingest.load_deliveries(warehouse, str(folder), register)
+    first, again = (deliver(warehouse, tmp_path / "deliveries", files, announced=(1, 2, 3, 10)) for _ in range(2))
 
     assert raw_rows(warehouse) == [("01001", "First", 10, NOW)]
-    assert values(warehouse.read(ingest.FILE_QUARANTINE), "file_id", "position", "reasons") == [(10, 2, "bad_number")]
-    assert values(warehouse.read(ingest.REJECTED_FILES), "file_id", "status", "missing_columns") == [
+    assert (first.unreadable_dates, again.months) == (1, [])
+    quarantined = values(warehouse.read(deliveries.FILE_QUARANTINE), "file_id", "position", "reasons")
+    assert quarantined == [(10, 2, "bad_number")]
+    assert values(warehouse.read(deliveries.REJECTED_FILES), "file_id", "status", "missing_columns") == [
+        (None, "bad_name", ""),
         (2, "missing_columns", "REPORT_DATE"),
         (3, "absent", None),
     ]
 
 
+def test_a_load_of_nothing_fails_but_is_audited_and_a_mended_file_loads_later(warehouse, tmp_path):
+    with pytest.raises(EmptyLoadError):
+        deliver(warehouse, tmp_path / "monday", {1: [HEADER[1:]], 2: [HEADER]}, announced=(1, 2, 3))
+    deliver(warehouse, tmp_path / "tuesday", {3: [HEADER, line("2024-03-01")]}, announced=(3, 4))
+
+    assert values(warehouse.latest().read(deliveries.REJECTED_FILES), "file_id") == [1, 4]
+    assert values(warehouse.latest().read(deliveries.DELIVERY_AUDIT), "file_id", "status", "table_rows") == [
+        (1, "rejected", 0),
+        (2, "empty", 0),
+        (3, "loaded", 1),
+        (4, "absent", 1),
+    ]
+
+
 @pytest.mark.parametrize("runs", [[(1, 2, 3)], [(1,), (2, 3), (1, 2, 3)]])
 def test_loads_have_the_same_effect_together_in_turn_and_repeated(spark, stored, runs):
     updates = [

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from panelmill.errors import NotStagedError
+from panelmill.errors import JobStoppedError, NotStagedError
 from panelmill.jobs import refresh
 from panelmill.jobs.ingest import import_raw, load_updates
 from panelmill.jobs.metrics import refresh_metrics
@@ -63,6 +63,22 @@ def test_a_correction_rebuilds_only_its_month_yet_equals_a_full_rebuild(spark, b
     assert contents(built) == refreshed
 
 
+def test_loading_the_same_corrections_again_publishes_nothing(spark, built):
+    updates = update_frame(spark, CORRECTION, update(2, "2024-01-31", "1", state_name=None))
+    refresh.process_updates(built, updates)
+    release = built.release
+    assert refresh.process_updates(built, updates).months == []
+    assert built.latest().release == release
+
+
+def test_a_monthly_rebuild_reports_inconsistent_rows_of_all_months(spark, warehouse, caplog):
+    import_raw(warehouse, raw_frame(spark, report(JANUARY, positive_total=None, death_total=3), report(FEBRUARY)))
+    refresh.rebuild_months(warehouse, [JANUARY])
+    caplog.clear()
+    refresh.rebuild_months(warehouse, [FEBRUARY])
+    assert "whole staging table has 1 rows" in caplog.text
+
+
 def test_readers_beside_a_running_refresh_see_all_of_it_or_none(spark, built):
     def february_cases(reader):
         columns = {RAW: "positive_new_cases", STAGING: "positive_new_cases", NATIONAL_METRICS: "new_cases_total"}
@@ -89,7 +105,14 @@ def test_months_that_changed_since_their_rebuild_are_stale_and_out_of_balance(sp
     built.replace(RAW, built.read(RAW, []), [JANUARY])
     assert refresh.stale_months(built) == [JANUARY, FEBRUARY, day("2024-03-01")]
 
-    refresh.rebuild_months(built, refresh.stale_months(built))
+    assert len(refresh.rebuild_stale_months(built)) == 3
+    release = built.release
+    assert (refresh.rebuild_stale_months(built), built.latest().release) == ([], release)
+
+
+def test_a_month_that_was_changed_and_changed_back_is_not_stale(spark, built):
+    for correction in (CORRECTION, update(2, "2024-02-01", "101", 101)):
+        assert load_updates(built, update_frame(spark, correction)).months == [FEBRUARY]
     assert refresh.stale_months(built) == []
 
 
@@ -122,6 +145,19 @@ def test_catching_up_skips_finished_runs_and_redoes_a_stopped_one(spark, loaded)
     assert restarted.read(STAGING).count() == len(REPORTS)
 
 
+def test_a_stop_inside_the_third_run_leaves_the_first_two_done(spark, loaded):
+    march = day("2024-03-01")
+    requests = frame(spark, "run_id bigint, execution_date date", [(1, FEBRUARY), (2, JANUARY), (3, march)])
+    with pytest.raises(JobStoppedError, match="run 3"):
+        refresh.catch_up(loaded, requests, must_stop=lambda run_id: run_id == 3)
+    restarted = loaded.latest()
+    finished = sorted(restarted.read(STAGING).inputFiles())
+
+    assert values(restarted.read(refresh.FINISHED_RUNS).orderBy("finished_at").limit(1), "run_id") == [1]
+    assert refresh.catch_up(restarted, requests) == [march]
+    assert sorted(restarted.read(STAGING).inputFiles()) == finished
+
+
 def test_replacing_a_month_with_nothing_warns(loaded, caplog):
     refresh.replace_months(loaded, RAW, loaded.read(RAW, [FEBRUARY]), [day("2024-01-20")])
     assert loaded.months(RAW) == [FEBRUARY]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelmill.jobs.ingest import import_raw
 from panelmill.sources.database import embedded_database, publish_table, read_table
 from panelmill.sources.sql import run_query, stored_tables
-from tests.support import frame, raw_frame, report, values
+from tests.support import day, frame, raw_frame, report, values
 
 NAMES = ["", "Brae'Lunor", "NORLAND", "Norland", "Norland ", "n" * 3000, "Évrasca"]
 
@@ -38,6 +38,23 @@ def test_a_failed_export_leaves_the_old_content(spark):
     assert values(read_table(spark, database, "totals"), "name") == ["Norland"]
 
 
+def test_an_upsert_replaces_exactly_the_keys_that_it_sends(spark):
+    database = embedded_database(spark)
+    publish_table(totals(spark, NAMES), database, "totals")
+    sent = totals(spark, ["Norland ", "New"]).withColumn("cases", F.lit(1))
+    for _ in range(2):
+        publish_table(sent, database, "totals", key=["name"])
+    expected = dict.fromkeys(NAMES, 2**40) | {"Norland ": 1, "New": 1}
+    assert values(read_table(spark, database, "totals")) == sorted(expected.items())
+
+
+def test_sql_over_a_range_of_dates_lists_no_other_month(spark, warehouse):
+    import_raw(warehouse, raw_frame(spark, *(report(day("2024-01-20", 10 * n)) for n in range(6))))
+    found = run_query(spark, stored_tables(warehouse, first=day("2024-02-05"), last=day("2024-02-09")), "TABLE raw")
+    assert values(found, "report_date") == [day("2024-02-09")]
+    assert all("month=2024-02-01" in path for path in found.inputFiles())
+
+
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="plain table name"):
         publish_table(totals(spark, []), embedded_database(spark), "totals; DROP TABLE totals")

@@ -28,10 +28,18 @@ def test_lines_are_numbered_in_file_order_across_splits_and_parts(spark, tmp_pat
     for name, numbers in {"part-1.csv": range(1, 101), "part-2.csv": range(101, 3001)}.items():
         (tmp_path / name).write_text(csv_text([HEADER, *(line("2024-03-01", cases=str(n)) for n in numbers)]))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        numbered = values(read_feed(spark, Feed(str(tmp_path))), "line_no", CASES)
+        numbered = values(read_feed(spark, Feed(str(tmp_path), multiline=False)), "line_no", CASES)
     assert numbered == [(number, str(number)) for number in range(1, 3001)]
 
 
+def test_a_quoted_line_break_is_read_by_default_and_refused_when_files_are_split(spark, tmp_path):
+    path = tmp_path / "feed.csv"
+    path.write_text(csv_text([["NOTE", *HEADER], ["two\nlines", *line("2024-03-01")]]))
+    assert values(read_feed(spark, Feed(str(path)))) == [(1, *line("2024-03-01"))]
+    with pytest.raises(FeedError, match="unbalanced quotes"):
+        read_feed(spark, Feed(str(path), multiline=False))
+
+
 def test_an_exported_feed_reads_back_exactly(spark, tmp_path):
     # Made-up cells that a careless CSV writer or reader would alter.
     cells = [None, " x ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\\", '\\"', "#", "\t", "\0", "é🌍"]

@@ -108,3 +108,15 @@ def test_small_appends_are_merged_once_and_their_folders_offered_for_removal(spa
     assert (len(in_use), len(superseded)) == (4, 2)
     assert not any(folder in path for folder in superseded for path in in_use)
     assert filled.superseded_folders(keep_releases=4) == []
+
+
+def test_exchanging_a_row_rewrites_its_file_and_keeps_the_folder_of_the_others_in_use(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "ROWS_PER_FILE", 2)
+    warehouse.replace(NOTES, notes(spark, *((JANUARY.replace(day=n), f"note {n}") for n in range(1, 7))))
+    before = set(warehouse.read(NOTES).inputFiles())
+
+    warehouse.exchange(NOTES, warehouse.read_located(NOTES).where("note = 'note 3'"), notes(spark, (MARCH, "new")))
+
+    assert stored(warehouse.latest()) == ["new", *(f"note {n}" for n in (1, 2, 4, 5, 6))]
+    assert len(before - set(warehouse.read(NOTES).inputFiles())) == 1
+    assert warehouse.months(NOTES) == [JANUARY, MARCH] and warehouse.superseded_folders(keep_releases=1) == []

@@ -4,7 +4,7 @@ import pytest
 
 from panelmill.cli import main
 from panelmill.sources.database import embedded_database, read_table
-from tests.support import HEADER, csv_text, line, update, update_frame, values
+from tests.support import HEADER, LOADED_AT, csv_text, frame, line, update, update_frame, values
 
 
 @pytest.fixture
@@ -59,3 +59,11 @@ def test_a_refused_input_gives_an_exit_status_instead_of_a_traceback(spark, tmp_
     assert main(["load-feed", str(tmp_path), str(tmp_path / "absent.csv")]) == 1
     assert main(["report", str(tmp_path), "overview"]) == 1
     assert "missing or empty" in caplog.text and "no metrics yet" in caplog.text
+
+
+def test_a_folder_whose_files_load_nothing_gives_an_exit_status(spark, tmp_path):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "1.csv").write_text(csv_text([HEADER[1:]]))
+    register = frame(spark, "file_id bigint, file_name string, received_at timestamp_ntz", [(1, "a.csv", LOADED_AT)])
+    register.write.parquet(str(tmp_path / "register"))
+    assert main(["load-files", str(tmp_path / "warehouse"), str(folder), str(tmp_path / "register")]) == 1
