@@ -12,18 +12,9 @@ SMALL_FILE_SETTINGS = {
 }
 # A cached result would otherwise keep all its shuffle partitions, and a small load would write a file for each.
 CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-# Streaming state without a watermark grows with the stream, so it is kept in RocksDB instead of on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 SESSION_DEFAULTS = {
     **SMALL_FILE_SETTINGS,
     **CACHE_SETTINGS,
-    **STATE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys are split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

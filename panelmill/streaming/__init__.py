@@ -1,5 +1,6 @@
 """Structured Streaming jobs over arriving reports and files.
 
 Corrections reach back months, so no job sets a watermark and no row is ever too late. Results do not depend on
-arrival order, batch boundaries or restarts.
+arrival order, batch boundaries or restarts. All state is kept in tables and none in Spark's state store, so nothing
+ties a stream to the number of partitions that it started with. A batch rewrites only the files whose rows it changes.
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.execution import materialize, run_together
-from panelmill.operators.selection import date_bounds
+from panelmill.operators.selection import is_among
 from panelmill.schema import Table
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming.runner import start_warehouse_stream
@@ -22,11 +22,11 @@ from panelmill.streaming.runner import start_warehouse_stream
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The updates that a batch is the first to bring, and the span of days in which they were received."""
+    """The updates that a batch is the first to bring, their number, and the first day on which one was received."""
 
     rows: DataFrame
+    count: int
     first_day: date
-    last_day: date
 
 
 def start_arrivals_stream(
@@ -41,16 +41,16 @@ def start_arrivals_stream(
     seen = Table(f"{name}_seen", f"The updates that {name} has counted", columns, ("update_id",), "received_on")
 
     def apply_batch(current: Warehouse, batch: DataFrame) -> None:
-        first_day, last_day = date_bounds(batch, "received_on").first()
-        if first_day is None:
-            return
-        known = current.read_days(seen, first_day, last_day)
+        days = [day for (day,) in batch.select("received_on").dropna().distinct().collect()]
+        known = current.read(seen, days).where(is_among(F.col("received_on"), days))
         fresh = materialize(batch.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
-        run_together(
-            current.spark,
-            lambda: apply_arrivals(current, Arrivals(fresh, first_day, last_day)),
-            lambda: current.append(seen, fresh, gather=False),
-        )
+        arrivals = Arrivals(fresh, *fresh.agg(F.count("*"), F.min("received_on")).first())
+        if arrivals.count:
+            run_together(
+                current.spark,
+                lambda: apply_arrivals(current, arrivals),
+                lambda: current.append(seen, fresh, gather=False),
+            )
 
     dated = updates.withColumn("received_on", F.to_date("received_at"))
     return start_warehouse_stream(dated, warehouse, name, apply_batch, interval)

@@ -1,11 +1,11 @@
 """Live state totals and daily top ranks, in which a correction replaces a county's earlier figure.
 
 The current report of a date and county is the update with the highest id. Each batch is turned into signed
-changes: +1 for a report that became current, -1 for the one that it displaced. The changes are appended to a log,
-so stored reports are never rewritten, and any sum over current reports is a signed sum over the log.
+changes: +1 for a report that became current, -1 for the one that it displaced. The boards follow from their own rows
+and these changes. The current reports are read again only for a day on which too few counties are left on the board.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,21 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.execution import materialize, run_together, sized_hint
 from panelmill.operators.ranking import value_ranks
 from panelmill.operators.selection import drop_null_keys, is_among
-from panelmill.operators.versions import split_touched
 from panelmill.plans.metrics import HOTSPOT_RANKS
 from panelmill.plans.staging import daily_counts
 from panelmill.schema import KEY, Table
 from panelmill.sources.warehouse import Warehouse
+from panelmill.streaming.revise import concerned_rows, revise
 from panelmill.streaming.runner import start_warehouse_stream
 
 _COUNTY_DAY = ["county_fips", "metric_date"]
 _REPORT = {"update_id": "bigint", "state_name": "string", "new_cases": "bigint", "new_deaths": "bigint"}
 
-REPORT_CHANGES = Table(
-    "report_changes",
-    "Reports as they became current (sign 1) and as they were displaced (sign -1)",
-    {"metric_date": "date", "county_fips": "string", **_REPORT, "sign": "int"},
-    ("update_id", "sign"),
+CURRENT_REPORTS = Table(
+    "current_reports",
+    "The update with the highest id for each date and county",
+    {"metric_date": "date", "county_fips": "string", **_REPORT},
+    ("metric_date", "county_fips"),
     "metric_date",
 )
 LIVE_STATE_TOTALS = Table(
@@ -67,46 +67,32 @@ def start_boards(
     interval: str | None = None,
     boards: Sequence[Table] = (LIVE_STATE_TOTALS, LIVE_HOTSPOTS),
 ) -> StreamingQuery:
-    """Keep ``boards`` current after each batch. They share one log, so a resumed stream must name the same ones."""
+    """Keep ``boards`` current after each batch. They share state, so a resumed stream must name the same ones."""
     return start_warehouse_stream(updates, warehouse, "boards", partial(_update_boards, boards=boards), interval)
 
 
 def _update_boards(warehouse: Warehouse, updates: DataFrame, boards: Sequence[Table]) -> None:
     reports = daily_counts(drop_null_keys(updates, KEY), "update_id")
-    reports_per_day = dict(reports.groupBy("metric_date").count().collect())
-    days = list(reports_per_day)
-    if not days:
-        return
-    changes = materialize(_signed_changes(_log(warehouse, days), reports, sum(reports_per_day.values())))
-
-    def log_and_rank() -> None:
-        warehouse.append(REPORT_CHANGES, changes, gather=False)
-        if LIVE_HOTSPOTS in boards:
-            _rank_days(warehouse, days)
+    per_day = dict(reports.groupBy("metric_date").count().collect())
 
-    def add_up() -> None:
-        if LIVE_STATE_TOTALS in boards:
-            _adjust_totals(warehouse, changes, days)
+    def current(stored: DataFrame) -> DataFrame:
+        latest = stored.unionByName(reports).groupBy(*_COUNTY_DAY).agg(F.max(F.struct(*_REPORT)).alias("report"))
+        return latest.select(*_COUNTY_DAY, "report.*")
 
-    run_together(warehouse.spark, log_and_rank, add_up)
+    stored = _on_days(warehouse, CURRENT_REPORTS, per_day)
+    concerned = concerned_rows(stored, reports, _COUNTY_DAY, sum(per_day.values()))
+    changes = revise(warehouse, CURRENT_REPORTS, concerned, current)
+    if days := _days(changes):
+        steps = {LIVE_STATE_TOTALS: _adjust_totals, LIVE_HOTSPOTS: _adjust_ranks}
+        run_together(warehouse.spark, *(partial(steps[board], warehouse, changes, days) for board in boards))
 
 
-def _log(warehouse: Warehouse, days: list[date]) -> DataFrame:
-    return warehouse.read(REPORT_CHANGES, days).where(is_among(F.col("metric_date"), days))
+def _days(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("metric_date").distinct().collect()]
 
 
-def _signed_changes(log: DataFrame, reports: DataFrame, report_count: int) -> DataFrame:
-    """The changes that ``reports`` make. Repeats, and reports older than the current one, make none."""
-    logged, _ = split_touched(log.where("sign = 1"), reports, _COUNTY_DAY, report_count)
-    report = F.struct(*_REPORT)
-    contest = (
-        logged.unionByName(reports, allowMissingColumns=True)
-        .groupBy(*_COUNTY_DAY)
-        .agg(F.max(report).alias("current"), F.max(F.when(F.isnotnull("sign"), report)).alias("displaced"))
-    )
-    changed = contest.where(~F.col("current.update_id").eqNullSafe(F.col("displaced.update_id")))
-    signed = changed.selectExpr(*_COUNTY_DAY, "stack(2, 1, current, -1, displaced) AS (sign, report)")
-    return signed.where(F.isnotnull("report")).select(*_COUNTY_DAY, "report.*", "sign")
+def _on_days(warehouse: Warehouse, table: Table, days: Collection[date]) -> DataFrame:
+    return warehouse.read_located(table, days).where(is_among(F.col("metric_date"), days))
 
 
 def _adjust_totals(warehouse: Warehouse, changes: DataFrame, days: list[date]) -> None:
@@ -115,22 +101,33 @@ def _adjust_totals(warehouse: Warehouse, changes: DataFrame, days: list[date]) -
     deltas = changes.withColumn("counties_count", F.lit(1)).select(
         *group, *((F.col(name) * F.col("sign")).alias(name) for name in figures)
     )
-    together = warehouse.read(LIVE_STATE_TOTALS, days).unionByName(deltas)
-    totals = together.groupBy(*group).agg(*(F.sum(name).alias(name) for name in figures))
-    warehouse.replace(LIVE_STATE_TOTALS, totals.where("counties_count > 0"), days)
-
-
-def _rank_days(warehouse: Warehouse, days: list[date]) -> None:
-    """Rank ``days`` anew from the log, so that a county which was once pushed off the board can return."""
-    log = _log(warehouse, days)
-    top_values = value_ranks(log, "metric_date", "new_cases", HOTSPOT_RANKS, weight="sign")
-    board = (
-        log.join(sized_hint(top_values, HOTSPOT_RANKS * len(days)), ["metric_date", "new_cases"])
-        .withColumnRenamed("rank", "cases_rank")
-        .groupBy(*LIVE_HOTSPOTS.columns)
-        .agg(F.sum("sign").alias("is_current"))
-        .where("is_current = 1")
-        .drop("is_current")
-    )
-    other_days = warehouse.read(LIVE_HOTSPOTS, days).where(~is_among(F.col("metric_date"), days))
-    warehouse.replace(LIVE_HOTSPOTS, other_days.unionByName(board), days)
+
+    def added_up(stored: DataFrame) -> DataFrame:
+        totals = stored.unionByName(deltas).groupBy(*group).agg(*(F.sum(name).alias(name) for name in figures))
+        return totals.where("counties_count > 0")
+
+    revise(warehouse, LIVE_STATE_TOTALS, _on_days(warehouse, LIVE_STATE_TOTALS, days), added_up)
+
+
+def _adjust_ranks(warehouse: Warehouse, changes: DataFrame, days: list[date]) -> None:
+    """Rank anew the days on which a change reaches the board: its lowest figure, or any figure while it has room."""
+    cutoff = F.when(F.count("*") >= HOTSPOT_RANKS, F.min("new_cases")).alias("cutoff")
+    per_day = _on_days(warehouse, LIVE_HOTSPOTS, days).groupBy("metric_date")
+    standings = per_day.agg(cutoff, F.count("*").alias("places"))
+    reaching = changes.join(sized_hint(standings, len(days)), "metric_date", "left")
+    reaching = materialize(reaching.where("(new_cases < cutoff) IS NOT TRUE"))
+    falls_short = F.max("cutoff").isNotNull() & (F.max("places") + F.sum("sign") < HOTSPOT_RANKS)
+    is_short = dict(reaching.groupBy("metric_date").agg(falls_short).collect())
+    short_days = [day for day in is_short if is_short[day]]
+    entry = [name for name in LIVE_HOTSPOTS.columns if name != "cases_rank"]
+
+    def ranked(board: DataFrame) -> DataFrame:
+        staying = board.join(reaching.where("sign < 0"), _COUNTY_DAY, "left_anti").select(entry)
+        known = staying.union(reaching.where("sign > 0").select(entry))
+        refill = _on_days(warehouse, CURRENT_REPORTS, short_days).select(entry)
+        entries = known.where(~is_among(F.col("metric_date"), short_days)).union(refill)
+        ranks = value_ranks(entries, "metric_date", "new_cases", HOTSPOT_RANKS).withColumnRenamed("rank", "cases_rank")
+        return entries.join(sized_hint(ranks, HOTSPOT_RANKS * len(is_short)), ["metric_date", "new_cases"])
+
+    if is_short:
+        revise(warehouse, LIVE_HOTSPOTS, _on_days(warehouse, LIVE_HOTSPOTS, is_short), ranked)

@@ -19,14 +19,14 @@ LANDED_RECORDS = Table(
 )
 LANDED_FILES = Table(
     "landed_files",
-    "Every file that arrived, with the verdict on its header",
-    {"file_id": "bigint", "status": "string", "size_mib": "double", "missing_columns": "string"},
+    "Every file that arrived, with the verdict on its name and header",
+    {"file_id": "bigint", "file_name": "string", "status": "string", "size_mib": "double", "missing_columns": "string"},
     ("file_id",),
 )
 
 
 def start_file_landing(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each arriving file's verdict, and its records if its header is valid, exactly once."""
+    """Append each arriving file's verdict, and its records if its name and header are valid, exactly once."""
     return start_warehouse_stream(deliveries, warehouse, "file_landing", _land_batch, interval)
 
 
@@ -51,5 +51,5 @@ def landing_report(warehouse: Warehouse) -> DataFrame:
             F.max("keyed_date").alias("last_date"),
         )
     )
-    files = warehouse.read(LANDED_FILES).select("file_id", (F.col("missing_columns") == "").alias("accepted"))
+    files = warehouse.read(LANDED_FILES).select("file_id", F.col("status").isin("ok", "no_rows").alias("accepted"))
     return files.join(landed, "file_id", "left").fillna(0)

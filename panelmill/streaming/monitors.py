@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelmill.execution import materialize
 from panelmill.functions.cleaning import anomaly_reason, fill_label
 from panelmill.operators.selection import drop_null_keys
 from panelmill.plans.quality import negative_cells, null_key_cells, with_ingest_warnings
 from panelmill.schema import KEY, TOTALS, Table
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming.arrivals import Arrivals, start_arrivals_stream
-from panelmill.streaming.runner import start_warehouse_stream
+from panelmill.streaming.revise import concerned_rows, revise
 
 ANOMALY_ALERTS = Table(
     "anomaly_alerts",
@@ -47,11 +48,7 @@ QUALITY_WINDOWS = Table(
 
 
 def start_anomaly_alerts(updates: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append one alert per anomalous update, however often it is sent.
-
-    Alerts are rare, so their ids are kept in Spark's state store. A faulty sender may repeat one update without
-    end, so copies are dropped in two steps, the first of which is salted with the task that read them.
-    """
+    """Append one alert per anomalous update, however often it is sent."""
     judged = drop_null_keys(updates, KEY).select(
         "update_id",
         "received_at",
@@ -60,13 +57,12 @@ def start_anomaly_alerts(updates: DataFrame, warehouse: Warehouse, interval: str
         *TOTALS,
         anomaly_reason().alias("reason"),
     )
-    salted = judged.where(F.isnotnull("reason")).withColumn("salt", F.spark_partition_id())
-    alerts = salted.dropDuplicates(["update_id", "salt"]).dropDuplicates(["update_id"])
-    return start_warehouse_stream(alerts, warehouse, "anomaly_alerts", _append_alerts, interval)
+    alerts = judged.where(F.isnotnull("reason"))
+    return start_arrivals_stream(alerts, warehouse, "anomaly_alerts", _append_alerts, interval)
 
 
-def _append_alerts(warehouse: Warehouse, alerts: DataFrame) -> None:
-    warehouse.append(ANOMALY_ALERTS, alerts, gather=False)
+def _append_alerts(warehouse: Warehouse, alerts: Arrivals) -> None:
+    warehouse.append(ANOMALY_ALERTS, alerts.rows, gather=False)
 
 
 def start_quality_windows(
@@ -90,8 +86,14 @@ def start_quality_windows(
 
 def _add_to_windows(warehouse: Warehouse, arrivals: Arrivals, length: str, slide: str) -> None:
     tallies = ("total_rows", "null_key_cells", "negative_cells")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*QUALITY_WINDOWS.key).agg(*(F.sum(name).alias(name) for name in tallies))
+
+    def extended(windows: DataFrame) -> DataFrame:
+        return with_ingest_warnings(summed(windows.unionByName(added, allowMissingColumns=True)))
+
     window_start = F.window("received_at", length, slide)["start"]
-    added = arrivals.rows.withColumns({"window_start": window_start, "total_rows": F.lit(1)})
-    together = warehouse.read(QUALITY_WINDOWS).unionByName(added, allowMissingColumns=True)
-    windows = together.groupBy(*QUALITY_WINDOWS.key).agg(*(F.sum(name).alias(name) for name in tallies))
-    warehouse.replace(QUALITY_WINDOWS, with_ingest_warnings(windows), gather=False)
+    added = materialize(summed(arrivals.rows.withColumns({"window_start": window_start, "total_rows": F.lit(1)})))
+    concerned = concerned_rows(warehouse.read_located(QUALITY_WINDOWS), added, QUALITY_WINDOWS.key, added.count())
+    revise(warehouse, QUALITY_WINDOWS, concerned, extended)

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from panelmill.execution import run_together
 from panelmill.jobs.ingest import UPDATE_QUARANTINE
 from panelmill.operators.constraints import accepted, check_constraints, refused
-from panelmill.operators.selection import rows_per_month
-from panelmill.operators.versions import first_and_last, split_touched
+from panelmill.operators.selection import is_among
+from panelmill.operators.versions import first_and_last
 from panelmill.plans.intake import report_rules
 from panelmill.schema import FIGURES, NAMES, RAW, SORT_KEY
 from panelmill.sources.warehouse import Warehouse
+from panelmill.streaming.revise import concerned_rows, revise
 from panelmill.streaming.runner import start_warehouse_stream
 
 
@@ -29,17 +30,17 @@ def _upsert_batch(warehouse: Warehouse, updates: DataFrame) -> None:
     run_together(
         warehouse.spark,
         lambda: _merge_into_raw(warehouse, accepted(checked)),
-        lambda: warehouse.upsert(UPDATE_QUARANTINE, refused(checked).distinct()),
+        lambda: warehouse.insert_new(UPDATE_QUARANTINE, refused(checked).distinct()),
     )
 
 
 def _merge_into_raw(warehouse: Warehouse, updates: DataFrame) -> None:
-    months = rows_per_month(updates, "report_date")
+    per_day = dict(updates.groupBy("report_date").count().collect())
     update_id = F.col("update_id")
     arrived = updates.withColumns(
         {"ingested_at": F.col("received_at"), "first_update_id": update_id, "last_update_id": update_id}
     ).select(*RAW.columns)
-    touched, untouched = split_touched(warehouse.read(RAW, months), arrived, SORT_KEY, at_most=sum(months.values()))
+    stored = warehouse.read_located(RAW, per_day).where(is_among(F.col("report_date"), per_day))
+    concerned = concerned_rows(stored, arrived, SORT_KEY, at_most=sum(per_day.values()))
     first, last = ["first_update_id", *NAMES, "ingested_at"], ["last_update_id", *FIGURES]
-    merged = first_and_last(touched.unionByName(arrived), SORT_KEY, first, last)
-    warehouse.replace(RAW, untouched.unionByName(merged), months, gather=False)
+    revise(warehouse, RAW, concerned, lambda rows: first_and_last(rows.unionByName(arrived), SORT_KEY, first, last))

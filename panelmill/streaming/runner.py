@@ -1,15 +1,17 @@
 """Starting streams that apply each batch to the warehouse exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.errors import PanelmillError
-from panelmill.session import STATE_SETTINGS, session_defaults
+from panelmill.errors import PanelmillError, PublishConflictError
 from panelmill.sources import files
 from panelmill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def start_warehouse_stream(
     stream: DataFrame,
@@ -22,25 +24,23 @@ def start_warehouse_stream(
 
     It runs a batch every ``interval``, such as ``"5 minutes"``; without one it ends when it has caught up. A batch's
     writes and its number are published in one release. If Spark replays the batch after a failure, it has therefore
-    either left no trace or is known to be done. Each batch starts from the latest release, so other jobs may write
-    between batches.
+    either left no trace or is known to be done. Each batch starts from the latest release, and is redone if another
+    job publishes in the meantime.
     """
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     if not files.list_names(warehouse.spark, checkpoint) and warehouse.latest().last_batch(name) >= 0:
         raise PanelmillError(f"{checkpoint} is gone, so new batches would be mistaken for those already published")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        current = warehouse.latest()
-        if batch_id <= current.last_batch(name):
-            # Stateful operators commit their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with current.one_release():
-            apply_batch(current, batch)
-            current.record_batch(name, batch_id)
+        while batch_id > (current := warehouse.latest()).last_batch(name):
+            try:
+                with current.one_release():
+                    apply_batch(current, batch)
+                    current.record_batch(name, batch_id)
+            except PublishConflictError:
+                if warehouse.latest().release == current.release:
+                    raise
+                logger.warning("Another job published during batch %d of %s, which is done again", batch_id, name)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.trigger(**trigger).foreachBatch(apply_once)
-    state_partitions = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
-    with session_defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
-        return writer.start(checkpointLocation=checkpoint)
+    return stream.writeStream.trigger(**trigger).foreachBatch(apply_once).start(checkpointLocation=checkpoint)

@@ -1,17 +1,18 @@
 """Each county's spells of regular delivery, and the counties that have fallen silent."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.functions.dates import months_between
+from panelmill.functions.dates import date_literal
 from panelmill.operators.selection import drop_null_keys, latest
 from panelmill.schema import Table
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming.arrivals import Arrivals, start_arrivals_stream
+from panelmill.streaming.revise import concerned_rows, revise
 
 # A pause of this length or more ends a spell.
 SILENCE_HOURS = 36
@@ -32,7 +33,7 @@ DELIVERY_SPELLS = Table(
 
 
 def start_delivery_spells(updates: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Merge each batch's first-time updates into the stored spells.
+    """Merge each batch's first-time updates into the stored spells of their counties.
 
     Spark's session windows emit a session only when a watermark closes it. These spells are published while still
     open, and a late update may yet join two of them into one.
@@ -50,11 +51,12 @@ def _extend_spells(warehouse: Warehouse, arrivals: Arrivals) -> None:
         F.count("*").alias("updates"),
         F.max("report_date").alias("latest_report_date"),
     )
-    # A spell that ended a whole silence before the earliest arrival cannot change, so its month is left alone.
+    # A spell that ended a whole silence before the earliest arrival cannot change, so it is not read.
     reach = arrivals.first_day - timedelta(days=math.ceil(SILENCE_HOURS / 24))
-    months = months_between(reach, max([arrivals.last_day, *warehouse.months(DELIVERY_SPELLS)]))
-    spells = _joined_up(warehouse.read(DELIVERY_SPELLS, months).unionByName(fragments.drop("window")))
-    warehouse.replace(DELIVERY_SPELLS, spells, months, gather=False)
+    stored = warehouse.read_located(DELIVERY_SPELLS, warehouse.months_of_days(DELIVERY_SPELLS, reach, date.max))
+    in_reach = stored.where(F.col("last_received") >= date_literal(reach).cast("timestamp_ntz"))
+    concerned = concerned_rows(in_reach, arrivals.rows, ["county_fips"], arrivals.count)
+    revise(warehouse, DELIVERY_SPELLS, concerned, lambda rows: _joined_up(rows.unionByName(fragments.drop("window"))))
 
 
 def _joined_up(fragments: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from panelmill.functions.series import FRAME_ROWS, RECENT_ROWS, trend_label
 from panelmill.operators.selection import drop_null_keys
 from panelmill.schema import KEY, Table
 from panelmill.sources.warehouse import Warehouse
+from panelmill.streaming.revise import concerned_rows, revise
 from panelmill.streaming.runner import start_warehouse_stream
 
 LIVE_COUNTY_TRENDS = Table(
@@ -29,7 +30,7 @@ LIVE_COUNTY_TRENDS = Table(
 
 
 def start_county_trends(updates: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Revise the counties that each batch has reports for.
+    """Recompute the counties that each batch has reports for, and publish those that changed.
 
     Only a county's current reports on its seven latest dates are remembered. No date is ever withdrawn, so one that
     has left the frame cannot matter again, and the state per county stays the same size however long the stream runs.
@@ -40,14 +41,19 @@ def start_county_trends(updates: DataFrame, warehouse: Warehouse, interval: str
 def _revise_trends(warehouse: Warehouse, updates: DataFrame) -> None:
     new_cases = fill_count("positive_new_cases").alias("new_cases")
     arrived = drop_null_keys(updates, KEY).select(*KEY, "update_id", new_cases)
-    remembered = warehouse.read(LIVE_COUNTY_TRENDS).select("county_fips", F.inline("frame"))
+    concerned = concerned_rows(warehouse.read_located(LIVE_COUNTY_TRENDS), arrived, ["county_fips"], arrived.count())
+    revise(warehouse, LIVE_COUNTY_TRENDS, concerned, lambda counties: _trends(counties, arrived))
+
+
+def _trends(counties: DataFrame, arrived: DataFrame) -> DataFrame:
+    remembered = counties.select("county_fips", F.inline("frame"))
     current = (
         remembered.unionByName(arrived)
         .groupBy(*KEY)
         .agg(F.max("update_id").alias("update_id"), F.max_by("new_cases", "update_id").alias("new_cases"))
     )
     recency = F.row_number().over(Window.partitionBy("county_fips").orderBy(F.desc("report_date")))
-    frames = (
+    return (
         current.withColumn("recency", recency)
         .where(F.col("recency") <= FRAME_ROWS)
         .groupBy("county_fips")
@@ -60,7 +66,6 @@ def _revise_trends(warehouse: Warehouse, updates: DataFrame) -> None:
             F.sort_array(F.collect_list(F.struct("report_date", "update_id", "new_cases")), asc=False).alias("frame"),
         )
     )
-    warehouse.replace(LIVE_COUNTY_TRENDS, frames, gather=False)
 
 
 def _recent_sum() -> Column:

@@ -6,12 +6,27 @@ from datetime import timedelta
 import pytest
 
 from panelmill.errors import PanelmillError
-from panelmill.jobs.ingest import UPDATE_QUARANTINE, import_raw
-from panelmill.schema import RAW
+from panelmill.jobs.ingest import UPDATE_QUARANTINE, import_raw, load_updates
+from panelmill.jobs.refresh import rebuild_months, stale_months
+from panelmill.jobs.strict_ingest import load_all_or_nothing
+from panelmill.schema import RAW, STAGING
+from panelmill.sources.deliveries import watch_deliveries
 from panelmill.sources.inputs import watch_updates
 from panelmill.sources.warehouse import Warehouse
-from panelmill.streaming import boards, monitors, raw, spells, trends
-from tests.support import LOADED_AT, day, raw_frame, report, stopped_at, update, update_frame, values
+from panelmill.streaming import boards, landing, monitors, raw, spells, trends
+from tests.support import (
+    HEADER,
+    LOADED_AT,
+    csv_text,
+    day,
+    line,
+    raw_frame,
+    report,
+    stopped_at,
+    update,
+    update_frame,
+    values,
+)
 
 DAY = "2024-03-01"
 
@@ -44,6 +59,61 @@ def test_the_raw_table_follows_update_ids_not_arrival(spark, warehouse, send):
     assert values(done.read(UPDATE_QUARANTINE), "update_id", "reasons") == [(9, "negative_total")]
 
 
+@pytest.mark.parametrize("load", [load_updates, load_all_or_nothing])
+def test_an_older_update_never_beats_a_newer_one_that_came_the_other_way(spark, warehouse, send, load):
+    load(warehouse, update_frame(spark, update(10, DAY, "batch first", 10)))
+    streamed = send(raw.start_raw_upsert, update(5, DAY, "batch first", 500), update(20, DAY, "stream first", 20))
+    load(streamed, update_frame(spark, update(15, DAY, "stream first", 500)))
+    assert values(streamed.read(RAW), "positive_new_cases") == [10, 20]
+
+
+def test_a_batch_is_redone_if_a_rebuild_publishes_in_the_middle_of_it(spark, warehouse, send, monkeypatch):
+    import_raw(warehouse, raw_frame(spark, report(DAY, cases=1)))
+    upsert = raw._upsert_batch
+
+    def overtaken_once(current, updates):
+        upsert(current, updates)
+        if not warehouse.latest().months(STAGING):
+            rebuild_months(warehouse.latest(), [day(DAY)])
+
+    monkeypatch.setattr(raw, "_upsert_batch", overtaken_once)
+    done = send(raw.start_raw_upsert, update(1, DAY, cases=2))
+
+    assert [values(done.read(table), "positive_new_cases") for table in (RAW, STAGING)] == [[2], [1]]
+    assert stale_months(done) == [day(DAY)]
+
+
+@pytest.mark.parametrize(
+    ("start", "rows_rewritten"),
+    [
+        (raw.start_raw_upsert, {RAW: 50}),
+        (trends.start_county_trends, {trends.LIVE_COUNTY_TRENDS: 50}),
+        (spells.start_delivery_spells, {spells.DELIVERY_SPELLS: 50}),
+        (boards.start_boards, {boards.CURRENT_REPORTS: 50, boards.LIVE_HOTSPOTS: 0}),
+        (monitors.start_anomaly_alerts, {monitors.ANOMALY_ALERTS: 1}),
+    ],
+)
+def test_one_new_update_among_many_repeats_rewrites_one_file_at_most(spark, send, monkeypatch, start, rows_rewritten):
+    monkeypatch.setattr("panelmill.sources.warehouse.ROWS_PER_FILE", 50)
+    history = [update(n, DAY, str(n), n, received_at=LOADED_AT, death_total=99) for n in range(1000)]
+    before = send(start, *history)
+    after = send(start, *history, update(1000, DAY, "7", 8, received_at=LOADED_AT, death_total=99))
+    for table, expected in rows_rewritten.items():
+        new_files = set(after.read(table).inputFiles()) - set(before.read(table).inputFiles())
+        assert sum(spark.read.parquet(path).count() for path in new_files) == expected
+
+
+def test_a_file_that_is_not_named_after_an_id_is_rejected_and_the_others_land(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name in ("daily.csv", "7.csv"):
+        (inbox / name).write_text(csv_text([HEADER, line(DAY)]))
+    landing.start_file_landing(watch_deliveries(spark, str(inbox)), warehouse).awaitTermination()
+    done = warehouse.latest()
+    verdicts = values(done.read(landing.LANDED_FILES), "file_name", "status")
+    assert verdicts == [("7.csv", "ok"), ("daily.csv", "bad_name")]
+    assert values(done.read(landing.LANDED_RECORDS), "file_id") == [7]
+
+
 def test_a_correction_moves_a_county_to_another_state_and_lets_a_displaced_one_return(send):
     counties = [update(n, DAY, str(n), n, state_name="Lone" if n == 101 else "Norland") for n in range(1, 102)]
     first = send(boards.start_boards, *counties)
