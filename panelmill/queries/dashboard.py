@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.execution import materialize
+from panelmill.execution import materialize, run_together
 from panelmill.functions.dates import month_end, month_start
 from panelmill.jobs.metrics import store_metrics
 from panelmill.operators.selection import filter_dates
@@ -18,7 +18,7 @@ from panelmill.plans.staging import latest_staged_date
 from panelmill.queries.common import empty_warehouse, raw_reports, staged_reports
 from panelmill.reports import hotspots, national, states
 from panelmill.reports.pages import read_latest_date, read_range
-from panelmill.schema import COUNTY_METRICS, METRIC_TABLES, NATIONAL_METRICS, STATE_METRICS, Table
+from panelmill.schema import COUNTY_METRICS, NATIONAL_METRICS, STATE_METRICS, Table
 from panelmill.sources.warehouse import Warehouse
 
 START, END = date(2023, 12, 15), date(2024, 3, 10)
@@ -58,7 +58,13 @@ def _latest_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The overview's headline: the dates available, the latest figures, and the states and hotspots in range."""
-    warehouse = _with_stored(staged_reports(spark, data_dir), *METRIC_TABLES)
+    warehouse, shown = empty_warehouse(spark), _whole_months(spark, data_dir, start, end)
+    with warehouse.one_release():
+        run_together(
+            spark,
+            lambda: store_metrics(warehouse, staged_reports(spark, data_dir), tables=[NATIONAL_METRICS, STATE_METRICS]),
+            lambda: store_metrics(warehouse, shown, tables=[COUNTY_METRICS]),
+        )
     in_range = (read_range(warehouse, table, start, end) for table in (STATE_METRICS, COUNTY_METRICS))
     return national.overview(warehouse.read(NATIONAL_METRICS), *in_range, start, end)
 

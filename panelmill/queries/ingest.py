@@ -1,13 +1,16 @@
 """Checking the feed, the delivered files and the updates, and loading them into the raw table."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill.errors import EmptyLoadError
 from panelmill.execution import run_together, scratch_folder, spread
 from panelmill.functions.cells import null_if_missing
 from panelmill.jobs import ingest
+from panelmill.jobs.deliveries import DELIVERY_AUDIT, load_deliveries
 from panelmill.jobs.strict_ingest import LOAD_LEDGER, load_all_or_nothing
 from panelmill.plans import intake, quality
 from panelmill.plans.deliveries import check_files
@@ -41,10 +44,23 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_input(spark, data_dir, "feed_files")
     warehouse, folder = empty_warehouse(spark), scratch_folder(spark, "deliveries")
     land_deliveries(spread(deliveries, "file_id"), folder)
-    ingest.load_deliveries(warehouse, folder, register=deliveries)
+    load_deliveries(warehouse, folder, register=deliveries)
     return stored_raw(warehouse)
 
 
+def delivery_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of the delivered files after two loads: what each file brought, and the raw table's size after it."""
+    deliveries, warehouse = read_input(spark, data_dir, "feed_files"), empty_warehouse(spark)
+    is_early = F.col("file_id") <= deliveries.agg(F.approx_percentile("file_id", 0.5)).first()[0]
+    for announced in (deliveries.where(is_early), deliveries.where(~is_early)):
+        folder = scratch_folder(spark, "deliveries")
+        land_deliveries(spread(announced, "file_id"), folder)
+        # A load that brings nothing has been audited when it fails, and the next one is due all the same.
+        with suppress(EmptyLoadError):
+            load_deliveries(warehouse, folder, register=announced)
+    return warehouse.read(DELIVERY_AUDIT)
+
+
 def ingest_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the daily loads when a single bad row rolls back its whole load."""
     warehouse = warehouse_with_raw(spark, data_dir)

@@ -1,10 +1,12 @@
 """Building the metric tables, alone or as the last step of a run through all layers."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill.errors import JobStoppedError
 from panelmill.execution import materialize
 from panelmill.functions.dates import month_of
 from panelmill.jobs import refresh
@@ -60,10 +62,12 @@ def metrics_month_refresh(spark: SparkSession, data_dir: str, execution_date: da
 
 
 def monthly_catchup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each requested month holds after the refresh requests are worked off, with a stop halfway."""
+    """What each requested month holds after the refresh requests are worked off, with a stop inside a run."""
     requests = read_input(spark, data_dir, "refresh_runs")
     stopped, raw = empty_warehouse(spark), reports_to_store(spark, data_dir)
-    refresh.catch_up(stopped, requests, max_runs=requests.count() // 2, raw=raw)
+    halfway = requests.agg(F.approx_percentile("run_id", 0.5)).first()[0]
+    with suppress(JobStoppedError):
+        refresh.catch_up(stopped, requests, raw=raw, must_stop=lambda run_id: run_id >= halfway)
     restarted = stopped.latest()
     refresh.catch_up(restarted, requests, raw=raw)
     finished = restarted.read(refresh.FINISHED_RUNS).groupBy(month_of("execution_date").alias("month_start"))

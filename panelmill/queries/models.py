@@ -1,9 +1,28 @@
-"""The statistical models, fitted to the raw reports."""
+"""The statistical models, fitted to the raw reports or the daily loads."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.models import clusters, early_warning, forecast, growth, imputation, outliers, reproduction
+from panelmill.models import (
+    clusters,
+    early_warning,
+    forecast,
+    growth,
+    imputation,
+    nowcast,
+    outliers,
+    policy,
+    reproduction,
+)
+from panelmill.operators.selection import latest_value
 from panelmill.queries.common import empty_warehouse, raw_reports
+from panelmill.sources.inputs import read_input
+
+TREATED_STATES = ("Kelmarra", "Dunvessa", "Tessomar", "Évrasca")
+POLICY_START = date(2024, 1, 15)
+HELD_OUT_DAYS_BACK = (20, 30, 40)
 
 
 def impute_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +63,17 @@ def unusual_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many further cases each case leads to, per state and day, over a sliding week."""
     return reproduction.reproduction_numbers(raw_reports(spark, data_dir))
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's last seven days scaled up for reports still to come, as of the latest day and earlier ones."""
+    updates = read_input(spark, data_dir, "daily_loads")
+    live = latest_value(nowcast.usable_counts(updates), "received_on") or date.max
+    return nowcast.judged_nowcast(updates, live, [live - timedelta(days=days) for days in HELD_OUT_DAYS_BACK])
+
+
+def policy_impact_study(
+    spark: SparkSession, data_dir: str, treated_states: Sequence[str] = TREATED_STATES, start: date = POLICY_START
+) -> DataFrame:
+    """Week by week, how cases in the states that adopted a measure moved against those in all other states."""
+    return policy.policy_impact(raw_reports(spark, data_dir), treated_states, start)

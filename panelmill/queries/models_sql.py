@@ -56,12 +56,61 @@ effects AS (
     SELECT state_name, report_date + unnest(range(1, 15))::INT, 0, cases * unnest({list(SERIAL_INTERVAL)}::DOUBLE[])
     FROM reported),
 calendar AS (
-    SELECT state_name,
-           unnest(generate_series(min(report_date) + 20, max(report_date), INTERVAL 1 DAY))::DATE AS last_day
-    FROM reported GROUP BY state_name)
-SELECT c.state_name, last_day AS metric_date, coalesce(sum(cases), 0)::BIGINT AS window_cases,
-       CASE WHEN sum(cases) >= 12 THEN (1 + sum(cases)) / (0.2 + sum(infectious)) END AS reproduction_number,
-       CASE WHEN sum(cases) >= 12 THEN sqrt(1 + sum(cases)) / (0.2 + sum(infectious)) END AS standard_error
-FROM calendar c LEFT JOIN effects e ON e.state_name = c.state_name AND day BETWEEN last_day - 6 AND last_day
-GROUP BY 1, 2
+    SELECT state_name, min(report_date) + 20 AS first_estimate,
+           unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS last_day
+    FROM reported GROUP BY state_name),
+windows AS (
+    SELECT c.state_name, last_day AS metric_date, last_day >= first_estimate AS has_history,
+           coalesce(sum(cases), 0)::BIGINT AS window_cases, 0.2 + coalesce(sum(infectious), 0) AS rate
+    FROM calendar c LEFT JOIN effects e ON e.state_name = c.state_name AND day BETWEEN last_day - 6 AND last_day
+    GROUP BY 1, 2, 3)
+SELECT state_name, metric_date, window_cases,
+       CASE WHEN has_history THEN (1 + window_cases) / rate END AS reproduction_number,
+       CASE WHEN has_history THEN sqrt(1 + window_cases) / rate END AS standard_error,
+       CASE WHEN NOT has_history THEN 'short_history' WHEN window_cases < 12 THEN 'few_cases' ELSE 'sound' END AS status
+FROM windows
+"""
+
+POLICY_IMPACT_STUDY = """
+WITH observed AS (
+    SELECT county_fips, first(state_name) OVER (PARTITION BY county_fips ORDER BY report_date) AS state_name,
+           floor((report_date - DATE '2024-01-15') / 7)::INT AS week_no, ln(1 + positive_new_cases::DOUBLE) AS y
+    FROM raw_reports WHERE positive_new_cases >= 0),
+levels AS (SELECT county_fips, state_name, week_no, avg(y) AS level FROM observed GROUP BY ALL),
+states AS (
+    SELECT l.week_no, l.state_name, avg(l.level - base.level) AS change
+    FROM levels l JOIN levels base ON base.county_fips = l.county_fips AND base.week_no = -1 AND l.week_no <> -1
+    GROUP BY ALL),
+sides AS (
+    SELECT week_no, state_name IN ('Kelmarra', 'Dunvessa', 'Tessomar', 'Évrasca') AS treated, count(*) AS n,
+           avg(change) AS change, var_samp(change) AS variance
+    FROM states GROUP BY ALL)
+SELECT t.week_no, t.n AS treated_states, c.n AS control_states, exp(t.change - c.change) AS case_ratio,
+       sqrt(t.variance / t.n + c.variance / c.n) AS log_std_error
+FROM sides t JOIN sides c ON t.week_no = c.week_no AND t.treated AND NOT c.treated
+"""
+
+# The rows of the nowcast, with all but the estimate itself.
+KNOWN_AND_FINAL_COUNTS = """
+WITH usable AS (
+    SELECT *, received_at::DATE AS received_on FROM daily_loads
+    WHERE report_date IS NOT NULL AND county_fips IS NOT NULL AND state_name IS NOT NULL),
+days AS (SELECT max(received_on) - unnest([0, 20, 30, 40]) AS as_of FROM usable),
+received AS (SELECT * FROM days JOIN usable ON received_on <= as_of),
+sums AS (
+    SELECT as_of, state_name, report_date, measure,
+           sum(greatest(CASE measure WHEN 'cases' THEN positive_new_cases ELSE death_new_count END, 0))::BIGINT AS total
+    FROM (SELECT * FROM received
+          QUALIFY row_number() OVER (PARTITION BY as_of, report_date, county_fips ORDER BY update_id DESC) = 1),
+         (VALUES ('cases'), ('deaths')) measures(measure)
+    GROUP BY ALL),
+cells AS (
+    SELECT as_of, state_name, as_of - age::INT AS report_date, measure
+    FROM (SELECT DISTINCT as_of, state_name FROM received), range(1, 8) ages(age),
+         (VALUES ('cases'), ('deaths')) measures(measure)),
+finals AS (SELECT * EXCLUDE (as_of) FROM sums WHERE as_of = (SELECT max(as_of) FROM days))
+SELECT as_of, state_name, report_date, measure, coalesce(sums.total, 0) AS known_count,
+       coalesce(finals.total, 0) AS final_count
+FROM cells LEFT JOIN sums USING (as_of, state_name, report_date, measure)
+LEFT JOIN finals USING (state_name, report_date, measure)
 """

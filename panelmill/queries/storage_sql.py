@@ -1,6 +1,6 @@
 """The results of :mod:`panelmill.queries.storage` in DuckDB SQL."""
 
-from panelmill.queries.common_sql import LATEST_UPDATES, REPORT, month
+from panelmill.queries.common_sql import LATEST_UPDATES, REPORT, month, staged
 
 WRITE_MONTH_PARTITIONS = f"""
 SELECT strftime(report_date, '%Y_%m') AS partition_label, {month("report_date")} AS month_start,
@@ -26,11 +26,13 @@ def _hotspots(reports: str) -> str:
     QUALIFY rank() OVER (PARTITION BY report_date ORDER BY coalesce(positive_new_cases, 0) DESC) <= 100"""
 
 
-METRICS_UPSERT = f"""
-WITH {LATEST_UPDATES},
+_CORRECTED = f"""{LATEST_UPDATES},
 corrected AS (
     SELECT {REPORT} FROM raw_reports ANTI JOIN latest_updates USING (report_date, county_fips)
-    UNION ALL SELECT {REPORT} FROM latest_updates),
+    UNION ALL SELECT {REPORT} FROM latest_updates)"""
+
+METRICS_UPSERT = f"""
+WITH {_CORRECTED},
 earlier AS ({_hotspots("raw_reports")}),
 later AS ({_hotspots("corrected")})
 SELECT *, 'stale' AS outcome FROM earlier ANTI JOIN later USING (metric_date, county_fips)
@@ -47,6 +49,28 @@ SELECT report_date AS metric_date, state_name, {_SUMMED_COUNTS}, count(*) AS cou
 FROM raw_reports GROUP BY ALL
 """
 
+DATABASE_MONTH_UPSERT = f"""
+WITH {_CORRECTED},
+sent AS (
+    SELECT report_date AS metric_date, coalesce(state_name, 'Unknown') AS state_name, {_SUMMED_COUNTS},
+           count(*) AS counties_count
+    FROM corrected WHERE {month("report_date")} = DATE '2024-03-01' GROUP BY ALL)
+SELECT *, TIMESTAMP '2024-04-20 06:00:00' AS created_at FROM sent
+UNION ALL
+SELECT *, TIMESTAMP '2024-03-22 06:00:00' FROM ({DATABASE_EXPORT}) ANTI JOIN sent USING (metric_date, state_name)
+"""
+
+COUNTY_CHANGE_DRIVERS = f"""
+SELECT *, week_cases - prior_cases AS county_change, (sum(county_change) OVER state)::BIGINT AS state_change,
+       county_change / nullif(state_change, 0) AS change_share,
+       (rank() OVER (state ORDER BY abs(county_change) DESC))::INT AS driver_rank
+FROM (SELECT state_name, county_fips,
+             coalesce(sum(new_cases) FILTER (metric_date >= DATE '2024-02-29'), 0)::BIGINT AS week_cases,
+             coalesce(sum(new_cases) FILTER (metric_date < DATE '2024-02-29'), 0)::BIGINT AS prior_cases
+      FROM ({staged("raw_reports")}) WHERE metric_date BETWEEN DATE '2024-02-22' AND DATE '2024-03-06' GROUP BY ALL)
+WINDOW state AS (PARTITION BY state_name)
+"""
+
 PARAMETERISED_QUERY = f"""
 SELECT state_name, county_fips, count(*) AS days_reported, {_SUMMED_COUNTS}, max(report_date) AS last_date
 FROM raw_reports

@@ -4,10 +4,17 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.execution import scratch_folder
+from panelmill.functions.dates import month_of
+from panelmill.jobs.refresh import rebuild_months, rebuild_stale_months
+from panelmill.operators.selection import is_among
+from panelmill.plans.quality import inconsistent_rows
 from panelmill.queries.common import empty_warehouse, report_updates, stored_raw, warehouse_with_raw
+from panelmill.reports.layers import month_balances
+from panelmill.schema import RAW, STAGING
 from panelmill.sources.deliveries import land_deliveries, watch_deliveries
 from panelmill.sources.inputs import read_input, watch_updates
 from panelmill.sources.warehouse import Warehouse
@@ -44,6 +51,20 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_raw(_after_replay(warehouse_with_raw(spark, data_dir), data_dir, raw.start_raw_upsert))
 
 
+def stale_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month holds once those that the stream left stale have been found and rebuilt, and whether it was."""
+    built = warehouse_with_raw(spark, data_dir)
+    rebuild_months(built, built.months(RAW))
+    streamed = _after_replay(built, data_dir, raw.start_raw_upsert)
+    rebuilt = is_among(F.col("month_start"), rebuild_stale_months(streamed)).alias("rebuilt")
+    before = month_balances(built).select("month_start", F.col("staged_cases").alias("cases_before"))
+    inconsistent = inconsistent_rows(streamed.read(STAGING)).groupBy(month_of("report_date").alias("month_start"))
+    months = month_balances(streamed).join(before, "month_start", "left")
+    months = months.join(inconsistent.agg(F.count("*").alias("inconsistent_rows")), "month_start", "left").fillna(0)
+    after = F.col("staged_cases").alias("cases_after"), "state_rows", "county_rows", "inconsistent_rows"
+    return months.select("month_start", rebuilt, "cases_before", *after)
+
+
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving report with impossible or unrealistic totals."""
     return _after_replay(empty_warehouse(spark), data_dir, monitors.start_anomaly_alerts).read(monitors.ANOMALY_ALERTS)

@@ -6,7 +6,10 @@ from panelmill.queries.common_sql import (
     LATEST_UPDATES,
     NEGATIVE_TOTAL,
     REPORT,
+    metric_layers,
+    month,
     moving_average,
+    staged,
     trend,
     upserted,
 )
@@ -26,6 +29,24 @@ WITH versions AS (
 {upserted("versions")}
 """
 
+
+def _in_month(figure: str, rows: str) -> str:
+    return f"(SELECT coalesce({figure}, 0)::BIGINT FROM {rows} WHERE {month('metric_date')} = month_start)"
+
+
+STALE_MONTH_REFRESH = f"""
+WITH streamed AS ({STREAM_RAW_UPSERT}),
+staged_before AS ({staged("raw_reports")}),
+{metric_layers("streamed")},
+changed AS (SELECT * FROM streamed EXCEPT SELECT * FROM raw_reports)
+SELECT month_start, month_start IN (SELECT {month("report_date")} FROM changed) AS rebuilt,
+       {_in_month("sum(new_cases)", "staged_before")} AS cases_before,
+       {_in_month("sum(new_cases)", "staged")} AS cases_after,
+       {_in_month("count(*)", "states")} AS state_rows, {_in_month("count(*)", "counties")} AS county_rows,
+       {_in_month("count(*) FILTER (cumulative_deaths > cumulative_cases)", "staged")} AS inconsistent_rows
+FROM (SELECT DISTINCT {month("report_date")} AS month_start FROM streamed)
+"""
+
 STREAM_ANOMALY_ALERTS = f"""
 SELECT DISTINCT update_id, received_at, report_date, county_fips, coalesce(state_name, 'Unknown') AS state_name,
        positive_total, death_total, {ANOMALY_REASON} AS reason

@@ -7,6 +7,7 @@ import pytest
 from panelmill.models.growth import fit_county_growth, fit_death_lag
 from panelmill.models.imputation import impute_missing_days
 from panelmill.models.outliers import score_reports
+from panelmill.models.policy import policy_impact
 from panelmill.models.reproduction import reproduction_numbers
 from tests.support import day, raw_frame, report, values
 
@@ -32,7 +33,18 @@ def test_cases_that_each_cause_three_more_give_a_reproduction_number_of_three(sp
     tripling = [report(day(START, n), cases=1000 * 3 ** (n // 2)) for n in range(12)]
     sparse = [report(day(START, n), "other", 1, state_name="Sparse") for n in (0, 8)]
     estimates = reproduction_numbers(raw_frame(spark, *tripling, *sparse), shares=[0, 1])
-    assert values(estimates, "reproduction_number") == [None, *[pytest.approx(3, rel=1e-4)] * 4]
+    assert values(estimates, "status", "reproduction_number") == [
+        ("few_cases", pytest.approx(2 / 1.2)),
+        *[("short_history", None)] * 16,
+        *[("sound", pytest.approx(3, rel=1e-4))] * 4,
+    ]
+
+
+def test_a_measure_that_halves_cases_gives_a_ratio_of_one_half_from_its_start(spark):
+    weekly = {"Treated": (15, 15, 15), "Also treated": (63, 63, 63), "Control": (3, 3, 7), "Other control": (7, 7, 15)}
+    reports = [report(day(START, 7 * n), name, weekly[name][n], state_name=name) for name in weekly for n in range(3)]
+    impact = policy_impact(raw_frame(spark, *reports), ["Treated", "Also treated"], day(START, 14))
+    assert values(impact) == [pytest.approx((-2, 2, 2, 1, 0)), pytest.approx((0, 2, 2, 0.5, 0))]
 
 
 def test_a_missed_day_is_the_countys_level_times_the_states_pattern(spark):

@@ -1,15 +1,20 @@
 """The learnt models, judged on data that they did not see or against an independent fit."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.errors import NotEnoughHistoryError
 from panelmill.models.clusters import CLUSTER_CURVES, cluster_counties
 from panelmill.models.early_warning import hotspot_risk
 from panelmill.models.forecast import forecast_cases
-from panelmill.operators.selection import latest_value
+from panelmill.models.nowcast import nowcast
+from panelmill.operators.selection import latest_value, trailing_days
+from panelmill.queries.models import late_report_nowcast
 from panelmill.sources.inputs import read_input
-from tests.support import day, raw_frame, report, run_sql, values
+from tests.support import day, raw_frame, report, run_sql, update, update_frame, values
 
 
 @pytest.fixture(scope="module")
@@ -39,11 +44,26 @@ def test_the_held_out_week_does_not_leak_into_predictions(spark, sample_tables,
     assert values(model(altered), "county_fips", prediction) == values(model(known), "county_fips", prediction)
 
 
-def test_without_history_the_models_fall_back_and_say_so(spark, caplog):
-    brief = raw_frame(spark, report("2024-03-01", cases=2), report("2024-03-08", cases=5))
-    assert values(forecast_cases(brief)) == [("01001", 2, 5, 14)]
-    assert values(hotspot_risk(brief)) == [("01001", True, True, 0.5)]
-    assert "forecasting no change" in caplog.text and "the same risk" in caplog.text
+@pytest.mark.parametrize("model", [forecast_cases, hotspot_risk])
+def test_fourteen_days_are_refused_instead_of_answered_without_a_model(spark, sample_tables, model):
+    with pytest.raises(NotEnoughHistoryError):
+        model(trailing_days(read_input(spark, sample_tables, "raw_reports"), "report_date", 13))
+
+
+def test_the_nowcast_is_much_nearer_the_final_counts_than_the_known_ones(spark, large_tables):
+    rows = late_report_nowcast(spark, large_tables).toPandas()
+    held_out = rows[rows.as_of < rows.as_of.max()].set_index("measure")
+    errors = held_out[["nowcast", "known_count"]].sub(held_out.final_count, axis=0).abs().groupby("measure").sum()
+    assert (errors.nowcast <= 0.7 * errors.known_count).all(), errors
+
+
+def test_a_county_that_is_always_three_days_late_is_filled_in_from_what_was_known(spark):
+    def late(n, cases):
+        return update(n, day("2024-03-01", n), cases=cases, received_at=datetime(2024, 3, 4, 12) + timedelta(days=n))
+
+    updates = update_frame(spark, *(late(n, 10) for n in range(38)), *(late(n, 9999) for n in range(38, 45)))
+    estimates = nowcast(updates, [day("2024-03-01", 40)]).where("measure = 'cases'")
+    assert values(estimates, "known_count", "nowcast") == [(0, 10)] * 2 + [(10, 10)] * 5
 
 
 @pytest.mark.parametrize("weekly_cases", [(5, 5, 5, 5), (0, 0, 0, 0), (5, 9, 0), (0, 2**31 - 1, 0, 7, 1)])

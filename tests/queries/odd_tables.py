@@ -88,6 +88,15 @@ class OddRows:
                 updates.append(row | nulled | sent)
         return updates + self.random.choices(updates, k=300)
 
+    def daily_loads(self) -> list[dict]:
+        reports = self._keyed_reports(3000, date(2024, 4, 1), date(2024, 5, 31))
+        loads = [
+            row | {"update_id": number, "load_id": 1, "received_at": self._moment(row["report_date"], -1, 9)}
+            for number, row in enumerate(reports)
+        ]
+        loads = [row | self._sometimes({}, [{"report_date": None}, {"county_fips": None}]) for row in loads]
+        return loads + self.random.choices(loads, k=300)
+
     def case_feed(self) -> list[dict]:
         return [
             {header.lower(): cell for header, cell in self._as_text(row).items()}

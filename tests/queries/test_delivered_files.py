@@ -8,7 +8,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from panelmill.queries.ingest import feed_file_check, ingest_csv_files
+from panelmill.queries.ingest import delivery_audit_trail, feed_file_check, ingest_csv_files
 from panelmill.queries.streams import stream_file_landing
 from panelmill.schema import FEED_HEADER, FIGURES, NUMBERS, TOTALS
 from tests.support import HEADER, assert_same_rows
@@ -74,16 +74,39 @@ def test_file_check(spark, data_dir, deliveries):
     assert_same_rows(feed_file_check(spark, data_dir).toArrow(), expected)
 
 
-def test_loading_all_files_at_once_equals_loading_them_in_turn(spark, data_dir, deliveries):
-    table = {}
+def load_in_turn(deliveries):
+    """The raw table after loading the files one by one, and the audit of each."""
+    table, audit = {}, []
     for file in deliveries:
-        last = {(row["report_date"], row["county_fips"]): row for row in keyed(text_rows(file["content"] or ""))}
+        rows, loaded = text_rows(file["content"] or ""), 0
+        last = {(row["report_date"], row["county_fips"]): row for row in keyed(rows)}
         for key, texts in last.items():
             row = texts | {name: to_number(texts[name]) for name in NUMBERS} | {"ingested_at": file["received_at"]}
             unreadable = any(texts[name] is not None and row[name] is None for name in NUMBERS)
             if not unreadable and row["state_name"] is not None and all((row[name] or 0) >= 0 for name in TOTALS):
                 table[key] = table.get(key, row) | {name: row[name] for name in FIGURES}
-    assert_same_rows(ingest_csv_files(spark, data_dir).toArrow(), list(table.values()))
+                loaded += 1
+        unusable = "absent" if file["content"] is None else "rejected"
+        audit.append(
+            {
+                "file_id": file["file_id"],
+                "status": unusable if rows is None else "loaded" if loaded else "empty",
+                "rows_loaded": loaded,
+                "rows_quarantined": len(last) - loaded,
+                "table_rows": len(table),
+                "min_date": min((day for day, _ in table), default=None),
+                "max_date": max((day for day, _ in table), default=None),
+            }
+        )
+    return list(table.values()), audit
+
+
+def test_loading_all_files_at_once_equals_loading_them_in_turn(spark, data_dir, deliveries):
+    assert_same_rows(ingest_csv_files(spark, data_dir).toArrow(), load_in_turn(deliveries)[0])
+
+
+def test_the_audit_of_two_loads_equals_that_of_loading_the_files_in_turn(spark, data_dir, deliveries):
+    assert_same_rows(delivery_audit_trail(spark, data_dir).toArrow(), load_in_turn(deliveries)[1])
 
 
 def test_each_file_lands_once(spark, data_dir, deliveries):

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from panelmill.queries import metrics, models, staging, staging_sql
+from panelmill.queries import metrics, models, models_sql, staging, staging_sql
 from panelmill.queries.common_sql import LOADED_UPDATES, month
 from tests.support import assert_same_rows, run_sql
 
@@ -85,3 +85,9 @@ def test_every_report_gets_a_finite_score(spark, data_dir):
     key = ["report_date", "county_fips"]
     assert_same_rows(scores.select(key), run_sql(data_dir, f"SELECT {', '.join(key)} FROM raw_reports"))
     assert all(0 <= score < math.inf for score in scores["score"].to_pylist())
+
+
+def test_the_nowcast_covers_every_state_day_and_never_falls_below_what_is_known(spark, data_dir):
+    nowcast = models.late_report_nowcast(spark, data_dir).toArrow()
+    assert_same_rows(nowcast.drop_columns("nowcast"), run_sql(data_dir, models_sql.KNOWN_AND_FINAL_COUNTS))
+    assert all(row["known_count"] <= row["nowcast"] < math.inf for row in nowcast.to_pylist())
