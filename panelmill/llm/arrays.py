@@ -39,7 +39,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def byte_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, row_bytes: int = 16) -> Iterator[slice]:
-    """Slices of ``texts`` with up to ``max_bytes`` each, counting ``row_bytes`` more per text. A longer one is alone."""
+    """Slices of ``texts`` of up to ``max_bytes`` each, a text counting ``row_bytes`` more. A longer one is alone."""
     offsets = text_bytes(texts)[1] + row_bytes * np.arange(len(texts) + 1)
     start = 0
     while start < len(texts):

@@ -175,7 +175,8 @@ def _blocks(segments: list[bytes], text_no: np.ndarray) -> _Blocks:
     steps = ranges(0, n_blocks)
     by_step = np.argsort(steps, kind="stable")
     bytes_left = (np.repeat(lengths, n_blocks) - BLOCK_BYTES * steps)[by_step]
-    data, *contexts = (row.reshape(-1, BLOCK_BYTES)[by_step].ravel() for row in (stream[_LOOK_BACK:], *_contexts(stream)))
+    per_byte = stream[_LOOK_BACK:], *_contexts(stream)
+    data, *contexts = (row.reshape(-1, BLOCK_BYTES)[by_step].ravel() for row in per_byte)
     is_text = (np.arange(BLOCK_BYTES) < bytes_left[:, None]).ravel()
     return _Blocks(_counters(data, contexts), is_text, np.bincount(steps), text_no[longest_first])
 

@@ -90,9 +90,10 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, scratch
 
     buckets = variants.groupBy("key").agg(F.min(F.struct("place", "gaps")).alias("first"), F.count("*").alias("count"))
     buckets = scratch.table(buckets.where("count > 1"), "buckets")
-    matches = join_salted(variants, buckets.drop("count"), hot_keys(buckets, "key"), "place").where("place > first.place")
-    pairs = matches.select("place", "gaps", F.col("first.place").alias("earlier"), F.col("first.gaps").alias("its_gaps"))
-    return _verify(scratch.table(pairs.dropDuplicates(["place", "earlier"]), "pairs"), lines, max_edits)
+    matches = join_salted(variants, buckets.drop("count"), hot_keys(buckets, "key"), "place")
+    pairs = matches.select("place", "gaps", "first.*").toDF("place", "gaps", "earlier", "its_gaps")
+    pairs = scratch.table(pairs.where("place > earlier").dropDuplicates(["place", "earlier"]), "pairs")
+    return _verify(pairs, lines, max_edits)
 
 
 def _shared(variants: DataFrame, scratch: Scratch) -> DataFrame:
@@ -104,7 +105,7 @@ def _shared(variants: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _fetch_lines(texts: DataFrame, coarse: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``line`` at each place of ``coarse``, with its ``choices`` of coarse gaps."""
+    """The ``line`` at each place of ``coarse``, once however often its row is given, with its ``choices`` of gaps."""
     per_line = coarse.repartition("place.doc").groupBy("place.doc", "place.line_no")
     per_line = per_line.agg(F.collect_list("choice").alias("choices"))
     wanted = per_line.groupBy("doc").agg(F.collect_list(F.struct("line_no", "choices")).alias("wanted"))
@@ -112,7 +113,7 @@ def _fetch_lines(texts: DataFrame, coarse: DataFrame, scratch: Scratch) -> DataF
     picked = found.withColumn("lines", F.split("text", "\n")).select("doc", "lines", F.inline("wanted"))
     line = _trimmed(F.col("lines")[F.col("line_no")])
     fetched = picked.select(F.struct("doc", "line_no").alias("place"), line.alias("line"), "choices")
-    return fetched.withColumn("chars", F.length("line"))
+    return fetched.dropDuplicates(["place"]).withColumn("chars", F.length("line"))
 
 
 def _sized(per_document: DataFrame, listed: str) -> DataFrame:

@@ -88,7 +88,7 @@ DEFAULT_RULES = (
 def judge_quality(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """For every row: ``doc_id``, the ``COUNTS`` of its text, the names of its ``failed_rules`` and whether it is ``kept``.
+    """For every row: ``doc_id``, the ``COUNTS`` of its text, its ``failed_rules`` and whether it is ``kept``.
 
     Lines end at a line feed, and count only if they hold a word. ``n_dup_lines`` counts those equal to an earlier one,
     and ``n_repeat_words`` the words inside any three-word window that occurs twice. Stop words match as given or
@@ -159,8 +159,10 @@ def _repeated_words(found: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        def added(start: Column, place: Column) -> Column:
+            return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
+
+        return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, more: total + more)
 
     in_order = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window))
     return F.when(n_windows > 1, let(let(in_order, repeated_starts), covered)).otherwise(0)

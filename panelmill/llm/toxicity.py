@@ -5,8 +5,8 @@ prior puts down to toxic ones. A model can overfit that estimate below zero, so
 (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
 
 Spark draws the bounded samples and finds the words and stems that are more frequent in toxic texts. A linear classifier
-on these is fitted with numpy, and scores all texts in one pass without a shuffle. Its weights are not negative and count
-presence, so no amount of harmless text around a toxic passage dilutes it.
+on these is fitted with numpy, and scores all texts in one pass without a shuffle. Its weights are not negative and
+count presence, so no amount of harmless text around a toxic passage dilutes it.
 """
 
 import string
@@ -78,7 +78,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every row. Each is scored alone, so repeated rows and null ids simply come through."""
+    """``doc_id`` and ``score`` of every row. Each is scored alone, so repeated rows and null ids come through."""
     return docs.select(doc_id(), model.score(F.col("text")).alias("score"))
 
 

@@ -31,7 +31,7 @@ def test_every_place_of_an_exact_phrase_is_found_also_where_places_overlap(spark
     shuffled = [(n, " ".join(random.Random(n).choices(parts, k=3 * n))) for n in range(50)]
     rows = [*ODD_ROWS, *shuffled, shuffled[-1], (None, "cc by"), (60, prose(1, 200_000) + " MIT License")]
     scanned = scan_licenses(corpus(spark, rows), templates)
-    found = [(*row[:2], [(span.first_word, span.last_word, span.label) for span in row.spans]) for row in scanned.collect()]
+    found = [(*row[:2], [(*span[:2], span.label) for span in row.spans]) for row in scanned.collect()]
     assert in_order(found) == in_order((n, len(license_words(text)), places(text, templates)) for n, text in rows)
     assert is_native([physical_plan(scanned)])
 
@@ -50,7 +50,7 @@ def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
 
 
 def test_votes_from_colliding_hashes_do_not_survive_verification(spark, monkeypatch):
-    monkeypatch.setattr("panelmill.llm.licenses._gram_hash", lambda position, _: F.length(F.get("words", F.col(position))))
+    monkeypatch.setattr("panelmill.llm.licenses._gram_hash", lambda at, _: F.length(F.get("words", F.col(at))))
     scanned = scan_licenses(corpus(spark, [(1, "ab cd, not licensed"), (2, "cc by")]), BASE_PHRASES)
     assert [len(spans) for _, spans in values(scanned, "doc_id", "spans")] == [0, 1]
 

@@ -71,6 +71,12 @@ def test_odd_rows_long_lines_and_other_columns(spark):
     assert is_native([*plans, physical_plan(found)])
 
 
+def test_a_template_line_with_thousands_of_variants_and_of_equal_rows_keeps_its_first_only(spark):
+    rows = [(n, f"Posted in the made-up forum by member {chr(0x4E00 + n)}") for n in range(5000)]
+    found = dedup_lines(corpus(spark, rows + rows[:1] * 5000))
+    assert values(found.where("text <> ''"), "doc_id") == [0] * 5001
+
+
 def test_lines_whose_keys_collide_are_not_taken_for_repeats(spark, monkeypatch):
     hash_all = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda *parts: hash_all(*parts[:2]))

@@ -1,4 +1,4 @@
-"""The ready-made corpus queries on the sample tables: against SQL where it can state them, else by held-out accuracy."""
+"""The ready-made corpus queries on the sample tables: against SQL, against each other or against held-out labels."""
 
 import zlib
 

@@ -53,5 +53,6 @@ def test_odd_and_long_texts_are_counted_whole(spark, tokenizer_path):
 
 
 def test_nothing_is_shuffled_and_an_empty_table_gives_no_rows(spark, tokenizer_path):
-    counts = count_tokens(spark.range(5).where("id < 0").selectExpr("id AS doc_id", "string(id) AS text"), tokenizer_path)
+    docs = spark.range(5).where("id < 0").selectExpr("id AS doc_id", "string(id) AS text")
+    counts = count_tokens(docs, tokenizer_path)
     assert "Exchange" not in physical_plan(counts) and values(counts) == []

@@ -46,7 +46,8 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
 
 def test_the_sample_bounds_what_is_learned_from_and_reruns_agree(spark):
     rows, training = [(n, text(n)) for n in range(1500)], Training(max_toxic=60, max_unlabelled=600, max_features=4)
-    first, second = (fit_toxicity(corpus(spark, rows, n), ids(spark, range(0, 1500, 10)), 0.1, training) for n in (2, 5))
+    confirmed = ids(spark, range(0, 1500, 10))
+    first, second = (fit_toxicity(corpus(spark, rows, n), confirmed, 0.1, training) for n in (2, 5))
     assert len(first.features) == 4
     assert (first.weights.tolist(), first.bias) == (second.weights.tolist(), second.bias)
 
