@@ -37,7 +37,8 @@ _BARE_WORDS = spelling(WHITE_SPACE + string.punctuation)
 @dataclass(frozen=True)
 class Training:
     """The bounds of the two samples and of the features, which together bound what is fitted in one process, and the
-    settings of the gradient descent. ``sparsity`` is the cost of a unit of weight, in misjudged toxic examples."""
+    settings of the gradient descent. ``sparsity`` is the cost of a unit of weight, in misjudged toxic examples.
+    Each step hides a share ``dropout`` of the features, so that a short text is caught by the few that it has."""
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
@@ -45,6 +46,7 @@ class Training:
     steps: int = 400
     learning_rate: float = 0.1
     sparsity: float = 0.05
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -176,11 +178,13 @@ def _minimise_risk(
     penalty = np.append(np.full(n_features, training.sparsity * prior / toxic.sum()), 0)
     parameters = np.append(np.ones(n_features), -2.0)
     mean, square = np.zeros((2, n_features + 1))
+    draw = np.random.default_rng(training.seed)
     for step in range(1, training.steps + 1):
-        scores = _sigmoid(np.bincount(rows, parameters[columns], len(toxic)) + parameters[-1])
+        shown = draw.random(len(rows)) >= training.dropout
+        scores = _sigmoid(np.bincount(rows, parameters[columns] * shown, len(toxic)) + parameters[-1])
         clean_risk = as_clean @ scores
         slopes = scores * (1 - scores) * (as_clean - as_toxic if clean_risk >= 0 else -as_clean)
-        gradient = np.append(np.bincount(columns, slopes[rows], n_features), slopes.sum()) + penalty
+        gradient = np.append(np.bincount(columns, slopes[rows] * shown, n_features), slopes.sum()) + penalty
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
