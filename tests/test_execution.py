@@ -6,8 +6,9 @@ from unittest.mock import Mock
 import pytest
 
 from panelmill.errors import PanelmillError
-from panelmill.execution import materialize, run_together, scratch_folder
+from panelmill.execution import MAX_BROADCAST_ROWS, materialize, run_together, scratch_folder, sized_hint
 from panelmill.session import build_session, session_defaults
+from tests.support import physical_plan
 
 
 def test_scratch_space_and_checkpoints_lie_in_the_folder_that_the_session_names(spark):
@@ -26,6 +27,20 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(cluster, "a")
 
 
+def test_beyond_the_broadcast_bound_a_hot_join_key_is_split_over_tasks(spark):
+    rows = spark.range(0, 300_000, numPartitions=12).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_defaults(spark, small_partitions):
+        keys = sized_hint(spark.range(10).toDF("key"), at_most=MAX_BROADCAST_ROWS + 1)
+        joined = rows.join(keys, "key").selectExpr("count(*)", "max(load)")
+        assert joined.collect()[0][0] == 100_006
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+
+
 def test_concurrent_actions_return_in_order_and_all_end_before_one_raises(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     ended = []
