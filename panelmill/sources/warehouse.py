@@ -124,7 +124,7 @@ class Warehouse:
         """Add rows without rewriting the months that they lie in."""
         folders = self._folders.get(table.name, []) + self._write(table, rows, gather, _APPENDED)
         small = [folder for folder in folders if _APPENDED in folder]
-        if len(small) > MAX_APPENDED_FOLDERS:
+        if len({path.partition("/part-")[0] for path in small}) > MAX_APPENDED_FOLDERS:
             merged = self._write(table, self._read(table, small), gather=True)
             folders = [folder for folder in folders if _APPENDED not in folder] + merged
         with self.one_release():
