@@ -23,6 +23,7 @@ from panelmill.llm.documents import keep_documents, keyed_texts
 from panelmill.llm.shingles import common_shingles, overlap, signatures
 from panelmill.llm.tables import Scratch, hot_keys, join_salted, stored
 from panelmill.operators.components import connected_components
+from panelmill.operators.versions import split_touched
 
 # Leaders are tried again while the filters would face more pairs than this per posting, and trying still pays.
 PAIRS_PER_POSTING = 200
@@ -34,7 +35,7 @@ class Similarity:
     """Documents link if their sets of ``shingle_words`` words have a Jaccard similarity of ``threshold`` or more.
 
     Words have A to Z lower-cased. A text with fewer words is one shingle. A null text, or one without words, has an
-    empty set and links with nothing. Shingles are compared by 63-bit hashes.
+    empty set and links with nothing. Shingles are compared by their length and a 56-bit hash.
     """
 
     shingle_words: int = 5
@@ -88,8 +89,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc``, ``size`` and the ``first`` document of its class, for every row."""
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _PrefixJoin(docs, similarity, scratch)
-        presumed = join.members.withColumn("component", F.col("head"))
-        to_heads = join.members.where("set <> head").select("set", F.col("head").alias("other"))
+        presumed = join.members.withColumn("component", F.col("group"))
+        to_heads = join.members.where("set <> group").select("set", F.col("group").alias("other"))
         pairs = join.leader_pairs(presumed, *join.open_buckets(presumed, attempt=0)).unionByName(to_heads)
         members = join.merge(join.members.withColumn("component", F.col("set")), pairs)
 
@@ -104,18 +105,19 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         firsts = members.groupBy("component").agg(F.min("doc").alias("first"), F.count("*").alias("count"))
         firsts = scratch.table(firsts, "classes")
-        linked = join_salted(members, firsts.drop("count"), hot_keys(firsts, "component"), "set").select("set", "first")
-        sets = join.sets.join(linked, "set", "left").withColumn("first", F.coalesce("first", "doc")).drop("doc")
-        return stored(join.documents(sets), "near-duplicate-classes")
+        linked = join_salted(members, firsts, hot_keys(firsts, "component"), "set", at_most=join.n_members)
+        sets = join.sets.join(sized_hint(linked.select("set", "first"), join.n_members), "set", "left")
+        return stored(join.documents(sets.withColumn("first", F.coalesce("first", "doc"))), "near-duplicate-classes")
 
 
 class _PrefixJoin:
     """The tables of one join, and its steps.
 
     - ``sets``: each distinct non-empty ``set`` with its ``digest``, ``size``, ``group``, first ``doc`` and ``copies``.
+      Sets and groups go by the number of their first row, so a group has that of its first set.
     - ``postings``: each ``token`` of a group's prefix that another set may have, with its ``position``.
-    - ``members``: the sets of groups that have postings, with their ``text`` and the first set of the group, its
-      ``head``. The steps take these with a ``component``, the class that each is so far known to be in.
+    - ``members``: the sets of the groups that have postings. The steps take these with a ``component``, the class that
+      each is so far known to be in.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
@@ -123,31 +125,35 @@ class _PrefixJoin:
         texts = keyed_texts(docs)
         common = common_shingles(texts, similarity.shingle_words, scratch)
         signed = signatures(texts, common, similarity.shingle_words, similarity.ratio)
-        # Were two groups to get the same number, their members would only be compared needlessly.
-        self._signed = scratch.table(signed.withColumn("group", F.xxhash64("size", "prefix")), "signatures")
+        self._signed = scratch.table(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
+
         with_words = self._signed.where("size > 0")
-        sets = with_words.groupBy("digest", "size", "group").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
-        self.sets = scratch.table(sets.withColumn("set", F.monotonically_increasing_id()), "sets")
-        self.postings = scratch.table(self._shared_postings(with_words), "postings")
-
-        groups = self.sets.groupBy("group").agg(F.min("set").alias("head"), F.count("*").alias("count"))
-        groups = scratch.table(groups.join(self.postings.select("group").distinct(), "group"), "groups")
-        self._hot_groups = hot_keys(groups, "group")
-        members = join_salted(self.sets, groups.drop("count"), self._hot_groups, "set")
-        self.members = scratch.table(members.select("set", "doc", "size", "group", "head"), "members")
-        wanted = sized_hint(self.members.select("doc", "set", "size"), self.members.count())
+        several_sets = F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))
+        groups = with_words.groupBy("prefix_digest")
+        groups = groups.agg(F.min("row").alias("group"), F.count("*").alias("count"), several_sets.alias("several"))
+        groups = scratch.table(groups.where("count > 1"), "groups")
+        self._hot_groups = hot_keys(groups.where("several"), "group")
+        grouped = join_salted(with_words, groups, hot_keys(groups, "prefix_digest"), "row", "left", groups.count())
+        grouped = grouped.withColumn("group", F.coalesce("group", "row"))
+
+        sets = grouped.groupBy("digest", "size", "group")
+        sets = sets.agg(F.min("row").alias("set"), F.min("doc").alias("doc"), F.count("*").alias("copies"))
+        self.sets = scratch.table(sets, "sets")
+        self.postings = scratch.table(self._shared_postings(grouped.where("row = group")), "postings")
+        members = join_salted(self.sets, self.postings.select("group").distinct(), self._hot_groups, "set")
+        self.members = scratch.table(members.drop("digest"), "members")
+        self.n_members = self.members.count()
+        wanted = sized_hint(self.members.select("doc", "set", "size"), self.n_members)
         self._texts = scratch.table(texts.join(wanted, "doc").dropDuplicates(["set"]), "texts")
 
     @staticmethod
-    def _shared_postings(signed: DataFrame) -> DataFrame:
-        several_sets = F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))
-        groups = signed.groupBy("group", "size", "prefix")
-        groups = groups.agg(F.count("*").alias("copies"), (1 + several_sets.cast("int")).alias("sets"))
-        postings = groups.select("group", "size", "copies", "sets", F.posexplode("prefix").alias("position", "token"))
+    def _shared_postings(groups: DataFrame) -> DataFrame:
+        postings = groups.select("several", "group", F.posexplode("prefix").alias("position", "token"))
         # Common tokens are kept without being counted, so no hot one is gathered in a task.
-        is_common = F.col("token") >= 0
-        bucket = Window.partitionBy(F.when(is_common, F.xxhash64("token", "group")).otherwise(F.col("token")))
-        return postings.withColumn("sets", F.sum("sets").over(bucket)).where(is_common | (F.col("sets") > 1)).drop("sets")
+        kept_anyway = F.when((F.col("token") >= 0) | F.col("several"), F.col("group")).alias("kept_anyway")
+        postings = postings.select(kept_anyway, "group", "position", "token")
+        counted = postings.withColumn("groups", F.count("*").over(Window.partitionBy("token", "kept_anyway")))
+        return counted.where("kept_anyway IS NOT NULL OR groups > 1").select("token", "group", "position")
 
     def documents(self, sets: DataFrame) -> DataFrame:
         """``doc`` and ``size`` of every row, with the ``first`` of its set, or itself if its set is empty."""
@@ -161,8 +167,9 @@ class _PrefixJoin:
         A bucket has its ``count`` of sets, its ``largest`` component, the ``outsiders`` to that, and a ``leader``: at
         first the likeliest original, which has most copies and fewest rare shingles, and later any at random.
         """
-        parts = members.groupBy("group", "component").agg(F.min("set").alias("set"), F.count("*").alias("sets"))
-        entries = self.postings.join(parts, "group")
+        parts = members.groupBy("group", "size", "component")
+        parts = parts.agg(F.min("set").alias("set"), F.count("*").alias("sets"), F.sum("copies").alias("copies"))
+        entries = self.postings.join(sized_hint(parts, self.n_members), "group")
         is_original = F.struct("copies", (F.col("size") - 2 * F.col("position")).alias("centrality"))
         priority = F.xxhash64(F.lit(attempt), "set") if attempt else is_original
         leader = F.struct(priority.alias("priority"), "set", "component", "size", "position")
@@ -175,6 +182,7 @@ class _PrefixJoin:
         )
         buckets = self._scratch.table(buckets.where("outsiders > 0"), "buckets")
         described = buckets.select("token", "largest", F.col("leader").dropFields("priority").alias("leader"))
+        entries = entries.select("token", "group", "component", "size", "position")
         return join_salted(entries, described, hot_keys(buckets, "token"), "group"), buckets
 
     def leader_pairs(self, members: DataFrame, entries: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -194,8 +202,9 @@ class _PrefixJoin:
         outsiders = outsiders.select("token", F.struct("group", "component", "size", "position").alias("other"))
         met = join_salted(entries, outsiders, hot_keys(buckets, "token"), "group")
         once = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
-        other = F.struct("other.group", "other.component").alias("other")
-        group_pairs = met.where(once & self._may_link("other")).select("group", "component", other).distinct()
+        ends = F.struct("group", "component"), F.struct("other.group", "other.component")
+        group_pairs = met.where(once & self._may_link("other")).select(F.least(*ends), F.greatest(*ends)).distinct()
+        group_pairs = group_pairs.toDF("one", "other").select("one.*", "other")
         half_expanded = self._expand(members, group_pairs).select("other.*", F.col("set").alias("other"))
         return self._expand(members, half_expanded).select("set", "other")
 
@@ -213,13 +222,21 @@ class _PrefixJoin:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs of a ``set`` and an ``other`` that link, with their documents and their ``jaccard``."""
         pairs = self._scratch.table(pairs, "pairs")
-        others = self._texts.select("set", "doc", "size", "text").toDF("other", "other_doc", "other_size", "other_text")
-        hot_others, hot_sets = (hot_keys(pairs.groupBy(end).count(), end) for end in ("other", "set"))
-        both = join_salted(join_salted(pairs, others, hot_others, "set"), self._texts, hot_sets, "other")
-        compared = both.withColumn("shared", overlap(F.col("text"), F.col("other_text"), self._similarity.shingle_words))
+        n_pairs = pairs.count()
+
+        def with_texts(rows: DataFrame, end: str, opposite: str, prefix: str) -> DataFrame:
+            named = (F.col(name).alias(prefix + name) for name in ("doc", "size", "text"))
+            texts = self._texts.select(F.col("set").alias(end), *named)
+            # While the pairs are few, the texts that none of them has are left out before the shuffle.
+            needed, _ = split_touched(texts, pairs, [end], n_pairs)
+            return join_salted(rows, needed, hot_keys(pairs.groupBy(end).count(), end), opposite)
+
+        both = with_texts(with_texts(pairs, "other", "set", "other_"), "set", "other", "")
+        in_common = overlap(F.col("text"), F.col("other_text"), self._similarity.shingle_words)
         shared, size, other_size = F.col("shared"), F.col("size"), F.col("other_size")
-        links = compared.where(self._similarity.reached_by(shared, size, other_size))
-        return links.select("set", "other", "doc", "other_doc", (shared / (size + other_size - shared)).alias("jaccard"))
+        links = both.withColumn("shared", in_common).where(self._similarity.reached_by(shared, size, other_size))
+        jaccard = shared / (size + other_size - shared)
+        return links.select("set", "other", "doc", "other_doc", jaccard.alias("jaccard"))
 
     def merge(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """The members with their components joined up by those ``pairs`` that link."""
@@ -227,5 +244,6 @@ class _PrefixJoin:
         if links.isEmpty():
             return members
         joined = connected_components(links.union(members.select("set", "component"))).toDF("set", "joined")
-        merged = members.join(joined, "set", "left").withColumn("component", F.coalesce("joined", "component"))
+        merged = members.join(sized_hint(joined, self.n_members), "set", "left")
+        merged = merged.withColumn("component", F.coalesce("joined", "component"))
         return self._scratch.table(merged.drop("joined"), "members")

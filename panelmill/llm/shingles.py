@@ -1,4 +1,4 @@
-"""Sets of word shingles as 63-bit hashes: their order by rarity, their prefixes, and their overlaps."""
+"""Sets of word shingles as numbers: their order by rarity, their prefixes, and their overlaps."""
 
 import math
 from collections.abc import Iterator
@@ -18,20 +18,27 @@ RANKED_SHINGLES = 2**20
 COMMON_IN_BATCH = 3
 COUNTING_BATCH_BYTES = 2**25
 
-_SIGN_BIT = np.uint64(2**63)
+_HASH_BITS = 56
+_MAX_BYTES = 2 ** (63 - _HASH_BITS)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles as sorted negative numbers. A text with too few words is one shingle, or none."""
+    """Each text's distinct shingles, sorted. A text with too few words is one shingle, and one without words has none.
+
+    A shingle is a negative number: its length in bytes, negated, above a hash. Long shingles are made of rare words,
+    so this puts those first that unrelated texts are least likely to share by chance.
+    """
     factors = scramble(np.arange(shingle_words, dtype=np.uint64)) | np.uint64(1)
     for rows in byte_chunks(texts):
         words = find_words(texts[rows])
         n_words = np.diff(words.offsets)
         # Zeros after each text stand in for the words that a short one lacks.
-        hashes = np.insert(words.hashes(), np.repeat(words.offsets[1:], shingle_words), 0)
-        n_windows = len(hashes) - shingle_words + 1
-        rolling = sum(hashes[step : step + n_windows] * factor for step, factor in enumerate(factors))
-        shingles = (scramble(rolling) | _SIGN_BIT).view(np.int64)
+        ends = np.repeat(words.offsets[1:], shingle_words)
+        hashes, lengths = np.insert(words.hashes(), ends, 0), np.insert(words.lengths, ends, 0)
+        steps = [slice(step, step + len(hashes) - shingle_words + 1) for step in range(shingle_words)]
+        rolling = scramble(sum(hashes[step] * factor for step, factor in zip(steps, factors)))
+        n_bytes = np.minimum(sum(lengths[step] for step in steps), _MAX_BYTES)
+        shingles = -n_bytes << _HASH_BITS | (rolling >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         starts = words.offsets[:-1] + shingle_words * np.arange(len(n_words))
         counts = np.maximum(n_words - shingle_words + 1, np.minimum(n_words, 1))
         for start, count in zip(starts.tolist(), counts.tolist()):
@@ -60,10 +67,11 @@ def common_shingles(texts: DataFrame, shingle_words: int, scratch: Scratch) -> n
 
 
 def signatures(texts: DataFrame, common: np.ndarray, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """For each ``doc``: the ``size`` and 128-bit ``digest`` of its set, and its ``prefix``.
+    """For each ``doc``: the ``size`` and 128-bit ``digest`` of its set, its ``prefix``, and a ``prefix_digest``
+    of size and prefix together.
 
     A prefix is the smallest of the set's tokens, so many that any set within ``threshold`` must have one of them in its
-    own prefix. The token of a ``common`` shingle is its rank, from 0, and that of any other is its negative hash.
+    own prefix. The token of a ``common`` shingle is its rank, from 0, and any other shingle is its own.
     """
     ranks = np.argsort(common)
     shared = texts.sparkSession.sparkContext.broadcast((np.append(common[ranks], 0), np.append(ranks, 0)))
@@ -77,17 +85,18 @@ def signatures(texts: DataFrame, common: np.ndarray, shingle_words: int, thresho
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 2**22):
             sets = list(shingle_sets(chunk["text"], shingle_words))
-            prefixes = [prefix(shingles) for shingles in sets]
+            sizes, prefixes = list(map(len, sets)), list(map(prefix, sets))
             columns = {
                 "doc": chunk["doc"],
-                "size": [len(shingles) for shingles in sets],
+                "size": sizes,
                 "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-                "prefix": pa.ListArray.from_arrays(offsets_of([len(own) for own in prefixes]), np.concatenate(prefixes)),
+                "prefix_digest": [xxhash.xxh3_128_digest(own.tobytes(), size) for own, size in zip(prefixes, sizes)],
+                "prefix": pa.ListArray.from_arrays(offsets_of(list(map(len, prefixes))), np.concatenate(prefixes)),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    doc_type = texts.schema["doc"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc {doc_type}, size bigint, digest binary, prefix array<bigint>")
+    signature = "size bigint, digest binary, prefix_digest binary, prefix array<bigint>"
+    return texts.mapInArrow(sign, f"doc {texts.schema['doc'].dataType.simpleString()}, {signature}")
 
 
 def overlap(text: Column, other: Column, shingle_words: int) -> Column:

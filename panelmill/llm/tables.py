@@ -1,8 +1,11 @@
 """Intermediate tables in the shared checkpoint folder, and joins that stay even under hot keys."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill import execution
 from panelmill.execution import scratch_folder
 from panelmill.session import session_defaults
 
@@ -55,10 +58,20 @@ def hot_keys(counts: DataFrame, key: str, count: str = "count") -> DataFrame:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, hot: DataFrame, spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    hot: DataFrame,
+    spread_by: Column | str,
+    how: str = "inner",
+    at_most: float = math.inf,
 ) -> DataFrame:
-    """Join on the key of :func:`hot_keys`, dealing a hot key's ``rows`` out by ``spread_by`` to copies of its lookup."""
+    """Join on the key of :func:`hot_keys`, dealing a hot key's ``rows`` by ``spread_by`` to copies of its ``lookup``.
+
+    A narrow lookup that is known to have ``at_most`` rows is broadcast instead, if that is few enough.
+    """
     key = hot.columns[0]
+    if at_most <= execution.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
