@@ -18,8 +18,8 @@ _SLICES = "start bigint, task_group bigint, dtype string, counters binary"
 def tally(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """The sum of the ``size`` integers that ``count`` returns for each partition of ``rows``.
 
-    The tables are cut into slices and added up by the executors in two steps, so the driver receives one table however
-    many tasks there are.
+    The tables are cut into slices and added up by the executors in two steps, so one table is collected however many
+    tasks there are.
     """
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

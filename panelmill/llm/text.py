@@ -12,7 +12,7 @@ WORD = r"\S+"
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -19,8 +19,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A null or empty text has 0 of both. Each row is counted alone, so repeated rows and null ids simply come through.
     """
-    n_bytes = F.octet_length(text_or_empty()).cast("long")
-    return docs.select(doc_id(), n_bytes.alias("n_bytes"), token_count(F.col("text"), tokenizer_path).alias("n_tokens"))
+    n_bytes, n_tokens = F.octet_length(text_or_empty()).cast("long"), token_count(text_or_empty(), tokenizer_path)
+    return docs.select(doc_id(), n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
 def token_count(text: Column, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> Column:
