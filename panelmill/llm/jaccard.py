@@ -23,11 +23,14 @@ from panelmill.llm.documents import keep_documents, keyed_texts
 from panelmill.llm.shingles import common_shingles, overlap, signatures
 from panelmill.llm.tables import Scratch, hot_keys, join_salted, stored
 from panelmill.operators.components import connected_components
-from panelmill.operators.versions import split_touched
 
 # Leaders are tried again while the filters would face more pairs than this per posting, and trying still pays.
 PAIRS_PER_POSTING = 200
 WORTHWHILE_GAIN = 0.3
+# A large bucket is divided by the logarithm of its sets' sizes, into up to this many bands per unit.
+SETS_PER_BAND, MAX_BANDS = 16, 128
+
+_FILTERED_ON = ("size", "position", "shareable")
 
 
 @dataclass(frozen=True)
@@ -116,13 +119,13 @@ class _PrefixJoin:
     - ``sets``: each distinct non-empty ``set`` with its ``digest``, ``size``, ``group``, first ``doc`` and ``copies``.
       Sets and groups go by the number of their first row, so a group has that of its first set.
     - ``postings``: each ``token`` of a group's prefix that another set may have, with its ``position``.
-    - ``members``: the sets of the groups that have postings. The steps take these with a ``component``, the class that
-      each is so far known to be in.
+    - ``members``: the sets of the groups that have postings. Their postings and all tokens after the prefix are
+      ``shareable``. The steps take the members with a ``component``, the class that each is so far known to be in.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._similarity, self._scratch = similarity, scratch
-        texts = keyed_texts(docs)
+        self._texts = texts = keyed_texts(docs)
         common = common_shingles(texts, similarity.shingle_words, scratch)
         signed = signatures(texts, common, similarity.shingle_words, similarity.ratio)
         self._signed = scratch.table(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
@@ -140,11 +143,12 @@ class _PrefixJoin:
         sets = sets.agg(F.min("row").alias("set"), F.min("doc").alias("doc"), F.count("*").alias("copies"))
         self.sets = scratch.table(sets, "sets")
         self.postings = scratch.table(self._shared_postings(grouped.where("row = group")), "postings")
-        members = join_salted(self.sets, self.postings.select("group").distinct(), self._hot_groups, "set")
-        self.members = scratch.table(members.drop("digest"), "members")
+        members = join_salted(self.sets, self.postings.groupBy("group").count(), self._hot_groups, "set")
+        ratio = similarity.ratio
+        after_prefix = F.expr(f"(size * {ratio.numerator} - 1) div {ratio.denominator}")
+        members = members.withColumn("shareable", F.col("count") + after_prefix)
+        self.members = scratch.table(members.drop("digest", "count"), "members")
         self.n_members = self.members.count()
-        wanted = sized_hint(self.members.select("doc", "set", "size"), self.n_members)
-        self._texts = scratch.table(texts.join(wanted, "doc").dropDuplicates(["set"]), "texts")
 
     @staticmethod
     def _shared_postings(groups: DataFrame) -> DataFrame:
@@ -167,12 +171,12 @@ class _PrefixJoin:
         A bucket has its ``count`` of sets, its ``largest`` component, the ``outsiders`` to that, and a ``leader``: at
         first the likeliest original, which has most copies and fewest rare shingles, and later any at random.
         """
-        parts = members.groupBy("group", "size", "component")
+        parts = members.groupBy("group", "size", "shareable", "component")
         parts = parts.agg(F.min("set").alias("set"), F.count("*").alias("sets"), F.sum("copies").alias("copies"))
         entries = self.postings.join(sized_hint(parts, self.n_members), "group")
         is_original = F.struct("copies", (F.col("size") - 2 * F.col("position")).alias("centrality"))
         priority = F.xxhash64(F.lit(attempt), "set") if attempt else is_original
-        leader = F.struct(priority.alias("priority"), "set", "component", "size", "position")
+        leader = F.struct(priority.alias("priority"), "set", "component", *_FILTERED_ON)
         shares = entries.groupBy("token", "component").agg(F.sum("sets").alias("sets"), F.max(leader).alias("leader"))
         buckets = shares.groupBy("token").agg(
             F.sum("sets").alias("count"),
@@ -181,8 +185,9 @@ class _PrefixJoin:
             F.max("leader").alias("leader"),
         )
         buckets = self._scratch.table(buckets.where("outsiders > 0"), "buckets")
-        described = buckets.select("token", "largest", F.col("leader").dropFields("priority").alias("leader"))
-        entries = entries.select("token", "group", "component", "size", "position")
+        bands = F.least(F.floor(F.col("count") / SETS_PER_BAND), F.lit(MAX_BANDS)).alias("bands")
+        described = buckets.select("token", "largest", bands, F.col("leader").dropFields("priority").alias("leader"))
+        entries = entries.select("token", "group", "component", *_FILTERED_ON)
         return join_salted(entries, described, hot_keys(buckets, "token"), "group"), buckets
 
     def leader_pairs(self, members: DataFrame, entries: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -195,12 +200,20 @@ class _PrefixJoin:
     def open_pairs(self, members: DataFrame, entries: DataFrame, buckets: DataFrame) -> DataFrame:
         """All pairs of members in different components whose groups pass the filters in some bucket.
 
-        One of the two lies outside the bucket's largest component, so that one is never joined with itself.
+        One of the two lies outside the bucket's largest component, so that one is never joined with itself, and an
+        outsider meets only the bands of sizes that its position leaves possible.
         """
         entries = self._scratch.table(entries.drop("leader"), "entries")
-        outsiders = entries.where("component <> largest")
-        outsiders = outsiders.select("token", F.struct("group", "component", "size", "position").alias("other"))
-        met = join_salted(entries, outsiders, hot_keys(buckets, "token"), "group")
+        size, ratio = F.col("size"), self._similarity.ratio
+
+        def band(of_size: Column) -> Column:
+            return F.floor(F.log(of_size) * F.col("bands"))
+
+        least, most = size * float(ratio), (size - F.col("position")) * float(1 + 1 / ratio) - size
+        in_reach = F.explode(F.sequence(band(F.greatest(F.floor(least), F.lit(1))), band(F.ceil(most)))).alias("reach")
+        other = F.struct("group", "component", *_FILTERED_ON).alias("other")
+        outsiders = entries.where("component <> largest").select("token", other, in_reach)
+        met = join_salted(entries, outsiders, hot_keys(buckets, "token"), "group").where(band(size) == F.col("reach"))
         once = (F.col("component") == F.col("largest")) | (F.col("component") < F.col("other.component"))
         ends = F.struct("group", "component"), F.struct("other.group", "other.component")
         group_pairs = met.where(once & self._may_link("other")).select(F.least(*ends), F.greatest(*ends)).distinct()
@@ -209,10 +222,15 @@ class _PrefixJoin:
         return self._expand(members, half_expanded).select("set", "other")
 
     def _may_link(self, other: str) -> Column:
-        """If this is the first token that two sets share, they share at most what follows it in each."""
+        """Whether the two bounds on the overlap leave room for a link.
+
+        If this is the first token that two sets share, they share at most what follows it in each. And the set whose
+        prefix ends first can share only its shareable tokens, which rules out most that merely quote the same passage.
+        """
         size, other_size = F.col("size"), F.col(f"{other}.size")
-        rest = F.least(size - F.col("position"), other_size - F.col(f"{other}.position"))
-        return self._similarity.reached_by(rest, size, other_size)
+        following = size - F.col("position"), other_size - F.col(f"{other}.position")
+        at_most = F.least(*following, F.greatest("shareable", f"{other}.shareable"))
+        return self._similarity.reached_by(at_most, size, other_size)
 
     def _expand(self, members: DataFrame, parts: DataFrame) -> DataFrame:
         """Each row of ``parts`` for every ``set`` of its ``group`` and ``component``."""
@@ -222,16 +240,13 @@ class _PrefixJoin:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs of a ``set`` and an ``other`` that link, with their documents and their ``jaccard``."""
         pairs = self._scratch.table(pairs, "pairs")
-        n_pairs = pairs.count()
-
-        def with_texts(rows: DataFrame, end: str, opposite: str, prefix: str) -> DataFrame:
-            named = (F.col(name).alias(prefix + name) for name in ("doc", "size", "text"))
-            texts = self._texts.select(F.col("set").alias(end), *named)
-            # While the pairs are few, the texts that none of them has are left out before the shuffle.
-            needed, _ = split_touched(texts, pairs, [end], n_pairs)
-            return join_salted(rows, needed, hot_keys(pairs.groupBy(end).count(), end), opposite)
+        ends = pairs.select(F.explode(F.array("set", "other")).alias("set")).groupBy("set").count()
+        wanted = self._scratch.table(ends.join(sized_hint(self.members, self.n_members), "set"), "wanted-texts")
+        found = self._texts.join(sized_hint(wanted.select("doc", "set", "size"), wanted.count()), "doc")
+        texts = self._scratch.table(found.select("set", "doc", "size", "text").dropDuplicates(["set"]), "texts")
 
-        both = with_texts(with_texts(pairs, "other", "set", "other_"), "set", "other", "")
+        others, hot = texts.toDF("other", "other_doc", "other_size", "other_text"), hot_keys(wanted, "set")
+        both = join_salted(join_salted(pairs, others, hot.toDF("other", "salts"), "set"), texts, hot, "other")
         in_common = overlap(F.col("text"), F.col("other_text"), self._similarity.shingle_words)
         shared, size, other_size = F.col("shared"), F.col("size"), F.col("other_size")
         links = both.withColumn("shared", in_common).where(self._similarity.reached_by(shared, size, other_size))
