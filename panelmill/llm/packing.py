@@ -29,7 +29,7 @@ from panelmill.llm.tokenization import BATCH_BYTES, Encoded, Encoder, TokenizerF
 # The documents under one term may fill this share of a shard before they are spread over several.
 TERM_SHARE = 0.25
 
-_PARTS = "shard bigint, draw bigint, doc_id bigint, doc_tokens bigint, start bigint, ids binary, postings binary"
+_PARTS = "shard int, draw bigint, doc_id bigint, doc_tokens bigint, start bigint, ids binary, postings binary"
 _PIECES = "sequence_id bigint, offset bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -59,13 +59,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     """
     texts = docs.select(doc_id(), F.xxhash64(document_key()).alias("draw"), text_or_empty().alias("text"))
     file = TokenizerFile.read(tokenizer_path)
+    corpus = corpus_statistics(texts)
+    n_shards = math.ceil(max(corpus.n_bytes / packing.shard_bytes, corpus.n_docs / packing.shard_docs, 1))
     # The statistics have a fixed size of 16 MiB.
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(corpus_statistics(texts)))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(corpus))
 
     def cut_into_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = cache(lambda: Encoder(file))
         for batch in text_chunks(batches, BATCH_BYTES):
-            router = _Router(CorpusStatistics(*shared.value), packing)
+            router = _Router(CorpusStatistics(*shared.value), n_shards, packing)
             id_type = np.uint16 if max(encoder().n_ids - 1, packing.end_id) < 2**16 else np.uint32
             for rows, encoded in encoder().encode(batch["text"]):
                 yield _parts(batch[rows], encoded, id_type, router, packing)
@@ -77,20 +79,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
             n_sequences = pieces["sequence_id"][-1].as_py() % 2**32 + 1
             yield pieces
 
-    return texts.mapInArrow(cut_into_parts, _PARTS).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    parts = texts.mapInArrow(cut_into_parts, _PARTS).repartitionById(n_shards, "shard")
+    return parts.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 class _Router:
     """Chooses shards. A term's document frequency bounds how many documents it can attract, and so its salts."""
 
-    def __init__(self, corpus: CorpusStatistics, packing: Packing) -> None:
-        self.corpus, self._packing = corpus, packing
-        self._n_shards = math.ceil(max(corpus.n_bytes / packing.shard_bytes, corpus.n_docs / packing.shard_docs))
+    def __init__(self, corpus: CorpusStatistics, n_shards: int, packing: Packing) -> None:
+        self.corpus, self._n_shards, self._packing = corpus, n_shards, packing
         # What a rare term's counter holds of the other words that are hashed to it.
         self._noise = np.median(corpus.frequencies[:4096])
 
     def at_random(self, draws: np.ndarray) -> np.ndarray:
-        return (scramble(draws) % np.uint64(self._n_shards)).view(np.int64)
+        return (scramble(draws) % np.uint64(self._n_shards)).astype(np.int32)
 
     def by_term(self, postings: np.ndarray, offsets: np.ndarray, n_bytes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         indexed = np.flatnonzero(np.diff(offsets))

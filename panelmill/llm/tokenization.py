@@ -7,9 +7,10 @@ Which cuts are safe is established by encoding a probe text both ways; a tokeniz
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -62,17 +63,15 @@ class Encoded:
     pieces: np.ndarray
     text_offsets: np.ndarray
     piece_ids: np.ndarray
-    piece_offsets: np.ndarray
+    piece_starts: np.ndarray
+    piece_lengths: np.ndarray
 
     def lengths(self) -> np.ndarray:
-        return run_sums(self._piece_lengths(), self.text_offsets)
+        return run_sums(self.piece_lengths.take(self.pieces), self.text_offsets)
 
     def ids(self) -> np.ndarray:
         """The ids of all the texts, end to end."""
-        return self.piece_ids[ranges(self.piece_offsets[self.pieces], self._piece_lengths())]
-
-    def _piece_lengths(self) -> np.ndarray:
-        return self.piece_offsets[self.pieces + 1] - self.piece_offsets[self.pieces]
+        return self.piece_ids.take(ranges(self.piece_starts.take(self.pieces), self.piece_lengths.take(self.pieces)))
 
 
 class Encoder:
@@ -109,25 +108,33 @@ class Encoder:
         offsets = [offsets_of(counts) for _, counts in cut]
         indexed = pa.chunked_array([pieces for pieces, _ in cut], pa.binary()).dictionary_encode().combine_chunks()
         del cut
-        distinct, pieces = indexed.dictionary.cast(pa.string()), indexed.indices.to_numpy()
-        encoded = [self._encode_pieces(distinct[rows]) for rows in byte_chunks(distinct, CALL_BYTES)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in encoded)])
-        id_offsets = offsets_of(np.concatenate([np.zeros(0, np.int64), *(lengths for _, lengths in encoded)]))
-        own_pieces = np.split(pieces, np.cumsum([bounds[-1] for bounds in offsets], dtype=np.int64))
-        return [(rows, Encoded(own, bounds, ids, id_offsets)) for rows, own, bounds in zip(chunks, own_pieces, offsets)]
-
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._letters:
-            # A run of Latin letters is one word, so it can go straight to the model, which is four times as fast.
-            is_word = pc.match_substring_regex(pieces, f"^[{_LATIN}]+$")
-            spelled = " ".join(pieces.filter(is_word).to_pylist()).translate(self._letters).split(" ")
-            words = map(self._tokenizer.model.tokenize, spelled)
-            others = iter(self._call(pieces.filter(pc.invert(is_word)).to_pylist()))
-            flags = is_word.to_numpy(zero_copy_only=False).tolist()
-            ids = [[token.id for token in next(words)] if word else next(others) for word in flags]
-        else:
-            ids = self._call(pieces.to_pylist())
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        vocabulary = self._encode_distinct(indexed.dictionary.cast(pa.string()))
+        pieces = np.split(indexed.indices.to_numpy(), np.cumsum([bounds[-1] for bounds in offsets], dtype=np.int64))
+        return [(rows, Encoded(own, bounds, *vocabulary)) for rows, own, bounds in zip(chunks, pieces, offsets)]
+
+    def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all ``pieces``, and each one's start and length among them."""
+        is_word = pc.and_(pc.match_substring_regex(pieces, f"^[{_LATIN}]+$"), bool(self._letters))
+        ids, (starts, lengths) = [np.zeros(0, np.uint32)], np.zeros((2, len(pieces)), np.int32)
+        for chosen, encode in ((is_word, self._encode_words), (pc.invert(is_word), self._encode_texts)):
+            places, texts = np.flatnonzero(chosen.to_numpy(zero_copy_only=False)), pieces.filter(chosen)
+            for rows in byte_chunks(texts, CALL_BYTES):
+                found, counts = encode(texts[rows].to_pylist())
+                starts[places[rows]], lengths[places[rows]] = sum(map(len, ids)) + offsets_of(counts)[:-1], counts
+                ids.append(np.fromiter(found, np.uint32))
+        return np.concatenate(ids), starts, lengths
+
+    def _encode_texts(self, texts: list[str]) -> tuple[Iterable[int], list[int]]:
+        encoded = self._call(texts)
+        return chain.from_iterable(encoded), list(map(len, encoded))
+
+    def _encode_words(self, words: list[str]) -> tuple[Iterable[int], list[int]]:
+        """A run of Latin letters is one word, so it can go straight to the model, which is four times as fast."""
+        ids, counts, id_of = [], [], attrgetter("id")
+        for tokens in map(self._tokenizer.model.tokenize, " ".join(words).translate(self._letters).split(" ")):
+            ids.extend(map(id_of, tokens))
+            counts.append(len(tokens))
+        return ids, counts
 
     def _reproduces(self, probe: str) -> bool:
         return self.encode(pa.array([probe]))[0][1].ids().tolist() == self._call([probe])[0]
@@ -135,7 +142,8 @@ class Encoder:
     def _choose_words(self, added_tokens: str, probe: str) -> bool:
         """Cut at every word if the tokenizer marks word ends instead of keeping white space."""
         tokenizer = self._tokenizer
-        if not (getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer):
+        marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not (marks_word_ends and tokenizer.normalizer and tokenizer.pre_tokenizer):
             return False
         for letter in _LATIN:
             parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
