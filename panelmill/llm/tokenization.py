@@ -7,7 +7,7 @@ Which cuts are safe is established by encoding a probe text both ways; a tokeniz
 
 import os
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from operator import attrgetter
@@ -101,16 +101,22 @@ class Encoder:
             if not self._choose_words("".join(added), probe):
                 self._choose_segments(segment_bytes, probe)
 
-    def encode(self, texts: pa.Array) -> list[tuple[slice, Encoded]]:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
         """Consecutive slices of ``texts``, which has no nulls, each with its encoding."""
-        chunks = list(byte_chunks(texts))
-        cut = [self._cut(texts[rows]) for rows in chunks]
-        offsets = [offsets_of(counts) for _, counts in cut]
-        indexed = pa.chunked_array([pieces for pieces, _ in cut], pa.binary()).dictionary_encode().combine_chunks()
-        del cut
-        vocabulary = self._encode_distinct(indexed.dictionary.cast(pa.string()))
-        pieces = np.split(indexed.indices.to_numpy(), np.cumsum([bounds[-1] for bounds in offsets], dtype=np.int64))
-        return [(rows, Encoded(own, bounds, *vocabulary)) for rows, own, bounds in zip(chunks, pieces, offsets)]
+        # Equal pieces are found within each small chunk first, so the batch is never held in pieces.
+        chunks, distinct = [], []
+        for rows in byte_chunks(texts):
+            pieces, counts = self._cut(texts[rows])
+            own = pieces.dictionary_encode()
+            chunks.append((rows, own.indices.to_numpy().astype(np.min_scalar_type(len(own.dictionary))), counts))
+            distinct.append(own.dictionary)
+        shared = pa.chunked_array(distinct, pa.binary()).dictionary_encode().combine_chunks()
+        numbers = np.split(shared.indices.to_numpy(), np.cumsum(list(map(len, distinct)), dtype=np.int64))
+        distinct.clear()
+        pa.default_memory_pool().release_unused()
+        vocabulary = self._encode_distinct(shared.dictionary.cast(pa.string()))
+        for (rows, pieces, counts), renumbered in zip(chunks, numbers):
+            yield rows, Encoded(renumbered.take(pieces), offsets_of(counts), *vocabulary)
 
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all ``pieces``, and each one's start and length among them."""
@@ -137,7 +143,8 @@ class Encoder:
         return ids, counts
 
     def _reproduces(self, probe: str) -> bool:
-        return self.encode(pa.array([probe]))[0][1].ids().tolist() == self._call([probe])[0]
+        [(_, encoded)] = self.encode(pa.array([probe]))
+        return encoded.ids().tolist() == self._call([probe])[0]
 
     def _choose_words(self, added_tokens: str, probe: str) -> bool:
         """Cut at every word if the tokenizer marks word ends instead of keeping white space."""

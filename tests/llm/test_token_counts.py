@@ -27,7 +27,7 @@ def library(path):
 def test_cutting_never_changes_the_ids(name):
     path = default_tokenizer_path(name)
     encoder, encode_whole = Encoder(TokenizerFile.read(path), segment_bytes=3), library(path)
-    assert len(encoder.encode(pa.array(["some words to cut"]))[0][1].pieces) == 4
+    assert len(next(encoder.encode(pa.array(["some words to cut"])))[1].pieces) == 4
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(TEXTS, min_size=1, max_size=5))
@@ -43,7 +43,7 @@ def test_cutting_never_changes_the_ids(name):
 def test_a_tokenizer_that_joins_words_gets_texts_uncut():
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "two words": 1}, unk_token="?"))
     encoder = Encoder(TokenizerFile(".json", tokenizer.to_str().encode()), segment_bytes=1)
-    assert encoder.encode(pa.array(["two words"]))[0][1].ids().tolist() == [1]
+    assert next(encoder.encode(pa.array(["two words"])))[1].ids().tolist() == [1]
 
 
 def test_odd_and_long_texts_are_counted_whole(spark, tokenizer_path):
