@@ -193,12 +193,13 @@ def _word_cutter(punctuation: str) -> Cutter:
 
 
 def _segment_cutter(segment_bytes: int, keep_space: bool) -> Cutter:
-    """Cut about every ``segment_bytes``, at a single space between two ASCII letters or digits."""
+    """Cut about every ``segment_bytes``, at a single space between two ASCII letters or digits of one text."""
 
     def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = text_bytes(texts)
         plain = _is_one_of(data, string.ascii_letters + string.digits)
         safe = np.flatnonzero(plain[:-2] & (data[1:-1] == ord(" ")) & plain[2:]) + 1
+        safe = safe[~np.isin(safe, [offsets, offsets - 1])]
         cuts = safe[np.diff(safe // segment_bytes, prepend=0) > 0]
         bounds = np.sort(np.concatenate((offsets, cuts)))
         if not keep_space:

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from panelmill.llm.token_counts import count_tokens
@@ -31,6 +31,7 @@ def test_cutting_never_changes_the_ids(name):
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(TEXTS, min_size=1, max_size=5))
+    @example(["one", " two", "and ", "a"])
     def agrees(texts):
         [(_, encoded)] = encoder.encode(pa.array(texts))
         expected = [encode_whole(text) for text in texts]
