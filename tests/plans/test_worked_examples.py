@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from panelmill.jobs.hotspot_record import upsert_hotspots
 from panelmill.jobs.ingest import audit_raw, import_raw, load_updates
 from panelmill.plans import identity, intake, monitoring, quality, rollups, trends
