@@ -154,10 +154,10 @@ class _PrefixJoin:
     def _shared_postings(groups: DataFrame) -> DataFrame:
         postings = groups.select("several", "group", F.posexplode("prefix").alias("position", "token"))
         # Common tokens are kept without being counted, so no hot one is gathered in a task.
-        kept_anyway = F.when((F.col("token") >= 0) | F.col("several"), F.col("group")).alias("kept_anyway")
-        postings = postings.select(kept_anyway, "group", "position", "token")
-        counted = postings.withColumn("groups", F.count("*").over(Window.partitionBy("token", "kept_anyway")))
-        return counted.where("kept_anyway IS NOT NULL OR groups > 1").select("token", "group", "position")
+        is_common = F.col("token") >= 0
+        bucket = Window.partitionBy("token", F.when(is_common, F.col("group")))
+        counted = postings.withColumn("groups", F.count("*").over(bucket))
+        return counted.where(is_common | F.col("several") | (F.col("groups") > 1)).select("token", "group", "position")
 
     def documents(self, sets: DataFrame) -> DataFrame:
         """``doc`` and ``size`` of every row, with the ``first`` of its set, or itself if its set is empty."""

@@ -73,6 +73,14 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert list(map(values, similar_pairs(corpus(spark, families())))) == [expected, membership]
 
 
+def test_a_text_that_shares_tokens_only_with_a_collapsed_group_links_with_its_members(spark, monkeypatch):
+    monkeypatch.setattr("panelmill.llm.shingles.RANKED_SHINGLES", 0)
+    long_words = [word * 3 for word in prose(62, 12).split()]
+    starts = [long_words, long_words, ["longest" * 20, *long_words]]
+    rows = [(n, " ".join([*start, *"abcdefghijklm", str(n)])) for n, start in enumerate(starts)]
+    assert values(similar_pairs(corpus(spark, rows))[0]) == [(0, 1, 21 / 23), (0, 2, 21 / 24), (1, 2, 21 / 24)]
+
+
 def test_a_large_family_takes_linear_work_and_leaves_one_row(spark, monkeypatch):
     words, compared, verify = prose(1, 200).split(), [], jaccard._PrefixJoin.verify
     family = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(1, 801)]
