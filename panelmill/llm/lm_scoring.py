@@ -24,6 +24,7 @@ from panelmill.llm.documents import doc_id
 from panelmill.llm.tables import Scratch, most_frequent, stored
 from panelmill.llm.tallies import tally
 from panelmill.llm.text import text_or_empty
+from panelmill.llm.workers import map_batches, text_lots
 
 TUNING_ONE_IN = 16
 BROADCAST_WORDS = 2**19
@@ -115,10 +116,10 @@ def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_unigrams(texts: DataFrame, scratch: Scratch) -> _Unigrams:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, WORD_BATCH_BYTES):
+        for batch in map(pa.concat_batches, text_lots(batches, WORD_BATCH_BYTES)):
             yield pa.record_batch(list(count_sorted(np.sort(_word_hashes(batch)[0]))), ["word", "count"])
 
-    partial = texts.mapInArrow(count, "word bigint, count bigint")
+    partial = map_batches(texts, count, "word bigint, count bigint")
     counts = scratch.table(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
     n_ends = texts.count()
@@ -131,7 +132,7 @@ def _score(texts: DataFrame, model: mixer.Model, frequent: pa.Table) -> DataFram
     shared = texts.sparkSession.sparkContext.broadcast((tuple(model), *lookup))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, WORD_BATCH_BYTES):
+        for batch in map(pa.concat_batches, text_lots(batches, WORD_BATCH_BYTES)):
             arrays, known_words, log_counts = shared.value
             coded = [mixer.normalised(chunk["text"]) for chunk in text_chunks([batch])]
             words, offsets = _word_hashes(batch)
@@ -148,7 +149,7 @@ def _score(texts: DataFrame, model: mixer.Model, frequent: pa.Table) -> DataFram
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    return texts.mapInArrow(score, _SCORED)
+    return map_batches(texts, score, _SCORED)
 
 
 def _with_baseline(scored: DataFrame, unigrams: _Unigrams) -> DataFrame:

@@ -20,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import binary_array, offsets_of, ranges, scramble, text_bytes, text_chunks
+from panelmill.llm.arrays import binary_array, offsets_of, ranges, scramble, text_bytes
 from panelmill.llm.bm25 import TERM_MASK, CorpusStatistics, InvertedIndex, corpus_statistics, postings_of
 from panelmill.llm.documents import doc_id, document_key
 from panelmill.llm.text import text_or_empty
 from panelmill.llm.tokenization import BATCH_BYTES, Encoded, Encoder, TokenizerFile
+from panelmill.llm.workers import map_batches, release_memory, text_lots
 
 # The documents under one term may fill this share of a shard before they are spread over several.
 TERM_SHARE = 0.25
+PIECES_PER_BATCH = 256
 
 _PARTS = "shard int, draw bigint, doc_id bigint, doc_tokens bigint, start bigint, ids binary, postings binary"
 _PIECES = "sequence_id bigint, offset bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -66,20 +68,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
 
     def cut_into_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = cache(lambda: Encoder(file))
-        for batch in text_chunks(batches, BATCH_BYTES):
+        for lot in text_lots(batches, BATCH_BYTES):
             router = _Router(CorpusStatistics(*shared.value), n_shards, packing)
             id_type = np.uint16 if max(encoder().n_ids - 1, packing.end_id) < 2**16 else np.uint32
-            for rows, encoded in encoder().encode(batch["text"]):
-                yield _parts(batch[rows], encoded, id_type, router, packing)
+            for chunk, encoded in zip(lot, encoder().encode_chunks(chunk["text"] for chunk in lot)):
+                yield _parts(chunk, encoded, id_type, router, packing)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_sequences = 0
         for parts in _bounded(batches, packing):
             pieces = _pack(parts, n_sequences, packing)
             n_sequences = pieces["sequence_id"][-1].as_py() % 2**32 + 1
-            yield pieces
+            yield from (pieces.slice(start, PIECES_PER_BATCH) for start in range(0, len(pieces), PIECES_PER_BATCH))
+        release_memory()
 
-    parts = texts.mapInArrow(cut_into_parts, _PARTS).repartitionById(n_shards, "shard")
+    parts = map_batches(texts, cut_into_parts, _PARTS).repartitionById(n_shards, "shard")
     return parts.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.arrays import byte_chunks, count_sorted, find_words, offsets_of, scramble, text_chunks
 from panelmill.llm.tables import Scratch, most_frequent
+from panelmill.llm.workers import map_batches, text_lots
 
 RANKED_SHINGLES = 2**20
 # A task reports a shingle as common once this many texts of one batch have it.
 COMMON_IN_BATCH = 3
-COUNTING_BATCH_BYTES = 2**25
+COUNTING_BATCH_BYTES = 40 * 2**20
 
 _HASH_BITS = 56
 _MAX_BYTES = 2 ** (63 - _HASH_BITS)
@@ -53,14 +54,17 @@ def common_shingles(texts: DataFrame, shingle_words: int, scratch: Scratch) -> n
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, COUNTING_BATCH_BYTES):
-            shingles = np.concatenate(list(shingle_sets(batch["text"], shingle_words)))
+        for lot in text_lots(batches, COUNTING_BATCH_BYTES):
+            sets = [own for chunk in lot for own in shingle_sets(chunk["text"], shingle_words)]
+            lot.clear()
+            shingles = np.concatenate(sets)
+            sets.clear()
             shingles.sort()
             later = shingles[COMMON_IN_BATCH - 1 :]
             common, surplus = count_sorted(later[later == shingles[: len(later)]])
             yield pa.record_batch([common, surplus + COMMON_IN_BATCH - 1], ["shingle", "count"])
 
-    partial = texts.select("text").mapInArrow(count, "shingle bigint, count bigint")
+    partial = map_batches(texts.select("text"), count, "shingle bigint, count bigint")
     counts = scratch.table(partial.groupBy("shingle").agg(F.sum("count").alias("count")), "common-shingles")
     ranked = most_frequent(counts, RANKED_SHINGLES).toArrow()
     return ranked.sort_by([("count", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy()
@@ -96,7 +100,7 @@ def signatures(texts: DataFrame, common: np.ndarray, shingle_words: int, thresho
             yield pa.RecordBatch.from_pydict(columns)
 
     signature = "size bigint, digest binary, prefix_digest binary, prefix array<bigint>"
-    return texts.mapInArrow(sign, f"doc {texts.schema['doc'].dataType.simpleString()}, {signature}")
+    return map_batches(texts, sign, f"doc {texts.schema['doc'].dataType.simpleString()}, {signature}")
 
 
 def overlap(text: Column, other: Column, shingle_words: int) -> Column:

@@ -9,6 +9,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.llm.workers import map_batches
+
 SLICE_COUNTERS = 2**15
 TASKS_PER_GROUP = 256
 
@@ -29,7 +31,8 @@ def tally(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarra
             starts = range(0, size, SLICE_COUNTERS)
             yield from _pack({(start, group): counters[start : start + SLICE_COUNTERS] for start in starts})
 
-    grouped = rows.mapInArrow(count_partition, _SLICES).repartition("start", "task_group").mapInArrow(_add, _SLICES)
+    partial = map_batches(rows, count_partition, _SLICES)
+    grouped = partial.repartition("start", "task_group").mapInArrow(_add, _SLICES)
     whole = grouped.withColumn("task_group", F.lit(0).cast("long")).repartition("start").mapInArrow(_add, _SLICES)
     total = np.zeros(size, np.int64)
     for start, _, dtype, counters in whole.collect():

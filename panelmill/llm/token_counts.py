@@ -3,15 +3,14 @@
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import byte_chunks
 from panelmill.llm.documents import doc_id
 from panelmill.llm.text import text_or_empty
 from panelmill.llm.tokenization import BATCH_BYTES, Encoder, TokenizerFile
+from panelmill.llm.workers import in_small_batches, text_lots
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -20,7 +19,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null or empty text has 0 of both. Each row is counted alone, so repeated rows and null ids simply come through.
     """
     n_bytes, n_tokens = F.octet_length(text_or_empty()).cast("long"), token_count(text_or_empty(), tokenizer_path)
-    return docs.select(doc_id(), n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return in_small_batches(docs).select(doc_id(), n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
 def token_count(text: Column, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> Column:
@@ -33,11 +32,8 @@ def token_count(text: Column, tokenizer_path: str, batch_bytes: int = BATCH_BYTE
     @F.arrow_udf("long")
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = cache(lambda: Encoder(file))
-        for batch in batches:
-            texts, counts = batch.fill_null(""), np.zeros(len(batch), np.int64)
-            for part in byte_chunks(texts, batch_bytes):
-                for rows, encoded in encoder().encode(texts[part]):
-                    counts[part][rows] = encoded.lengths()
-            yield pa.array(counts)
+        for lot in text_lots((pa.record_batch({"text": texts.fill_null("")}) for texts in batches), batch_bytes):
+            for encoded in encoder().encode_chunks(chunk["text"] for chunk in lot):
+                yield pa.array(encoded.lengths())
 
     return lengths(text)

@@ -21,7 +21,7 @@ from panelmill.llm.arrays import binary_array, byte_chunks, offsets_of, ranges,
 from panelmill.llm.text import WHITE_SPACE
 
 # Equal pieces are recognised within a batch of this size.
-BATCH_BYTES = 2**25
+BATCH_BYTES = 40 * 2**20
 # The libraries need about a hundred times the memory of the text that they are given.
 CALL_BYTES = 2**17
 SEGMENT_BYTES = 2**14
@@ -103,20 +103,24 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
         """Consecutive slices of ``texts``, which has no nulls, each with its encoding."""
-        # Equal pieces are found within each small chunk first, so the batch is never held in pieces.
+        chunks = list(byte_chunks(texts))
+        return zip(chunks, self.encode_chunks(texts[rows] for rows in chunks))
+
+    def encode_chunks(self, batch: Iterable[pa.Array]) -> Iterator[Encoded]:
+        """The encoding of each small chunk of texts in a ``batch``."""
+        # Equal pieces are found within each chunk first, so the batch is never held in pieces.
         chunks, distinct = [], []
-        for rows in byte_chunks(texts):
-            pieces, counts = self._cut(texts[rows])
+        for pieces, counts in map(self._cut, batch):
             own = pieces.dictionary_encode()
-            chunks.append((rows, own.indices.to_numpy().astype(np.min_scalar_type(len(own.dictionary))), counts))
+            chunks.append((own.indices.to_numpy().astype(np.min_scalar_type(len(own.dictionary))), counts))
             distinct.append(own.dictionary)
         shared = pa.chunked_array(distinct, pa.binary()).dictionary_encode().combine_chunks()
         numbers = np.split(shared.indices.to_numpy(), np.cumsum(list(map(len, distinct)), dtype=np.int64))
         distinct.clear()
         pa.default_memory_pool().release_unused()
         vocabulary = self._encode_distinct(shared.dictionary.cast(pa.string()))
-        for (rows, pieces, counts), renumbered in zip(chunks, numbers):
-            yield rows, Encoded(renumbered.take(pieces), offsets_of(counts), *vocabulary)
+        for (pieces, counts), renumbered in zip(chunks, numbers):
+            yield Encoded(renumbered.take(pieces), offsets_of(counts), *vocabulary)
 
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all ``pieces``, and each one's start and length among them."""

@@ -23,6 +23,7 @@ from panelmill.llm.arrays import byte_chunks, find_words, offsets_of, scramble,
 from panelmill.llm.documents import doc_id
 from panelmill.llm.tables import Scratch
 from panelmill.llm.text import WHITE_SPACE, text_or_empty
+from panelmill.llm.workers import in_small_batches
 
 STEM_BYTES = 4
 MIN_TOXIC_TEXTS = 3
@@ -81,12 +82,12 @@ class ToxicityModel:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every row. Each is scored alone, so repeated rows and null ids come through."""
-    return docs.select(doc_id(), model.score(F.col("text")).alias("score"))
+    return in_small_batches(docs).select(doc_id(), model.score(text_or_empty()).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(model.score(F.col("text")) < threshold)
+    return in_small_batches(docs).where(model.score(text_or_empty()) < threshold)
 
 
 def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
@@ -98,7 +99,7 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, training:
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
-    with Scratch(docs.sparkSession, "toxicity") as scratch:
+    with Scratch(in_small_batches(docs).sparkSession, "toxicity") as scratch:
         examples = scratch.table(_examples(docs, toxic_ids, training), "examples")
         n_toxic, n_unlabelled = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not (n_toxic and n_unlabelled and prior):
