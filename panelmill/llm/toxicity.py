@@ -101,7 +101,9 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, training:
         raise ValueError("prior must lie between 0 and 1")
     with Scratch(in_small_batches(docs).sparkSession, "toxicity") as scratch:
         examples = scratch.table(_examples(docs, toxic_ids, training), "examples")
-        n_toxic, n_unlabelled = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+        firsts = scratch.table(examples.groupBy("toxic", "family").agg(F.min("doc_id").alias("doc_id")), "firsts")
+        examples = examples.join(F.broadcast(firsts), ["toxic", "doc_id"], "left_semi")
+        n_toxic, n_unlabelled = firsts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not (n_toxic and n_unlabelled and prior):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=-10.0)
         telling = _telling_features(examples, n_toxic, n_unlabelled, prior).limit(training.max_features)
@@ -121,7 +123,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(docs: DataFrame, toxic_ids: DataFrame, training: Training) -> DataFrame:
-    """The distinct ``features`` of both samples, one text for each ``family`` of close copies."""
+    """The distinct ``features`` of each text in the two samples, and the ``family`` of its close copies."""
 
     def sample(rows: DataFrame, size: int, toxic: bool) -> DataFrame:
         ids = rows.select(doc_id()).dropna().distinct()
@@ -135,13 +137,13 @@ def _examples(docs: DataFrame, toxic_ids: DataFrame, training: Training) -> Data
             distinct = [np.unique(own) for own in each]
             listed = pa.ListArray.from_arrays(offsets_of([len(own) for own in distinct]), np.concatenate(distinct))
             families = np.array([_min_hash(own[::2].view(np.uint64)) for own in each], np.uint64).view(np.int64)
-            yield pa.record_batch([chunk["toxic"], families, listed], ["toxic", "family", "features"])
+            columns = {"toxic": chunk["toxic"], "doc_id": chunk["doc_id"], "family": families, "features": listed}
+            yield pa.RecordBatch.from_pydict(columns)
 
     drawn = sample(toxic_ids, training.max_toxic, True).unionByName(sample(docs, training.max_unlabelled, False))
     texts = docs.select(doc_id(), text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     once = texts.groupBy("toxic", "doc_id").agg(F.max("text").alias("text"))
-    described = once.mapInArrow(describe, "toxic boolean, family bigint, features array<bigint>")
-    return described.groupBy("toxic", "family").agg(F.max("features").alias("features"))
+    return once.mapInArrow(describe, "toxic boolean, doc_id bigint, family bigint, features array<bigint>")
 
 
 def _min_hash(words: np.ndarray) -> np.uint64:
