@@ -6,8 +6,9 @@ contexts have been seen. After every block of text the weights take a gradient s
 map, learned from how often mixed odds came true, refines the probability. See Mahoney, "Adaptive weighing of context
 models for lossless data compression" (2005).
 
-Texts advance in step, block by block, so each numpy call serves many. A byte is coded as two halves, and a context has
-one counter for each value of a half, from which the counts of its four bits follow.
+An event is a byte in a context: one 64-bit number, with a 56-bit hash of the context above the byte. Every event has
+its own count, and in sorted order the events that share a context and their first bits lie together, from which the
+counts of each bit follow. Texts advance in step, block by block, so each numpy call serves many.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelmill.llm.arrays import binary_array, byte_chunks, offsets_of, ranges, scramble, text_bytes
+from panelmill.llm.arrays import binary_array, byte_chunks, count_sorted, offsets_of, ranges, scramble, text_bytes
 
 END = "\n"
 BLOCK_BYTES = 256
 # To bound memory, a longer text is coded in segments that each start like a new text.
 SEGMENT_BYTES = 2**18
 
-# Each predictor has two tables, for the halves of a byte, of two to this power contexts.
-CONTEXT_BITS = (12, 15, 17, 16)
-N_PREDICTORS = len(CONTEXT_BITS)
-_TABLE_STARTS = offsets_of(np.repeat(2 ** np.array(CONTEXT_BITS), 2))
-N_COUNTERS = 16 * int(_TABLE_STARTS[-1])
+N_PREDICTORS = 4
+# A prediction is signed bytes: the log odds of an event's eight bits, and the confidence in its context.
+PREDICTION_BYTES = 9
 PSEUDO_COUNT = 0.4
 
 CONFIDENCE_LEVELS = 8
@@ -48,16 +47,13 @@ _LOOK_BACK = 4
 _PROBABILITIES = 1 / (1 + np.exp(-np.arange(-MAX_ODDS, MAX_ODDS + 1) / ODDS_STEPS))
 _ERRORS = np.tile(1 - _PROBABILITIES, 8).astype(np.float32)
 _ODDS_ORIGINS = (MAX_ODDS + N_ODDS * np.arange(8)[:, None]).astype(np.float32)
-_LETTER_HASHES = scramble(np.arange(32 * 256, dtype=np.uint64)).astype(np.uint32)
+_CONTEXT_MASK = ~np.uint64(255)
+_PREDICTOR_SALTS = scramble(np.arange(N_PREDICTORS, dtype=np.uint64))
 
 
 class Model(NamedTuple):
-    """A model of about 30 MB, whatever it has learned from."""
+    """How predictions are mixed and refined."""
 
-    # For each counter, four signed bytes: the log odds of the bits of its value.
-    odds: np.ndarray
-    # For each context, how often it was seen, on a logarithmic scale.
-    confidence: np.ndarray
     # The weights by predictor and gate that a text starts with.
     weights: np.ndarray
     # The cost in bits of each of a byte's bits, by the mixed odds on it.
@@ -67,7 +63,8 @@ class Model(NamedTuple):
 class _Blocks(NamedTuple):
     """Segments in blocks: all first blocks, longest segment first, then all second ones, and so on."""
 
-    counters: np.ndarray
+    # By predictor and byte: the event, or its place among the predictions.
+    events: np.ndarray
     is_text: np.ndarray
     blocks_per_step: np.ndarray
     text_no: np.ndarray
@@ -79,29 +76,46 @@ def normalised(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.ascii_lower(spaced), END, "")
 
 
-def count_contexts(texts: pa.Array, counts: np.ndarray) -> None:
-    """Add the bytes of :func:`normalised` texts to the ``N_COUNTERS`` counts."""
+def count_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of one or more :func:`normalised` texts in order, and how often each occurs."""
+    events, filled = np.empty(N_PREDICTORS * len(text_bytes(texts)[0]), np.uint64), 0
     for blocks in _batches(texts):
-        seen = blocks.is_text.astype(counts.dtype)
-        for counters in blocks.counters.reshape(2 * N_PREDICTORS, -1):
-            np.add.at(counts, counters, seen)
-
-
-def untuned_model(counts: np.ndarray) -> Model:
-    """The predictors for ``counts``, with equal weights and no refinement."""
-    counts = counts.reshape(-1, 16).astype(np.float32)
-    odds = np.empty((len(counts), 16, 4), np.int8)
-    for bit in reversed(range(4)):
-        pairs = counts.reshape(len(counts), -1, 2)
-        logs = np.log(pairs + PSEUDO_COUNT)
-        towards = np.rint(np.clip(ODDS_STEPS * (logs - logs[:, :, ::-1]), -127, 127)).astype(np.int8)
-        odds[:, :, bit] = np.repeat(towards.reshape(len(counts), -1), 8 >> bit, axis=1)
-        counts = pairs[:, :, 0] + pairs[:, :, 1]
-    # In a crowded table the typical count is what rare contexts have left there, and says nothing of this one.
-    above_noise = [seen / (1 + np.median(seen)) for seen in np.split(counts.ravel(), _TABLE_STARTS[1:-1])]
-    confidence = np.minimum(np.log2(1 + np.concatenate(above_noise)), CONFIDENCE_LEVELS - 1).astype(np.uint8)
-    weights = np.full((N_PREDICTORS, N_GATES), START_WEIGHT, np.float32)
-    return Model(odds.view(np.uint32).ravel(), confidence, weights, refined_costs(np.zeros(8 * N_ODDS)))
+        for own in blocks.events:
+            own = own[blocks.is_text]
+            events[filled : filled + len(own)] = own
+            filled += len(own)
+    events.sort()
+    return count_sorted(events)
+
+
+def predict(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A prediction for each of the sorted, distinct ``events``, which hold all that was counted in their contexts."""
+
+    def towards(agreeing: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        odds = ((agreeing + PSEUDO_COUNT) / (seen - agreeing + PSEUDO_COUNT)).astype(np.float32)
+        return np.rint(np.clip(ODDS_STEPS * np.log(odds), -127, 127)).astype(np.int8)
+
+    def totals(prefixes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        sizes = count_sorted(prefixes)[1]
+        return np.repeat(np.diff(offsets_of(counts)[offsets_of(sizes)]), sizes)
+
+    seen = totals(events >> 8, counts)
+    predictions = np.empty((len(events), PREDICTION_BYTES), np.int8)
+    predictions[:, :8] = towards(counts, seen)[:, None]
+    predictions[:, 8] = np.minimum(np.log2(1 + seen), CONFIDENCE_LEVELS - 1)
+    # The bits of an event differ in their odds only if its context was seen with another byte.
+    contested = np.flatnonzero(totals(events >> 8, counts < seen))
+    events, counts, seen = events[contested], counts[contested], seen[contested]
+    for bit in range(8):
+        agreeing = totals(events >> (7 - bit), counts)
+        predictions[contested, bit] = towards(agreeing, seen)
+        seen = agreeing
+    return predictions
+
+
+def untuned_model() -> Model:
+    """Equal weights and no refinement."""
+    return Model(np.full((N_PREDICTORS, N_GATES), START_WEIGHT, np.float32), refined_costs(np.zeros(8 * N_ODDS)))
 
 
 def refined_costs(outcomes: np.ndarray) -> np.ndarray:
@@ -110,38 +124,40 @@ def refined_costs(outcomes: np.ndarray) -> np.ndarray:
     return -np.log2(came_true / (came_true + came_true[:, ::-1])).astype(np.float32).ravel()
 
 
-def tune(model: Model, texts: pa.Array, weights: np.ndarray, outcomes: np.ndarray) -> None:
+def tune(texts: pa.Array, predictions: np.ndarray, weights: np.ndarray, outcomes: np.ndarray) -> None:
     """Let all ``texts`` train one set of ``weights``, and count the mixed odds on their bits in ``outcomes``."""
-    for blocks in _batches(texts):
-        for is_text, odds in _mix(model, blocks, weights):
+    for blocks in _placed_batches(texts):
+        for is_text, odds in _mix(predictions, blocks, weights):
             outcomes += np.bincount(odds[:, is_text].ravel(), minlength=len(outcomes))
 
 
-def code_lengths(model: Model, texts: pa.Array) -> np.ndarray:
-    """The bits that each text takes. Each adapts its own copy of the weights, so none affects another."""
+def code_lengths(model: Model, texts: pa.Array, predictions: np.ndarray) -> np.ndarray:
+    """The bits that each text takes, given the ``predictions`` for the events that :func:`count_events` lists.
+
+    Each text adapts its own copy of the weights, so none affects another.
+    """
     bits = np.zeros(len(texts))
-    for blocks in _batches(texts):
+    for blocks in _placed_batches(texts):
         per_segment = np.zeros(len(blocks.text_no))
-        for is_text, odds in _mix(model, blocks, np.tile(model.weights, len(per_segment))):
+        for is_text, odds in _mix(predictions, blocks, np.tile(model.weights, len(per_segment))):
             per_block = (model.costs.take(odds).sum(axis=0) * is_text).reshape(-1, BLOCK_BYTES).sum(axis=1)
             per_segment[: len(per_block)] += per_block
         np.add.at(bits, blocks.text_no, per_segment)
     return bits
 
 
-def _mix(model: Model, blocks: _Blocks, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _mix(predictions: np.ndarray, blocks: _Blocks, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each step, which bytes are text and their bits' indexes into the costs; then ``weights`` learn from them.
 
     ``weights`` holds the gates of one segment after another, or a single set for all to share.
     """
-    predictions = model.odds.take(blocks.counters).view(np.int8).reshape(N_PREDICTORS, 2, -1, 4)
-    word, word_pair = model.confidence.take(blocks.counters[-2:, 0] >> 4)
+    predictions = predictions.take(blocks.events, axis=0)
+    word, word_pair = predictions[-2:, :, 8]
     gates = word * CONFIDENCE_LEVELS + word_pair
     own_gates = np.repeat(N_GATES * np.arange(len(blocks.text_no)) % weights.shape[1], BLOCK_BYTES)
     bounds = BLOCK_BYTES * offsets_of(blocks.blocks_per_step)
     for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        inputs = predictions[:, :, start:stop].transpose(0, 1, 3, 2).astype(np.float32, order="C")
-        inputs = inputs.reshape(N_PREDICTORS, 8, -1)
+        inputs = predictions[:, start:stop, :8].transpose(0, 2, 1).astype(np.float32, order="C")
         chosen, is_text = own_gates[: stop - start] + gates[start:stop], blocks.is_text[start:stop]
         mixed = np.rint(np.einsum("kbp,kp->bp", inputs, weights.take(chosen, axis=1)))
         np.minimum(np.maximum(mixed, -MAX_ODDS, out=mixed), MAX_ODDS, out=mixed)
@@ -154,6 +170,21 @@ def _mix(model: Model, blocks: _Blocks, weights: np.ndarray) -> Iterator[tuple[n
             own_weights[: len(rates)] += rates * np.bincount(chosen, gradient)
 
 
+def _placed_batches(texts: pa.Array) -> Iterator[_Blocks]:
+    """The batches, with each event's place among the distinct events of all ``texts``."""
+    batches, distinct = [], []
+    for blocks in _batches(texts):
+        coded = pc.dictionary_encode(blocks.events.compress(blocks.is_text, axis=1).ravel())
+        places = np.zeros(blocks.events.shape, np.int32)
+        for own, found in zip(places, coded.indices.to_numpy().reshape(N_PREDICTORS, -1)):
+            own[blocks.is_text] = found
+        batches.append(blocks._replace(events=places))
+        distinct.append(coded.dictionary.to_numpy())
+    places = np.unique(np.concatenate(distinct), return_inverse=True)[1]
+    for blocks, start in zip(batches, offsets_of(list(map(len, distinct)))):
+        yield blocks._replace(events=places[start:].take(blocks.events))
+
+
 def _batches(texts: pa.Array) -> Iterator[_Blocks]:
     data, offsets = text_bytes(texts)
     n_segments = -(-np.diff(offsets) // SEGMENT_BYTES)
@@ -178,32 +209,21 @@ def _blocks(segments: list[bytes], text_no: np.ndarray) -> _Blocks:
     per_byte = stream[_LOOK_BACK:], *_contexts(stream)
     data, *contexts = (row.reshape(-1, BLOCK_BYTES)[by_step].ravel() for row in per_byte)
     is_text = (np.arange(BLOCK_BYTES) < bytes_left[:, None]).ravel()
-    return _Blocks(_counters(data, contexts), is_text, np.bincount(steps), text_no[longest_first])
+    return _Blocks(_events(data, contexts), is_text, np.bincount(steps), text_no[longest_first])
 
 
 def _contexts(stream: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The predictors' contexts as 32-bit numbers, for each byte after the first ``_LOOK_BACK``."""
-    last_four = np.ndarray(len(stream) - _LOOK_BACK, "<u4", stream, strides=(1,)).copy()
+    """The predictors' contexts as 64-bit numbers, for each byte after the first ``_LOOK_BACK``."""
+    last_four = np.ndarray(len(stream) - _LOOK_BACK, "<u4", stream, strides=(1,)).astype(np.uint64)
     starts = np.append(0, np.flatnonzero((stream[:-1] == ord(" ")) | (stream[:-1] == ord(END))) + 1)
     lengths = np.diff(starts, append=len(stream))
-    letters = _LETTER_HASHES.take((ranges(0, lengths) & 31) << 8 | stream)
-    before = np.cumsum(letters, dtype=np.uint32) - letters
+    letters = scramble((ranges(0, lengths) << 8 | stream).view(np.uint64))
+    before = np.cumsum(letters) - letters
     at_start = before[starts]
-    previous_word = np.diff(at_start, prepend=at_start[:1]) * np.uint32(0x2545F491)
+    previous_word = scramble(np.diff(at_start, prepend=at_start[:1]))
     word, word_pair = (before - np.repeat(origin, lengths) for origin in (at_start, at_start - previous_word))
     return last_four >> 16, last_four, word[_LOOK_BACK:], word_pair[_LOOK_BACK:]
 
 
-def _counters(data: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-    """By predictor, half and byte: the counter of the value that the half has, in its context."""
-    high, low = (data >> 4).astype(np.uint32), (data & 15).astype(np.uint32)
-    after_high = (high + 1) * np.uint32(0x85EBCA6B)
-    counters = np.empty((N_PREDICTORS, 2, len(data)), np.uint32)
-    for predictor, (context, bits) in enumerate(zip(contexts, CONTEXT_BITS)):
-        for half, (seen, value) in enumerate(((context, high), (context + after_high, low))):
-            counter = np.multiply(seen, np.uint32(0x9E3779B1), out=counters[predictor, half])
-            counter >>= 32 - bits
-            counter += np.uint32(_TABLE_STARTS[2 * predictor + half])
-            counter <<= 4
-            counter |= value
-    return counters
+def _events(data: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+    return np.stack([scramble(seen + salt) & _CONTEXT_MASK | data for seen, salt in zip(contexts, _PREDICTOR_SALTS)])

@@ -1,8 +1,8 @@
 """Language-model scores: bits per byte under online context mixing, beside a word-unigram baseline.
 
-Spark sums the predictors' counts over all training texts. One text in ``TUNING_ONE_IN`` is counted last: before that,
-every task tunes the mixer on its share of them, so the weights are learned on predictions for unseen text, and the
-tasks' weights are averaged. Scoring is then one pass in which each text goes on adapting its own weights.
+Spark counts every context of all training texts, in shards that grow in number with the corpus. One text in
+``TUNING_ONE_IN`` is counted last: before that, the mixer is tuned on each lot of them, so the weights are learned on
+predictions for unseen text, and the lots' weights are averaged. In scoring, each text goes on adapting its own weights.
 
 The baseline's vocabulary has no bound. Its most frequent words, which are all the hot keys, are broadcast, and the
 others are joined. Words are told apart by 64-bit hashes.
@@ -15,11 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.llm import context_mixer as mixer
 from panelmill.llm.arrays import count_sorted, find_words, offsets_of, owners, run_sums, text_chunks
+from panelmill.llm.context_counts import HELD_OUT, LEARNED, TUNING, ContextCounts
 from panelmill.llm.documents import doc_id
 from panelmill.llm.tables import Scratch, most_frequent, stored
 from panelmill.llm.tallies import tally
@@ -28,14 +29,14 @@ from panelmill.llm.workers import map_batches, text_lots
 
 TUNING_ONE_IN = 16
 BROADCAST_WORDS = 2**19
-# Words are counted, and looked up, this much text at a time.
+# Words are counted this much text at a time.
 WORD_BATCH_BYTES = 2**24
 # Weights are summed as whole numbers of these steps.
 WEIGHT_STEPS = 2**12
 
 _SCORED = (
     "doc_id bigint, held_out boolean, n_bytes bigint, bits double, n_words bigint, n_frequent bigint, "
-    "frequent_log_counts double, rare_words array<bigint>"
+    "frequent_log_counts double, rare_words array<bigint>, copies bigint"
 )
 
 
@@ -55,54 +56,39 @@ def score_texts(docs: DataFrame, held_out: Column, broadcast_words: int = BROADC
 
     A null or empty text is the end alone. A row for which ``held_out`` is null is learned from. Repeated rows are
     counted as often as they occur, and equal texts get equal scores. With nothing to learn from, a byte costs 8 bits.
-    The mixer's tuning, and so the last digits of its scores, depend on how ``docs`` is partitioned.
     """
     texts = docs.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty().alias("text"))
     training = texts.where("NOT held_out").select("text")
+    for_tuning = F.pmod(F.xxhash64("text"), F.lit(TUNING_ONE_IN)) == 0
+    role = F.when(F.col("held_out"), HELD_OUT).when(for_tuning, TUNING).otherwise(LEARNED)
     with Scratch(docs.sparkSession, "lm-scoring") as scratch:
         unigrams = _count_unigrams(training, scratch)
         frequent = most_frequent(unigrams.counts, broadcast_words).toArrow()
-        scored = _score(texts, train_mixer(training), frequent).withColumn("row_no", F.monotonically_increasing_id())
+        counts = ContextCounts(texts.withColumn("role", role), scratch)
+        scored = _score(docs.sparkSession, counts, tune_mixer(counts), frequent)
+        scored = scored.withColumn("row_no", F.monotonically_increasing_id())
         return stored(_with_baseline(scratch.table(scored, "scored"), unigrams), "lm-scores")
 
 
-def train_mixer(texts: DataFrame) -> mixer.Model:
-    """The context-mixing model of all rows of ``texts``, whose ``text`` is never null."""
-    for_tuning = F.pmod(F.xxhash64("text"), F.lit(TUNING_ONE_IN)) == 0
-    counts = _count_contexts(texts.where(~for_tuning))
-    weights, costs = _tune(texts.where(for_tuning), mixer.untuned_model(counts))
-    counts += _count_contexts(texts.where(for_tuning))
-    return mixer.untuned_model(counts)._replace(weights=weights, costs=costs)
-
-
-def _count_contexts(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(mixer.N_COUNTERS, np.int64)
-        for chunk in text_chunks(batches):
-            mixer.count_contexts(mixer.normalised(chunk["text"]), counts)
-        return counts
-
-    return tally(texts, count, mixer.N_COUNTERS)
+def tune_mixer(counts: ContextCounts) -> mixer.Model:
+    """The lots' weights, averaged by the kilobytes that each holds, and the costs refined by all their bits."""
+    start, costs = mixer.untuned_model()
+    n_weights, n_outcomes = start.size, costs.size
 
-
-def _tune(texts: DataFrame, untuned: mixer.Model) -> tuple[np.ndarray, np.ndarray]:
-    """The tasks' weights, averaged by the kilobytes that each has seen, and the costs refined by all their bits."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(untuned))
-    n_weights, n_outcomes = untuned.weights.size, untuned.costs.size
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        model = mixer.Model(*shared.value)
-        weights, outcomes = model.weights.copy(), np.zeros(n_outcomes, np.int64)
-        for chunk in text_chunks(batches):
-            mixer.tune(model, mixer.normalised(chunk["text"]), weights, outcomes)
+    def learn(rows: pa.RecordBatch, predictions: np.ndarray) -> pa.Table:
+        weights, outcomes = start.copy(), np.zeros(n_outcomes, np.int64)
+        mixer.tune(mixer.normalised(rows["text"]), predictions, weights, outcomes)
         kilobytes = math.ceil(outcomes.sum() / 8000)
-        moved = np.rint(WEIGHT_STEPS * (weights - model.weights)).astype(np.int64)
-        return np.concatenate(([kilobytes], kilobytes * moved.ravel(), outcomes))
+        moved = np.rint(WEIGHT_STEPS * (weights - start)).astype(np.int64)
+        return pa.table({"learned": [np.concatenate(([kilobytes], kilobytes * moved.ravel(), outcomes))]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum(lot.values.to_numpy() for batch in batches for lot in batch["learned"])
 
-    (kilobytes,), moved, outcomes = np.split(tally(texts, learn, 1 + n_weights + n_outcomes), [1, 1 + n_weights])
-    shared.unpersist()
-    weights = untuned.weights + moved.reshape(untuned.weights.shape) / (WEIGHT_STEPS * max(kilobytes, 1))
-    return weights.astype(np.float32), mixer.refined_costs(outcomes)
+    learned = counts.map_lots(learn, "learned array<bigint>", unseen=True)
+    (kilobytes,), moved, outcomes = np.split(tally(learned, add, 1 + n_weights + n_outcomes), [1, 1 + n_weights])
+    weights = start + moved.reshape(start.shape) / (WEIGHT_STEPS * max(kilobytes, 1))
+    return mixer.Model(weights.astype(np.float32), mixer.refined_costs(outcomes))
 
 
 def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -126,30 +112,30 @@ def _count_unigrams(texts: DataFrame, scratch: Scratch) -> _Unigrams:
     return _Unigrams(counts, (n_words or 0) + n_ends, n_distinct + bool(n_ends), n_ends)
 
 
-def _score(texts: DataFrame, model: mixer.Model, frequent: pa.Table) -> DataFrame:
+def _score(spark: SparkSession, counts: ContextCounts, model: mixer.Model, frequent: pa.Table) -> DataFrame:
     """Each row's bits, its sum of log10(count + 1) over the ``frequent`` words, and the list of its other words."""
     lookup = frequent["word"].to_numpy(), np.append(np.log10(frequent["count"].to_numpy() + 1.0), 0)
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(model), *lookup))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.concat_batches, text_lots(batches, WORD_BATCH_BYTES)):
-            arrays, known_words, log_counts = shared.value
-            coded = [mixer.normalised(chunk["text"]) for chunk in text_chunks([batch])]
-            words, offsets = _word_hashes(batch)
-            places = pc.index_in(words, pa.array(known_words)).fill_null(-1).to_numpy()
-            columns = {
-                "doc_id": batch["doc_id"],
-                "held_out": batch["held_out"],
-                "n_bytes": pa.concat_arrays([pc.binary_length(part) for part in coded]).cast(pa.int64()),
-                "bits": np.concatenate([mixer.code_lengths(mixer.Model(*arrays), part) for part in coded]),
-                "n_words": np.diff(offsets),
-                "n_frequent": run_sums(places >= 0, offsets),
-                "frequent_log_counts": np.bincount(owners(offsets), log_counts[places], len(batch)).astype(float),
-                "rare_words": pa.ListArray.from_arrays(offsets_of(run_sums(places < 0, offsets)), words[places < 0]),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return map_batches(texts, score, _SCORED)
+    shared = spark.sparkContext.broadcast((tuple(model), *lookup))
+
+    def score(batch: pa.RecordBatch, predictions: np.ndarray) -> pa.Table:
+        arrays, known_words, log_counts = shared.value
+        coded = mixer.normalised(batch["text"])
+        words, offsets = _word_hashes(batch)
+        places = pc.index_in(words, pa.array(known_words)).fill_null(-1).to_numpy()
+        columns = {
+            "doc_id": batch["doc_id"],
+            "held_out": batch["held_out"],
+            "n_bytes": pc.binary_length(coded).cast(pa.int64()),
+            "bits": mixer.code_lengths(mixer.Model(*arrays), coded, predictions),
+            "n_words": np.diff(offsets),
+            "n_frequent": run_sums(places >= 0, offsets),
+            "frequent_log_counts": np.bincount(owners(offsets), log_counts[places], len(batch)).astype(float),
+            "rare_words": pa.ListArray.from_arrays(offsets_of(run_sums(places < 0, offsets)), words[places < 0]),
+        }
+        return pa.table(columns | {"copies": batch["copies"]})
+
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return counts.map_lots(score, _SCORED).withColumn("copies", each_copy).drop("copies")
 
 
 def _with_baseline(scored: DataFrame, unigrams: _Unigrams) -> DataFrame:

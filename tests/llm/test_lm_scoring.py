@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.llm import context_mixer as mixer
-from panelmill.llm.lm_scoring import score_texts, train_mixer
+from panelmill.llm.context_counts import LEARNED, TUNING, ContextCounts
+from panelmill.llm.lm_scoring import TUNING_ONE_IN, score_texts, tune_mixer
+from panelmill.llm.tables import Scratch
 from tests.llm.corpus import ODD_ROWS, corpus, in_order, lowered, prose, words_of
 from tests.support import values
 
@@ -19,11 +21,41 @@ TRAINING = [(n, prose(n, 300, vocabulary=400)) for n in range(400)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_mixer(corpus(spark, TRAINING).select("text"))
+    role = F.when(F.pmod(F.xxhash64("text"), F.lit(TUNING_ONE_IN)) == 0, TUNING).otherwise(LEARNED)
+    with Scratch(spark, "tuning") as scratch:
+        return tune_mixer(ContextCounts(corpus(spark, TRAINING).select("doc_id", "text", role.alias("role")), scratch))
+
+
+def code_lengths(model, coded, training=TRAINING):
+    """With the counts of all ``training`` rows in one place."""
+    known, times = mixer.count_events(mixer.normalised(pa.array([text for _, text in training])))
+    asked, _ = mixer.count_events(coded)
+    events = np.union1d(known, asked)
+    counts = np.zeros(len(events), np.int64)
+    counts[np.searchsorted(events, known)] = times
+    return mixer.code_lengths(model, coded, mixer.predict(events, counts)[np.searchsorted(events, asked)])
 
 
 def bits(model, *texts):
-    return mixer.code_lengths(model, mixer.normalised(pa.array(texts)))
+    return code_lengths(model, mixer.normalised(pa.array(texts)))
+
+
+def test_contexts_that_training_never_had_predict_nothing_however_many_others_it_had(spark, monkeypatch):
+    # Random letters and digits, made up for the test: many contexts, and none that the two kinds of text share.
+    monkeypatch.setattr(mixer, "refined_costs", lambda outcomes, plain=mixer.refined_costs: plain(0 * outcomes))
+    letters = [(n, "".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz   ", k=5000))) for n in range(200)]
+    digits = (-1, "".join(random.Random(1).choices("0123456789", k=20_000)))
+    found = score_texts(corpus(spark, [*letters, digits]), F.col("doc_id") < 0)
+    assert values(found.where("held_out"), "bits_per_byte") == [pytest.approx(8, abs=0.005)]
+
+
+def test_counts_spread_over_many_shards_score_as_counts_in_one_place(spark, model, monkeypatch):
+    monkeypatch.setattr("panelmill.llm.context_counts.LOT_BYTES", 20_000)
+    monkeypatch.setattr("panelmill.llm.lm_scoring.tune_mixer", lambda counts: model)
+    rows = sorted(TRAINING[:60] + TRAINING[:9] * 2)
+    expected = code_lengths(model, mixer.normalised(pa.array([text for _, text in rows])), rows[15:])
+    found = score_texts(corpus(spark, rows), F.col("doc_id") < 5)
+    assert [score for _, score in values(found, "doc_id", "score")] == pytest.approx(-math.log10(2) * expected)
 
 
 def test_the_baseline_is_exact_whichever_words_are_broadcast(spark):
@@ -58,7 +90,7 @@ def test_unseen_text_costs_little_more_than_its_entropy_and_scrambled_text_much_
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     start = prose(7, 100, vocabulary=400).encode()
-    before, *after = mixer.code_lengths(model, pa.array([start, *(start + bytes([byte]) for byte in range(256))]))
+    before, *after = code_lengths(model, pa.array([start, *(start + bytes([byte]) for byte in range(256))]))
     assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
