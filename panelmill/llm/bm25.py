@@ -15,6 +15,9 @@ K1, B = 1.2, 0.75
 TERM_BITS = 22
 TERM_MASK = 2**TERM_BITS - 1
 WEIGHT_STEPS, MAX_WEIGHT = 16, 2 ** (32 - TERM_BITS) - 1
+QUERIES_PER_BLOCK = 64
+# A matrix product adds up about this many weights in the time that walking a term's list takes for one.
+DENSE_SPEEDUP = 400
 
 
 class CorpusStatistics(NamedTuple):
@@ -63,23 +66,44 @@ def postings_of(texts: pa.Array, corpus: CorpusStatistics) -> tuple[np.ndarray,
     return postings, np.searchsorted(text_no[useful], np.arange(len(texts) + 1))
 
 
+class Queries(NamedTuple):
+    """The distinct ``terms`` of some documents, and between ``offsets`` the ``places`` of each one's own among them."""
+
+    terms: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+
+def queries_of(postings: np.ndarray, offsets: np.ndarray) -> Queries:
+    return Queries(*np.unique(postings & TERM_MASK, return_inverse=True), offsets)
+
+
 class InvertedIndex:
     """The postings of one shard's documents, listed by term."""
 
     def __init__(self, postings: np.ndarray, offsets: np.ndarray) -> None:
-        self._postings, self._offsets = postings, offsets
         by_term = np.sort((postings & TERM_MASK).astype(np.int64) << 32 | np.arange(len(postings)))
         order = by_term & (2**32 - 1)
+        self._terms, self._n_docs = (by_term >> 32).astype(np.uint32), len(offsets) - 1
         self._documents, self._weights = owners(offsets)[order], postings[order] >> TERM_BITS
-        _, sizes = count_sorted(by_term >> 32)
-        self._list_starts, self._list_sizes = np.empty((2, len(postings)), np.int32)
-        self._list_starts[order] = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self._list_sizes[order] = np.repeat(sizes, sizes)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the ``query_terms`` weightiest terms that ``seed`` shares with any other."""
-        own = np.arange(self._offsets[seed], self._offsets[seed + 1])
-        own = own[self._list_sizes[own] > 1]
-        query = own[np.argsort(self._postings[own])[-query_terms:]]
-        listed = ranges(self._list_starts[query], self._list_sizes[query])
-        return np.bincount(self._documents[listed], self._weights[listed], len(self._offsets) - 1).astype(np.float32)
+
+    def scores(self, queries: Queries) -> Iterator[np.ndarray]:
+        """Every document's BM25 score for all terms of each query, in matrices of ``QUERIES_PER_BLOCK`` rows."""
+        n_queries, n_docs = len(queries.offsets) - 1, self._n_docs
+        starts = np.searchsorted(self._terms, queries.terms)
+        sizes = np.searchsorted(self._terms, queries.terms, "right") - starts
+        is_common = DENSE_SPEEDUP * (np.bincount(queries.places) - 1) * sizes > n_queries * n_docs
+        row_of, listed = np.cumsum(is_common) - 1, ranges(starts[is_common], sizes[is_common])
+        common = np.zeros((is_common.sum(), n_docs), np.float32)
+        common[np.repeat(row_of[is_common], sizes[is_common]), self._documents[listed]] = self._weights[listed]
+        sizes[is_common] = 0
+
+        for first in range(0, n_queries, QUERIES_PER_BLOCK):
+            offsets = queries.offsets[first : first + QUERIES_PER_BLOCK + 1]
+            query, term = owners(offsets), queries.places[offsets[0] : offsets[-1]]
+            asked = np.zeros((len(offsets) - 1, len(common)), np.float32)
+            asked[query[is_common[term]], row_of[term[is_common[term]]]] = 1
+            listed = ranges(starts[term], sizes[term])
+            cells = np.repeat(query * n_docs, sizes[term]) + self._documents[listed]
+            rare = np.bincount(cells, self._weights[listed], len(asked) * n_docs)
+            yield rare.reshape(len(asked), n_docs) + asked @ common

@@ -1,18 +1,19 @@
 """Packing documents into training sequences by lexical retrieval.
 
-Term statistics come from the whole corpus. The inverted index is sharded by each document's weightiest term, so that
-documents about the same thing meet in one shard however large the corpus is. In a shard, a seed document queries the
-index and its best unused neighbours fill the window in turn. The one that overflows is cut, and its rest is the next
-seed, so only a shard's last sequence needs padding. See Staniszewski et al., "Structured packing in LLM training
-improves long context utilization" (2023).
+A seed document queries every shard of the index with all its terms, and its best unused neighbours in the whole corpus
+fill the window in turn. The one that overflows is cut, and its rest is the next seed of that chain of windows. Many
+chains advance together, so that one pass over the index serves them all. See Staniszewski et al., "Structured packing
+in LLM training improves long context utilization" (2023).
 
-Texts are tokenised once, where they are read. The one shuffle moves token ids and postings.
+Texts are tokenised once, where they are read. Executors search; the application hands out the neighbours, for which it
+holds a few numbers per document. As every seed is scored against all unused documents, the work is quadratic.
 """
 
 import math
-import zlib
+from array import array
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
@@ -20,34 +21,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.llm.arrays import binary_array, offsets_of, ranges, scramble, text_bytes
-from panelmill.llm.bm25 import TERM_MASK, CorpusStatistics, InvertedIndex, corpus_statistics, postings_of
+from panelmill.execution import sized_hint
+from panelmill.llm.arrays import binary_array, offsets_of, ranges, text_bytes
+from panelmill.llm.bm25 import CorpusStatistics, corpus_statistics, postings_of
 from panelmill.llm.documents import doc_id, document_key
+from panelmill.llm.retrieval import CorpusIndex
+from panelmill.llm.tables import Scratch, stored
 from panelmill.llm.text import text_or_empty
 from panelmill.llm.tokenization import BATCH_BYTES, Encoded, Encoder, TokenizerFile
 from panelmill.llm.workers import map_batches, release_memory, text_lots
 
-# The documents under one term may fill this share of a shard before they are spread over several.
-TERM_SHARE = 0.25
-PIECES_PER_BATCH = 256
+# One search returns this many neighbours over all its seeds. A seed whose list runs out asks again.
+HITS_PER_SEARCH = 2**19
+MIN_DEPTH = 128
+MIN_CHAIN_WINDOWS = 8
+_SCAN_PARTS = 1024
 
-_PARTS = "shard int, draw bigint, doc_id bigint, doc_tokens bigint, start bigint, ids binary, postings binary"
+_PARTS = "draw bigint, doc_id bigint, doc_tokens bigint, start bigint, n_ids bigint, ids binary, postings binary"
 _PIECES = "sequence_id bigint, offset bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences hold ``window`` tokens, and ``end_id`` closes each document. A shard of the index is planned to hold
-    no more than ``shard_bytes`` of text and ``shard_docs`` documents. A seed's query has ``query_terms`` terms."""
+    no more than ``shard_bytes`` of text and ``shard_docs`` documents."""
 
     window: int = 2048
     end_id: int = 1
     shard_bytes: int = 2**23
     shard_docs: int = 4096
-    query_terms: int = 32
 
     def __post_init__(self) -> None:
-        if min(self.window, self.shard_bytes, self.shard_docs, self.query_terms) < 1 or self.end_id < 0:
+        if min(self.window, self.shard_bytes, self.shard_docs) < 1 or self.end_id < 0:
             raise ValueError("sizes must be positive, and end_id must not be negative")
 
 
@@ -58,6 +63,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     Every token of every row lies in exactly one piece, and a sequence's pieces follow each other from offset 0. A null
     or empty text is the end id alone. A long text's whole windows are sequences of their own, and its rest is packed.
     Repeated rows and rows without an id are all packed; copies share a sequence only when nothing else is left for it.
+    At most one sequence is shorter than the window.
     """
     texts = docs.select(doc_id(), F.xxhash64(document_key()).alias("draw"), text_or_empty().alias("text"))
     file = TokenizerFile.read(tokenizer_path)
@@ -69,128 +75,164 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     def cut_into_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = cache(lambda: Encoder(file))
         for lot in text_lots(batches, BATCH_BYTES):
-            router = _Router(CorpusStatistics(*shared.value), n_shards, packing)
             id_type = np.uint16 if max(encoder().n_ids - 1, packing.end_id) < 2**16 else np.uint32
             for chunk, encoded in zip(lot, encoder().encode_chunks(chunk["text"] for chunk in lot)):
-                yield _parts(chunk, encoded, id_type, router, packing)
-
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_sequences = 0
-        for parts in _bounded(batches, packing):
-            pieces = _pack(parts, n_sequences, packing)
-            n_sequences = pieces["sequence_id"][-1].as_py() % 2**32 + 1
-            yield from (pieces.slice(start, PIECES_PER_BATCH) for start in range(0, len(pieces), PIECES_PER_BATCH))
-        release_memory()
-
-    parts = map_batches(texts, cut_into_parts, _PARTS).repartitionById(n_shards, "shard")
-    return parts.groupBy("shard").applyInArrow(pack_shard, _PIECES)
-
-
-class _Router:
-    """Chooses shards. A term's document frequency bounds how many documents it can attract, and so its salts."""
-
-    def __init__(self, corpus: CorpusStatistics, n_shards: int, packing: Packing) -> None:
-        self.corpus, self._n_shards, self._packing = corpus, n_shards, packing
-        # What a rare term's counter holds of the other words that are hashed to it.
-        self._noise = np.median(corpus.frequencies[:4096])
-
-    def at_random(self, draws: np.ndarray) -> np.ndarray:
-        return (scramble(draws) % np.uint64(self._n_shards)).astype(np.int32)
-
-    def by_term(self, postings: np.ndarray, offsets: np.ndarray, n_bytes: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        indexed = np.flatnonzero(np.diff(offsets))
-        terms = np.maximum.reduceat(postings, offsets[indexed]) & TERM_MASK
-        load = np.maximum(n_bytes[indexed] / self._packing.shard_bytes, 1 / self._packing.shard_docs)
-        salts = np.maximum(np.ceil((self.corpus.frequencies[terms] - self._noise) * load / TERM_SHARE), 1)
-        keys = draws.copy()
-        keys[indexed] = scramble(terms.astype(np.uint64)) + draws[indexed] % salts.astype(np.uint64)
-        return self.at_random(keys)
-
-
-def _parts(docs: pa.RecordBatch, encoded: Encoded, id_type: type, router: _Router, packing: Packing) -> pa.RecordBatch:
+                yield _parts(chunk, encoded, id_type, CorpusStatistics(*shared.value), packing)
+
+    parts = map_batches(texts, cut_into_parts, _PARTS).withColumn("row_no", F.monotonically_increasing_id())
+    parts = stored(parts, "parts")
+    width = (F.octet_length("ids") / F.col("n_ids")).cast("int")
+    pieces = parts.join(_plan(parts, n_shards, packing), "row_no").select(
+        "sequence_id",
+        "offset",
+        "doc_id",
+        (F.col("start") + F.col("skipped")).alias("start"),
+        "length",
+        "doc_tokens",
+        F.substring("ids", F.col("skipped") * width + 1, F.col("length") * width).alias("ids"),
+    )
+    dealt = pieces.repartitionById(n_shards, F.shiftright("sequence_id", 32).cast("int"))
+    return map_batches(dealt.sortWithinPartitions("sequence_id", "offset"), _widen_ids, _PIECES)
+
+
+def _parts(
+    docs: pa.RecordBatch, encoded: Encoded, id_type: type, corpus: CorpusStatistics, packing: Packing
+) -> pa.RecordBatch:
     """Each document as whole windows and a last part, which carries its postings."""
     lengths = encoded.lengths()
     ids = np.insert(encoded.ids().astype(id_type), np.cumsum(lengths), packing.end_id)
     n_parts = lengths // packing.window + 1
     doc_no, starts = np.repeat(np.arange(len(docs)), n_parts), ranges(0, n_parts) * packing.window
     doc_tokens = lengths[doc_no] + 1
-    is_last = starts + packing.window >= doc_tokens
+    n_ids = np.minimum(doc_tokens - starts, packing.window)
 
-    postings, offsets = postings_of(docs["text"], router.corpus)
-    draws = docs["draw"].to_numpy().view(np.uint64)
-    homes = router.by_term(postings, offsets, np.diff(text_bytes(docs["text"])[1]), draws)
+    postings, offsets = postings_of(docs["text"], corpus)
     columns = {
-        "shard": np.where(is_last, homes[doc_no], router.at_random(draws[doc_no] + starts.view(np.uint64))),
         "draw": docs["draw"].take(doc_no),
         "doc_id": docs["doc_id"].take(doc_no),
         "doc_tokens": doc_tokens,
         "start": starts,
-        "ids": binary_array(ids, offsets_of(np.minimum(doc_tokens - starts, packing.window))),
+        "n_ids": n_ids,
+        "ids": binary_array(ids, offsets_of(n_ids)),
         "postings": binary_array(postings, np.append(offsets[doc_no], offsets[-1])),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], packing: Packing) -> Iterator[pa.RecordBatch]:
-    """A shard's parts in a fixed order. One that is far over its plan, because the same row was given very often,
-    comes in several lots with an index each."""
+def _widen_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pieces in batches:
+        id_bytes, offsets = text_bytes(pieces["ids"])[0], offsets_of(pieces["length"].to_numpy())
+        ids = id_bytes.view(f"u{len(id_bytes) // offsets[-1]}").astype("<u4")
+        yield pieces.drop_columns("ids").append_column("ids", binary_array(ids, offsets))
 
-    def in_order(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return pa.concat_batches(held).sort_by([("draw", "ascending"), ("start", "ascending")])
 
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) > 4 * packing.shard_docs or sum(one.nbytes for one in held) > 4 * packing.shard_bytes:
-            yield in_order(held)
-            held = []
-    if held:
-        yield in_order(held)
+def _plan(parts: DataFrame, n_shards: int, packing: Packing) -> DataFrame:
+    """Per piece: its part's ``row_no``, ``sequence_id``, ``offset``, the part's tokens ``skipped``, and ``length``."""
 
+    def frame(columns: dict[str, np.ndarray]) -> DataFrame:
+        return sized_hint(parts.sparkSession.createDataFrame(pa.table(columns)), len(columns["row_no"]))
 
-def _pack(parts: pa.RecordBatch, first_sequence: int, packing: Packing) -> pa.RecordBatch:
-    starts = parts["start"].to_numpy()
-    lengths = np.minimum(parts["doc_tokens"].to_numpy() - starts, packing.window)
-    postings, posting_offsets = text_bytes(parts["postings"])
-    index = InvertedIndex(postings.view(np.uint32), posting_offsets // 4)
-    contents = np.array([zlib.crc32(ids.as_buffer()) for ids in parts["ids"]])
-    pieces = list(_fill_windows(lengths, contents, index, packing))
-    sequence, offset, part, skipped, length = np.array(pieces, np.int64).T.copy()
+    listed = parts.select("draw", "start", "row_no", "n_ids", F.xxhash64("ids"), F.octet_length("postings")).toArrow()
+    listed = listed.sort_by([("draw", "ascending"), ("start", "ascending")])
+    row_nos, lengths, contents, sizes = (column.to_numpy() for column in listed.columns[2:])
+    with Scratch(parts.sparkSession, "packing") as scratch:
+        numbered = parts.join(frame({"row_no": row_nos, "part": np.arange(len(row_nos))}), "row_no")
+        postings = scratch.table(numbered.select("part", "postings").repartition(n_shards, "part"), "postings")
+        filler = _Filler(lengths, contents, packing.window)
+        filler.fill(CorpusIndex(postings, sizes, packing.shard_docs, packing.shard_bytes), one_chain=n_shards == 1)
+    sequence, offset, part, skipped, length = np.asarray(filler.pieces).reshape(-1, 5).T
+    places = {"row_no": row_nos[part], "sequence_id": _sequence_ids(np.asarray(filler.chains), n_shards)[sequence]}
+    return frame(places | {"offset": offset, "skipped": skipped, "length": length})
+
+
+def _sequence_ids(chains: np.ndarray, n_shards: int) -> np.ndarray:
+    """For each sequence its shard, above its number there. The sequences of a chain follow each other."""
+    shards = chains % n_shards
+    ids = shards << 32
+    ids[np.lexsort((chains, shards))] += ranges(0, np.bincount(shards))
+    return ids
 
-    id_bytes = text_bytes(parts["ids"])[0]
-    ids = id_bytes.view(f"u{len(id_bytes) // lengths.sum()}")[ranges(offsets_of(lengths)[part] + skipped, length)]
-    columns = {
-        "sequence_id": (parts["shard"][0].as_py() << 32) + first_sequence + sequence,
-        "offset": offset,
-        "doc_id": parts["doc_id"].take(part),
-        "start": starts[part] + skipped,
-        "length": length,
-        "doc_tokens": parts["doc_tokens"].take(part),
-        "ids": binary_array(ids.astype("<u4"), offsets_of(length)),
-    }
-    return pa.RecordBatch.from_pydict(columns)
 
+@dataclass
+class _Window:
+    sequence: int
+    seed: int
+    size: int
+    filled: int = 0
+    contents: set[int] = field(default_factory=set)
+
+
+class _Filler:
+    """Fills just as many windows as the parts need.
+
+    ``pieces`` gets five numbers for each piece in the order placed: sequence, offset, part, tokens of that part placed
+    before, and length. ``chains`` gets the chain of each sequence.
+    """
 
-def _fill_windows(
-    lengths: np.ndarray, contents: np.ndarray, index: InvertedIndex, packing: Packing
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """Sequence, offset, part, tokens of that part placed before, and length, for each piece in order."""
-    whole = lengths == packing.window
-    for sequence, part in enumerate(np.flatnonzero(whole)):
-        yield sequence, 0, part, 0, packing.window
-    sequence, n_unused = int(whole.sum()), int((~whole).sum())
-    barred = np.where(whole, -np.inf, 0).astype(np.float32)
-    scores, offset = barred, 0
-    for _ in range(n_unused):
-        part = int(scores.argmax())
-        barred[part] = scores[part] = -np.inf
-        placed = 0
-        while placed < lengths[part]:
-            if offset == 0:
-                scores = index.scores(part, packing.query_terms) + barred
-            length = min(lengths[part] - placed, packing.window - offset)
-            yield sequence, offset, part, placed, length
-            placed += length
-            finished, offset = divmod(offset + length, packing.window)
-            sequence += finished
-        np.minimum(scores, -1, out=scores, where=contents == contents[part])
+    def __init__(self, lengths: np.ndarray, contents: np.ndarray, window: int) -> None:
+        self.pieces, self.chains = array("q"), array("q")
+        self._lengths, self._contents, self._window = lengths, contents, window
+        self._left, self._unused = lengths.copy(), np.ones(len(lengths), bool)
+        self._room_to_open, self._first_unused = int(lengths.sum()), 0
+        self._waiting: deque[_Window] = deque()
+
+    def fill(self, index: CorpusIndex, one_chain: bool) -> None:
+        for part in np.flatnonzero(self._lengths == self._window).tolist():
+            self._open(part, len(self.chains))
+        n_chains = 1 if one_chain else max(1, self._room_to_open // (MIN_CHAIN_WINDOWS * self._window))
+        depth = MIN_DEPTH
+        while True:
+            while self._room_to_open and len(self._waiting) < min(n_chains, HITS_PER_SEARCH // depth):
+                self._open(next(self._any_unused(set())), len(self.chains))
+            if not self._waiting:
+                return
+            found = index.search([one.seed for one in self._waiting], self._unused, depth, HITS_PER_SEARCH // depth)
+            share_filled = np.mean([self._extend(self._waiting.popleft(), best, len(best) < depth) for best in found])
+            if share_filled < 0.5:
+                depth = min(2 * depth, HITS_PER_SEARCH)
+            elif share_filled > 0.9:
+                depth = max(depth // 2, MIN_DEPTH)
+
+    def _open(self, seed: int, chain: int) -> None:
+        window = _Window(len(self.chains), seed, min(self._window, self._room_to_open))
+        self.chains.append(chain)
+        self._room_to_open -= window.size
+        self._place(window, seed)
+        if window.filled < window.size:
+            self._waiting.append(window)
+
+    def _extend(self, window: _Window, neighbours: np.ndarray, are_all: bool) -> bool:
+        """Whether the window got full; if not, it waits again. A rest that can open no window stays unused."""
+        for part in self._candidates(window, neighbours, are_all):
+            self._place(window, part)
+            if window.filled == window.size:
+                if self._unused[part] and self._room_to_open:
+                    self._open(part, self.chains[window.sequence])
+                return True
+        self._waiting.append(window)
+        return False
+
+    def _candidates(self, window: _Window, neighbours: np.ndarray, are_all: bool) -> Iterator[int]:
+        """The unused neighbours and, if the seed has no more, unrelated parts and last of all copies."""
+        yield from self._new_to(window.contents, neighbours)
+        if are_all:
+            yield from self._any_unused(window.contents)
+            yield from self._any_unused(set())
+
+    def _any_unused(self, contents: set[int]) -> Iterator[int]:
+        while not self._unused[self._first_unused]:
+            self._first_unused += 1
+        for start in range(self._first_unused, len(self._unused), _SCAN_PARTS):
+            others = np.isin(self._contents[start : start + _SCAN_PARTS], list(contents), invert=True)
+            yield from self._new_to(contents, start + np.flatnonzero(others))
+
+    def _new_to(self, contents: set[int], parts: np.ndarray) -> Iterator[int]:
+        return (part for part in parts[self._unused[parts]].tolist() if self._contents[part] not in contents)
+
+    def _place(self, window: _Window, part: int) -> None:
+        left = int(self._left[part])
+        length = min(left, window.size - window.filled)
+        self.pieces.extend((window.sequence, window.filled, part, self._lengths[part] - left, length))
+        self._left[part], self._unused[part] = left - length, left > length
+        window.filled += length
+        window.contents.add(self._contents[part])

@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, label))
 
 
+def collected(rows: DataFrame) -> pa.Table:
+    """A small result in memory, leaving no shuffle files behind."""
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
+        # The setting holds only for plans that are made under it.
+        return rows.select("*").toArrow()
+
+
 class Scratch:
     """Like :func:`stored`, for tables that are needed inside a ``with`` block only, and removed at its end."""
 

@@ -8,8 +8,18 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from panelmill.llm.bm25 import B, K1, WEIGHT_STEPS, InvertedIndex, corpus_statistics, postings_of
-from panelmill.llm.packing import Packing, pack_documents
+from panelmill.llm.bm25 import (
+    B,
+    K1,
+    TERM_BITS,
+    WEIGHT_STEPS,
+    InvertedIndex,
+    corpus_statistics,
+    postings_of,
+    queries_of,
+)
+from panelmill.llm.packing import Packing, _Filler, pack_documents
+from panelmill.llm.retrieval import CorpusIndex
 from tests.llm.corpus import ODD_ROWS, corpus, prose
 from tests.support import values
 
@@ -57,6 +67,39 @@ def test_neighbours_share_a_topic_but_copies_stay_apart_and_reruns_agree(spark,
     assert values(packed) == values(again)
 
 
+@pytest.mark.parametrize("shard_docs", [4096, 3])
+def test_a_seed_finds_its_partner_by_its_lighter_terms_in_any_shard(spark, tokenizer_path, shard_docs):
+    # Made-up words. Partners share 60 light ones; the 32 weightiest of a text, said twice, lead to four other texts.
+    def text(n):
+        heavy = [f"h{min(n, (n + step) % 12)}x{max(n, (n + step) % 12)}" for step in (-4, -2, 2, 4)]
+        return " ".join([f"l{n // 2}x{k}" for k in range(60)] + [f"{stem}x{k}" for stem in heavy for k in range(8)] * 2)
+
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path)
+    rows = [(n, text(n) + " a" * (999 - len(tokenizer.encode(text(n), add_special_tokens=False)))) for n in range(12)]
+    packed = pack_documents(corpus(spark, rows), tokenizer_path, Packing(window=2000, shard_docs=shard_docs))
+    together = sorted(sorted(piece.doc_id for piece in pieces) for pieces in sequences_of(packed))
+    assert together == [[n, n + 1] for n in range(0, 12, 2)]
+
+
+def test_every_neighbour_is_the_best_unused_one_of_all_shards_even_when_lists_run_out(spark, monkeypatch):
+    monkeypatch.setattr("panelmill.llm.packing.MIN_DEPTH", 4)
+    monkeypatch.setattr("panelmill.llm.packing.MIN_CHAIN_WINDOWS", 2)
+    draw, parts = np.random.default_rng(1), np.arange(600)
+    weights = draw.integers(1, 50, (600, 300)) * (draw.random((600, 300)) < 1 / np.arange(2, 302))
+    postings = [(own << TERM_BITS | np.arange(300))[own > 0].astype(np.uint32).tobytes() for own in weights]
+    table = spark.createDataFrame(pa.table({"part": parts, "postings": postings})).repartition(3)
+    left, scores = draw.integers(1, 50, 600), (weights > 0) @ weights.T
+    filler = _Filler(left.copy(), contents=parts, window=100)
+    filler.fill(CorpusIndex(table, np.array(list(map(len, postings))), 60, 2**20), one_chain=False)
+
+    seeds = {}
+    for sequence, offset, part, _, length in np.reshape(filler.pieces, (-1, 5)):
+        seed = seeds.setdefault(sequence, part)
+        assert offset == 0 or part == np.where(left > 0, scores[seed], -1).argmax()
+        left[part] -= length
+    assert not left.any()
+
+
 def test_one_row_given_very_often_is_packed_in_bounded_lots(spark, tokenizer_path):
     docs = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
     places = values(pack_documents(docs, tokenizer_path, Packing(window=100, shard_docs=1000)), "sequence_id", "offset")
@@ -66,7 +109,8 @@ def test_one_row_given_very_often_is_packed_in_bounded_lots(spark, tokenizer_pat
 def test_the_index_scores_as_the_bm25_formula(spark):
     texts = [prose(n, 5 + n, vocabulary=150) for n in range(40)]
     statistics = corpus_statistics(corpus(spark, enumerate(texts)))
-    scores = InvertedIndex(*postings_of(pa.array(texts), statistics)).scores(seed=3, query_terms=100) / WEIGHT_STEPS
+    postings = postings_of(pa.array(texts), statistics)
+    scores = next(InvertedIndex(*postings).scores(queries_of(*postings)))[3] / WEIGHT_STEPS
     words = [text.split() for text in texts]
 
     def weight(term, document):
