@@ -9,9 +9,12 @@ A line of n characters has about (2n)^k variants, nearly all of them shared with
 emitted coarse to fine: first with gaps as wide as a (k+1)-th of the line, then with narrower gaps inside those that
 another line shared, and last with gaps of one character. Lines that share a variant share the wider ones around it, so
 no match is lost, and most lines are settled after a handful of keys.
+
+The same join finds lines within a few words of each other, with a word in the place of each character.
 """
 
 from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +22,62 @@ from pyspark.sql import functions as F
 from panelmill.execution import sized_hint
 from panelmill.llm.documents import keyed_rows, keyed_texts
 from panelmill.llm.tables import Scratch, hot_keys, join_salted, stored
-from panelmill.llm.text import WHITE_SPACE, let
+from panelmill.llm.text import WHITE_SPACE, let, words
 
 # Spark's levenshtein takes quadratic time even with a bound. Longer lines are verified along their common variant.
 LEVENSHTEIN_CHARS = 2000
 _COARSE, _FINE, _SINGLE = range(3)
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20) -> DataFrame:
+class _Bound(NamedTuple):
+    """So many edits between lines of at least ``min_units``, which are characters or words."""
+
+    max_edits: int
+    min_units: int
+    in_words: bool
+
+    @property
+    def keys(self) -> str:
+        return "word_keys" if self.in_words else "char_keys"
+
+    def with_line(self, rows: DataFrame, text: Column) -> DataFrame:
+        """``rows`` with ``text`` as a ``line`` of so many ``units``."""
+        line, size = (words(text), F.size) if self.in_words else (text, F.length)
+        return rows.withColumn("line", line).withColumn("units", size("line"))
+
+    def cut(self, start: Column, length: Column) -> Column:
+        if self.in_words:
+            return F.slice("line", F.greatest(start, F.lit(1)), F.greatest(length, F.lit(0)))
+        return F.substring("line", start, length)
+
+
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_near_chars: int = 20, max_word_edits: int = 0, min_near_words: int = 8
+) -> DataFrame:
     """Every row with its repeated lines taken out of ``text``, and their numbers, from 0, set in ``removed_lines``.
 
     Lines end at a line feed, are compared without the white space around them, and are ordered by document and then by
     number. A line goes if any earlier one is equal to it, or if both have ``min_near_chars`` characters and are within
-    ``max_edits`` insertions, deletions or substitutions, whether or not that earlier line stays itself. The work grows
-    steeply with ``max_edits``; more than 2 suits short lines only.
+    ``max_edits`` insertions, deletions or substitutions, whether or not that earlier line stays itself. It also
+    goes if both have ``min_near_words`` words and are within ``max_word_edits`` such edits of whole words. The work
+    grows steeply with either bound; more than 2 suits short lines only.
 
     Blank lines always stay. A text that loses nothing, a null one included, is unchanged, and one that loses every line
     becomes empty. Rows that repeat both id and text are one document: all get the same result.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+    if min(max_edits, max_word_edits) < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    bounds = [_Bound(max_edits, min_near_chars, False), _Bound(max_word_edits, min_near_words, True)]
+    bounds = [bound for bound in bounds if bound.max_edits]
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        lines = scratch.table(_fingerprints(texts, max_edits, min_near_chars), "lines")
-        distinct = lines.groupBy("hash").agg(
-            F.min("place").alias("place"), F.count("*").alias("count"), F.any_value("keys").alias("keys")
-        )
+        lines = scratch.table(_fingerprints(texts, bounds), "lines")
+        keys = (F.any_value(bound.keys).alias(bound.keys) for bound in bounds)
+        distinct = lines.groupBy("hash").agg(F.min("place").alias("place"), F.count("*").alias("count"), *keys)
         distinct = scratch.table(distinct, "distinct-lines")
         repeats = _exact_repeats(lines, distinct)
-        if max_edits:
-            repeats = repeats.unionByName(_near_repeats(texts, distinct, max_edits, scratch))
+        for bound in bounds:
+            repeats = repeats.unionByName(_near_repeats(texts, distinct, bound, scratch))
         numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed_lines")
         removals = stored(repeats.groupBy("place.doc").agg(numbers), "removed-lines")
     return _rewrite(docs, removals)
@@ -58,16 +87,16 @@ def _trimmed(line: Column) -> Column:
     return F.trim(line, F.lit(WHITE_SPACE))
 
 
-def _fingerprints(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """Each line's ``place``, 128-bit ``hash`` and the ``keys`` of its coarse variants."""
+def _fingerprints(texts: DataFrame, bounds: list[_Bound]) -> DataFrame:
+    """Each line's ``place``, 128-bit ``hash`` and, for each bound, the keys of its coarse variants."""
     split = texts.select("doc", F.posexplode(F.transform(F.split("text", "\n"), _trimmed)).alias("line_no", "line"))
-    lines = split.where(F.col("line") != "").withColumn("chars", F.length("line"))
-    keys = F.array(*(F.xxhash64(*_variant(gaps, _COARSE)) for gaps in _coarse_gaps(max_edits))).cast("array<bigint>")
-    return lines.select(
-        F.struct("doc", "line_no").alias("place"),
-        F.unhex(F.md5("line")).alias("hash"),
-        F.when(F.col("chars") >= min_near_chars, keys).alias("keys"),
-    )
+    lines = split.where(F.col("line") != "").withColumnRenamed("line", "text")
+    for bound in bounds:
+        keys = F.array(*(F.xxhash64(*_variant(gaps, bound, _COARSE)) for gaps in _coarse_gaps(bound.max_edits)))
+        lines = bound.with_line(lines, F.col("text"))
+        lines = lines.withColumn(bound.keys, F.when(F.col("units") >= bound.min_units, keys))
+    place, line_hash = F.struct("doc", "line_no").alias("place"), F.unhex(F.md5("text")).alias("hash")
+    return lines.select(place, line_hash, *(bound.keys for bound in bounds))
 
 
 def _exact_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -77,23 +106,24 @@ def _exact_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     return joined.where("place > first").select("place")
 
 
-def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """The first places of the distinct lines that are within ``max_edits`` of an earlier one."""
-    coarse = distinct.select("place", F.posexplode("keys").alias("choice", "key"))
-    suspects = scratch.table(_fetch_lines(texts, _shared(coarse, scratch), scratch), "suspects")
-    lines = suspects.select("place", "line", "chars")
+def _near_repeats(texts: DataFrame, distinct: DataFrame, bound: _Bound, scratch: Scratch) -> DataFrame:
+    """The first places of the distinct lines that are within ``bound`` of an earlier one."""
+    coarse = distinct.select("place", F.posexplode(bound.keys).alias("choice", "key"))
+    suspects = _fetch_lines(texts, _shared(coarse, scratch), scratch)
+    suspects = scratch.table(bound.with_line(suspects, F.col("line")), "suspects")
+    lines = suspects.select("place", "line", "units")
 
-    choices = F.array(*(_pack(gaps) for gaps in _coarse_gaps(max_edits)))
+    choices = F.array(*(_pack(gaps) for gaps in _coarse_gaps(bound.max_edits)))
     wide = suspects.withColumn("choice", F.explode("choices")).withColumn("gaps", choices[F.col("choice")])
-    fine = _shared(scratch.table(_narrow(wide, max_edits, _FINE), "fine-variants"), scratch)
-    variants = scratch.table(_narrow(fine.join(lines, "place"), max_edits, _SINGLE), "variants")
+    fine = _shared(scratch.table(_narrow(wide, bound, _FINE), "fine-variants"), scratch)
+    variants = scratch.table(_narrow(fine.join(lines, "place"), bound, _SINGLE), "variants")
 
     buckets = variants.groupBy("key").agg(F.min(F.struct("place", "gaps")).alias("first"), F.count("*").alias("count"))
     buckets = scratch.table(buckets.where("count > 1"), "buckets")
     matches = join_salted(variants, buckets.drop("count"), hot_keys(buckets, "key"), "place")
     pairs = matches.select("place", "gaps", "first.*").toDF("place", "gaps", "earlier", "its_gaps")
     pairs = scratch.table(pairs.where("place > earlier").dropDuplicates(["place", "earlier"]), "pairs")
-    return _verify(pairs, lines, max_edits)
+    return _verify(pairs, lines, bound)
 
 
 def _shared(variants: DataFrame, scratch: Scratch) -> DataFrame:
@@ -113,7 +143,7 @@ def _fetch_lines(texts: DataFrame, coarse: DataFrame, scratch: Scratch) -> DataF
     picked = found.withColumn("lines", F.split("text", "\n")).select("doc", "lines", F.inline("wanted"))
     line = _trimmed(F.col("lines")[F.col("line_no")])
     fetched = picked.select(F.struct("doc", "line_no").alias("place"), line.alias("line"), "choices")
-    return fetched.dropDuplicates(["place"]).withColumn("chars", F.length("line"))
+    return fetched.dropDuplicates(["place"])
 
 
 def _sized(per_document: DataFrame, listed: str) -> DataFrame:
@@ -134,7 +164,7 @@ def _unpack(column: str, max_edits: int) -> Gaps:
 
 
 def _variant_length(between: list[Column]) -> Column:
-    return sum(between, F.col("chars"))
+    return sum(between, F.col("units"))
 
 
 def _gap_width(between: list[Column], level: int) -> Column:
@@ -156,19 +186,19 @@ def _coarse_gaps(max_edits: int) -> list[Gaps]:
     return choices
 
 
-def _variant(gaps: Gaps, level: int) -> list[Column]:
+def _variant(gaps: Gaps, bound: _Bound, level: int) -> list[Column]:
     """What makes up a variant of ``line``: its length, the starts of its gaps and the text around them."""
     starts, between = (list(numbers) for numbers in zip(*gaps))
     length, width = _variant_length(between), _gap_width(between, level)
-    around = [F.substring("line", 1, starts[0])]
+    around = [bound.cut(F.lit(1), starts[0])]
     for gap, (start, end) in enumerate(zip(starts, [*starts[1:], length])):
-        around.append(F.substring("line", start + width + 1 - sum(between[: gap + 1]), end - start - width))
+        around.append(bound.cut(start + width + 1 - sum(between[: gap + 1]), end - start - width))
     return [length, *starts, *around]
 
 
-def _narrow(variants: DataFrame, max_edits: int, level: int) -> DataFrame:
+def _narrow(variants: DataFrame, bound: _Bound, level: int) -> DataFrame:
     """``place``, ``gaps`` and ``key`` of all variants at ``level`` whose gaps lie inside those of ``variants``."""
-    wide = _unpack("gaps", max_edits)
+    wide = _unpack("gaps", bound.max_edits)
     between = [kind for _, kind in wide]
     narrow = [(F.col(f"start_{gap}"), kind) for gap, kind in enumerate(between)]
     for gap, (start, _) in enumerate(wide):
@@ -177,21 +207,25 @@ def _narrow(variants: DataFrame, max_edits: int, level: int) -> DataFrame:
         variants = variants.withColumn(f"start_{gap}", F.explode(starts))
         if gap:
             variants = variants.where(narrow[gap][0] >= narrow[gap - 1][0] + int(level == _SINGLE))
-    return variants.select("place", _pack(narrow).alias("gaps"), F.xxhash64(*_variant(narrow, level)).alias("key"))
+    key = F.xxhash64(*_variant(narrow, bound, level))
+    return variants.select("place", _pack(narrow).alias("gaps"), key.alias("key"))
 
 
-def _verify(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places whose line really is within ``max_edits`` of the ``earlier`` one, which a key alone does not prove."""
+def _verify(pairs: DataFrame, lines: DataFrame, bound: _Bound) -> DataFrame:
+    """The places whose line really is within ``bound`` of the ``earlier`` one, which a key alone does not prove."""
 
     def spelled_out(gaps: str) -> Column:
-        return F.concat_ws("\n", *_variant(_unpack(gaps, max_edits), _SINGLE))
+        return F.concat_ws("\n", *_variant(_unpack(gaps, bound.max_edits), bound, _SINGLE))
 
     hot = hot_keys(pairs.groupBy("earlier").count(), "earlier")
     with_earlier = join_salted(pairs, lines.withColumnRenamed("place", "earlier"), hot, "place")
-    is_short = F.col("chars") <= LEVENSHTEIN_CHARS
+    if bound.in_words:
+        both = with_earlier.select("place", "gaps", spelled_out("its_gaps").alias("model")).join(lines, "place")
+        return both.where(spelled_out("gaps") == F.col("model")).select("place")
+    is_short = F.col("units") <= LEVENSHTEIN_CHARS
     model = F.when(is_short, F.col("line")).otherwise(spelled_out("its_gaps"))
     both = with_earlier.select("place", "gaps", is_short.alias("is_short"), model.alias("model")).join(lines, "place")
-    within_bound = F.when(F.col("is_short"), F.levenshtein("line", "model", max_edits) >= 0)
+    within_bound = F.when(F.col("is_short"), F.levenshtein("line", "model", bound.max_edits) >= 0)
     return both.where(within_bound.otherwise(spelled_out("gaps") == F.col("model"))).select("place")
 
 

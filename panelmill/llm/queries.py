@@ -22,6 +22,7 @@ from panelmill.sources.inputs import read_input
 MIX = Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 PACKING = Packing(window=2048, end_id=1)
 TOXIC_FROM = 0.7
+LINE_WORD_EDITS = 1
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within one edit of an earlier line, and how many it lost."""
-    deduplicated = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    """Each document's text without the lines within one character or word of an earlier line, and how many it lost."""
+    deduplicated = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"), max_word_edits=LINE_WORD_EDITS)
     return deduplicated.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text")
 
 

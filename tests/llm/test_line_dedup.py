@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.llm import queries
 from panelmill.llm.line_dedup import dedup_lines
 from tests.llm.corpus import ODD_ROWS, corpus, in_order, is_native, prose, written_plans
 from tests.support import physical_plan, values
@@ -53,6 +54,28 @@ def test_exactly_the_lines_within_the_bound_of_an_earlier_one_go(spark, as_if_la
     assert values(found, "doc_id", "text", "removed_lines") == list(brute_force(rows, max_edits, min_near_chars))
 
 
+def test_the_query_removes_exactly_the_lines_within_one_character_or_one_word(spark, tmp_path):
+    draw, lines = random.Random(1), []
+    for _ in range(90):
+        length = draw.choice([7, 8, 9, 17])
+        line = prose(length, length, vocabulary=30).split()
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(line) + 1)
+            line[place : place + draw.randrange(2)] = draw.choice([[], ["or"], ["of"], ["however"]])
+        lines.append(" ".join(line))
+
+    def near(a, b, at_least):
+        return min(len(a), len(b)) >= at_least and abs(len(a) - len(b)) <= 1 and edit_distance(a, b) <= 1
+
+    def remaining(n, line):
+        repeats = (line == one or near(line.split(), one.split(), 8) or near(line, one, 20) for one in lines[:n])
+        return n, "" if any(repeats) else line
+
+    corpus(spark, enumerate(lines)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.line_dedup(spark, str(tmp_path))
+    assert values(found, "doc_id", "text") == [remaining(*row) for row in enumerate(lines)]
+
+
 def test_odd_rows_long_lines_and_other_columns(spark):
     long_line, many_lines = prose(1, 50_000), prose(2, 60_000, line_words=6)
     rows = [(1, long_line), (2, many_lines), (3, "short\n\n \nshirt"), *(row for row in ODD_ROWS if row[0] != 905)]
