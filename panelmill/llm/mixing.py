@@ -56,7 +56,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     without words gives nothing. Rows that repeat id and text all count, and are taken equally often. The result depends
     on the seed, not on how the input is partitioned.
     """
-    sources = _plan_sources(_sizes(docs, recipe), recipe)
+    return _mix(docs, _plan_sources(_sizes(docs, recipe), recipe), recipe)
+
+
+def _mix(docs: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), _source(), _draw(recipe))
     mixed = _take_blocks(_with_source(rows, sources), sources, recipe)
     placed = F.col("row").withField("epoch", F.col("epoch")).withField("shard", F.col("shard"))
@@ -64,18 +67,21 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_accounts(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """What :func:`mix_sources` takes of every row, from the same draws but without moving any text.
+    """What :func:`mix_sources` takes of every row, found by building the mix and counting the words in it.
 
     The columns are ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words ``taken`` with repeats
     counted, ``source``, and the ``shards`` that its copies go to.
     """
     sizes = _sizes(docs, recipe)
     sources = _plan_sources(sizes, recipe)
-    rows = _with_source(sizes, sources)
-    copies = _take_blocks(rows, sources, recipe).groupBy("row_no").agg(F.collect_list("shard").alias("shards"))
-    shards = F.coalesce(F.sort_array("shards"), F.array())
-    taken = (F.col("size") * F.size(shards)).alias("taken")
-    accounts = rows.join(copies, "row_no", "left")
+    words = word_count(text_or_empty()).alias("words")
+    mixed = stored(_mix(docs, sources, recipe).select(_source(), _draw(recipe), "epoch", "shard", words), "mixed-sizes")
+    # Repeated rows are taken alike, so one of them per epoch stands for each.
+    document = F.struct("source", "draw")
+    copies = mixed.distinct().groupBy(document.alias("document"))
+    copies = copies.agg(F.sum("words").alias("taken"), F.collect_list("shard").alias("shards"))
+    shards, taken = F.coalesce(F.sort_array("shards"), F.array()), F.zeroifnull("taken").alias("taken")
+    accounts = _with_source(sizes, sources).withColumn("document", document).join(copies, "document", "left")
     return accounts.select("doc_id", "size", "source_size", "target", taken, "source", shards.alias("shards"))
 
 

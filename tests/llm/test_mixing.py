@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.mixing import Recipe, mix_accounts, mix_sources
 from panelmill.llm.splitting_tree import deal_blocks, hypergeometric
-from tests.llm.corpus import ODD_ROWS, corpus, is_native, words_of, written_plans
+from tests.llm.corpus import ODD_ROWS, corpus, in_order, is_native, words_of, written_plans
 from tests.support import frame, physical_plan, values
 
 RECIPE = Recipe((3, 1, 2), scale=1.5, max_epochs=2, shard_words=30_000, block_docs=4)
@@ -64,6 +65,13 @@ def test_the_mix_holds_what_the_accounts_say_however_the_input_is_partitioned(sp
     assert mixed.columns == [*docs.columns, "epoch"]
 
 
+def test_the_accounts_count_the_texts_after_they_are_dealt_to_shards_and_sorted(spark):
+    with written_plans() as plans:
+        accounts = mix_accounts(corpus(spark, ODD_ROWS), Recipe([1], scale=2, max_epochs=2, shard_words=40))
+    assert any(re.search(r"regexp_extract_all.*Sort \[xxhash64\(shard.*Exchange", plan, re.DOTALL) for plan in plans)
+    assert values(accounts, "doc_id", "taken") == in_order((n, 2 * len(words_of(text))) for n, text in ODD_ROWS)
+
+
 def test_named_weights_leave_other_sources_out_and_stop_at_the_cap(spark):
     rows = [(n, "ten words " * 5, source) for n, source in enumerate(["a", "b", "c", None] * 10)]
     mixed = mix_sources(corpus(spark, rows), Recipe({"a": 1, None: 100}, scale=1.0, max_epochs=3))
