@@ -1,6 +1,7 @@
 """Packed sequences give back every document, have no gaps, and keep related documents together."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
+from panelmill.execution import materialize
 from panelmill.llm.bm25 import (
     B,
     K1,
@@ -100,6 +102,26 @@ def test_every_neighbour_is_the_best_unused_one_of_all_shards_even_when_lists_ru
     assert not left.any()
 
 
+def index_of_shared_terms(spark, n_parts, n_terms, n_shards):
+    """All parts have the same terms, and later parts weigh them more."""
+    postings = [(part + 1 << TERM_BITS | np.arange(n_terms)).astype(np.uint32).tobytes() for part in range(n_parts)]
+    table = spark.createDataFrame(pa.table({"part": np.arange(n_parts), "postings": postings}))
+    sizes = np.full(n_parts, 4 * n_terms)
+    return CorpusIndex(materialize(table.repartition(n_shards)), sizes, n_parts // n_shards, 2**23)
+
+
+def test_a_search_takes_little_more_of_the_applications_memory_than_its_seeds(spark):
+    index, seeds = index_of_shared_terms(spark, n_parts=60, n_terms=20_000, n_shards=3), list(range(50))
+    tracemalloc.start()
+    try:
+        found = index.search(seeds, np.arange(60) >= 10, depth=2, at_most=50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [best.tolist() for best in found] == [[59, 58]] * 50
+    assert peak < 4 * (50 * 20_000 * 4)
+
+
 def test_one_row_given_very_often_is_packed_in_bounded_lots(spark, tokenizer_path):
     docs = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
     places = values(pack_documents(docs, tokenizer_path, Packing(window=100, shard_docs=1000)), "sequence_id", "offset")
