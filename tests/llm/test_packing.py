@@ -3,6 +3,7 @@
 import math
 import tracemalloc
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from panelmill.llm.bm25 import (
 )
 from panelmill.llm.packing import Packing, _Filler, pack_documents
 from panelmill.llm.retrieval import CorpusIndex
+from panelmill.llm.workers import map_batches
 from tests.llm.corpus import ODD_ROWS, corpus, prose
 from tests.support import values
 
@@ -122,6 +124,24 @@ def test_a_search_takes_little_more_of_the_applications_memory_than_its_seeds(sp
     assert peak < 4 * (50 * 20_000 * 4)
 
 
+def test_a_search_sends_one_list_of_hits_per_core_however_many_shards_there_are(spark):
+    cores = spark.sparkContext.defaultParallelism
+    index, senders = index_of_shared_terms(spark, n_parts=1000, n_terms=3, n_shards=3 * cores), []
+
+    def counted(rows, *task):
+        senders.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *task)
+
+    with patch("panelmill.llm.retrieval.map_batches", counted):
+        [best] = index.search([0], np.arange(1000) > 0, depth=5, at_most=1)
+    assert best.tolist() == [999, 998, 997, 996, 995] and senders == [cores]
+
+
+def test_scores_too_large_for_single_precision_are_exact():
+    postings = (1023 << TERM_BITS | np.arange(20_001)).astype(np.uint32), np.array([0, 20_001])
+    assert next(InvertedIndex(*postings).scores(queries_of(*postings))).tolist() == [[1023 * 20_001]]
+
+
 def test_one_row_given_very_often_is_packed_in_bounded_lots(spark, tokenizer_path):
     docs = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
     places = values(pack_documents(docs, tokenizer_path, Packing(window=100, shard_docs=1000)), "sequence_id", "offset")
