@@ -1,22 +1,26 @@
 """Exact profiles of any table: nulls and distinct values per column, and which column sets are keys."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType, TimestampType
 
 from panelmill.functions.arithmetic import percent, sum_or_zero
 from panelmill.functions.cells import named
 from panelmill.operators.sketches import fingerprint
+from panelmill.session import session_defaults
 
 Candidate = Sequence[str]
 
 SCREEN_ROWS = 4000
 LOOKALIKE_ORIGINALS = 20
+# Nearly all tuples of a likely key are distinct, and a task holds those that it counts in memory.
+TUPLES_PER_TASK = 500_000
 
 
 def _as_text(field: StructField) -> Column:
@@ -113,10 +117,10 @@ def minimal_keys(rows: DataFrame, max_width: int = 3, screen_rows: int = SCREEN_
     widths = range(1, max_width + 1)
     candidates = [columns for width in widths for columns in combinations(rows.columns, width)]
     undecided = _without_duplicates(rows.limit(screen_rows), candidates)
-    found = []
+    found, n_rows = [], rows.count()
     for width in widths:
         tried = {"+".join(columns): columns for columns in undecided if len(columns) == width}
-        profiles = profile_keys(rows, list(tried.values())).collect() if tried else []
+        profiles = _decide(rows, n_rows, list(tried.values())) if tried else []
         keys = [row for row in profiles if row.duplicates == 0 and row.distinct_tuples > 0 and row.null_pct < 100]
         found += [(key.candidate, width, key.null_rows, key.verdict) for key in keys]
         wider = (columns for columns in undecided if len(columns) > width)
@@ -127,6 +131,21 @@ def minimal_keys(rows: DataFrame, max_width: int = 3, screen_rows: int = SCREEN_
     return rows.sparkSession.createDataFrame(found, "candidate string, width int, null_rows bigint, verdict string")
 
 
+def _decide(rows: DataFrame, n_rows: int, candidates: Sequence[Candidate]) -> list[Row]:
+    """The candidates' profiles on the whole table, in tasks that are sized by their tuples and not by the files."""
+    spark = rows.sparkSession
+    tasks = max(math.ceil(n_rows * len(candidates) / TUPLES_PER_TASK), spark.sparkContext.defaultParallelism)
+    shuffle_tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    }
+    with session_defaults(spark, settings):
+        return profile_keys(rows, candidates).collect()
+
+
 def _without_duplicates(screen: DataFrame, candidates: Sequence[Candidate]) -> list[Candidate]:
     """The candidates that a few rows do not disprove."""
     # Shared out by value, so that a task which is run again cannot see a row that another has already counted.

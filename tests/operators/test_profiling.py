@@ -6,7 +6,7 @@ import pytest
 
 from panelmill.operators import profiling
 from panelmill.operators.profiling import key_drop_impact, minimal_keys, profile_columns, profile_keys
-from tests.support import frame, values
+from tests.support import frame, stage_metrics, values
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,13 @@ def test_a_table_ordered_by_date_needs_few_checks_of_all_its_rows(spark):
     with patch.object(profiling, "profile_keys", wraps=profile_keys) as checks:
         assert values(minimal_keys(rows, screen_rows=250), "candidate") == ["day+shop"]
     assert [call.args[1] for call in checks.call_args_list if call.args[0] is rows] == [[("shop",)], [("day", "shop")]]
+
+
+def test_a_larger_table_is_searched_in_more_tasks_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "TUPLES_PER_TASK", 1000, raising=False)
+    n_files, path = 5 * spark.sparkContext.defaultParallelism, str(tmp_path / "rows")
+    spark.range(1000 * n_files, numPartitions=n_files).write.parquet(path)
+    with stage_metrics(spark) as stages:
+        assert values(minimal_keys(spark.read.parquet(path), screen_rows=10), "candidate") == ["id"]
+    [counting] = [stage for stage in stages if stage.shuffled_rows == 1000 * n_files]
+    assert counting.most_rows_read_by_a_task <= 2000
