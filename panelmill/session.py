@@ -12,14 +12,15 @@ SMALL_FILE_SETTINGS = {
 }
 # A cached result would otherwise keep all its shuffle partitions, and a small load would write a file for each.
 CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A task that holds no more than a year's months need not sort its rows in order to write them.
+WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 SESSION_DEFAULTS = {
     **SMALL_FILE_SETTINGS,
     **CACHE_SETTINGS,
+    **WRITER_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys are split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Most tasks hold one or two months, and need not sort their rows in order to write them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 # These can only be chosen before the session starts.
 START_SETTINGS = {
@@ -40,14 +41,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """
     builder = SparkSession.builder.appName("panelmill").config(map=START_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unchosen(spark, SESSION_DEFAULTS)
+    set_unchosen(spark, SESSION_DEFAULTS)
     return spark
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the block, apply those of ``settings`` that the caller has not chosen a value for."""
-    applied = _set_unchosen(spark, settings)
+    applied = set_unchosen(spark, settings)
     try:
         yield
     finally:
@@ -55,7 +56,8 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Like :func:`session_defaults`, for the rest of the session. Returns the names of the settings applied."""
     unchosen = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unchosen:
         spark.conf.set(key, settings[key])

@@ -26,6 +26,7 @@ from panelmill.functions.dates import month_of, month_start, months_of
 from panelmill.operators.selection import filter_dates, months_present
 from panelmill.operators.versions import upsert_rows
 from panelmill.schema import Table, ddl
+from panelmill.session import WRITER_SETTINGS, session_defaults, set_unchosen
 from panelmill.sources import files
 
 # When appends have left a table more small folders than this, they are merged. No row is merged twice.
@@ -33,6 +34,8 @@ MAX_APPENDED_FOLDERS = 32
 _APPENDED = "-appended"
 # Changing a row rewrites its file, so this bounds the cost of one correction.
 ROWS_PER_FILE = 2_000_000
+# A task with more months than writers sorts its rows, which then take some thirty times their size in Parquet.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def _month(folder: str) -> date | None:
@@ -222,7 +225,10 @@ class Warehouse:
         rows = rows.withColumn("month", month_of(table.date_column))
         if gather:
             rows = rows.hint("rebalance", table.date_column).sortWithinPartitions("month", table.date_column)
-        rows.write.options(maxRecordsPerFile=ROWS_PER_FILE).partitionBy("month").parquet(path)
+        # This has to stay: a write that another thread has planned without a sort would fail once it was taken back.
+        set_unchosen(rows.sparkSession, WRITER_SETTINGS)
+        with session_defaults(rows.sparkSession, _SMALL_SPLITS):
+            rows.write.options(maxRecordsPerFile=ROWS_PER_FILE).partitionBy("month").parquet(path)
         partitions = files.list_names(self.spark, path)
         if "month=__HIVE_DEFAULT_PARTITION__" in partitions:
             raise ValueError(f"rows for {table.name} have a null {table.date_column}")
