@@ -4,6 +4,8 @@ The fixed anomaly rules only compare deaths with cases. These scores learn each
 noise from medians, which the outliers themselves cannot move, and so find what those rules miss.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ UNUSUAL_SCORE = 6.0
 NEIGHBOURS = 7
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_PER_SIGMA = 0.6745
+# A task sorts its reports three times, in some fifteen times the bytes that they take in the shuffle.
+REPORTS_PER_TASK = 250_000
 
 
 def score_reports(raw: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -30,7 +34,8 @@ def score_reports(raw: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame
     cases, total = F.col("positive_new_cases").cast("long"), F.col("positive_total").cast("long")
     count = F.when(cases >= 0, cases)
 
-    neighbourhoods = raw.select(
+    tasks = max(math.ceil(raw.count() / REPORTS_PER_TASK), raw.sparkSession.sparkContext.defaultParallelism)
+    neighbourhoods = raw.repartition(tasks, "county_fips").select(
         *KEY,
         "state_name",
         "positive_new_cases",
