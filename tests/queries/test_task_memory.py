@@ -9,6 +9,7 @@ from tests.support import raw_frame, report, stage_metrics
 REPORTS_PER_FILE = 3000
 RUNS = [
     staging.staging_backfill,
+    storage.parameterised_query,
 ]
 
 
