@@ -10,6 +10,7 @@ REPORTS_PER_FILE = 3000
 RUNS = [
     staging.staging_backfill,
     storage.parameterised_query,
+    storage.write_month_partitions,
 ]
 
 
