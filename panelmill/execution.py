@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -18,6 +18,7 @@ from panelmill.errors import PanelmillError
 from panelmill.session import CACHE_SETTINGS, session_defaults
 
 MAX_BROADCAST_ROWS = 1_000_000
+SIEVE_WORDS = 1_000_000
 
 _checkpoint_setup = threading.Lock()
 
@@ -73,6 +74,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return sized_hint(stored, stored.count())
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share their ``keys`` with a ``wanted`` row, and those that surely do not.
+
+    Only the first need the shuffle of an exact join. The split broadcasts a Bloom filter of ``SIEVE_WORDS`` words at
+    most, in which each wanted key sets two bits, so it works for any number of keys and lets more through as they grow.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(SIEVE_WORDS))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), F.pmod(F.shiftright(hashed, n), 64)) for n in (0, 6))
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+
+
 def spread(rows: DataFrame, column: str) -> DataFrame:
     """Rebalance a scan by ``column`` if, and only if, it has too few splits to keep half the cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

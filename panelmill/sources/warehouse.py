@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.errors import PublishConflictError
-from panelmill.execution import materialize, sized_hint
+from panelmill.execution import materialize
 from panelmill.functions.dates import month_of, month_start, months_of
 from panelmill.operators.selection import filter_dates, months_present
-from panelmill.operators.versions import upsert_rows
+from panelmill.operators.versions import upsert_rows, without_keys
 from panelmill.schema import Table, ddl
 from panelmill.session import WRITER_SETTINGS, session_defaults, set_unchosen
 from panelmill.sources import files
@@ -141,17 +141,23 @@ class Warehouse:
             self.append(table, new_rows)
 
     def exchange(self, table: Table, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Take out ``old_rows`` of :meth:`read_located` by rewriting only their files, and add ``new_rows``."""
+        """Take out ``old_rows`` of :meth:`read_located` by rewriting only their files, and add ``new_rows``.
+
+        The other rows of those files are copied where they are read, without a shuffle.
+        """
         rows_per_file = dict(old_rows.groupBy("data_file").count().collect())
-        old_keys = sized_hint(old_rows.select(*table.key), sum(rows_per_file.values()))
-        neighbours = self._read(table, list(rows_per_file)).drop("month").join(old_keys, list(table.key), "left_anti")
+        in_those_files = self._read(table, list(rows_per_file)).drop("month")
+        neighbours = without_keys(in_those_files, old_rows, table.key, sum(rows_per_file.values()))
+        added = new_rows.select(*table.columns)
+        if table.date_column:
+            added = added.hint("rebalance", table.date_column).sortWithinPartitions(table.date_column)
         broken_up = {file.rpartition("/")[0] for file in rows_per_file} & set(self._folders_of(table))
         listed = (files.list_names(self.spark, f"{self.root}/{table.name}/{folder}") for folder in broken_up)
         their_files = [f"{folder}/{name}" for folder, names in zip(broken_up, listed) for name in names]
         with self.one_release():
             gone = broken_up | rows_per_file.keys()
             self._folders[table.name] = [path for path in self._folders_of(table) + their_files if path not in gone]
-            self.append(table, neighbours.unionByName(new_rows.select(*table.columns)))
+            self.append(table, neighbours.unionByName(added), gather=False)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace whole rows by the table's key. Months that ``rows`` do not touch stay unwritten."""

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelmill.execution import run_together
+from panelmill.execution import materialize, run_together
 from panelmill.jobs.ingest import UPDATE_QUARANTINE
 from panelmill.operators.constraints import accepted, check_constraints, refused
 from panelmill.operators.selection import is_among
-from panelmill.operators.versions import first_and_last
+from panelmill.operators.versions import first_and_last, with_keys
 from panelmill.plans.intake import report_rules
 from panelmill.schema import FIGURES, NAMES, RAW, SORT_KEY
 from panelmill.sources.warehouse import Warehouse
-from panelmill.streaming.revise import concerned_rows, revise
 from panelmill.streaming.runner import start_warehouse_stream
 
 
@@ -41,6 +40,13 @@ def _merge_into_raw(warehouse: Warehouse, updates: DataFrame) -> None:
         {"ingested_at": F.col("received_at"), "first_update_id": update_id, "last_update_id": update_id}
     ).select(*RAW.columns)
     stored = warehouse.read_located(RAW, per_day).where(is_among(F.col("report_date"), per_day))
-    concerned = concerned_rows(stored, arrived, SORT_KEY, at_most=sum(per_day.values()))
+    concerned = with_keys(stored, arrived, SORT_KEY, at_most=sum(per_day.values()))
     first, last = ["first_update_id", *NAMES, "ingested_at"], ["last_update_id", *FIGURES]
-    revise(warehouse, RAW, concerned, lambda rows: first_and_last(rows.unionByName(arrived), SORT_KEY, first, last))
+    # A key's stored version goes along with the merge, so one shuffle also tells whether the batch changes it.
+    version, versions = F.struct(*first, *last), concerned.unionByName(arrived, allowMissingColumns=True)
+    before = F.max(F.when(F.isnotnull("data_file"), version))
+    merged = first_and_last(versions, SORT_KEY, first, last, before=before, data_files=F.collect_list("data_file"))
+    is_changed = ~version.eqNullSafe(F.col("before")) | (F.size("data_files") > 1)
+    changes = materialize(merged.where(is_changed).drop("before"))
+    if not changes.isEmpty():
+        warehouse.exchange(RAW, changes.withColumn("data_file", F.explode("data_files")), changes)

@@ -5,14 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.execution import materialize, sized_hint
+from panelmill.execution import materialize
+from panelmill.operators.versions import with_keys
 from panelmill.schema import Table
 from panelmill.sources.warehouse import Warehouse
 
 
 def concerned_rows(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
     """The ``stored`` rows that share ``keys`` with the ``at_most`` rows that ``arrived``."""
-    return materialize(stored.join(sized_hint(arrived.select(*keys).distinct(), at_most), list(keys), "left_semi"))
+    return materialize(with_keys(stored, arrived, keys, at_most))
 
 
 def revise(

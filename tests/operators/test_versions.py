@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmill.execution import MAX_BROADCAST_ROWS
-from panelmill.operators.versions import first_and_last, keep_last, split_touched, upsert_partial, upsert_rows
+from panelmill.operators.versions import (
+    first_and_last,
+    keep_last,
+    split_touched,
+    upsert_partial,
+    upsert_rows,
+    with_keys,
+    without_keys,
+)
 from tests.support import frame, physical_plan, values
 
 SCHEMA = "key string, name string, amount int"
@@ -37,3 +45,12 @@ def test_a_partial_upsert_overwrites_only_its_columns_whatever_the_size_of_the_l
 
     assert values(merged) == [("a", "Old", 1), ("b", "Old", None), ("c", None, 4), ("d", "New", 5)]
     assert ("Broadcast" in physical_plan(merged)) == (at_most <= MAX_BROADCAST_ROWS)
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1000])
+def test_rows_are_told_apart_by_key_exactly_even_if_the_sieve_is_overfull(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr("panelmill.execution.SIEVE_WORDS", sieve_words)
+    stored = frame(spark, "key bigint", [(key,) for key in [None, 0, *range(200)]])
+    changes = frame(spark, "key int", [(key,) for key in [None, 0, *range(0, 300, 2)]])
+    assert values(with_keys(stored, changes, ["key"], MAX_BROADCAST_ROWS + 1), "key") == [0, *range(0, 200, 2)]
+    assert values(without_keys(stored, changes, ["key"], MAX_BROADCAST_ROWS + 1), "key") == [None, *range(1, 200, 2)]

@@ -9,7 +9,7 @@ from panelmill.errors import PublishConflictError
 from panelmill.schema import Table
 from panelmill.sources import warehouse as warehouse_module
 from panelmill.sources.warehouse import Warehouse
-from tests.support import frame, physical_plan, values
+from tests.support import frame, physical_plan, stage_metrics, values
 
 NOTES = Table("notes", "A note per day", {"day": "date", "note": "string"}, ("day",), "day")
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -120,3 +120,16 @@ def test_exchanging_a_row_rewrites_its_file_and_keeps_the_folder_of_the_others_i
     assert stored(warehouse.latest()) == ["new", *(f"note {n}" for n in (1, 2, 4, 5, 6))]
     assert len(before - set(warehouse.read(NOTES).inputFiles())) == 1
     assert warehouse.months(NOTES) == [JANUARY, MARCH] and warehouse.superseded_folders(keep_releases=1) == []
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 0])
+def test_exchanging_rows_does_not_shuffle_the_others_in_their_files(spark, warehouse, monkeypatch, max_broadcast_rows):
+    for module in ("execution", "operators.versions"):
+        monkeypatch.setattr(f"panelmill.{module}.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    table = Table("counts", "A count per day and place", {"day": "date", "id": "bigint", "n": "int"}, ("id",), "day")
+    warehouse.replace(table, spark.range(5000).withColumns({"day": F.lit(MARCH), "n": F.lit(0)}))
+    old_rows = warehouse.read_located(table).where("id < 10")
+    with stage_metrics(spark) as stages:
+        warehouse.exchange(table, old_rows, old_rows.withColumn("n", F.lit(1)))
+    assert values(warehouse.read(table), "id", "n") == [(place, int(place < 10)) for place in range(5000)]
+    assert sum(stage.shuffled_rows for stage in stages) < 100

@@ -22,6 +22,7 @@ from tests.support import (
     line,
     raw_frame,
     report,
+    stage_metrics,
     stopped_at,
     update,
     update_frame,
@@ -103,6 +104,16 @@ def test_one_new_update_among_many_repeats_rewrites_one_file_at_most(spark, send
         assert sum(spark.read.parquet(path).count() for path in new_files) == expected
 
 
+def test_one_shuffle_merges_a_batch_and_finds_that_it_changes_nothing(spark, send):
+    history = [update(n, DAY, str(n), n) for n in range(1000)]
+    warehouse = send(raw.start_raw_upsert, *history)
+    release = warehouse.release
+    with stage_metrics(spark) as stages:
+        raw._merge_into_raw(warehouse, update_frame(spark, *history))
+    assert warehouse.release == release
+    assert [stage.shuffled_rows for stage in stages if stage.shuffled_rows > 1000] == [2000]
+
+
 def test_a_file_that_is_not_named_after_an_id_is_rejected_and_the_others_land(spark, warehouse, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     for name in ("daily.csv", "7.csv"):
