@@ -7,9 +7,14 @@ closing total: the last one that it reported.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmill.execution import materialize
 from panelmill.functions.arithmetic import percent, percent_change, sum_or_zero
 from panelmill.functions.cleaning import clamp_to_zero
 from panelmill.functions.dates import month_of, week_of
+from panelmill.session import session_defaults
+
+# A task holds every distinct county and month of its split.
+_COUNTING_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def _summed_counts() -> list[Column]:
@@ -80,13 +85,15 @@ def monthly_rollup(raw: DataFrame) -> DataFrame:
 
 
 def partition_report(rows: DataFrame) -> DataFrame:
-    """The label, half-open bounds, size and date span of each month that holds reports."""
+    """The label, half-open bounds, size and date span of each month that holds reports. They are counted at once."""
     months = rows.groupBy(month_of("report_date").alias("month_start")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("county_fips").alias("counties"),
         F.min("report_date").alias("first_date"),
         F.max("report_date").alias("last_date"),
     )
+    with session_defaults(rows.sparkSession, _COUNTING_SPLITS):
+        months = materialize(months)
     return months.select(
         F.date_format("month_start", "yyyy_MM").alias("partition_label"),
         "month_start",

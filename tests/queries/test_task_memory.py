@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelmill.plans.rollups import partition_report
 from panelmill.queries import staging, storage
-from tests.support import raw_frame, report, stage_metrics
+from tests.support import raw_frame, report, stage_metrics, values
 
 REPORTS_PER_FILE = 3000
 RUNS = [
@@ -24,3 +25,16 @@ def test_reports_are_not_sorted_in_order_to_be_written(spark, tmp_path, run):
         run(spark.newSession(), str(tmp_path))
     [writing] = [stage for stage in stages if stage.written_rows == cores * REPORTS_PER_FILE]
     assert writing.most_memory_of_a_task == 0
+
+
+def test_a_larger_table_gives_no_task_more_counties_to_tell_apart(spark, tmp_path):
+    def most_rows_of_a_task(files_per_core):
+        n_rows, folder = 1000 * files_per_core * spark.sparkContext.defaultParallelism, f"{tmp_path}/{files_per_core}"
+        reports = spark.range(n_rows).selectExpr("DATE '2024-01-01' AS report_date", "string(id % 2) AS county_fips")
+        reports.write.options(maxRecordsPerFile=1000).parquet(folder)
+        with stage_metrics(spark) as stages:
+            found = values(partition_report(spark.newSession().read.parquet(folder)), "row_count", "counties")
+        assert found == [(n_rows, 2)]
+        return max(stage.most_rows_read_by_a_task for stage in stages)
+
+    assert most_rows_of_a_task(16) <= most_rows_of_a_task(4)
