@@ -124,6 +124,32 @@ def test_a_search_takes_little_more_of_the_applications_memory_than_its_seeds(sp
     assert peak < 4 * (50 * 20_000 * 4)
 
 
+def test_searching_a_shard_takes_a_few_times_the_memory_of_its_postings():
+    draw, offsets = np.random.default_rng(1), 500 * np.arange(1001)
+    postings = (1 << TERM_BITS | draw.integers(0, 20_000, offsets[-1])).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, InvertedIndex(postings, offsets).scores(queries_of(postings, offsets)))) == 1000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 7 * postings.nbytes
+
+
+def test_packing_gives_back_the_heap_that_earlier_steps_grew(spark, tokenizer_path):
+    runtime, heaps = spark._jvm.java.lang.Runtime.getRuntime(), []
+    spark.range(1, numPartitions=1).selectExpr("octet_length(space(int(id + 1500000000)))").collect()
+    grown = runtime.totalMemory()
+
+    def measured(texts):
+        heaps.append(runtime.totalMemory())
+        return corpus_statistics(texts)
+
+    with patch("panelmill.llm.packing.corpus_statistics", measured):
+        pack_documents(corpus(spark, [(1, "a")]), tokenizer_path)
+    assert heaps[0] < grown
+
+
 def test_a_search_sends_one_list_of_hits_per_core_however_many_shards_there_are(spark):
     cores = spark.sparkContext.defaultParallelism
     index, senders = index_of_shared_terms(spark, n_parts=1000, n_terms=3, n_shards=3 * cores), []
