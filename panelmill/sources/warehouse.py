@@ -26,7 +26,7 @@ from panelmill.functions.dates import month_of, month_start, months_of
 from panelmill.operators.selection import filter_dates, months_present
 from panelmill.operators.versions import upsert_rows, without_keys
 from panelmill.schema import Table, ddl
-from panelmill.session import WRITER_SETTINGS, session_defaults, set_unchosen
+from panelmill.session import SMALL_FILE_SETTINGS, WRITER_SETTINGS, session_defaults, set_unchosen
 from panelmill.sources import files
 
 # When appends have left a table more small folders than this, they are merged. No row is merged twice.
@@ -34,6 +34,8 @@ MAX_APPENDED_FOLDERS = 32
 _APPENDED = "-appended"
 # Changing a row rewrites its file, so this bounds the cost of one correction.
 ROWS_PER_FILE = 2_000_000
+# A row group is read by one task, so a month in a few large files needs several groups in each to keep all cores busy.
+ROWS_PER_GROUP = 250_000
 # A task with more months than writers sorts its rows, which then take some thirty times their size in Parquet.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
@@ -225,16 +227,18 @@ class Warehouse:
         write = f"write={self.release + 1}-{uuid.uuid4().hex}{mark}"
         path = f"{self.root}/{table.name}/{write}"
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        sizes = {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.block.row.count.limit": ROWS_PER_GROUP}
         if table.date_column is None:
-            (rows.hint("rebalance") if gather else rows).write.options(maxRecordsPerFile=ROWS_PER_FILE).parquet(path)
+            (rows.hint("rebalance") if gather else rows).write.options(**sizes).parquet(path)
             return [write]
         rows = rows.withColumn("month", month_of(table.date_column))
         if gather:
             rows = rows.hint("rebalance", table.date_column).sortWithinPartitions("month", table.date_column)
         # This has to stay: a write that another thread has planned without a sort would fail once it was taken back.
         set_unchosen(rows.sparkSession, WRITER_SETTINGS)
-        with session_defaults(rows.sparkSession, _SMALL_SPLITS):
-            rows.write.options(maxRecordsPerFile=ROWS_PER_FILE).partitionBy("month").parquet(path)
+        # By default a stream's small files count as 4 MiB each, which leaves a month's large files to a few tasks.
+        with session_defaults(rows.sparkSession, SMALL_FILE_SETTINGS | _SMALL_SPLITS):
+            rows.write.options(**sizes).partitionBy("month").parquet(path)
         partitions = files.list_names(self.spark, path)
         if "month=__HIVE_DEFAULT_PARTITION__" in partitions:
             raise ValueError(f"rows for {table.name} have a null {table.date_column}")

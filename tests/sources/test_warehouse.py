@@ -133,3 +133,13 @@ def test_exchanging_rows_does_not_shuffle_the_others_in_their_files(spark, wareh
         warehouse.exchange(table, old_rows, old_rows.withColumn("n", F.lit(1)))
     assert values(warehouse.read(table), "id", "n") == [(place, int(place < 10)) for place in range(5000)]
     assert sum(stage.shuffled_rows for stage in stages) < 100
+
+
+def test_a_month_in_one_large_file_is_read_by_several_tasks(spark, warehouse):
+    rows = spark.range(1_000_000, numPartitions=1).select(F.lit(JANUARY).alias("day"), F.col("id").alias("note"))
+    warehouse.replace(NOTES, rows, gather=False)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    with stage_metrics(spark) as stages:
+        assert Warehouse(reader, warehouse.root).read(NOTES).count() == 1_000_000
+    assert max(stage.most_rows_read_by_a_task for stage in stages) <= 250_000
