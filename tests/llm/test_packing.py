@@ -163,6 +163,26 @@ def test_a_search_sends_one_list_of_hits_per_core_however_many_shards_there_are(
     assert best.tolist() == [999, 998, 997, 996, 995] and senders == [cores]
 
 
+def test_the_application_indexes_no_part_of_a_corpus_of_several_shards(spark):
+    index = index_of_shared_terms(spark, n_parts=60, n_terms=20_000, n_shards=3)
+    tracemalloc.start()
+    try:
+        [best] = index.search([0], np.arange(60) >= 40, depth=2, at_most=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert best.tolist() == [59, 58] and peak < 20 * 20_000 * 4
+
+
+def test_a_search_gives_back_the_memory_that_the_application_has_freed(spark):
+    index = index_of_shared_terms(spark, n_parts=60, n_terms=3, n_shards=3)
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    spark.range(1, numPartitions=1).selectExpr("octet_length(space(int(id + 1500000000)))").collect()
+    grown = runtime.totalMemory()
+    index.search([0], np.arange(60) > 0, depth=2, at_most=1)
+    assert runtime.totalMemory() < grown
+
+
 def test_scores_too_large_for_single_precision_are_exact():
     postings = (1023 << TERM_BITS | np.arange(20_001)).astype(np.uint32), np.array([0, 20_001])
     assert next(InvertedIndex(*postings).scores(queries_of(*postings))).tolist() == [[1023 * 20_001]]
