@@ -183,6 +183,21 @@ def test_a_search_gives_back_the_memory_that_the_application_has_freed(spark):
     assert runtime.totalMemory() < grown
 
 
+def test_copies_are_scored_once_and_each_is_found_in_its_order(spark):
+    draw, originals = np.random.default_rng(1), np.arange(300) % 30
+    weights = (draw.integers(1, 4, (30, 20)) * (draw.random((30, 20)) < 0.3))[originals]
+    postings = [(own << TERM_BITS | np.arange(20))[own > 0].astype(np.uint32).tobytes() for own in weights]
+    table = spark.createDataFrame(pa.table({"part": np.arange(300), "postings": postings}).sort_by("postings"))
+    sizes, unused = np.array(list(map(len, postings))), draw.random(300) < 0.7
+    scores = (weights[:60] > 0) @ weights.T * unused
+    expected = [[part for part in np.argsort(-own, kind="stable")[:5] if own[part]] for own in scores]
+    with patch.object(InvertedIndex, "scores", autospec=True, side_effect=InvertedIndex.scores) as scored:
+        in_one_shard = CorpusIndex(table, sizes, 300, 2**20).search(list(range(60)), unused, depth=5, at_most=60)
+    in_many_shards = CorpusIndex(table.coalesce(2), sizes, 7, 2**20).search(list(range(60)), unused, 5, 60)
+    assert [best.tolist() for best in in_one_shard] == [best.tolist() for best in in_many_shards] == expected
+    assert next(InvertedIndex.scores(*scored.call_args.args)).shape == (30, 30)
+
+
 def test_scores_too_large_for_single_precision_are_exact():
     postings = (1023 << TERM_BITS | np.arange(20_001)).astype(np.uint32), np.array([0, 20_001])
     assert next(InvertedIndex(*postings).scores(queries_of(*postings))).tolist() == [[1023 * 20_001]]
