@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tokenizers
 
@@ -150,6 +151,26 @@ def test_packing_gives_back_the_heap_that_earlier_steps_grew(spark, tokenizer_pa
     assert heaps[0] < grown
 
 
+def test_postings_are_on_disk_once_during_the_search_and_not_at_all_after_it(
+    spark, tokenizer_path, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("panelmill.llm.tables.scratch_folder", lambda spark, label: str(tmp_path / label))
+    rows, while_searching = [(n, prose(n, 100)) for n in range(90)], []
+
+    def stored_postings():
+        tables = (pq.ParquetFile(file).read(["postings"]) for file in tmp_path.rglob("*.parquet"))
+        return sum(bool(postings) for table in tables for postings in table["postings"].to_pylist())
+
+    def measured(*arguments):
+        while_searching.append(stored_postings())
+        return CorpusIndex(*arguments)
+
+    monkeypatch.setattr("panelmill.llm.packing.CorpusIndex", measured)
+    pieces = pack_documents(corpus(spark, rows), tokenizer_path, Packing(window=8192, shard_docs=20))
+    assert (while_searching, stored_postings()) == ([90], 0)
+    assert set(values(pieces, "doc_id")) == set(range(90))
+
+
 def test_a_search_sends_one_list_of_hits_per_core_however_many_shards_there_are(spark):
     cores = spark.sparkContext.defaultParallelism
     index, senders = index_of_shared_terms(spark, n_parts=1000, n_terms=3, n_shards=3 * cores), []
