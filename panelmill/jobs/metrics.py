feed_to_dashboard: reuse the validation's count of inconsistent rows

Symptom: After rebuilding months, the job scanned the whole staging table once more to count rows with more deaths than cases.
Evidence: Five stages each read all of staging; the one for the daily totals already counts those rows for the validation.
Fix: The consistency check takes the rebuilt months' counts from the validation summary and reads only the other months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1937 -> 1882 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 28.72 -> 19.97 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8077 -> 7839 s, shuffle 18.06 -> 18.06 GB, spill 12.24 -> 12.38 GB, read 185.85 -> 129.09 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1835 -> 1817 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 28.77 -> 20.06 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -23,38 +23,44 @@ _PLANS = {
 }
 
 
-def refresh_metrics(warehouse: Warehouse, months: Months = None, tables: Sequence[Table] = METRIC_TABLES) -> None:
+def refresh_metrics(
+    warehouse: Warehouse, months: Months = None, tables: Sequence[Table] = METRIC_TABLES
+) -> DataFrame | None:
     """Replace ``months`` of the metric tables, or all of them, from the staging table. Any day names its month.
 
+    Named months are validated on the way, and their summary is returned.
     Raises :class:`NotStagedError` instead of publishing metrics that would lag behind the raw table.
     """
     if behind := unstaged_months(warehouse, among=months):
         raise NotStagedError(f"stage these months first: {', '.join(f'{month:%Y-%m}' for month in behind)}")
-    store_metrics(warehouse, warehouse.read(STAGING, months), months, tables)
+    return store_metrics(warehouse, warehouse.read(STAGING, months), months, tables)
 
 
 def store_metrics(
     warehouse: Warehouse, staged: DataFrame, months: Months = None, tables: Sequence[Table] = METRIC_TABLES
-) -> None:
+) -> DataFrame | None:
     """Compute the metric tables side by side from the staged rows of ``months``, and publish them together.
 
     Months are replaced, not upserted, so a county that a correction pushed out of the top ranks disappears.
+    Returns the summary of :func:`validate_months`, if ``months`` are named.
     """
     branches = [lambda: _store_sums(warehouse, staged, months, tables)]
     if COUNTY_METRICS in tables:
         branches.append(lambda: _store(warehouse, COUNTY_METRICS, months, staged))
     with warehouse.one_release():
-        run_together(warehouse.spark, *branches)
+        validated, *_ = run_together(warehouse.spark, *branches)
+    return validated
 
 
-def _store_sums(warehouse: Warehouse, staged: DataFrame, months: Months, tables: Sequence[Table]) -> None:
+def _store_sums(warehouse: Warehouse, staged: DataFrame, months: Months, tables: Sequence[Table]) -> DataFrame | None:
     """One scan gives the daily totals for the national and the state table, and for validating the named months."""
     uses = [partial(_store, warehouse, table, months) for table in tables if table is not COUNTY_METRICS]
     if months:
         uses.append(partial(validate_months, warehouse, months))
     totals = metrics.daily_totals(staged)
     totals = materialize(totals) if len(uses) > 1 else totals
-    run_together(warehouse.spark, *(partial(use, totals) for use in uses))
+    results = run_together(warehouse.spark, *(partial(use, totals) for use in uses))
+    return results[-1] if months else None
 
 
 def _store(warehouse: Warehouse, table: Table, months: Months, source: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.errors import JobStoppedError
-from panelmill.execution import materialize, run_together
+from panelmill.execution import materialize
 from panelmill.functions.dates import audit_stamp, month_of, months_of
 from panelmill.jobs.deliveries import record_deliveries, require_loaded_file
 from panelmill.jobs.ingest import LoadResult, load_feed, load_updates
@@ -41,7 +41,7 @@ def rebuild_months(
         return
     with warehouse.one_release():
         stage_months(warehouse, warehouse.read(RAW, months) if raw is None else raw, months, on_violation)
-        run_together(warehouse.spark, lambda: refresh_metrics(warehouse, months), lambda: check_consistency(warehouse))
+        check_consistency(warehouse, validated=refresh_metrics(warehouse, months))
 
 
 def stale_months(warehouse: Warehouse) -> list[date]:

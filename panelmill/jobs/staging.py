@@ -78,9 +78,14 @@ def _same_raw_rows(warehouse: Warehouse, release: int, month: date) -> bool:
     return checksum(staged_from) == checksum(warehouse.read(RAW, [month]))
 
 
-def check_consistency(warehouse: Warehouse) -> int:
-    """Count the rows of the whole staging table that have more deaths than cases, and warn if there are any."""
-    if inconsistent := quality.inconsistent_rows(warehouse.read(STAGING)).count():
+def check_consistency(warehouse: Warehouse, validated: DataFrame | None = None) -> int:
+    """Count the rows of the whole staging table that have more deaths than cases, and warn if there are any.
+
+    Months that were just ``validated`` have their count in the summary of :func:`validate_months`, and are not read.
+    """
+    counted = {} if validated is None else dict(validated.select("month_start", "inconsistent_rows").collect())
+    others = warehouse.read(STAGING, set(warehouse.months(STAGING)) - counted.keys())
+    if inconsistent := sum(counted.values()) + quality.inconsistent_rows(others).count():
         logger.warning("The whole staging table has %d rows with more deaths than cases", inconsistent)
     return inconsistent
 

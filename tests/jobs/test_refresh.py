@@ -19,6 +19,7 @@ from tests.support import (
     line,
     raw_frame,
     report,
+    stage_metrics,
     stopped_at,
     update,
     update_frame,
@@ -79,6 +80,24 @@ def test_a_monthly_rebuild_reports_inconsistent_rows_of_all_months(spark, wareho
     assert "whole staging table has 1 rows" in caplog.text
 
 
+def test_inconsistent_rows_count_once_whether_or_not_their_month_is_rebuilt(spark, warehouse, caplog):
+    odd = {"positive_total": None, "death_total": 3}
+    reports = [report(JANUARY, **odd), *[report(FEBRUARY, **odd)] * 2, report(FEBRUARY, None, **odd)]
+    import_raw(warehouse, raw_frame(spark, *reports, report(FEBRUARY, "refused", death_total=101)))
+    refresh.rebuild_months(warehouse, [JANUARY])
+    caplog.clear()
+    refresh.rebuild_months(warehouse, [day("2024-02-15"), FEBRUARY, day("2024-03-01")])
+    assert "whole staging table has 3 rows" in caplog.text
+
+
+def test_rebuilt_months_are_not_scanned_again_for_their_inconsistent_rows(spark, warehouse):
+    import_raw(warehouse, raw_frame(spark, *(report(JANUARY, str(n), n) for n in range(1000))))
+    with stage_metrics(spark) as stages:
+        refresh.rebuild_months(warehouse, [JANUARY])
+    # Raw is read for staging and its quarantine; staging for the totals, the cutoffs, the leaders and their series.
+    assert sum(stage.scanned_rows for stage in stages) // 1000 == 6
+
+
 def test_readers_beside_a_running_refresh_see_all_of_it_or_none(spark, built):
     def february_cases(reader):
         columns = {RAW: "positive_new_cases", STAGING: "positive_new_cases", NATIONAL_METRICS: "new_cases_total"}

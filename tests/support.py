@@ -113,6 +113,7 @@ class Stage(NamedTuple):
     written_rows: int
     most_rows_read_by_a_task: int
     most_memory_of_a_task: int
+    scanned_rows: int
 
 
 @contextmanager
@@ -134,7 +135,8 @@ def stage_metrics(spark: SparkSession) -> Iterator[list[Stage]]:
             size = sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks)
             written = sum(task.outputMetrics().recordsWritten() for task in tasks)
             read = max(task.inputMetrics().recordsRead() + task.shuffleReadMetrics().recordsRead() for task in tasks)
-            stages.append(Stage(rows, size, written, read, max(task.peakExecutionMemory() for task in tasks)))
+            scanned = sum(task.inputMetrics().recordsRead() for task in tasks)
+            stages.append(Stage(rows, size, written, read, max(task.peakExecutionMemory() for task in tasks), scanned))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
