@@ -5,12 +5,13 @@ Only the months in which a row changes are rewritten, so loading the same input
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
+from operator import xor
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelmill.errors import EmptyLoadError
@@ -90,14 +91,18 @@ def load_feed(
     per_key = per_key.withColumns({"null_cells": quality.null_key_cells(), "date_text": F.col("report_date")})
     loaded_at = audit_stamp(ingested_at)
     with cached(check_records(per_key)) as lines:
-        report = quality.quality_from_tallies(lines).first()
+        # One pass over the lines serves the quality report, the tally and the load's digest.
+        line_hash = F.when(quality.null_key_cells() == 0, F.xxhash64(F.lit(feed.path), *KEY, *FIGURES, "text"))
+        further = _load_counts(lines) | {"digest": F.bit_xor(line_hash)}
+        counts = quality.quality_from_tallies(lines.withColumn("month", _destination()), ["month"], **further).collect()
+        report = quality.overall_quality(warehouse.spark, counts)
         _log_quality(report)
-        result = replace(tally_load(lines, on_violation), quality=report)
+        result = replace(tally_load(lines, on_violation, counts), quality=report)
         require_rows(result)
         checked = drop_null_keys(lines, KEY)
 
         def quarantine() -> None:
-            digest = checked.agg(F.bit_xor(F.xxhash64(F.lit(feed.path), *KEY, *FIGURES, "text"))).first()[0]
+            digest = reduce(xor, (group.digest or 0 for group in counts))
             load = {"load_digest": F.lit(digest), "loaded_at": loaded_at, "feed_path": F.lit(feed.path)}
             bad_lines = refused(checked).select("place.part", "place.line_no", "text.*", "reasons")
             warehouse.insert_new(FEED_QUARANTINE, bad_lines.withColumns(load))
@@ -167,7 +172,7 @@ def require_rows(result: LoadResult) -> None:
 
 def audit_raw(warehouse: Warehouse, result: LoadResult) -> DataFrame:
     """Log and return the size, null keys and date range of the raw table as written."""
-    audit = materialize(quality.post_load_check(warehouse.read(RAW), result.rows_loaded))
+    audit = materialize(quality.post_load_check(warehouse.read_for_audit(RAW), result.rows_loaded))
     found = audit.first()
     logger.info("The raw table holds %d rows from %s to %s", found.table_rows, found.min_date, found.max_date)
     if found.null_key_rows:
@@ -182,20 +187,18 @@ def check_records(cells: DataFrame) -> DataFrame:
     return intake.check_cells(cells).withColumn("text", F.when(F.col("reasons") != "", F.col("text")))
 
 
-def tally_load(checked: DataFrame, on_violation: OnViolation) -> LoadResult:
+def tally_load(checked: DataFrame, on_violation: OnViolation, counts: Sequence[Row] | None = None) -> LoadResult:
     """Apply the policy to checked rows and count them. Rows with a null date or code are left out.
 
-    Rows from text stand for a number of ``lines``, and break a rule if their date is unreadable.
+    Rows from text stand for a number of ``lines``, and break a rule if their date is unreadable. A caller that passes
+    over the rows anyway gives their ``counts``: the :func:`_load_counts` of each ``month`` of :func:`_destination`.
     """
-    from_text = "text" in checked.columns
-    undated = F.when(intake.has_unreadable_date(), F.col("lines")).otherwise(0) if from_text else F.lit(0)
-    judged = checked.withColumn("undated", undated).where((quality.null_key_cells() == 0) | (F.col("undated") > 0))
-    enforce(judged, on_violation)
-    # Refused rows reach no month, so they are counted under null.
-    destination = F.when(F.col("reasons") == "", month_of("report_date"))
-    counts = judged.groupBy(destination).agg(F.count("report_date"), F.sum("undated")).collect()
-    rows_per_month = {month: rows for month, rows, _ in counts}
-    rows_quarantined, unreadable_dates = rows_per_month.pop(None, 0), sum(lines for *_, lines in counts)
+    enforce(checked.where((quality.null_key_cells() == 0) | (_undated_lines(checked) > 0)), on_violation)
+    if counts is None:
+        aggregates = (aggregate.alias(name) for name, aggregate in _load_counts(checked).items())
+        counts = checked.groupBy(_destination().alias("month")).agg(*aggregates).collect()
+    rows_per_month = {group.month: group.keyed_rows for group in counts}
+    rows_quarantined, unreadable_dates = rows_per_month.pop(None, 0), sum(group.undated_lines for group in counts)
     if unreadable_dates:
         logger.warning("%d records are not loaded because their date is not a real yyyy-MM-dd date", unreadable_dates)
     return LoadResult(rows_per_month, rows_quarantined, unreadable_dates)
@@ -213,6 +216,19 @@ def store_load(warehouse: Warehouse, result: LoadResult, rows: DataFrame, quaran
     return replace(result, months=months)
 
 
+def _destination() -> Column:
+    """The month that a checked row is loaded into. Refused rows reach none, so they are counted under null."""
+    return F.when(F.col("reasons") == "", month_of("report_date"))
+
+
+def _undated_lines(checked: DataFrame) -> Column:
+    return F.when(intake.has_unreadable_date(), F.col("lines")).otherwise(0) if "text" in checked.columns else F.lit(0)
+
+
+def _load_counts(checked: DataFrame) -> dict[str, Column]:
+    return {"keyed_rows": F.count_if(quality.null_key_cells() == 0), "undated_lines": F.sum(_undated_lines(checked))}
+
+
 def _log_quality(report: Row) -> None:
     logger.info(
         "The feed has %d lines, %d null key cells, %d negative daily counts and %d duplicates",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.execution import materialize
@@ -49,17 +49,28 @@ def ingest_quality(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return quality_from_tallies(rows.groupBy(*by, *KEY).agg(*tallies).withColumn("null_cells", null_key_cells()), by)
 
 
-def quality_from_tallies(per_key: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`ingest_quality` from a row per key with its :func:`key_tallies` and its number of ``null_cells``."""
+def quality_from_tallies(per_key: DataFrame, by: Sequence[str] = (), **further: Column) -> DataFrame:
+    """:func:`ingest_quality` from a row per key with its :func:`key_tallies` and its number of ``null_cells``.
+
+    ``further`` aggregates are computed in the same pass.
+    """
     totals = per_key.groupBy(*by).agg(
         sum_or_zero("lines").alias("total_rows"),
         sum_or_zero(F.col("lines") * F.col("null_cells")).alias("null_key_cells"),
         sum_or_zero("negative_cells").alias("negative_cells"),
         sum_or_zero(F.col("lines") - 1).alias("duplicate_rows"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
     return with_ingest_warnings(totals)
 
 
+def overall_quality(spark: SparkSession, groups: Sequence[Row]) -> Row:
+    """The :func:`ingest_quality` of all rows, from that of ``groups`` that share no key."""
+    names = "total_rows", "null_key_cells", "negative_cells", "duplicate_rows"
+    totals = (F.lit(sum(group[name] for group in groups)).cast("long").alias(name) for name in names)
+    return with_ingest_warnings(spark.range(1, numPartitions=1).select(*totals)).first()
+
+
 def with_ingest_warnings(
     totals: DataFrame, max_null_pct: float = MAX_NULL_PCT, max_negative_pct: float = MAX_NEGATIVE_PCT
 ) -> DataFrame:
@@ -77,11 +88,15 @@ def with_ingest_warnings(
 
 
 def post_load_check(raw: DataFrame, rows_loaded: int) -> DataFrame:
-    """One row on the raw table after a load: its size, null keys and date range. It ``passed`` if rows came."""
+    """One row on the raw table after a load: its size, null keys and date range. It ``passed`` if rows came.
+
+    Null keys are counted behind a filter, so Parquet skips every row group whose statistics show none.
+    """
+    without_key = raw.where(F.isnull("report_date") | F.isnull("county_fips"))
     return raw.agg(
         F.lit(rows_loaded).cast("long").alias("rows_loaded"),
         F.count("*").alias("table_rows"),
-        F.count_if(null_key_cells() > 0).alias("null_key_rows"),
+        without_key.agg(F.count("*")).scalar().alias("null_key_rows"),
         F.min("report_date").alias("min_date"),
         F.max("report_date").alias("max_date"),
         F.lit(rows_loaded > 0).alias("passed"),

@@ -14,6 +14,8 @@ SMALL_FILE_SETTINGS = {
 CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # A task that holds no more than a year's months need not sort its rows in order to write them.
 WRITER_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+# Only the second version of Spark's Parquet source answers counts, minima and maxima from the files' footers.
+FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 SESSION_DEFAULTS = {
     **SMALL_FILE_SETTINGS,
     **CACHE_SETTINGS,
@@ -56,6 +58,14 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` with further ``settings``, which jobs that share ``spark`` do not see."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Like :func:`session_defaults`, for the rest of the session. Returns the names of the settings applied."""
     unchosen = [key for key in settings if spark.conf.get(key, None) is None]

@@ -11,6 +11,7 @@ Nothing is ever changed or deleted, so readers need no locks and a stopped job l
 This is the only module that knows the layout.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterable, Iterator
@@ -26,7 +27,14 @@ from panelmill.functions.dates import month_of, month_start, months_of
 from panelmill.operators.selection import filter_dates, months_present
 from panelmill.operators.versions import upsert_rows, without_keys
 from panelmill.schema import Table, ddl
-from panelmill.session import SMALL_FILE_SETTINGS, WRITER_SETTINGS, session_defaults, set_unchosen
+from panelmill.session import (
+    FOOTER_SETTINGS,
+    SMALL_FILE_SETTINGS,
+    WRITER_SETTINGS,
+    session_defaults,
+    session_with,
+    set_unchosen,
+)
 from panelmill.sources import files
 
 # When appends have left a table more small folders than this, they are merged. No row is merged twice.
@@ -108,6 +116,12 @@ class Warehouse:
         """Like :meth:`read`, with the ``data_file`` that each row lies in, for :meth:`exchange`."""
         return self._read(table, self._folders_of(table, months), located=True).drop("month")
 
+    def read_for_audit(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, such that the table's row count and date range come from its files' footers."""
+        auditor = copy.copy(self)
+        auditor.spark = session_with(self.spark, FOOTER_SETTINGS)
+        return auditor.read(table)
+
     def replace(self, table: Table, rows: DataFrame, months: Iterable[date] | None = None, gather: bool = True) -> None:
         """Make ``rows`` the whole content of ``months``, or of the table. A month without rows ends up empty.
 

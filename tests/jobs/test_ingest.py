@@ -4,11 +4,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelmill.errors import ConstraintError, EmptyLoadError
 from panelmill.jobs import deliveries, ingest
 from panelmill.jobs.strict_ingest import LOAD_LEDGER, load_all_or_nothing
-from panelmill.schema import RAW
+from panelmill.plans import intake
+from panelmill.schema import FIGURES, KEY, RAW
 from panelmill.session import CACHE_SETTINGS, session_defaults
 from panelmill.sources.feed import Feed, read_feed
 from panelmill.sources.warehouse import Warehouse
@@ -22,6 +24,7 @@ from tests.support import (
     physical_plan,
     raw_frame,
     report,
+    stage_metrics,
     update,
     update_frame,
     values,
@@ -122,6 +125,46 @@ def test_the_rows_of_a_large_feed_are_shuffled_once_and_never_checkpointed(spark
     assert "date_text" in stored_side and len(feed_side) == 1 and "ExistingRDD" not in plans[0]
 
 
+def test_the_audit_of_a_table_without_null_keys_reads_only_footers(spark, warehouse):
+    ingest.import_raw(warehouse, raw_frame(spark, *(report("2024-03-01", str(code)) for code in range(1000))))
+    settings = spark.conf.getAll
+    with stage_metrics(spark) as stages:
+        audit = ingest.audit_raw(warehouse, ingest.LoadResult({}, 0))
+    assert values(audit, "table_rows") == [1000]
+    assert sum(stage.scanned_rows for stage in stages) < 10
+    assert spark.conf.getAll == settings
+
+
+def test_the_audit_counts_null_keys_repeats_and_odd_rows(spark, warehouse):
+    nothing = ingest.LoadResult({}, 0)
+    assert values(ingest.audit_raw(warehouse, nothing)) == [(0, 0, 0, None, None, False)]
+    # Parquet keeps no statistics for a text as long as this made-up code.
+    reports = [report("0224-03-01"), *[report("2024-03-01", None)] * 2, report("2024-04-30", "9" * 5000)]
+    ingest.import_raw(warehouse, raw_frame(spark, *reports))
+    assert values(ingest.audit_raw(warehouse, nothing)) == [(0, 4, 2, day("0224-03-01"), day("2024-04-30"), False)]
+
+
+def test_one_pass_gives_a_feeds_quality_tally_and_digest(spark, warehouse, tmp_path, monkeypatch):
+    lines = [line("2024-03-01", "a"), line("2024-04-01", "b", "-2"), line("2024-04-01", "c", "<5")]
+    keyed = intake.feed_cells(read_feed(spark, feed := feed_of(tmp_path, *lines)))
+    digest = ingest.check_records(keyed).agg(F.bit_xor(F.xxhash64(F.lit(feed.path), *KEY, *FIGURES, "text"))).first()[0]
+    feed = feed_of(tmp_path, *lines, *lines, line("2024-03-01", ""), line("", "d"), line("1 March", "e"))
+    plans, collect = [], type(keyed).collect
+    monkeypatch.setattr(type(keyed), "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+
+    result = ingest.load_feed(warehouse, feed)
+
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 1
+    assert result.rows_per_month == {day("2024-03-01"): 1, day("2024-04-01"): 1}
+    assert (result.rows_quarantined, result.unreadable_dates, result.quality[:4]) == (1, 1, (9, 2, 2, 3))
+    assert values(warehouse.read(ingest.FEED_QUARANTINE), "load_digest") == [digest]
+
+
+def test_a_feed_of_only_a_header_is_an_empty_load(warehouse, tmp_path):
+    with pytest.raises(EmptyLoadError):
+        ingest.load_feed(warehouse, feed_of(tmp_path))
+
+
 def test_violating_lines_are_stored_as_written(spark, warehouse, tmp_path):
     lines = read_feed(spark, feed_of(tmp_path, line("N/A", "NULL", "12.0", death_total="-1"), line("2024-03-01")))
     violations = values(ingest.list_violations(warehouse, lines), "report_date", "positive_new_cases", "reasons")
