@@ -230,29 +230,17 @@ def _unpack_runs(packed: bytes) -> tuple[np.ndarray, ...]:
 
 
 def _pack_predictions(predictions: np.ndarray) -> bytes:
-    """Most bits of an event have the odds of the bit before, so only the changes are listed.
-
-    What is left is sent once and shrinks little, so it is not compressed.
-    """
-    odds = predictions["odds"].copy()
-    changes = ((odds ^ odds >> 8) << 8).view(np.uint8)
-    marks = changes != 0
-    columns = odds.astype(np.uint8), predictions["confidence"].copy(), np.packbits(marks), changes.compress(marks)
-    return b"".join((len(odds).to_bytes(4), *columns))
+    """Odds repeat in sequences, from bit to bit and from event to event, so they are compressed in that order."""
+    return _pack(predictions["confidence"], predictions["odds"].copy().view(np.uint8))
 
 
 def _unpack_predictions(messages: list[bytes]) -> np.ndarray:
     """The predictions of one message after another."""
-    offsets = offsets_of([int.from_bytes(packed[:4]) for packed in messages])
+    offsets = offsets_of([struct.unpack_from(_HEADER, packed)[0] for packed in messages])
     predictions = np.empty(offsets[-1], mixer.PREDICTION)
     for packed, own in zip(messages, np.split(predictions, offsets[1:-1])):
-        columns = np.frombuffer(packed, np.uint8, offset=4)
-        firsts, confidences, marks = columns[: 3 * len(own)].reshape(3, -1)
-        odds = firsts.astype("<u8")
-        odds.view(np.uint8)[np.flatnonzero(np.unpackbits(marks).view(bool))] = columns[3 * len(own) :]
-        for shift in (8, 16, 32):
-            odds ^= odds << shift
-        own["odds"], own["confidence"] = odds, confidences
+        confidences, odds = _unpack(packed)
+        own["odds"], own["confidence"] = odds.view("<u8"), confidences
     return predictions
 
 

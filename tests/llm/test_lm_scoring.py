@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from panelmill.llm import context_mixer as mixer
 from panelmill.llm.arrays import find_words
-from panelmill.llm.context_counts import HELD_OUT, LEARNED, TUNING, ContextCounts
+from panelmill.llm.context_counts import (
+    HELD_OUT,
+    LEARNED,
+    TUNING,
+    ContextCounts,
+    _pack_predictions,
+    _unpack_predictions,
+)
 from panelmill.llm.context_runs import TextRuns, hashes_of, predictions_for
 from panelmill.llm.lm_scoring import TUNING_ONE_IN, score_texts, tune_mixer
 from panelmill.llm.tables import Scratch
@@ -90,6 +97,15 @@ def test_scoring_shuffles_only_the_lots_and_their_predictions(spark, monkeypatch
     assert sum(stage.shuffled_rows for stage in stages) == n_lots + n_lots * n_lots
 
 
+def test_predictions_are_sent_in_under_two_bytes_each_and_arrive_unchanged():
+    texts = [text or "" for _, text in ODD_ROWS] + [prose(n, 1000) for n in range(50)]
+    found = TextRuns(mixer.normalised(pa.array(texts)), np.zeros(0, np.uint64))
+    [predictions] = predictions_for([found.runs], found.runs, found.counts(np.arange(len(texts)) % 3))
+    messages = [_pack_predictions(own) for own in np.split(predictions, [1, 250, 15_000])]
+    assert np.array_equal(_unpack_predictions(messages), predictions)
+    assert sum(map(len, messages)) < 2 * len(predictions)
+
+
 @pytest.mark.parametrize("hot", ["", "a ab \0"])
 def test_runs_of_any_length_predict_what_their_single_events_do(model, monkeypatch, hot):
     # Random bytes, made up for the test: words that begin alike, hold zeros, and outgrow a run or a segment.
